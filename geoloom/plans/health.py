@@ -1,0 +1,33 @@
+"""A health check over the stored tables."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from geoloom.operators.versions import union_all
+from geoloom.plans.models import recipes as models
+from geoloom.plans.quakes import recipes as quakes
+from geoloom.plans.weather import recipes as weather
+from geoloom.plans.workspace import Workspace
+from geoloom.session import run_together
+
+# The counted tables. Those of one step are derived from earlier steps only.
+_COUNTED = (
+    (weather.stations, weather.daily, weather.monthly),
+    (weather.cleaned, quakes.earthquakes),
+    (weather.limits, models.held_out_report, models.province_predictions),
+)
+
+
+def table_counts(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count the rows of the weather, model-result and earthquake tables, building missing ones."""
+    work = Workspace(spark, landing_dir, warehouse_dir)
+    counts = []
+    for step in _COUNTED:
+        stored = run_together(spark, *(partial(work.stored, source) for source in step))
+        for source, rows in zip(step, stored):
+            name = f"'{source.table.name}' AS table_name"
+            counts.append(rows.selectExpr(name, "count(*) AS row_count"))
+    return union_all(counts)

@@ -1,0 +1,21 @@
+"""What the health check returns, stated in DuckDB SQL. Tests compare the job with it."""
+
+from geoloom.plans.models.sql import WITH_LABELS
+from geoloom.plans.quakes.sql import EARTHQUAKES_SQL
+from geoloom.plans.weather import sql as weather
+
+_TABLE_ROWS = {
+    "station": weather.STATIONS_SQL,
+    "daily_measurement": weather.DAILY_SQL,
+    "clean_daily_measurement": weather.CLEANED_DAYS_SQL,
+    "monthly_measurement": weather.MONTHLY_SQL,
+    "station_limits": weather.LIMITS_SQL,
+    "earthquake": EARTHQUAKES_SQL,
+    "regression_report": f"{weather.WITH_WEATHER} SELECT DISTINCT station_id FROM daily",
+    "province_prediction": f"{WITH_LABELS} SELECT * FROM complete_climates",
+}
+
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
+    for name, rows in _TABLE_ROWS.items()
+)

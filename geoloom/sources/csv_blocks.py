@@ -1,0 +1,75 @@
+"""Task-side helpers that cut a CSV stream into blocks and parse a block by header name."""
+
+import csv
+import io
+import re
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+_FIELD = rb'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^",\r\n][^,\r\n]*+)?+'
+_WHOLE_RECORDS = re.compile(rb"(?:%s(?:,%s)*+[\r\n])*+" % (_FIELD, _FIELD))
+_HEADER = re.compile(rb"[\r\n]*([^\r\n]*)")
+
+# No record is this long, so a quote that is still open after so many bytes was never closed.
+LONGEST_RECORD = 1 << 24
+
+
+def cut_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, int, bytes]]:
+    """Yield ``(header, lines before the block, block)``. A block holds whole records only."""
+    pending = stream.read(max(block_bytes, 1 << 16)).removeprefix(BYTE_ORDER_MARK)
+    first_line = _HEADER.match(pending)
+    header, pending, lines_before = first_line[1], pending[first_line.end() :], 0
+    while more := stream.read(block_bytes):
+        end = _end_of_records(pending)
+        block, pending = pending[:end], pending[end:] + more
+        if block:
+            yield header, lines_before, block
+            lines_before += block.count(b"\n") + block.count(b"\r") - block.count(b"\r\n")
+    if pending.strip(b"\r\n"):
+        yield header, lines_before, pending
+
+
+def _end_of_records(data: bytes) -> int:
+    if b'"' in data:
+        end = _WHOLE_RECORDS.match(data).end()
+        if len(data) - end < LONGEST_RECORD:
+            return end
+    return max(data.rfind(b"\n"), data.rfind(b"\r")) + 1
+
+
+def parse_block(header: bytes, block: bytes, wanted: Sequence[str]) -> list[pa.Array]:
+    """The ``wanted`` columns of a block as text. A column that the header lacks is null."""
+    names = [name.strip() for name in next(csv.reader([header.decode(errors="replace")]))]
+    try:
+        values = _parse_regular(block, len(names))
+    except pa.ArrowInvalid:
+        values = _parse_ragged(block, len(names))
+    absent = pa.nulls(len(values[0]), pa.string())
+    return [values[names.index(name)] if name in names else absent for name in wanted]
+
+
+def _parse_regular(block: bytes, width: int) -> list[pa.Array]:
+    names = [str(position) for position in range(width)]
+    table = arrow_csv.read_csv(
+        pa.BufferReader(block),
+        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(block) + 1),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+    )
+    return [column.combine_chunks() for column in table.columns]
+
+
+def _parse_ragged(block: bytes, width: int) -> list[pa.Array]:
+    """The slower way, for blocks with short or long records or with bytes that are not UTF-8."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(block)))
+    text = io.StringIO(block.decode(errors="replace"), newline="")
+    records = [record for record in csv.reader(text) if record]
+    return [
+        pa.array([record[at] if at < len(record) else None for record in records], pa.string())
+        for at in range(width)
+    ]
