@@ -29,7 +29,8 @@ def cluster(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> tuple[DataFr
     else:
         vectors = points.withColumn("vector", array_to_vector("features"))
         trainer = KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster_id")
-        model = trainer.fit(vectors)
+        # The default block solver fails if there are fewer than k distinct points.
+        model = trainer.setSolver("row").fit(vectors)
         assigned = model.transform(vectors).drop("vector")
         centres = [centre.tolist() for centre in model.clusterCenters()]
     distance = " + ".join(f"pow(features[{i}] - centre[{i}], 2)" for i in _AXES)

@@ -54,10 +54,8 @@ def fit(
         .groupBy(*SERIES)
         .agg(*columns(f"{_MOMENTS} AS data", "var_pop(y - x) AS var_change"))
     )
-    return (
-        series.selectExpr("*", f"{_line('data', f'{float(reg_param)}D', 'true')} AS line")
-        .selectExpr(*SERIES, "data.n", "line.*", f"{_rmse('data', 'line')} AS rmse")
-    )
+    fitted = series.selectExpr("*", f"{_line('data', f'{float(reg_param)}D', 'true')} AS line")
+    return fitted.selectExpr(*SERIES, "data.n", "line.*", f"{_rmse('data', 'line')} AS rmse")
 
 
 def tune(
@@ -221,7 +219,7 @@ def _rmse(data: str, line: str) -> str:
     expansion would cancel to rounding noise.
     """
     tilt = f"(1 - {line}.slope)"
-    spread = f"var_change + 2 * {tilt} * ({data}.cov - {data}.var_x) + {tilt} * {tilt} * {data}.var_x"
+    spread = f"var_change + {tilt} * (2 * ({data}.cov - {data}.var_x) + {tilt} * {data}.var_x)"
     bias = f"{data}.mean_y - {data}.mean_x + {tilt} * {data}.mean_x - {line}.intercept"
     return f"sqrt(greatest({spread}, 0D) + pow({bias}, 2))"
 

@@ -120,28 +120,18 @@ STOP_TIMES = FileRules(
 )
 
 
-def service_ids(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
-    """Each service once, with its ``service_source``. The weekly calendar takes precedence."""
-    weekly = calendar.selectExpr("feed_id", "service_id", "true AS is_weekly")
-    dated = calendar_dates.selectExpr("feed_id", "service_id", "false AS is_weekly")
-    source = "if(bool_or(is_weekly), 'calendar', 'calendar_dates') AS service_source"
-    return weekly.unionByName(dated).groupBy("feed_id", "service_id").agg(*columns(source))
-
-
 def accepted_lines(
     rules: FileRules, lines: DataFrame, known: Mapping[str, DataFrame]
 ) -> DataFrame:
     """The lines that pass all checks, typed.
 
-    ``known`` holds, for each reference column, the ids that exist, each once per feed. Any other
-    columns there are attached to the lines.
+    ``known`` holds, for each reference column, the ids that exist in each feed.
     """
-    accepted = lines.where(" AND ".join(rules.checks.values())).selectExpr(
-        "feed_id", *(f"{value} AS {name}" for name, value in rules.values.items()), "load_seq"
-    )
+    accepted = lines.where(" AND ".join(rules.checks.values()))
     for column in rules.references:
-        accepted = accepted.join(known[column], ["feed_id", column])
-    return accepted
+        accepted = accepted.join(known[column], ["feed_id", column], "left_semi")
+    values = (f"{value} AS {name}" for name, value in rules.values.items())
+    return accepted.selectExpr("feed_id", *values, "load_seq")
 
 
 def current_rows(rules: FileRules, accepted: DataFrame) -> DataFrame:
@@ -149,6 +139,13 @@ def current_rows(rules: FileRules, accepted: DataFrame) -> DataFrame:
     return latest(accepted, ["feed_id", *rules.key])
 
 
+def with_service_source(trips: DataFrame, weekly_services: DataFrame) -> DataFrame:
+    """Append the file that defines each trip's service. The weekly calendar takes precedence."""
+    weekly = weekly_services.selectExpr("feed_id", "service_id", "'calendar' AS service_source")
+    sourced = trips.join(weekly, ["feed_id", "service_id"], "left")
+    return sourced.fillna({"service_source": "calendar_dates"})
+
+
 def with_stop_order(
     calls: DataFrame, sized_by: DataFrame | None = None, rows_per_task: int = GROUP_ROWS_PER_TASK
 ) -> DataFrame:

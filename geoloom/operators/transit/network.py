@@ -49,9 +49,10 @@ def flat_timetable(
         agencies.select(*AGENCY, "agency_name"), AGENCY
     )
     named_trips = trips.select(*TRIP, "route_id").join(named_routes, ["feed_id", "route_id"])
+    # Spark overestimates the joined trips, and would otherwise broadcast the stop times.
     return (
-        calls.join(named_trips, TRIP)
-        .join(stops.drop("load_seq"), ["feed_id", "stop_id"])
+        calls.join(named_trips.hint("merge"), TRIP)
+        .join(stops.drop("load_seq"), ["feed_id", "stop_id"], "left")
         .select(
             *TRIP,
             "stop_order",
@@ -61,9 +62,11 @@ def flat_timetable(
     )
 
 
-def segments(calls: DataFrame, rows_per_task: int = GROUP_ROWS_PER_TASK) -> DataFrame:
-    """The pairs of consecutive stops of each trip, numbered from 1."""
-    starts = calls.selectExpr(*TRIP, "stop_order AS segment_no", "stop_id AS from_stop_id")
+def segments(
+    calls: DataFrame, keep: Sequence[str] = (), rows_per_task: int = GROUP_ROWS_PER_TASK
+) -> DataFrame:
+    """The pairs of consecutive stops of each trip, numbered from 1, with the ``keep`` columns."""
+    starts = calls.selectExpr(*TRIP, *keep, "stop_order AS segment_no", "stop_id AS from_stop_id")
     return pair_with_next(starts, TRIP, "segment_no", "from_stop_id", "to_stop_id", rows_per_task)
 
 
@@ -75,7 +78,7 @@ def with_ends(pairs: DataFrame, stops: DataFrame) -> DataFrame:
             f"stop_id AS {end}_stop_id",
             *(f"stop_{detail} AS {end}_{detail}" for detail in ("name", "lat", "lon")),
         )
-        pairs = pairs.join(named, ["feed_id", f"{end}_stop_id"])
+        pairs = pairs.join(named, ["feed_id", f"{end}_stop_id"], "left")
     distance = geo.great_circle_km("from_lat", "from_lon", "to_lat", "to_lon")
     return pairs.selectExpr("*", f"{distance} AS distance_km")
 
@@ -171,6 +174,11 @@ def patterns(
     A trip's stops are sorted and joined in bounded blocks, and only the finished texts meet. Ids
     may contain the separator, so their lengths are compared as well to keep equality exact.
     """
+    part = {
+        "block": "block",
+        "text": "array_join(ids, '>')",
+        "widths": "transform(ids, id -> length(id))",
+    }
     blocks = (
         calls.selectExpr("*", f"stop_order div {rows_per_task} AS block")
         .groupBy(*TRIP, "block")
@@ -178,7 +186,7 @@ def patterns(
         .selectExpr(
             *TRIP,
             "size(ids) AS stop_count",
-            "(block, array_join(ids, '>') AS text, transform(ids, id -> length(id)) AS widths) part",
+            f"{record(part)} AS part",
         )
     )
     sequences = (
@@ -192,7 +200,7 @@ def patterns(
         )
     )
     return (
-        sequences.join(trips.select(*TRIP, "route_id"), TRIP)
+        sequences.join(trips.select(*TRIP, "route_id"), TRIP, "left")
         .groupBy("feed_id", "route_id", "stop_count", "stop_ids", "widths")
         .agg(*columns("min(trip_id) AS first_trip_id", "count(*) AS trip_count"))
         .select("feed_id", "route_id", "first_trip_id", "trip_count", "stop_count", "stop_ids")

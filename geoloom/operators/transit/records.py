@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from geoloom.functions.expressions import columns, constant
+from geoloom.functions.expressions import columns, constant, record
 from geoloom.functions.parsing import empty_to_null
 from geoloom.functions.times import clock_text
 from geoloom.sources.feeds import GTFS_COLUMNS, WEEKDAYS
@@ -34,27 +34,28 @@ def exported_fields(file_name: str) -> list[str]:
 
 def column_profile(records: DataFrame) -> DataFrame:
     """Per feed, file and column of uploaded records: how full it is and the range of its text."""
-    values = (
-        records.selectExpr("feed_id", "file_name", "posexplode(fields) AS (position, field)")
-        .selectExpr("*", f"{empty_to_null('field')} AS value")
-        .groupBy("feed_id", "file_name", "position")
-        .agg(
-            *columns(
-                "count(*) AS line_count",
-                "count(value) AS filled_count",
-                "coalesce(sum(length(value)), 0) AS total_length",
-                "min(value) AS min_value",
-                "max(value) AS max_value",
-            )
+    positions = range(max(map(len, GTFS_COLUMNS.values())))
+    values = (f"{empty_to_null(f'fields[{at}]')} AS value_{at}" for at in positions)
+    figures = (
+        record(
+            {
+                "filled_count": f"count(value_{at})",
+                "total_length": f"coalesce(sum(length(value_{at})), 0)",
+                "min_value": f"min(value_{at})",
+                "max_value": f"max(value_{at})",
+            }
         )
+        for at in positions
+    )
+    return (
+        records.selectExpr("feed_id", "file_name", *values)
+        .groupBy("feed_id", "file_name")
+        .agg(*columns("count(*) AS line_count", f"array({', '.join(figures)}) AS figures"))
+        .withColumn("names", constant(GTFS_COLUMNS, "map<string, array<string>>"))
+        .selectExpr("*", "posexplode(names[file_name]) AS (position, column_name)")
+        .selectExpr("*", "figures[position] AS figure")
+        .select("feed_id", "file_name", "column_name", "line_count", "figure.*")
     )
-    named = values.withColumn("names", constant(GTFS_COLUMNS, "map<string, array<string>>"))
-    return named.selectExpr(
-        "feed_id",
-        "file_name",
-        "get(names[file_name], position) AS column_name",
-        *("line_count", "filled_count", "total_length", "min_value", "max_value"),
-    ).where("column_name IS NOT NULL")
 
 
 def exported_text(records: DataFrame) -> DataFrame:

@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame
 
 from geoloom.operators.transit import lines, network
 from geoloom.operators.transit.lines import FileRules
+from geoloom.operators.versions import union_all
 from geoloom.plans.workspace import Recipe, Workspace
 from geoloom.storage import tables
 
+# The files that define the ids of each reference column.
+_DEFINED_IN = {
+    "agency_id": [lines.AGENCY],
+    "service_id": [lines.CALENDAR, lines.CALENDAR_DATES],
+    "route_id": [lines.ROUTES],
+    "trip_id": [lines.TRIPS],
+    "stop_id": [lines.STOPS],
+}
+
 
 def known_ids(work: Workspace, rules: FileRules) -> dict[str, DataFrame]:
     """For each reference column of a file, the ids that it may name."""
-    known = {}
-    for column in rules.references:
-        if column == "service_id":
-            known[column] = lines.service_ids(work.rows(calendar), work.rows(calendar_dates))
-        else:
-            known[column] = work.rows(_REFERENCED[column]).select("feed_id", column)
-    return known
+    return {column: _ids(work, column, _DEFINED_IN[column]) for column in rules.references}
 
 
 def accepted_lines(work: Workspace, rules: FileRules) -> DataFrame:
@@ -27,10 +31,25 @@ def accepted_lines(work: Workspace, rules: FileRules) -> DataFrame:
     return lines.accepted_lines(rules, work.landing.gtfs_lines(rules.name), known_ids(work, rules))
 
 
+def _ids(work: Workspace, column: str, files: Sequence[FileRules]) -> DataFrame:
+    """An id exists whichever of its lines wins, so unstored files need no choice of versions."""
+    sources = []
+    for rules in files:
+        table = BY_FILE[rules.name].table
+        is_stored = work.warehouse.exists(table)
+        sources.append(work.warehouse.read(table) if is_stored else accepted_lines(work, rules))
+    return union_all(rows.select("feed_id", column) for rows in sources).distinct()
+
+
 def _current_rows(rules: FileRules, work: Workspace) -> DataFrame:
     return lines.current_rows(rules, accepted_lines(work, rules))
 
 
+def _sourced_trips(work: Workspace) -> DataFrame:
+    weekly_services = _ids(work, "service_id", [lines.CALENDAR])
+    return lines.with_service_source(_current_rows(lines.TRIPS, work), weekly_services)
+
+
 def _ordered_stop_times(work: Workspace) -> DataFrame:
     calls = _current_rows(lines.STOP_TIMES, work)
     return lines.with_stop_order(calls, sized_by=work.landing.gtfs_lines("stop_times"))
@@ -41,11 +60,9 @@ calendar = Recipe(tables.GTFS_CALENDAR, partial(_current_rows, lines.CALENDAR))
 calendar_dates = Recipe(tables.GTFS_CALENDAR_DATES, partial(_current_rows, lines.CALENDAR_DATES))
 stops = Recipe(tables.GTFS_STOPS, partial(_current_rows, lines.STOPS))
 routes = Recipe(tables.GTFS_ROUTES, partial(_current_rows, lines.ROUTES))
-trips = Recipe(tables.GTFS_TRIPS, partial(_current_rows, lines.TRIPS))
+trips = Recipe(tables.GTFS_TRIPS, _sourced_trips)
 stop_times = Recipe(tables.GTFS_STOP_TIMES, _ordered_stop_times)
 
-_REFERENCED = {"agency_id": agencies, "route_id": routes, "trip_id": trips, "stop_id": stops}
-
 BY_FILE = {
     "agency": agencies,
     "calendar": calendar,
@@ -78,5 +95,7 @@ def agency_segments(
     work: Workspace, feed_ids: Sequence[int] | None = None, agency_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """The segments of those trips."""
-    segments = network.segments(work.rows(stop_times))
-    return segments.join(agency_trips(work, feed_ids, agency_ids), lines.TRIP)
+    calls, owned = work.rows(stop_times), agency_trips(work, feed_ids, agency_ids)
+    if feed_ids is not None or agency_ids is not None:
+        calls = network.select_agencies(calls, feed_ids, None).join(owned, lines.TRIP, "left_semi")
+    return network.segments(calls.join(owned, lines.TRIP, "left"), keep=["agency_id"])

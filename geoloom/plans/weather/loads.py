@@ -111,13 +111,13 @@ def weekly_weather_refresh(
 ) -> DataFrame:
     """Run the weekly chain of load, clean, limits and training, and summarise each station.
 
-    Only records from ``landed_since`` on are loaded. On a warehouse where the chain has never
-    finished, it first runs for the earlier records. Every stage can be repeated, so the way to
+    Only records from ``landed_since`` on are loaded. If there is no daily table yet, the
+    chain first runs for the earlier records. Every stage can be repeated, so the way to
     recover from a stop is to run the job again.
     """
     work = Workspace(spark, landing_dir, warehouse_dir)
     work.warehouse.upsert(tables.STATION, recipes.stations.derive(work))
-    if landed_since is not None and not work.warehouse.exists(tables.LINEAR_MODEL):
+    if landed_since is not None and not work.warehouse.exists(tables.DAILY):
         _refresh(work, _landed_days(work, None, landed_since))
     return cleaning.refresh_summary(*_refresh(work, _landed_days(work, landed_since, None)))
 

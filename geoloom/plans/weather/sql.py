@@ -258,8 +258,8 @@ WITH numbered AS (
 )
 SELECT station_id, kind, CASE WHEN n < 606 THEN 'body' ELSE 'cap' END AS surface,
     (n % 606)::INT AS vertex_no,
-    (centre_lon + 540 + degrees(atan2(
-        sin(bearing) * sin(arc) * cos(phi), cos(arc) - sin(phi) * sin(vertex_phi)))) % 360 - 180
+    (centre_lon + 540
+        + degrees(atan2(sin(bearing), cos(phi) * cot(arc) - sin(phi) * cos(bearing)))) % 360 - 180
         AS lon,
     degrees(vertex_phi) AS lat,
     CASE WHEN n < 101 THEN height_m + 10 WHEN n < 303 THEN height_m * (n % 2)

@@ -6,7 +6,7 @@ writer then ties together.
 """
 
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -32,7 +32,11 @@ _FILE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Layout:
-    """Where files go and what surrounds their lines. ``zip_member`` packs each into an archive."""
+    """Where files go and what surrounds their lines.
+
+    ``zip_member`` packs each file into an archive. ``document_if_empty`` is written when there
+    are no rows at all, so that readers still find a file.
+    """
 
     folder: str
     page_folder: str
@@ -41,6 +45,7 @@ class Layout:
     head: str = ""
     tail: str = ""
     zip_member: str | None = None
+    document_if_empty: str | None = None
     page_tag: str = "page"
 
 
@@ -62,30 +67,32 @@ def write_documents(
     ``render`` appends the ``line`` of each row, after the shuffle. Page names sort in row order.
     The list of files gives the last ``order`` column of each file's first and last row.
     """
-    dealt, has_pages = _deal_out(rows, order, layout.page_rows)
-    lines = render(dealt.sortWithinPartitions("document", *order)).selectExpr(
-        "document", "is_paged", f"string({order[-1]}) AS label", "line"
-    )
-    files = lines.mapInArrow(partial(_write_files, layout), _FILE_SCHEMA)
-    return Written(materialize(files), has_pages)
-
-
-def _deal_out(rows: DataFrame, order: Sequence[str], page_rows: int) -> tuple[DataFrame, bool]:
     sizes = rows.groupBy("document").count()
-    pages = f"coalesce(sum(ceil(count / {page_rows})), 0)"
+    pages = f"coalesce(sum(ceil(count / {layout.page_rows})), 0)"
     document_count, page_count = sizes.selectExpr("count(*)", pages).first()
-    tasks = max(1, min(page_count, shuffle_width(rows.sparkSession)))
-    if page_count == document_count:
-        return rows.selectExpr("*", "false AS is_paged").repartition(tasks, "document"), False
+    if not document_count and layout.document_if_empty:
+        _write_file(f"{layout.folder}/{layout.document_if_empty}.{layout.extension}", layout, [])
 
-    if document_count == 1:
-        flagged = rows.selectExpr("*", "true AS is_paged")
+    has_pages = page_count > document_count
+    if has_pages and document_count > 1:
+        large = sizes.where(f"count > {layout.page_rows}").selectExpr("document", "true is_paged")
+        rows = rows.join(large, "document", "left").fillna({"is_paged": False})
     else:
-        large = sizes.where(f"count > {page_rows}").selectExpr("document", "true AS is_paged")
-        flagged = rows.join(large, "document", "left").fillna({"is_paged": False})
-    # The rows of an ordinary document all have the same range key, so they stay together.
-    range_key = columns("document", *(f"if(is_paged, {name}, NULL)" for name in order))
-    return flagged.repartitionByRange(tasks, *range_key), True
+        rows = rows.selectExpr("*", f"{has_pages} AS is_paged")
+
+    tasks = max(1, min(page_count, shuffle_width(rows.sparkSession)))
+    if has_pages:
+        # The rows of an ordinary document all have the same range key, so they stay together.
+        range_key = columns("document", *(f"if(is_paged, {name}, NULL)" for name in order))
+        rows = rows.repartitionByRange(tasks, *range_key)
+    else:
+        rows = rows.repartition(tasks, "document")
+
+    lines = render(rows.sortWithinPartitions("document", *order)).selectExpr(
+        "document", "is_paged", f"string({order[-1]}) AS label", "line"
+    )
+    files = lines.mapInArrow(partial(_write_files, layout), _FILE_SCHEMA)
+    return Written(materialize(files), has_pages)
 
 
 def _write_files(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +123,7 @@ def _page_slices(batches: Iterator[pa.RecordBatch], page_rows: int) -> Iterator[
                 rows_before += len(piece)
 
 
-def _write_file(address: str, layout: Layout, pieces: Iterator[pa.RecordBatch]) -> dict:
+def _write_file(address: str, layout: Layout, pieces: Iterable[pa.RecordBatch]) -> dict:
     summary = {"row_count": 0}
     with whole_file(address) as stream:
         with ExitStack() as packing:

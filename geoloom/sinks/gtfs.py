@@ -2,7 +2,6 @@
 
 import shutil
 from collections.abc import Mapping
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,9 +43,7 @@ def write_feeds(
         Layout(folder, parts_folder, lines_per_task, "txt"),
     )
     if has_pages:
-        parts = files.where("is_page").select("document", "file_name").groupBy("document")
-        joined = parts.applyInArrow(partial(_join_parts, parts_folder, folder), "document string")
-        joined.write.format("noop").mode("append").save()
+        _join_parts(files.where("is_page"), parts_folder, folder)
 
 
 def _header(file_name: str) -> str:
@@ -73,11 +70,16 @@ def _quoted(text: str) -> str:
     return f"if({text} RLIKE {_NEEDS_QUOTES}, {in_quotes}, {text})"
 
 
-def _join_parts(parts_folder: str, folder: str, parts: pa.Table) -> pa.Table:
-    """Concatenate the parts of one file. The group holds one row per part, not the lines."""
-    file_system, path = task_file_system(parts_folder)
-    with whole_file(f"{folder}/{parts['document'][0].as_py()}.txt") as target:
-        for file_name in sorted(parts["file_name"].to_pylist()):
-            with file_system.open_input_stream(f"{path}/{file_name}") as source:
-                shutil.copyfileobj(source, target, 1 << 23)
-    return parts.select(["document"]).slice(0, 1)
+def _join_parts(parts: DataFrame, parts_folder: str, folder: str) -> None:
+    """Concatenate the parts of each file. A group holds one row per part, not the lines."""
+
+    def concatenate(group: pa.Table) -> pa.Table:
+        file_system, path = task_file_system(parts_folder)
+        with whole_file(f"{folder}/{group['document'][0].as_py()}.txt") as target:
+            for file_name in sorted(group["file_name"].to_pylist()):
+                with file_system.open_input_stream(f"{path}/{file_name}") as source:
+                    shutil.copyfileobj(source, target, 1 << 23)
+        return group.select(["document"]).slice(0, 1)
+
+    joined = parts.groupBy("document").applyInArrow(concatenate, "document string")
+    joined.write.format("noop").mode("append").save()

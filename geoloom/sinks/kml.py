@@ -12,13 +12,19 @@ from geoloom.sinks.documents import Layout, write_documents
 
 HEAD = '<?xml version="1.0" encoding="UTF-8"?>\n<kml xmlns="http://www.opengis.net/kml/2.2">'
 KMZ_MEMBER = "doc.kml"
+SINGLE_DOCUMENT = "map"
 LINKS_PER_PAGE = 10_000
 
 
 def write_kml(
-    rows: DataFrame, layer: Layer, folder: str, *, zipped: bool = False, document: str = "'map'"
+    rows: DataFrame,
+    layer: Layer,
+    folder: str,
+    *,
+    zipped: bool = False,
+    document: str | None = None,
 ) -> DataFrame:
-    """Write one document per value of the ``document`` expression, which must be a safe name.
+    """Write ``map.kml``, or one document per value of ``document``, which must be a safe name.
 
     A document with more rows than a page of the layer holds ``NetworkLink`` elements instead,
     which include its pages in order. Either way, a viewer opens the one file.
@@ -35,9 +41,10 @@ def write_kml(
         head=f"{HEAD}<Document>\n{styles}",
         tail="</Document></kml>\n",
         zip_member=KMZ_MEMBER if zipped else None,
+        document_if_empty=None if document else SINGLE_DOCUMENT,
     )
     documents = _write_linked(
-        rows.selectExpr("*", f"{document} AS document"),
+        rows.selectExpr("*", f"{document or literal(SINGLE_DOCUMENT)} AS document"),
         layer.order,
         lambda dealt: layer.draw(dealt).withColumnRenamed("placemark", "line"),
         layout,

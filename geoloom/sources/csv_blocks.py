@@ -1,5 +1,6 @@
 """Task-side helpers that cut a CSV stream into blocks and parse a block by header name."""
 
+import codecs
 import csv
 import io
 import re
@@ -9,11 +10,9 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
-BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-
 _FIELD = rb'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^",\r\n][^,\r\n]*+)?+'
 _WHOLE_RECORDS = re.compile(rb"(?:%s(?:,%s)*+[\r\n])*+" % (_FIELD, _FIELD))
-_HEADER = re.compile(rb"[\r\n]*([^\r\n]*)")
+_HEADER = re.compile(rb"(?:%s)?[\r\n]*([^\r\n]*)" % codecs.BOM_UTF8)
 
 # No record is this long, so a quote that is still open after so many bytes was never closed.
 LONGEST_RECORD = 1 << 24
@@ -21,9 +20,8 @@ LONGEST_RECORD = 1 << 24
 
 def cut_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, int, bytes]]:
     """Yield ``(header, lines before the block, block)``. A block holds whole records only."""
-    pending = stream.read(max(block_bytes, 1 << 16)).removeprefix(BYTE_ORDER_MARK)
-    first_line = _HEADER.match(pending)
-    header, pending, lines_before = first_line[1], pending[first_line.end() :], 0
+    header, pending = _read_header(stream, block_bytes)
+    lines_before = 0
     while more := stream.read(block_bytes):
         end = _end_of_records(pending)
         block, pending = pending[:end], pending[end:] + more
@@ -34,6 +32,17 @@ def cut_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, int,
         yield header, lines_before, pending
 
 
+def _read_header(stream: BinaryIO, block_bytes: int) -> tuple[bytes, bytes]:
+    """The first line that is not blank, and the bytes that have been read beyond it."""
+    data = b""
+    while True:
+        more = stream.read(block_bytes)
+        data += more
+        first_line = _HEADER.match(data)
+        if not more or first_line.end() < len(data):
+            return first_line[1], data[first_line.end() :]
+
+
 def _end_of_records(data: bytes) -> int:
     if b'"' in data:
         end = _WHOLE_RECORDS.match(data).end()

@@ -14,13 +14,16 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.sources import gtfs_uploads
-from geoloom.sources.feeds import GTFS_FEEDS, Feed
+from geoloom.sources.feeds import GTFS_FEEDS, QUAKE_FEATURES, Feed
 from geoloom.sources.json_files import read_downloads
 from geoloom.storage.files import Folder
 from geoloom.storage.scratch import scratch_path
 
 UPLOADS_FOLDER = "gtfs"
 
+# Parquet data of less than this size may be a single row group, which only one task can read.
+ROW_GROUP_BYTES = 128 << 20
+
 
 class Landing:
     """Reads the feeds of one landing folder."""
@@ -34,9 +37,13 @@ class Landing:
     def read(self, feed: Feed) -> DataFrame:
         """All rows of a weather or earthquake feed that have landed so far."""
         table = f"{feed.name}.parquet"
-        if self._folder.exists(table):
-            return self._spark.read.schema(feed.schema).parquet(self._folder.locate(table))
-        return read_downloads(self._spark.read, self._folder.locate(feed.name), feed)
+        if not self._folder.exists(table):
+            return read_downloads(self._spark.read, self._folder.locate(feed.name), feed)
+        rows = self._spark.read.schema(feed.schema).parquet(self._folder.locate(table))
+        if feed is QUAKE_FEATURES and self._folder.size(table) < ROW_GROUP_BYTES:
+            # Parsing the JSON takes far longer than moving it, so all cores should get a share.
+            return rows.repartition(self._spark.sparkContext.defaultParallelism)
+        return rows
 
     def stream(self, feed: Feed, files_per_batch: int) -> DataFrame:
         """The rows of a weather or earthquake feed as a stream that follows new files."""

@@ -14,8 +14,8 @@ class Folder:
     """A folder as the application sees it, through Hadoop. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path_class = self._hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(os.fspath(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(location).toString()
@@ -33,9 +33,13 @@ class Folder:
         found = self._fs.globStatus(self._entry(pattern))
         if not found:
             return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(found)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         return sorted(path.toString().removeprefix(f"{self.path}/") for path in paths)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._entry(name))

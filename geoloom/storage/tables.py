@@ -186,3 +186,14 @@ GTFS_SKIPPED_LINES = _derived(
     _GTFS_FIELD | {"feed_id": "bigint"},
     {"value": "string", "problem": "string"},
 )
+
+BY_NAME = {
+    table.name: table
+    for table in (
+        *(STATION, STATION_DIRECTORY, DAILY, CLEAN_DAILY, MONTHLY, STATION_LIMITS),
+        *(METRIC_SERIES, LATEST_OBSERVATION, LINEAR_MODEL, REGRESSION_REPORT, PROVINCE_PREDICTION),
+        EARTHQUAKE,
+        *(GTFS_AGENCY, GTFS_CALENDAR, GTFS_CALENDAR_DATES, GTFS_STOPS, GTFS_ROUTES, GTFS_TRIPS),
+        *(GTFS_STOP_TIMES, GTFS_ORPHANS, GTFS_SKIPPED_LINES),
+    )
+}

@@ -18,6 +18,8 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,17 +32,29 @@ from geoloom.storage.tables import Table
 # Years outside this span share its first or last partition, so junk dates cannot multiply files.
 FIRST_YEAR, LAST_YEAR = 1900, 2100
 
+# A table of up to this many files is rewritten faster than it is searched for the files to change.
+FEW_FILES = 32
+
+
+class Listing(NamedTuple):
+    """One version of a table or export: the paths that it consists of."""
+
+    version: int
+    paths: Sequence[str]
+    is_absent: bool = False
+
 
 class Warehouse:
     """The stored tables and published exports under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, few_files: int = FEW_FILES):
         self._spark = spark
+        self._few_files = few_files
         self.folder = Folder(spark, path)
 
     def exists(self, table: Table) -> bool:
-        """Whether the table has been written, even if with no rows."""
-        return bool(self._version_names(table.home))
+        """Whether the table has been written, even if with no rows, and not dropped since."""
+        return not self._current(table.home).is_absent
 
     def read(
         self, table: Table, first_year: int | None = None, last_year: int | None = None
@@ -49,7 +63,7 @@ class Warehouse:
 
         The years let Spark skip partitions. They do not replace a filter on the rows.
         """
-        rows = self._scan(table, self._current(table.home)[1])
+        rows = self._scan(table, self._current(table.home).paths)
         if first_year is not None:
             rows = rows.where(f"year >= {min(first_year, LAST_YEAR)}")
         if last_year is not None:
@@ -58,13 +72,13 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
-        version, _ = self._current(table.home)
-        self._publish(table.home, version + 1, self._write(table, rows))
+        version = self._current(table.home).version
+        self._publish(table.home, Listing(version + 1, self._write(table, rows)))
 
-    def clear(self, table: Table) -> None:
-        """Make the table an empty one, creating it if need be."""
-        version, _ = self._current(table.home)
-        self._publish(table.home, version + 1, [])
+    def drop(self, table: Table) -> None:
+        """Withdraw the table, so that it counts as never written."""
+        version = self._current(table.home).version
+        self._publish(table.home, Listing(version + 1, [], is_absent=True))
 
     def upsert(self, table: Table, rows: DataFrame, *, force: bool = False) -> None:
         """Merge in ``rows``, which hold each key once, creating the table if need be.
@@ -75,50 +89,49 @@ class Warehouse:
         if not self.exists(table):
             self.replace(table, rows)
             return
-        batch = materialize(table.conform(rows))
-        recency = () if force else table.recency
-        self.rewrite(
-            table,
-            batch.select(*table.key),
-            lambda stored: versions.merge(stored, batch, table.key, recency),
-        )
+        merge = partial(versions.merge, key=table.key, recency=() if force else table.recency)
+        self.rewrite(table, table.conform(rows), table.key, merge)
 
     def update_columns(self, table: Table, updates: DataFrame) -> None:
         """Set the columns that ``updates`` has, by key, and keep all others.
 
         A key that is not stored yet gets a row whose other columns are null.
         """
-        batch = materialize(updates)
-        self.rewrite(
-            table,
-            batch.select(*table.key),
-            lambda stored: versions.update_columns(stored, batch, table.key),
-        )
+        self.rewrite(table, updates, table.key, partial(versions.update_columns, key=table.key))
 
     def replace_groups(self, table: Table, groups: DataFrame, rows: DataFrame) -> None:
         """Swap all stored rows that match ``groups``, such as some stations, for ``rows``."""
-        self.rewrite(
-            table,
-            groups,
-            lambda stored: stored.join(groups, groups.columns, "left_anti").unionByName(rows),
-        )
+
+        def swap(stored: DataFrame, dropped: DataFrame) -> DataFrame:
+            return stored.join(dropped, groups.columns, "left_anti").unionByName(rows)
+
+        self.rewrite(table, groups, groups.columns, swap)
 
     def rewrite(
-        self, table: Table, scope: DataFrame, change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        batch: DataFrame,
+        on: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Apply ``change`` to the rows of the files that hold a match for ``scope``.
+        """Replace the files that match ``batch`` in the ``on`` columns.
 
-        All other files stay as they are, so the cost of writing follows the size of the change.
+        Their rows and the batch are passed to ``combine``, whose result takes their place. All
+        other files stay as they are, so the cost of writing follows the size of the change.
         """
-        version, files = self._current(table.home)
-        touched = self._files_matching(table, files, scope) if files else set()
+        version, files, _ = self._current(table.home)
+        touched = set(files)
+        if len(files) > self._few_files:
+            batch = materialize(batch)
+            touched = self._files_matching(table, files, batch.select(*on).distinct())
         stored = self._scan(table, sorted(touched)).drop("write", "year")
         kept = [name for name in files if name not in touched]
-        self._publish(table.home, version + 1, kept + self._write(table, change(stored)))
+        written = self._write(table, combine(stored, batch))
+        self._publish(table.home, Listing(version + 1, kept + written))
 
     def unused_files(self, table: Table) -> list[str]:
         """The data files of earlier versions and of writes that have not been published."""
-        live = set(self._current(table.home)[1])
+        live = set(self._current(table.home).paths)
         unused = (name for name in self._data_files(table, "write=*") if name not in live)
         return [self.folder.locate(f"{table.home}/{name}") for name in unused]
 
@@ -126,28 +139,24 @@ class Warehouse:
     def new_export(self, name: str) -> Iterator[str]:
         """Give a new folder to write to, which replaces the export once the block succeeds."""
         home, run = f"exports/{name}", f"run={uuid.uuid4().hex}"
-        version, _ = self._current(home)
+        version = self._current(home).version
         yield self.folder.locate(f"{home}/{run}")
-        self._publish(home, version + 1, [run])
+        self._publish(home, Listing(version + 1, [run]))
 
     def export_path(self, name: str) -> str | None:
         """The folder that holds the current run of an export, if there has been one."""
-        _, runs = self._current(f"exports/{name}")
+        runs = self._current(f"exports/{name}").paths
         return self.folder.locate(f"exports/{name}/{runs[0]}") if runs else None
 
-    def _version_names(self, home: str) -> list[str]:
-        return self.folder.glob(f"{home}/_versions/*.json")
-
-    def _current(self, home: str) -> tuple[int, list[str]]:
-        names = self._version_names(home)
+    def _current(self, home: str) -> Listing:
+        names = self.folder.glob(f"{home}/_versions/*.json")
         if not names:
-            return 0, []
-        listing = json.loads(self.folder.read_text(names[-1]))
-        return listing["version"], listing["paths"]
+            return Listing(0, [], is_absent=True)
+        return Listing(**json.loads(self.folder.read_text(names[-1])))
 
-    def _publish(self, home: str, version: int, paths: Sequence[str]) -> None:
-        listing = json.dumps({"version": version, "paths": paths})
-        self.folder.create_text(f"{home}/_versions/{version:08d}.json", listing)
+    def _publish(self, home: str, listing: Listing) -> None:
+        name = f"{home}/_versions/{listing.version:08d}.json"
+        self.folder.create_text(name, json.dumps(listing._asdict()))
 
     def _scan(self, table: Table, files: Sequence[str]) -> DataFrame:
         columns = {**table.columns, "write": "string", "year": "int"}
