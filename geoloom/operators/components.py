@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.expressions import columns
+from geoloom.operators.joins import look_up
 from geoloom.storage.scratch import materialize
 
 # The most edges of one graph that are solved in the memory of a single task.
@@ -19,7 +20,7 @@ def connected_components(
 ) -> DataFrame:
     """Label ``nodes (graph, node)``, which ``edges (graph, a, b)`` link in either direction.
 
-    Adds ``component_id``, the smallest node of the component, and ``component_size``.
+    Nodes are text. Adds ``component_id``, a component's smallest node, and ``component_size``.
 
     A graph that is counted to fit one task is solved there in a single step. Larger ones are
     first shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
@@ -42,7 +43,7 @@ def connected_components(
     components = labels.groupBy("graph", "label").agg(
         *columns("min(node) AS component_id", "count(*) AS component_size")
     )
-    return labels.join(components, ["graph", "label"]).drop("label")
+    return look_up(labels, components, ["graph", "label"]).drop("label")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def _choose_merges(edges: DataFrame, pass_no: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    merged = rows.join(merges.withColumnRenamed("source", column), ["graph", column], "left")
+    merged = look_up(rows, merges.withColumnRenamed("source", column), ["graph", column])
     return merged.withColumn(column, F.coalesce("target", column)).drop("target")
 
 

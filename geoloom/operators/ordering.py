@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.expressions import columns, constant
+from geoloom.operators.joins import broadcast_if_few
 from geoloom.session import shuffle_width
 from geoloom.storage.scratch import materialize
 
 # The most rows of one group that a single task is given to sort.
-GROUP_ROWS_PER_TASK = 1_000_000
+GROUP_ROWS_PER_TASK = 200_000
 
 # monotonically_increasing_id() holds the partition above this many bits and the row below them.
 _ROW_BITS = 33
@@ -68,11 +69,15 @@ def number_within(
         return rows.selectExpr("*", windowed)
 
     rows, large = materialize(rows), materialize(large)
+    large_count = large.count()
+    large = broadcast_if_few(large, large_count)
     ordinary = rows.join(large, group, "left_anti").selectExpr("*", windowed)
     lined_up = number_rows(rows.join(large, group, "left_semi"), [*group, *order], "_overall")
     starts = lined_up.groupBy(*group).agg(F.expr("min(_overall) AS _start"))
-    renumbered = lined_up.join(starts, group).selectExpr("*", f"_overall - _start + 1 AS {name}")
-    return ordinary.unionByName(renumbered.drop("_overall", "_start")).select(*rows.columns, name)
+    renumbered = lined_up.join(broadcast_if_few(starts, large_count), group).selectExpr(
+        *rows.columns, f"_overall - _start + 1 AS {name}"
+    )
+    return renumbered.unionByName(ordinary)
 
 
 def pair_with_next(

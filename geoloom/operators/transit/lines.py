@@ -14,6 +14,7 @@ from geoloom.functions.parsing import (
     point_number,
     whole_number,
 )
+from geoloom.operators.joins import look_up
 from geoloom.operators.ordering import GROUP_ROWS_PER_TASK, number_within
 from geoloom.operators.versions import latest, union_all
 from geoloom.sources.feeds import GTFS_COLUMNS, WEEKDAYS
@@ -129,7 +130,7 @@ def accepted_lines(
     """
     accepted = lines.where(" AND ".join(rules.checks.values()))
     for column in rules.references:
-        accepted = accepted.join(known[column], ["feed_id", column], "left_semi")
+        accepted = look_up(accepted, known[column], ["feed_id", column], "left_semi")
     values = (f"{value} AS {name}" for name, value in rules.values.items())
     return accepted.selectExpr("feed_id", *values, "load_seq")
 
@@ -142,7 +143,7 @@ def current_rows(rules: FileRules, accepted: DataFrame) -> DataFrame:
 def with_service_source(trips: DataFrame, weekly_services: DataFrame) -> DataFrame:
     """Append the file that defines each trip's service. The weekly calendar takes precedence."""
     weekly = weekly_services.selectExpr("feed_id", "service_id", "'calendar' AS service_source")
-    sourced = trips.join(weekly, ["feed_id", "service_id"], "left")
+    sourced = look_up(trips, weekly, ["feed_id", "service_id"])
     return sourced.fillna({"service_source": "calendar_dates"})
 
 
@@ -168,7 +169,7 @@ def broken_references(
 ) -> DataFrame:
     """One row per line and reference that names no stored row, whatever else the line holds."""
     return union_all(
-        lines.join(known[column], ["feed_id", column], "left_anti").selectExpr(
+        look_up(lines, known[column], ["feed_id", column], "left_anti").selectExpr(
             f"{literal(rules.name)} AS file_name",
             "load_seq",
             f"{literal(column)} AS column_name",

@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from geoloom.functions import geo
-from geoloom.functions.expressions import columns, literal, template
+from geoloom.functions.expressions import columns, literal, record, template
 from geoloom.operators.components import EDGES_PER_TASK, connected_components
+from geoloom.operators.joins import look_up
 from geoloom.operators.ordering import GROUP_ROWS_PER_TASK, pair_with_next, spread
 from geoloom.operators.transit.lines import TRIP
 
 AGENCY = ["feed_id", "agency_id"]
+ROUTE = ["feed_id", "route_id"]
+STOP = ["feed_id", "stop_id"]
 LINK = [*AGENCY, "from_stop_id", "to_stop_id"]
 
 LABEL = template("From {start} to {end}", start="from_name", end="to_name")
@@ -38,27 +41,24 @@ def select_agencies(
 def agency_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Each trip with its ``route_id`` and that route's ``agency_id``."""
     owners = routes.select("feed_id", "route_id", "agency_id")
-    return trips.select(*TRIP, "route_id").join(owners, ["feed_id", "route_id"])
+    return look_up(trips.select(*TRIP, "route_id"), owners, ROUTE)
 
 
 def flat_timetable(
     agencies: DataFrame, routes: DataFrame, trips: DataFrame, calls: DataFrame, stops: DataFrame
 ) -> DataFrame:
-    """Every stop time of the agencies, with its agency, route and stop spelled out."""
-    named_routes = routes.select("feed_id", "route_id", "route_long_name", "agency_id").join(
-        agencies.select(*AGENCY, "agency_name"), AGENCY
+    """Every stop time with its agency, route and stop spelled out."""
+    named_routes = look_up(
+        routes.select(*ROUTE, "route_long_name", "agency_id"),
+        agencies.select(*AGENCY, "agency_name"),
+        AGENCY,
     )
-    named_trips = trips.select(*TRIP, "route_id").join(named_routes, ["feed_id", "route_id"])
-    # Spark overestimates the joined trips, and would otherwise broadcast the stop times.
-    return (
-        calls.join(named_trips.hint("merge"), TRIP)
-        .join(stops.drop("load_seq"), ["feed_id", "stop_id"], "left")
-        .select(
-            *TRIP,
-            "stop_order",
-            *("agency_id", "agency_name", "route_id", "route_long_name"),
-            *("stop_id", "stop_name", "stop_lat", "stop_lon", "arrival_s", "departure_s"),
-        )
+    named_trips = look_up(trips.select(*TRIP, "route_id"), named_routes, ROUTE)
+    return look_up(look_up(calls, named_trips, TRIP), stops.drop("load_seq"), STOP).select(
+        *TRIP,
+        "stop_order",
+        *("agency_id", "agency_name", "route_id", "route_long_name"),
+        *("stop_id", "stop_name", "stop_lat", "stop_lon", "arrival_s", "departure_s"),
     )
 
 
@@ -78,7 +78,7 @@ def with_ends(pairs: DataFrame, stops: DataFrame) -> DataFrame:
             f"stop_id AS {end}_stop_id",
             *(f"stop_{detail} AS {end}_{detail}" for detail in ("name", "lat", "lon")),
         )
-        pairs = pairs.join(named, ["feed_id", f"{end}_stop_id"], "left")
+        pairs = look_up(pairs, named, ["feed_id", f"{end}_stop_id"])
     distance = geo.great_circle_km("from_lat", "from_lon", "to_lat", "to_lon")
     return pairs.selectExpr("*", f"{distance} AS distance_km")
 
@@ -155,7 +155,7 @@ def extent(agency_segments: DataFrame, stops: DataFrame, all_stops: bool = False
     visited = agency_segments.selectExpr(*AGENCY, f"{stop_id} AS stop_id").distinct()
     axes = ("lat", "lon")
     return (
-        visited.join(stops, ["feed_id", "stop_id"])
+        look_up(visited, stops, STOP)
         .groupBy(*AGENCY)
         .agg(
             *columns(

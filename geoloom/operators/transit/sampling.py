@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions.expressions import columns
 from geoloom.functions.sampling import random_rank
+from geoloom.operators.joins import look_up
 from geoloom.operators.transit.lines import TRIP
-from geoloom.operators.transit.network import AGENCY, LINK
-
-ROUTE = ["feed_id", "route_id"]
+from geoloom.operators.transit.network import AGENCY, LINK, ROUTE
 
 # Up to this limit, Spark applies a limit per group before the shuffle as well as after it.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -52,7 +51,7 @@ def link_coverage(agency_segments: DataFrame, drawn: DataFrame) -> DataFrame:
     """Each link with the smallest drawn trip that runs it, or flagged as uncovered."""
     chosen = drawn.selectExpr(*TRIP, "trip_id AS drawn_trip_id").distinct()
     return (
-        agency_segments.join(chosen, TRIP, "left")
+        look_up(agency_segments, chosen, TRIP)
         .groupBy(*LINK)
         .agg(*columns("min(drawn_trip_id) AS covering_trip_id"))
         .selectExpr("*", "covering_trip_id IS NULL AS is_uncovered")

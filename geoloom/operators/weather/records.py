@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions import parsing
 from geoloom.functions.expressions import columns
+from geoloom.operators.joins import look_up
 from geoloom.operators.versions import latest
 from geoloom.sources import feeds
 
@@ -75,7 +76,8 @@ def audit_daily(records: DataFrame, stations: DataFrame) -> DataFrame:
         "*",
         f"{parsing.iso_date('fecha')} IS NOT NULL AS is_dated",
         "int(newest = max(newest) OVER (PARTITION BY station_id, fecha)) AS winners",
-    ).join(stations.selectExpr("station_id", "true AS is_known"), "station_id", "left")
+    )
+    judged = look_up(judged, stations.selectExpr("station_id", "true AS is_known"), ["station_id"])
     return judged.groupBy("landed_date").agg(
         *columns(
             "sum(row_count) AS rows_read",

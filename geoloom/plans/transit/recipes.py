@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from geoloom.operators.joins import look_up
 from geoloom.operators.transit import lines, network
 from geoloom.operators.transit.lines import FileRules
 from geoloom.operators.versions import union_all
@@ -83,19 +84,25 @@ LOAD_ORDER = (
 ALL_RULES = tuple(rules for step in LOAD_ORDER for rules in step)
 
 
-def agency_trips(
-    work: Workspace, feed_ids: Sequence[int] | None = None, agency_ids: Sequence[str] | None = None
+def agency_trips(work: Workspace) -> DataFrame:
+    """All trips, with their route and agency."""
+    return network.agency_trips(work.rows(trips), work.rows(routes))
+
+
+def agency_stop_times(
+    work: Workspace, feed_ids: Sequence[int] | None, agency_ids: Sequence[str] | None
 ) -> DataFrame:
-    """The trips of the selected agencies, with their route and agency."""
-    selected = network.select_agencies(work.rows(routes), feed_ids, agency_ids)
-    return network.agency_trips(work.rows(trips), selected)
+    """The stop times of the selected agencies."""
+    calls = network.select_agencies(work.rows(stop_times), feed_ids, None)
+    if agency_ids is None:
+        return calls
+    selected = network.select_agencies(agency_trips(work), feed_ids, agency_ids)
+    return look_up(calls, selected, lines.TRIP, "left_semi")
 
 
 def agency_segments(
     work: Workspace, feed_ids: Sequence[int] | None = None, agency_ids: Sequence[str] | None = None
 ) -> DataFrame:
-    """The segments of those trips."""
-    calls, owned = work.rows(stop_times), agency_trips(work, feed_ids, agency_ids)
-    if feed_ids is not None or agency_ids is not None:
-        calls = network.select_agencies(calls, feed_ids, None).join(owned, lines.TRIP, "left_semi")
-    return network.segments(calls.join(owned, lines.TRIP, "left"), keep=["agency_id"])
+    """The segments of the selected agencies' trips, each with its ``agency_id``."""
+    calls = look_up(agency_stop_times(work, feed_ids, agency_ids), agency_trips(work), lines.TRIP)
+    return network.segments(calls, keep=["agency_id"])

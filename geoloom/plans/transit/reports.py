@@ -31,10 +31,10 @@ def agency_network(
     """Join agencies to their routes, trips, stop times and stops in one flat timetable."""
     work = Workspace(spark, landing_dir, warehouse_dir)
     return network.flat_timetable(
-        network.select_agencies(work.rows(recipes.agencies), feed_ids, agency_ids),
+        work.rows(recipes.agencies),
         work.rows(recipes.routes),
         work.rows(recipes.trips),
-        work.rows(recipes.stop_times),
+        recipes.agency_stop_times(work, feed_ids, agency_ids),
         work.rows(recipes.stops),
     )
 

@@ -6,7 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-FORCE_SKEW_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Split a hot join key early, and even where the next step then needs a shuffle of its own.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,9 +33,10 @@ def build_session(
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a hot join key even where that costs a shuffle, unless told otherwise."""
-    if spark.conf.get(FORCE_SKEW_JOINS, None) is None:
-        spark.conf.set(FORCE_SKEW_JOINS, "true")
+    """Apply those of the skew settings that the session has not set itself."""
+    for setting, value in SKEW_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from geoloom.functions.expressions import columns
+from geoloom.operators.joins import broadcast_if_few, look_up
 from geoloom.session import shuffle_width
 from geoloom.storage.files import whole_file
 from geoloom.storage.scratch import materialize
@@ -76,7 +77,8 @@ def write_documents(
     has_pages = page_count > document_count
     if has_pages and document_count > 1:
         large = sizes.where(f"count > {layout.page_rows}").selectExpr("document", "true is_paged")
-        rows = rows.join(large, "document", "left").fillna({"is_paged": False})
+        large = broadcast_if_few(large, page_count - document_count)
+        rows = look_up(rows, large, ["document"]).fillna({"is_paged": False})
     else:
         rows = rows.selectExpr("*", f"{has_pages} AS is_paged")
 

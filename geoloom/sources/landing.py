@@ -21,8 +21,8 @@ from geoloom.storage.scratch import scratch_path
 
 UPLOADS_FOLDER = "gtfs"
 
-# Parquet data of less than this size may be a single row group, which only one task can read.
-ROW_GROUP_BYTES = 128 << 20
+# Spark gives a scanning task at least this much, so a small table keeps few cores busy.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class Landing:
@@ -40,9 +40,10 @@ class Landing:
         if not self._folder.exists(table):
             return read_downloads(self._spark.read, self._folder.locate(feed.name), feed)
         rows = self._spark.read.schema(feed.schema).parquet(self._folder.locate(table))
-        if feed is QUAKE_FEATURES and self._folder.size(table) < ROW_GROUP_BYTES:
+        cores = self._spark.sparkContext.defaultParallelism
+        if feed is QUAKE_FEATURES and self._folder.size(table) < cores * SMALLEST_SPLIT_BYTES:
             # Parsing the JSON takes far longer than moving it, so all cores should get a share.
-            return rows.repartition(self._spark.sparkContext.defaultParallelism)
+            return rows.repartition(cores)
         return rows
 
     def stream(self, feed: Feed, files_per_batch: int) -> DataFrame:

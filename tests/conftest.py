@@ -36,6 +36,23 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Sets session settings for the length of one test."""
+    earlier = {}
+
+    def set_for_test(setting: str, value: str) -> None:
+        earlier.setdefault(setting, spark.conf.get(setting, None))
+        spark.conf.set(setting, value)
+
+    yield set_for_test
+    for setting, value in earlier.items():
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
+
+
 @pytest.fixture(scope="session")
 def landing(tmp_path_factory) -> str:
     """The smallest sample tables, with the odd rows added."""

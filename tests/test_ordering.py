@@ -10,12 +10,9 @@ from tests.building import frame, tuples
 
 
 @pytest.fixture
-def many_tasks(spark):
+def many_tasks(configure):
     """Keeps Spark from merging the small partitions of a test into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 def uneven_groups() -> list[tuple[str, int]]:
