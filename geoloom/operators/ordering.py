@@ -45,39 +45,26 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 0
     return placed.withColumn(name, number).drop("_place")
 
 
-def number_within(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    *,
-    sized_by: DataFrame | None = None,
-    rows_per_task: int = GROUP_ROWS_PER_TASK,
-) -> DataFrame:
-    """Number each group's rows from 1 by the ascending ``order`` expressions.
-
-    Group sizes are counted first. Ordinary groups use a window; any with more than
-    ``rows_per_task`` rows are sorted across all tasks instead. ``sized_by`` may give a superset
-    of ``rows`` that is cheaper to count. Group columns must not be null.
-    """
-    group = list(group)
-    window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
-    windowed = f"bigint(row_number() OVER ({window})) AS {name}"
-    sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
-    large = sizes.where(f"count > {rows_per_task}").drop("count")
+def large_groups(
+    rows: DataFrame, group: Sequence[str], rows_per_task: int = GROUP_ROWS_PER_TASK
+) -> DataFrame | None:
+    """The keys of the groups that are too large for a window, or ``None`` if there are none."""
+    large = rows.groupBy(*group).count().where(f"count > {rows_per_task}").drop("count")
     if large.isEmpty():
-        return rows.selectExpr("*", windowed)
-
-    rows, large = materialize(rows), materialize(large)
-    large_count = large.count()
-    large = broadcast_if_few(large, large_count)
-    ordinary = rows.join(large, group, "left_anti").selectExpr("*", windowed)
-    lined_up = number_rows(rows.join(large, group, "left_semi"), [*group, *order], "_overall")
-    starts = lined_up.groupBy(*group).agg(F.expr("min(_overall) AS _start"))
-    renumbered = lined_up.join(broadcast_if_few(starts, large_count), group).selectExpr(
+        return None
+    large = materialize(large)
+    return broadcast_if_few(large, large.count())
+
+
+def number_large_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each group's rows from 1 by ``order``, sorting every group across many tasks."""
+    lined_up = number_rows(rows, [*group, *order], "_overall")
+    starts = materialize(lined_up.groupBy(*group).agg(F.expr("min(_overall) AS _start")))
+    return lined_up.join(broadcast_if_few(starts, starts.count()), list(group)).selectExpr(
         *rows.columns, f"_overall - _start + 1 AS {name}"
     )
-    return renumbered.unionByName(ordinary)
 
 
 def pair_with_next(

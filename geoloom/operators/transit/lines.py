@@ -15,11 +15,12 @@ from geoloom.functions.parsing import (
     whole_number,
 )
 from geoloom.operators.joins import look_up
-from geoloom.operators.ordering import GROUP_ROWS_PER_TASK, number_within
+from geoloom.operators.ordering import GROUP_ROWS_PER_TASK, large_groups, number_large_groups
 from geoloom.operators.versions import latest, union_all
 from geoloom.sources.feeds import GTFS_COLUMNS, WEEKDAYS
 
 TRIP = ["feed_id", "trip_id"]
+_CALL_ORDER = ("sequence_rank", "load_seq")
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,8 @@ STOP_TIMES = FileRules(
         name: f"coalesce({whole_number(name)}, {default})"
         for name, default in {"pickup_type": 0, "drop_off_type": 0, "timepoint": 1}.items()
     },
-    references=("trip_id", "stop_id"),
+    # The trip is checked last, so that numbering the stops can reuse that shuffle.
+    references=("stop_id", "trip_id"),
 )
 
 
@@ -147,21 +149,40 @@ def with_service_source(trips: DataFrame, weekly_services: DataFrame) -> DataFra
     return sourced.fillna({"service_source": "calendar_dates"})
 
 
-def with_stop_order(
-    calls: DataFrame, sized_by: DataFrame | None = None, rows_per_task: int = GROUP_ROWS_PER_TASK
+def ordered_stop_times(
+    accepted: DataFrame, sized_by: DataFrame, rows_per_task: int = GROUP_ROWS_PER_TASK
 ) -> DataFrame:
-    """Number each trip's stop times from 1: by sequence, then those without one by arrival."""
-    order = ["stop_sequence IS NULL", "stop_sequence", "load_seq"]
-    numbered = number_within(
-        calls, TRIP, order, "place", sized_by=sized_by, rows_per_task=rows_per_task
+    """The last accepted line of each trip and sequence, with a ``stop_order`` counted from 1.
+
+    Lines without a sequence come last, in the order of their arrival. Trips are first counted in
+    ``sized_by``, which may be any superset of the lines. An ordinary trip takes one shuffle and
+    one sort; a trip with more than ``rows_per_task`` lines is spread over many tasks instead.
+    """
+    ranked = accepted.selectExpr("*", f"coalesce(stop_sequence, {2**31 - 1}) AS sequence_rank")
+    long_trips = large_groups(sized_by, TRIP, rows_per_task)
+    if long_trips is None:
+        numbered = _number_ordinary_trips(ranked)
+    else:
+        long_calls = current_rows(STOP_TIMES, ranked.join(long_trips, TRIP, "left_semi"))
+        numbered = number_large_groups(long_calls, TRIP, _CALL_ORDER, "place").unionByName(
+            _number_ordinary_trips(ranked.join(long_trips, TRIP, "left_anti"))
+        )
+    return numbered.selectExpr("* EXCEPT (sequence_rank, place)", "int(place) AS stop_order")
+
+
+def _number_ordinary_trips(ranked: DataFrame) -> DataFrame:
+    window = f"OVER (PARTITION BY {', '.join(TRIP)} ORDER BY {', '.join(_CALL_ORDER)})"
+    return (
+        ranked.selectExpr("*", f"stop_sequence = lead(stop_sequence) {window} AS is_replaced")
+        .where("is_replaced IS NOT TRUE")
+        .selectExpr("* EXCEPT (is_replaced)", f"bigint(row_number() {window}) AS place")
     )
-    return numbered.selectExpr("* EXCEPT (place)", "int(place) AS stop_order")
 
 
 def merge_stop_times(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """Upsert stop times by trip and sequence, and renumber the trips."""
     both = stored.drop("stop_order").unionByName(accepted)
-    return with_stop_order(current_rows(STOP_TIMES, both), sized_by=both)
+    return ordered_stop_times(both, sized_by=both)
 
 
 def broken_references(

@@ -34,11 +34,7 @@ def accepted_lines(work: Workspace, rules: FileRules) -> DataFrame:
 
 def _ids(work: Workspace, column: str, files: Sequence[FileRules]) -> DataFrame:
     """An id exists whichever of its lines wins, so unstored files need no choice of versions."""
-    sources = []
-    for rules in files:
-        table = BY_FILE[rules.name].table
-        is_stored = work.warehouse.exists(table)
-        sources.append(work.warehouse.read(table) if is_stored else accepted_lines(work, rules))
+    sources = (work.rows(_ID_SOURCES[rules.name]) for rules in files)
     return union_all(rows.select("feed_id", column) for rows in sources).distinct()
 
 
@@ -52,8 +48,8 @@ def _sourced_trips(work: Workspace) -> DataFrame:
 
 
 def _ordered_stop_times(work: Workspace) -> DataFrame:
-    calls = _current_rows(lines.STOP_TIMES, work)
-    return lines.with_stop_order(calls, sized_by=work.landing.gtfs_lines("stop_times"))
+    accepted = accepted_lines(work, lines.STOP_TIMES)
+    return lines.ordered_stop_times(accepted, sized_by=work.landing.gtfs_lines("stop_times"))
 
 
 agencies = Recipe(tables.GTFS_AGENCY, partial(_current_rows, lines.AGENCY))
@@ -64,6 +60,9 @@ routes = Recipe(tables.GTFS_ROUTES, partial(_current_rows, lines.ROUTES))
 trips = Recipe(tables.GTFS_TRIPS, _sourced_trips)
 stop_times = Recipe(tables.GTFS_STOP_TIMES, _ordered_stop_times)
 
+# For reading only: the trips for jobs that have no use for their service_source.
+routed_trips = Recipe(tables.GTFS_TRIPS, partial(_current_rows, lines.TRIPS))
+
 BY_FILE = {
     "agency": agencies,
     "calendar": calendar,
@@ -83,10 +82,15 @@ LOAD_ORDER = (
 )
 ALL_RULES = tuple(rules for step in LOAD_ORDER for rules in step)
 
+_ID_SOURCES = {
+    rules.name: Recipe(BY_FILE[rules.name].table, partial(accepted_lines, rules=rules))
+    for rules in ALL_RULES
+}
+
 
 def agency_trips(work: Workspace) -> DataFrame:
     """All trips, with their route and agency."""
-    return network.agency_trips(work.rows(trips), work.rows(routes))
+    return network.agency_trips(work.rows(routed_trips), work.rows(routes))
 
 
 def agency_stop_times(

@@ -33,7 +33,7 @@ def agency_network(
     return network.flat_timetable(
         work.rows(recipes.agencies),
         work.rows(recipes.routes),
-        work.rows(recipes.trips),
+        work.rows(recipes.routed_trips),
         recipes.agency_stop_times(work, feed_ids, agency_ids),
         work.rows(recipes.stops),
     )
@@ -121,7 +121,7 @@ def route_patterns(
 ) -> DataFrame:
     """Group each route's trips by the exact sequence of stops that they serve."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    return network.patterns(work.rows(recipes.stop_times), work.rows(recipes.trips))
+    return network.patterns(work.rows(recipes.stop_times), work.rows(recipes.routed_trips))
 
 
 def densify_segments(
@@ -148,7 +148,7 @@ def cap_trips_per_route(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Thin busy routes to a random sample of at most ten trips per vehicle to be shown."""
-    trips = Workspace(spark, landing_dir, warehouse_dir).rows(recipes.trips)
+    trips = Workspace(spark, landing_dir, warehouse_dir).rows(recipes.routed_trips)
     return sampling.cap_per_route(trips, TRIPS_PER_VEHICLE * vehicles, seed)
 
 

@@ -41,7 +41,7 @@ class Workspace:
         self.spark = spark
         self.landing = Landing(spark, landing_dir)
         self.warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
-        self._derived: dict[Table, DataFrame] = {}
+        self._derived: dict[Recipe, DataFrame] = {}
 
     def rows(self, source: Recipe, *years: int | None) -> DataFrame:
         """The stored table, or else its derived rows, which are not stored.
@@ -50,9 +50,9 @@ class Workspace:
         """
         if self.warehouse.exists(source.table):
             return self.warehouse.read(source.table, *years)
-        if source.table not in self._derived:
-            self._derived[source.table] = source.derive(self)
-        return self._derived[source.table]
+        if source not in self._derived:
+            self._derived[source] = source.derive(self)
+        return self._derived[source]
 
     def stored(self, source: Recipe, *years: int | None) -> DataFrame:
         """The stored table, which is built first if it is missing."""

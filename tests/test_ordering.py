@@ -5,7 +5,12 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from geoloom.operators.ordering import number_rows, number_within, pair_with_next
+from geoloom.operators.ordering import (
+    large_groups,
+    number_large_groups,
+    number_rows,
+    pair_with_next,
+)
 from tests.building import frame, tuples
 
 
@@ -34,16 +39,17 @@ def test_number_rows_of_nothing(spark):
     assert number_rows(spark.range(0), ["id"], "number").collect() == []
 
 
-@pytest.mark.parametrize("rows_per_task", [20, 1000])
-def test_number_within(spark, many_tasks, rows_per_task):
+def test_large_groups_are_found(spark):
+    rows = frame(spark, uneven_groups(), "name string, value int")
+    assert tuples(large_groups(rows, ["name"], rows_per_task=20)) == [("also hot",), ("hot",)]
+    assert large_groups(rows, ["name"], rows_per_task=200) is None
+
+
+def test_large_groups_are_numbered_across_tasks(spark, many_tasks):
     rows = uneven_groups()
-    numbered = number_within(
-        frame(spark, rows, "name string, value int"),
-        ["name"],
-        ["value"],
-        "number",
-        rows_per_task=rows_per_task,
-    )
+    grouped = frame(spark, rows, "name string, value int")
+    numbered = number_large_groups(grouped, ["name"], ["value"], "number")
+    assert len(set(tuples(numbered.where("name = 'hot'").selectExpr("spark_partition_id()")))) > 1
     assert tuples(numbered) == [
         (*row, number)
         for _, group in groupby(sorted(rows), key=lambda row: row[0])

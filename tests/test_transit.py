@@ -1,10 +1,12 @@
 """Importing, exporting and analysing transit feeds."""
 
 import csv
+import random
+from itertools import groupby
 
 import pytest
 
-from geoloom.operators.transit import network
+from geoloom.operators.transit import lines, network
 from geoloom.plans.transit import exports, loads, recipes, reports
 from geoloom.sinks.gtfs import write_feeds
 from geoloom.sources import feeds
@@ -13,8 +15,8 @@ from tests import odd_rows
 from tests.building import Site, frame, tuples, write_landing
 
 
-def transit_landing(folder, lines: dict[str, list[dict]]) -> str:
-    by_feed = {feed: lines.get(name, []) for name, feed in feeds.GTFS_FEEDS.items()}
+def transit_landing(folder, by_file: dict[str, list[dict]]) -> str:
+    by_feed = {feed: by_file.get(name, []) for name, feed in feeds.GTFS_FEEDS.items()}
     return write_landing(folder, by_feed)
 
 
@@ -67,6 +69,24 @@ def test_later_stop_times_are_merged_into_their_trips(spark, tmp_path):
     assert [row for row in tuples(account) if any(row[2:])] == [(1, "stop_times", 3, 0, 0, 3)]
 
 
+@pytest.mark.parametrize("rows_per_task", [50, 1000])
+def test_stop_order_is_the_same_for_trips_of_any_length(spark, rows_per_task):
+    chance = random.Random(2)
+    calls = [
+        (1, chance.choice("HHHHHHHabc"), chance.choice([None, *range(-5, 25)]), load_seq)
+        for load_seq in range(300)
+    ]
+    accepted = frame(spark, calls, "feed_id long, trip_id string, stop_sequence int, load_seq long")
+    ordered = lines.ordered_stop_times(accepted, accepted, rows_per_task)
+
+    winners = {(trip, no is None, seq if no is None else no): seq for _, trip, no, seq in calls}
+    assert tuples(ordered, "trip_id", "stop_order", "load_seq") == [
+        (trip, place, winners[key])
+        for trip, keys in groupby(sorted(winners), key=lambda key: key[0])
+        for place, key in enumerate(keys, 1)
+    ]
+
+
 def test_exported_feeds_import_again_without_loss(spark, site, tmp_path):
     (tmp_path / "gtfs").symlink_to(site.export(exports.export_gtfs))
     again = Site(spark, str(tmp_path), str(tmp_path / "warehouse"))
