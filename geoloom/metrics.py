@@ -27,6 +27,6 @@ CAPTIONS = {
     "precip": ("Precipitation", "mm"),
     "insolation": ("Insolation", "h"),
     "humidity": ("Relative humidity", "%"),
-    "wind_med_vel": ("Mean wind speed", "m/s"),
-    "wind_streak": ("Strongest gust", "m/s"),
+    "pressure": ("Pressure", "hPa"),
+    "sunshine": ("Sunshine", "min"),
 }

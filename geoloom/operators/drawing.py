@@ -20,10 +20,10 @@ COLOURS = {
     "white": "ffffffff",
 }
 
-# Placemarks per file, chosen so that a viewer can open each file: a few megabytes of KML.
+# Placemarks per file, chosen so that a viewer can open each file: some 10 MB of KML.
 POINTS_PER_PAGE = 20_000
-RINGS_PER_PAGE = 2_000
-SOLIDS_PER_PAGE = 300
+RINGS_PER_PAGE = 5_000
+SOLIDS_PER_PAGE = 500
 
 # Ring vertices are written to about a centimetre.
 OUTLINE_DECIMALS = 7

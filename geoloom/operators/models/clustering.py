@@ -12,6 +12,10 @@ from geoloom.storage.scratch import materialize
 
 Centres = list[list[float]]
 
+# Stations without a barometer lie 1000 hPa from all others. MLlib's usual two sampling steps go
+# to finding those groups, so two more are needed to find good starting centres within them.
+INIT_STEPS = 4
+
 _AXES = range(len(CORE_METRICS))
 
 
@@ -28,9 +32,15 @@ def cluster(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> tuple[DataFr
         centres = [list(points.selectExpr(*(f"avg(features[{i}])" for i in _AXES)).first())]
     else:
         vectors = points.withColumn("vector", array_to_vector("features"))
-        trainer = KMeans(k=k, seed=seed, featuresCol="vector", predictionCol="cluster_id")
-        # The default block solver fails if there are fewer than k distinct points.
-        model = trainer.setSolver("row").fit(vectors)
+        model = KMeans(
+            featuresCol="vector",
+            predictionCol="cluster_id",
+            k=k,
+            seed=seed,
+            initSteps=INIT_STEPS,
+            # The default block solver fails if there are fewer than k distinct points.
+            solver="row",
+        ).fit(vectors)
         assigned = model.transform(vectors).drop("vector")
         centres = [centre.tolist() for centre in model.clusterCenters()]
     distance = " + ".join(f"pow(features[{i}] - centre[{i}], 2)" for i in _AXES)

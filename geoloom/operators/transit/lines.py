@@ -172,8 +172,10 @@ def ordered_stop_times(
 
 def _number_ordinary_trips(ranked: DataFrame) -> DataFrame:
     window = f"OVER (PARTITION BY {', '.join(TRIP)} ORDER BY {', '.join(_CALL_ORDER)})"
+    # The next line is a later version of this one, or this very line loaded a second time.
+    repeats = (f"{name} = lead({name}) {window}" for name in ("stop_sequence", "load_seq"))
     return (
-        ranked.selectExpr("*", f"stop_sequence = lead(stop_sequence) {window} AS is_replaced")
+        ranked.selectExpr("*", f"{' OR '.join(repeats)} AS is_replaced")
         .where("is_replaced IS NOT TRUE")
         .selectExpr("* EXCEPT (is_replaced)", f"bigint(row_number() {window}) AS place")
     )

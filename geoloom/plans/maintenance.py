@@ -35,6 +35,37 @@ def table_counts(
     return union_all(counts)
 
 
+def read_table(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    name: str = tables.STATION.name,
+) -> DataFrame:
+    """Read a stored table by its name."""
+    (table,) = _tables([name])
+    return Workspace(spark, landing_dir, warehouse_dir).warehouse.read(table)
+
+
+def compact_table(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    name: str = tables.DAILY.name,
+) -> DataFrame:
+    """Rewrite a stored table so that each file covers one range of its sort order.
+
+    This merges the small files that streams leave. Afterwards a look-up reads, and an upsert
+    rewrites, only the few files of the stations, cells or feeds concerned.
+    """
+    (table,) = _tables([name])
+    warehouse = Workspace(spark, landing_dir, warehouse_dir).warehouse
+    if warehouse.exists(table):
+        warehouse.replace(table, warehouse.read(table).repartitionByRange(*table.order))
+    return warehouse.read(table)
+
+
 def unused_table_files(
     spark: SparkSession,
     landing_dir: str,

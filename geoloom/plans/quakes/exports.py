@@ -137,7 +137,7 @@ def export_ngsi_earthquakes(
 ) -> DataFrame:
     """Export every earthquake as an NGSI v2 entity, one per line."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    entities = materialize(ngsi.earthquake_entities(work.rows(recipes.earthquakes)))
+    entities = ngsi.earthquake_entities(work.settled(recipes.earthquakes))
     work.export_lines("export_ngsi_earthquakes", entities, "entity")
     return entities
 

@@ -151,7 +151,7 @@ def export_ngsi_stations(
 ) -> DataFrame:
     """Export all stations as NGSI v2 entities, one per line."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    entities = materialize(ngsi.station_entities(work.rows(recipes.stations)))
+    entities = ngsi.station_entities(work.settled(recipes.stations))
     work.export_lines("export_ngsi_stations", entities, "entity")
     return entities
 
@@ -161,7 +161,7 @@ def export_ngsi_measurements(
 ) -> DataFrame:
     """Export every cleaned station-day as an NGSI v2 entity, one per line."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    entities = materialize(ngsi.measurement_entities(work.rows(recipes.cleaned)))
+    entities = ngsi.measurement_entities(work.settled(recipes.cleaned))
     work.export_lines("export_ngsi_measurements", entities, "entity")
     return entities
 

@@ -10,7 +10,7 @@ from geoloom.operators.drawing import Layer
 from geoloom.session import split_skewed_joins
 from geoloom.sinks.kml import write_kml
 from geoloom.sources.landing import Landing
-from geoloom.storage.scratch import scratch_path
+from geoloom.storage.scratch import materialize, scratch_path
 from geoloom.storage.tables import Table
 from geoloom.storage.warehouse import Warehouse
 
@@ -54,6 +54,11 @@ class Workspace:
             self._derived[source] = source.derive(self)
         return self._derived[source]
 
+    def settled(self, source: Recipe) -> DataFrame:
+        """Like :meth:`rows`, for a job that reads them twice: derived rows are checkpointed."""
+        rows = self.rows(source)
+        return rows if self.warehouse.exists(source.table) else materialize(rows)
+
     def stored(self, source: Recipe, *years: int | None) -> DataFrame:
         """The stored table, which is built first if it is missing."""
         if not self.warehouse.exists(source.table):

@@ -49,7 +49,7 @@ def write_kml(
         lambda dealt: layer.draw(dealt).withColumnRenamed("placemark", "line"),
         layout,
     )
-    file_path = f"concat({literal(folder)}, '/', file_name)"
+    file_path = f"concat({literal(folder.removeprefix('file:'))}, '/', file_name)"
     return documents.selectExpr("* EXCEPT (file_name)", f"{file_path} AS file_path")
 
 

@@ -16,15 +16,14 @@ class Table:
     """A stored table.
 
     Of two rows with the same ``key``, the one with the greater ``recency`` columns is the newer.
-    ``year`` is the expression that the table is partitioned by, if any. Files are sorted by
-    ``sort_by``, or else by the key, so that Parquet statistics can skip most of a file.
+    A table that is ``dated_by`` a date or epoch-millisecond column is partitioned by its year.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     recency: tuple[str, ...] = ()
-    year: str | None = None
+    dated_by: str | None = None
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -37,6 +36,17 @@ class Table:
         """The table's folder within a warehouse."""
         return f"tables/{self.name}"
 
+    @property
+    def year(self) -> str:
+        """The expression for the year of a row."""
+        is_date = self.columns[self.dated_by] == "date"
+        return f"year({self.dated_by if is_date else utc_date(self.dated_by)})"
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns that files are sorted by, so that Parquet statistics can skip rows."""
+        return self.sort_by or self.key
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of ``rows``, in order and with the declared types."""
         if rows.dtypes == list(self.columns.items()):
@@ -72,9 +82,9 @@ STATION_DIRECTORY = _derived(
     | {"latitude": "double", "longitude": "double", "altitude": "int"},
     sort_by=("list_no",),
 )
-DAILY = _loaded("daily_measurement", _STATION_DAY, _DAILY_VALUES, year="year(measure_date)")
+DAILY = _loaded("daily_measurement", _STATION_DAY, _DAILY_VALUES, dated_by="measure_date")
 CLEAN_DAILY = _derived(
-    "clean_daily_measurement", _STATION_DAY, _DAILY_VALUES, year="year(measure_date)"
+    "clean_daily_measurement", _STATION_DAY, _DAILY_VALUES, dated_by="measure_date"
 )
 MONTHLY = _loaded(
     "monthly_measurement",
@@ -82,7 +92,7 @@ MONTHLY = _loaded(
     {"is_annual": "boolean"}
     | typed(feeds.MONTHLY_NUMBERS, "double")
     | typed(feeds.MONTHLY_TEXTS, "string"),
-    year="year(measure_date)",
+    dated_by="measure_date",
 )
 STATION_LIMITS = _derived(
     "station_limits", _STATION, {"day_count": "bigint"} | typed(LIMIT_COLUMNS, "double")
@@ -134,7 +144,7 @@ EARTHQUAKE = _loaded(
     | typed(["magnitude", "depth", "latitude", "longitude"], "double")
     | {"quadrant_x": "int", "quadrant_y": "int", "quadrant": "string"}
     | {"time_ms": "bigint", "geojson": "string"},
-    year=f"year({utc_date('time_ms')})",
+    dated_by="time_ms",
     sort_by=("quadrant_x", "quadrant_y", "time_ms"),
 )
 

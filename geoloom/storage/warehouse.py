@@ -2,12 +2,12 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones are in place, so a stop at
 the wrong moment loses the table. Here Spark always writes to a new folder, and a small numbered
-list then names the files that make up the table::
+list then names the folders and files that make up the table::
 
     tables/daily_measurement/write=3f2a/year=2023/part-00000.parquet
     tables/daily_measurement/_versions/00000002.json
-    exports/current_weather/run=91bc/map.kmz
-    exports/current_weather/_versions/00000001.json
+    exports/current_weather_kml/run=91bc/map.kml
+    exports/current_weather_kml/_versions/00000001.json
 
 Readers follow the highest number. A stopped job has published nothing, and a DataFrame that was
 read earlier stays valid. Nothing is ever deleted; :meth:`Warehouse.unused_files` tells a
@@ -35,6 +35,8 @@ FIRST_YEAR, LAST_YEAR = 1900, 2100
 # A table of up to this many files is rewritten faster than it is searched for the files to change.
 FEW_FILES = 32
 
+_FOLDER_COLUMNS = {"write": "string", "year": "int"}
+
 
 class Listing(NamedTuple):
     """One version of a table or export: the paths that it consists of."""
@@ -63,17 +65,13 @@ class Warehouse:
 
         The years let Spark skip partitions. They do not replace a filter on the rows.
         """
-        rows = self._scan(table, self._current(table.home).paths)
-        if first_year is not None:
-            rows = rows.where(f"year >= {min(first_year, LAST_YEAR)}")
-        if last_year is not None:
-            rows = rows.where(f"year <= {max(last_year, FIRST_YEAR)}")
-        return rows.drop("write", "year")
+        rows = self._scan(table, self._current(table.home).paths, first_year, last_year)
+        return rows.drop(*_FOLDER_COLUMNS)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
         version = self._current(table.home).version
-        self._publish(table.home, Listing(version + 1, self._write(table, rows)))
+        self._publish(table.home, Listing(version + 1, [self._write(table, rows)]))
 
     def drop(self, table: Table) -> None:
         """Withdraw the table, so that it counts as never written."""
@@ -117,23 +115,28 @@ class Warehouse:
         """Replace the files that match ``batch`` in the ``on`` columns.
 
         Their rows and the batch are passed to ``combine``, whose result takes their place. All
-        other files stay as they are, so the cost of writing follows the size of the change.
+        other files stay as they are.
         """
-        version, files, _ = self._current(table.home)
-        touched = set(files)
-        if len(files) > self._few_files:
+        version, paths, _ = self._current(table.home)
+        files = {path: self._data_files(table, path) for path in paths}
+        touched, kept = set(paths), []
+        if sum(map(len, files.values())) > self._few_files:
             batch = materialize(batch)
-            touched = self._files_matching(table, files, batch.select(*on).distinct())
-        stored = self._scan(table, sorted(touched)).drop("write", "year")
-        kept = [name for name in files if name not in touched]
+            touched = self._files_matching(table, paths, batch.select(*on))
+            for path, names in files.items():
+                kept += sorted(names - touched) if names & touched else [path]
+        stored = self._scan(table, sorted(touched)).drop(*_FOLDER_COLUMNS)
         written = self._write(table, combine(stored, batch))
-        self._publish(table.home, Listing(version + 1, kept + written))
+        self._publish(table.home, Listing(version + 1, [*kept, written]))
 
     def unused_files(self, table: Table) -> list[str]:
         """The data files of earlier versions and of writes that have not been published."""
         live = set(self._current(table.home).paths)
-        unused = (name for name in self._data_files(table, "write=*") if name not in live)
-        return [self.folder.locate(f"{table.home}/{name}") for name in unused]
+        return [
+            self.folder.locate(f"{table.home}/{name}")
+            for name in sorted(self._data_files(table, "write=*"))
+            if name not in live and name.partition("/")[0] not in live
+        ]
 
     @contextmanager
     def new_export(self, name: str) -> Iterator[str]:
@@ -158,33 +161,52 @@ class Warehouse:
         name = f"{home}/_versions/{listing.version:08d}.json"
         self.folder.create_text(name, json.dumps(listing._asdict()))
 
-    def _scan(self, table: Table, files: Sequence[str]) -> DataFrame:
-        columns = {**table.columns, "write": "string", "year": "int"}
-        if not files:
+    def _scan(
+        self,
+        table: Table,
+        paths: Sequence[str],
+        first_year: int | None = None,
+        last_year: int | None = None,
+    ) -> DataFrame:
+        columns = {**table.columns, **_FOLDER_COLUMNS}
+        if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self._spark.range(0).selectExpr(*nulls)
+            return self._spark.range(0).selectExpr(*nulls).limit(0)
         home = self.folder.locate(table.home)
         reader = self._spark.read.schema(schema_text(columns)).option("basePath", home)
-        return reader.parquet(*(f"{home}/{name}" for name in files))
+        rows = reader.parquet(*(f"{home}/{path}" for path in paths))
+        if first_year is not None:
+            rows = rows.where(f"year >= {min(first_year, LAST_YEAR)}")
+        if last_year is not None:
+            rows = rows.where(f"year <= {max(last_year, FIRST_YEAR)}")
+        return rows
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame) -> str:
         write = f"write={uuid.uuid4().hex}"
         rows, partitions = table.conform(rows), []
-        if table.year:
+        if table.dated_by:
             year = f"least(greatest({table.year}, {FIRST_YEAR}), {LAST_YEAR}) AS year"
             rows, partitions = rows.selectExpr("*", year), ["year"]
-        rows = rows.sortWithinPartitions(*partitions, *(table.sort_by or table.key))
+        rows = rows.sortWithinPartitions(*partitions, *table.order)
         rows.write.parquet(self.folder.locate(f"{table.home}/{write}"), partitionBy=partitions)
-        return self._data_files(table, write)
-
-    def _data_files(self, table: Table, write: str) -> list[str]:
-        pattern = "year=*/part-*" if table.year else "part-*"
-        found = self.folder.glob(f"{table.home}/{write}/{pattern}")
-        return [name.removeprefix(f"{table.home}/") for name in found]
-
-    def _files_matching(self, table: Table, files: Sequence[str], scope: DataFrame) -> set[str]:
-        """Collects file names only, so never more than ``files`` already holds."""
-        name = f"substring_index(_metadata.file_path, '/', {-3 if table.year else -2}) AS file"
-        located = self._scan(table, files).selectExpr(*scope.columns, name)
-        matches = located.join(scope, scope.columns, "left_semi").select("file").distinct()
-        return {row.file for row in matches.collect()}
+        return write
+
+    def _data_files(self, table: Table, path: str) -> set[str]:
+        """The files that a listed path stands for: itself, or all those of a write."""
+        if "/" in path:
+            return {path}
+        pattern = "year=*/part-*" if table.dated_by else "part-*"
+        found = self.folder.glob(f"{table.home}/{path}/{pattern}")
+        return {name.removeprefix(f"{table.home}/") for name in found}
+
+    def _files_matching(self, table: Table, paths: Sequence[str], scope: DataFrame) -> set[str]:
+        """Collects one name per file, which is less than Spark holds to plan the scan."""
+        years = ()
+        if table.dated_by in scope.columns:
+            years = scope.selectExpr(f"min({table.year})", f"max({table.year})").first()
+        name = f"substring_index(_metadata.file_path, '/', {-3 if table.dated_by else -2}) AS file"
+        located = self._scan(table, paths, *years).selectExpr(*scope.columns, name)
+        if set(scope.columns) != set(table.key):
+            located, scope = located.distinct(), scope.distinct()
+        matches = located.join(scope, scope.columns, "left_semi")
+        return {row.file for row in matches.select("file").distinct().collect()}

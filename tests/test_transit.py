@@ -47,6 +47,11 @@ def test_skipped_lines_are_reported_with_their_reasons(site):
     ]
 
 
+def test_checking_raw_feeds_finds_the_lines_that_an_import_skips(spark, landing, site):
+    imported = site.warehouse.read(tables.GTFS_SKIPPED_LINES)
+    assert tuples(loads.gtfs_skipped_lines(spark, landing)) == tuples(imported)
+
+
 def test_later_stop_times_are_merged_into_their_trips(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     loads.import_gtfs_feeds(spark, transit_landing(tmp_path / "first", odd_rows.TRANSIT), warehouse)

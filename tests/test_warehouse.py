@@ -1,10 +1,11 @@
 """Stored tables and exports: merging, replacing, and surviving a stop."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from geoloom.plans.maintenance import drop_tables
+from geoloom.plans.maintenance import compact_table, drop_tables, read_table
 from geoloom.storage import tables
 from geoloom.storage.scratch import scratch_root
 from geoloom.storage.tables import Table
@@ -12,16 +13,22 @@ from tests.building import frame, local_path, tuples
 
 ITEMS = Table(
     "items",
-    {"id": "string", "made": "int", "amount": "int", "load_seq": "bigint"},
+    {"id": "string", "made": "date", "amount": "int", "load_seq": "bigint"},
     key=("id",),
     recency=("load_seq",),
-    year="made",
+    dated_by="made",
 )
 
 
 @pytest.fixture
 def items(spark):
-    return lambda *rows: frame(spark, list(rows), ITEMS.schema)
+    """Builds rows from tuples that give the year in place of the date."""
+
+    def build(*rows: tuple):
+        dated = [(name, date(year, 1, 1), *rest) for name, year, *rest in rows]
+        return frame(spark, dated, ITEMS.schema)
+
+    return build
 
 
 def test_a_missing_table_reads_as_empty(warehouse):
@@ -45,12 +52,27 @@ def test_upsert_moves_a_row_between_years_and_leaves_other_files_alone(warehouse
     warehouse.replace(ITEMS, items(("a", 2020, 1, 1), ("b", 2021, 1, 1)))
     before = set(warehouse.read(ITEMS).inputFiles())
     warehouse.upsert(ITEMS, items(("a", 2022, 2, 2)))
-    assert tuples(warehouse.read(ITEMS), "id", "made") == [("a", 2022), ("b", 2021)]
+    assert tuples(warehouse.read(ITEMS), "id", "amount") == [("a", 2), ("b", 1)]
     (untouched,) = before & set(warehouse.read(ITEMS).inputFiles())
     (unused,) = warehouse.unused_files(ITEMS)
     assert "year=2021" in untouched and "year=2020" in unused
 
 
+def test_new_keys_are_added_without_rewriting_anything(warehouse, items):
+    warehouse.replace(ITEMS, items())
+    for name in "abc":
+        warehouse.upsert(ITEMS, items((name, 2020, 1, 1)))
+    warehouse.upsert(ITEMS, items())
+    assert tuples(warehouse.read(ITEMS), "id") == [("a",), ("b",), ("c",)]
+    assert warehouse.unused_files(ITEMS) == []
+
+
+def test_replacing_a_group_also_removes_rows(spark, warehouse, items):
+    warehouse.replace(ITEMS, items(("a", 2020, 1, 1), ("b", 2021, 1, 1), ("c", 2021, 2, 1)))
+    warehouse.replace_groups(ITEMS, frame(spark, [(1,)], "amount int"), items(("d", 2022, 1, 2)))
+    assert tuples(warehouse.read(ITEMS), "id") == [("c",), ("d",)]
+
+
 def test_years_far_away_are_still_found(warehouse, items):
     warehouse.replace(ITEMS, items(("a", 5, 1, 1), ("b", 2021, 1, 1), ("c", 9999, 1, 1)))
     for item, year in (("a", 5), ("b", 2021), ("c", 9999)):
@@ -82,7 +104,7 @@ def test_update_columns_keeps_all_others(spark, warehouse, items):
     warehouse.replace(ITEMS, items(("a", 2020, 1, 1), ("b", 2020, 2, 2), ("c", 2020, 3, 3)))
     updates = frame(spark, [("a", None), ("b", 7), ("new", 8)], "id string, amount int")
     warehouse.update_columns(ITEMS, updates)
-    assert tuples(warehouse.read(ITEMS)) == [
+    assert tuples(warehouse.read(ITEMS).selectExpr("id", "year(made)", "amount", "load_seq")) == [
         ("a", 2020, None, 1),
         ("b", 2020, 7, 2),
         ("c", 2020, 3, 3),
@@ -126,6 +148,15 @@ def test_dropping_a_table_lists_its_files_and_deletes_none(spark, warehouse, tmp
     assert left and all(local_path(file.file_path).exists() for file in left)
 
 
+def test_compacting_merges_files_and_keeps_the_rows(spark, warehouse, tmp_path):
+    rows = [(feed_id, "a", "url", "name", "UTC", 1) for feed_id in range(3)]
+    for row in rows:
+        warehouse.upsert(tables.GTFS_AGENCY, frame(spark, [row], tables.GTFS_AGENCY.schema))
+    folders = (spark, str(tmp_path), warehouse.folder.path)
+    assert len(compact_table(*folders, name="gtfs_agency").inputFiles()) == 1
+    assert tuples(read_table(*folders, name="gtfs_agency")) == rows
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
