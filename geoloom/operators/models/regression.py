@@ -12,16 +12,15 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from geoloom.functions.expressions import columns, constant, record
-from geoloom.functions.sampling import DEFAULT_SEED, random_share
+from geoloom.functions.sampling import DEFAULT_SEED, random_rank
 from geoloom.metrics import CORE_METRICS
 from geoloom.operators.models.features import with_subset
-from geoloom.operators.weather.records import STATION_DAY
 from geoloom.operators.weather.summaries import by_metric
 
 SERIES = ["station_id", "metric"]
 
 REG_PARAMS = (0.1, 0.01, 0.001, 0.0001)
-VALIDATION_SHARE = 0.2
+DAYS_PER_CHECK = 5
 
 # A series that varies by less than this is constant; filled-in means differ by rounding only.
 CONSTANT_RANGE = 1e-9
@@ -58,6 +57,18 @@ def fit(
     return fitted.selectExpr(*SERIES, "data.n", "line.*", f"{_rmse('data', 'line')} AS rmse")
 
 
+def with_part(days: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Append ``part``: ``test``, or for a training day ``fit`` or ``check``, in the ratio 80 to 20.
+
+    One random day in every five consecutive dates is for checking, so even a short series has some.
+    """
+    place = f"pmod(unix_date(measure_date), {DAYS_PER_CHECK})"
+    drawn = random_rank(["station_id", f"unix_date(measure_date) - {place}"], "check", seed)
+    is_check = f"pmod({drawn}, {DAYS_PER_CHECK}) = {place}"
+    part = f"CASE WHEN subset = 'test' THEN 'test' WHEN {is_check} THEN 'check' ELSE 'fit' END"
+    return with_subset(days, seed=seed).selectExpr("*", f"{part} AS part")
+
+
 def tune(
     days: DataFrame,
     horizon_days: int = 0,
@@ -71,11 +82,8 @@ def tune(
     validation ``rmse`` wins, ties going to the earlier, and is refitted on all ``n`` of them.
     A series too short to split uses all its days and the last candidate, and has no ``rmse``.
     """
-    validates = f"{random_share(STATION_DAY, 'validation', seed)} < {VALIDATION_SHARE}D"
-    part = f"CASE WHEN subset = 'test' THEN 'test' WHEN {validates} THEN 'check' ELSE 'fit' END"
-    split = with_subset(days, seed=seed).selectExpr("*", f"{part} AS part")
     series = (
-        _pairs(split, horizon_days, metrics, keep=["part"])
+        _pairs(with_part(days, seed), horizon_days, metrics, keep=["part"])
         .groupBy(*SERIES, "part")
         .agg(*columns(f"{_MOMENTS} AS data", "var_pop(y - x) AS var_change"))
         .groupBy(*SERIES)

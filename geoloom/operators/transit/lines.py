@@ -1,6 +1,6 @@
 """The rules that turn the raw lines of the seven GTFS files into typed, consistent rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,11 +43,11 @@ def _filled(*names: str) -> dict[str, str]:
     return {name: f"{name} <> ''" for name in names}
 
 
-def _read(reader, *names: str) -> dict[str, str]:
+def _read(reader: Callable[[str], str], *names: str) -> dict[str, str]:
     return {name: reader(name) for name in names}
 
 
-def _readable(reader, *names: str) -> dict[str, str]:
+def _readable(reader: Callable[[str], str], *names: str) -> dict[str, str]:
     return {name: f"{reader(name)} IS NOT NULL" for name in names}
 
 

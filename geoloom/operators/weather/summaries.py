@@ -47,7 +47,9 @@ def climatology(days: DataFrame, stations: DataFrame, day: date) -> DataFrame:
     )
 
 
-def by_metric(rows: DataFrame, keep: Sequence[str], metrics: Sequence[str], **values: str):
+def by_metric(
+    rows: DataFrame, keep: Sequence[str], metrics: Sequence[str], **values: str
+) -> DataFrame:
     """One row per input row and ``metric``.
 
     Each keyword names an output column and gives its expression, with ``{}`` for the metric.

@@ -108,8 +108,8 @@ def write_kml_shards(
     pins = work.rows(recipes.earthquakes).selectExpr(
         *TIME_ORDER, "place", "longitude", "latitude", f"{shard} AS shard"
     )
-    documents = work.export_map(
-        "write_kml_shards", materialize(pins), shapes.PIN_LAYER, zipped=zipped, document="shard"
+    documents = work.export_maps(
+        "write_kml_shards", materialize(pins), shapes.PIN_LAYER, "shard", zipped
     )
     shard_key = enumerate(("event_year", "quadrant_x", "quadrant_y"), start=2)
     return documents.selectExpr(

@@ -41,7 +41,7 @@ def transit_network_kml(
     measured = materialize(network.with_ends(links, stops))
     drawn = materialize(shapes.network_shapes(measured, long_haul))
     layer = shapes.network_layer(long_haul)
-    work.export_map("transit_network_kml", drawn, layer, document=shapes.AGENCY_DOCUMENT)
+    work.export_maps("transit_network_kml", drawn, layer, shapes.AGENCY_DOCUMENT)
     return drawn
 
 

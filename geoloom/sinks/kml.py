@@ -9,8 +9,13 @@ from geoloom.functions import kml
 from geoloom.functions.expressions import columns, literal
 from geoloom.operators.drawing import Layer
 from geoloom.sinks.documents import Layout, write_documents
+from geoloom.storage.files import whole_file
 
-HEAD = '<?xml version="1.0" encoding="UTF-8"?>\n<kml xmlns="http://www.opengis.net/kml/2.2">'
+HEAD = (
+    '<?xml version="1.0" encoding="UTF-8"?>\n'
+    '<kml xmlns="http://www.opengis.net/kml/2.2"><Document>\n'
+)
+TAIL = "</Document></kml>\n"
 KMZ_MEMBER = "doc.kml"
 SINGLE_DOCUMENT = "map"
 LINKS_PER_PAGE = 10_000
@@ -37,9 +42,9 @@ def write_kml(
         folder=folder,
         page_folder=folder,
         page_rows=layer.page_rows,
-        extension="kmz" if zipped else "kml",
-        head=f"{HEAD}<Document>\n{styles}",
-        tail="</Document></kml>\n",
+        extension=_extension(zipped),
+        head=HEAD + styles,
+        tail=TAIL,
         zip_member=KMZ_MEMBER if zipped else None,
         document_if_empty=None if document else SINGLE_DOCUMENT,
     )
@@ -53,6 +58,17 @@ def write_kml(
     return documents.selectExpr("* EXCEPT (file_name)", f"{file_path} AS file_path")
 
 
+def write_pointer(address: str, folder_name: str, zipped: bool) -> None:
+    """Write a KML file that shows the single document in a folder next to it."""
+    target = f"{folder_name}/{SINGLE_DOCUMENT}.{_extension(zipped)}"
+    with whole_file(address) as stream:
+        stream.write(f"{HEAD}{kml.NETWORK_LINK.format(address=target)}\n{TAIL}".encode())
+
+
+def _extension(zipped: bool) -> str:
+    return "kmz" if zipped else "kml"
+
+
 def _write_linked(
     rows: DataFrame, order: Sequence[str], render: Callable[[DataFrame], DataFrame], layout: Layout
 ) -> DataFrame:

@@ -45,13 +45,13 @@ def read_uploads(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
     ``fields`` holds the record's values in the order of :data:`GTFS_COLUMNS`, whatever the order
     in the file. ``load_seq`` rises with the upload and with the position in the file.
     """
-    folder = Folder(spark, path)
-    names = [name for name in folder.glob("*") if not name.startswith((".", "_"))]
+    folder = Folder(spark, path).path
+    names = _upload_names(folder)
     uploads = spark.createDataFrame(pa.table({"upload": pa.array(names, pa.string())}))
     width = shuffle_width(spark)
     records = (
         uploads.repartition(max(1, min(width, len(names))))
-        .mapInArrow(partial(_unpack, folder.path, block_bytes), schema_text(_BLOCK))
+        .mapInArrow(partial(_unpack, folder, block_bytes), schema_text(_BLOCK))
         .repartition(width, "upload", "file_name", "lines_before")
         .mapInArrow(_parse, schema_text(_RECORD))
     )
@@ -83,7 +83,15 @@ def file_lines(records: DataFrame, file_name: str) -> DataFrame:
     )
 
 
-def _members(file_system: arrow_fs.FileSystem, upload) -> Iterator[tuple[str, BinaryIO]]:
+def _upload_names(folder: str) -> list[str]:
+    file_system, path = task_file_system(folder)
+    entries = file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.base_name[0] not in "._")
+
+
+def _members(
+    file_system: arrow_fs.FileSystem, upload: arrow_fs.FileInfo
+) -> Iterator[tuple[str, BinaryIO]]:
     """The known files of an upload. Member paths are only compared, never written to."""
     if upload.type == arrow_fs.FileType.Directory:
         for entry in file_system.get_file_info(arrow_fs.FileSelector(upload.path)):
@@ -107,7 +115,9 @@ def _members(file_system: arrow_fs.FileSystem, upload) -> Iterator[tuple[str, Bi
                         yield file_name, archive.extractfile(member)
 
 
-def _upload_blocks(file_system, upload, block_bytes: int) -> Iterator[tuple]:
+def _upload_blocks(
+    file_system: arrow_fs.FileSystem, upload: arrow_fs.FileInfo, block_bytes: int
+) -> Iterator[tuple]:
     """Failures of the storage itself are not caught, so that Spark retries the task."""
     try:
         for file_name, stream in _members(file_system, upload):

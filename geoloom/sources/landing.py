@@ -64,7 +64,10 @@ class Landing:
 
     def uploads(self) -> DataFrame:
         """The records of all files of all uploaded transit feeds."""
-        return gtfs_uploads.read_uploads(self._spark, self._folder.locate(UPLOADS_FOLDER))
+        path = self._folder.locate(UPLOADS_FOLDER)
+        if not self._folder.exists(UPLOADS_FOLDER):
+            raise FileNotFoundError(f"transit feeds have landed neither as tables nor in {path}")
+        return gtfs_uploads.read_uploads(self._spark, path)
 
     def damaged_uploads(self) -> DataFrame | None:
         """The uploads that could not be read, or ``None`` if feeds do not land as uploads."""

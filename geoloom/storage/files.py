@@ -4,11 +4,15 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# Hadoop schemes that PyArrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 class Folder:
     """A folder as the application sees it, through Hadoop. Names are relative to it."""
@@ -68,7 +72,8 @@ def task_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, rest = address.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else address)
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    return arrow_fs.FileSystem.from_uri(uri)
 
 
 @contextmanager

@@ -19,7 +19,8 @@ from tests.comparing import duckdb_over
 def spark():
     session = build_session(
         "geoloom tests",
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
@@ -63,7 +64,7 @@ def landing(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def site(spark, landing, tmp_path_factory) -> Site:
     """Runs jobs on one warehouse in which the main tables are loaded."""
-    loaded = Site(spark, landing, str(tmp_path_factory.mktemp("warehouse")))
+    loaded = Site(spark, landing, str(tmp_path_factory.mktemp("site") / "ware house"))
     for job in (ingest_stations, clean_daily, ingest_earthquakes, import_gtfs_feeds):
         loaded.result(job)
     return loaded

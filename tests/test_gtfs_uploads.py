@@ -6,6 +6,7 @@ import random
 import tarfile
 import zipfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -111,6 +112,12 @@ def test_a_later_upload_wins_and_a_damaged_one_is_reported(spark, tmp_path):
     assert tuples(skipped, "value") == [("city_11.tgz",), ("notes.txt",)]
 
 
+def test_a_mistyped_landing_folder_is_an_error_and_stores_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="typo"):
+        import_gtfs_feeds(spark, str(tmp_path / "typo"), str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def test_profile_of_uploads(spark, tmp_path):
     dates = as_csv(("date", "service_id"), ("20240101", "🚉"), ("", " b"), ("", " b"))
     write_zip(tmp_path / "gtfs" / "7.zip", {"calendar_dates.txt": dates})

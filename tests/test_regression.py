@@ -9,9 +9,8 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from geoloom.functions.sampling import DEFAULT_SEED, random_share
 from geoloom.metrics import CORE_METRICS
-from geoloom.operators.models import features, regression
+from geoloom.operators.models import regression
 from geoloom.plans.models import regressions
 from geoloom.plans.models.features import assemble_features, observation_features
 from geoloom.storage import tables
@@ -36,15 +35,14 @@ def error(pairs: np.ndarray, line: tuple[float, float]) -> float:
 
 def split_pairs(days, metrics, horizon_days: int) -> dict:
     """For each series, its pairs by the part of the data that they belong to."""
-    draw = random_share(["station_id", "measure_date"], "validation", DEFAULT_SEED)
-    rows = features.with_subset(days).selectExpr("*", f"{draw} < 0.2 AS validates").collect()
+    rows = regression.with_part(days).collect()
     by_day = {(row.station_id, row.measure_date): row for row in rows}
     series = defaultdict(lambda: defaultdict(list))
     for row, metric in product(rows, metrics):
         later = by_day.get((row.station_id, row.measure_date + timedelta(horizon_days)))
         if later and row[metric] is not None:
-            part = "test" if row.subset == "test" else "check" if row.validates else "fit"
-            series[row.station_id, metric][part].append((row[metric], later[metric]))
+            assert (row.part == "test") == (row.subset == "test")
+            series[row.station_id, metric][row.part].append((row[metric], later[metric]))
     return series
 
 
@@ -105,6 +103,8 @@ def test_tuning_for_the_next_day(days):
     models = regression.tune(days, horizon_days=1, metrics=["max_temp"]).toArrow().to_pylist()
     series = split_pairs(days, ["max_temp"], 1)
     assert_tuned(models, series)
+    fit, check = (len(series["noisy", "max_temp"][part]) for part in ("fit", "check"))
+    assert check / (fit + check) == pytest.approx(0.2, abs=0.03)
     by_station = {model["station_id"]: model for model in models}
     constant, noisy = by_station["constant"], by_station["noisy"]
     assert (constant["reg_param"], constant["slope"], constant["intercept"]) == (0.1, 0, 7)
