@@ -183,11 +183,7 @@ def patterns(
         calls.selectExpr("*", f"stop_order div {rows_per_task} AS block")
         .groupBy(*TRIP, "block")
         .agg(*columns("sort_array(collect_list((stop_order, stop_id))).stop_id AS ids"))
-        .selectExpr(
-            *TRIP,
-            "size(ids) AS stop_count",
-            f"{record(part)} AS part",
-        )
+        .selectExpr(*TRIP, "size(ids) AS stop_count", f"{record(part)} AS part")
     )
     sequences = (
         blocks.groupBy(*TRIP)

@@ -1,8 +1,8 @@
 """Landed lines from uploaded GTFS feeds: zip archives, tar archives or plain folders.
 
 Name an upload ``<feed>.zip``, or ``<feed>_<number>.zip`` if a feed is uploaded more than once.
-A numeric ``<feed>`` is the feed id and any other name is hashed to one. Uploads without a number
-are ordered by the second in which they were last changed.
+A numeric ``<feed>`` is the feed id and any other name is hashed to one. The number is a counter or
+an epoch second. Uploads without one are ordered by the second in which they were last changed.
 
 A compressed stream can only be read from its start, so one task unpacks each upload. It does no
 more than cut the members into blocks. The blocks are shuffled and parsed by all tasks, so one
@@ -34,9 +34,15 @@ DAMAGED = "archive"
 
 _MEMBERS = {f"{file_name}.txt": file_name for file_name in GTFS_COLUMNS}
 _FIELDS = [f"field_{at}" for at in range(max(map(len, GTFS_COLUMNS.values())))]
-_ORIGIN = {"upload": "string", "changed_s": "bigint", "file_name": "string"}
-_BLOCK = _ORIGIN | {"header": "binary", "lines_before": "bigint", "block": "binary"}
-_RECORD = _ORIGIN | {"line_no": "bigint"} | typed(_FIELDS, "string")
+_ORIGIN = {"upload": "string", "feed_id": "bigint", "changed_s": "bigint", "file_name": "string"}
+_BLOCK = _ORIGIN | {"first_seq": "bigint", "header": "binary", "block": "binary"}
+_RECORD = _ORIGIN | {"load_seq": "bigint"} | typed(_FIELDS, "string")
+
+# An upload's name: the feed, an optional number, and up to two extensions as in ".tar.gz".
+_UPLOAD_NAME = "^(.*?)(?:_([0-9]{1,10}))?(?:[.][a-zA-Z][a-zA-Z0-9]{1,3}){0,2}$"
+
+# What a broken archive raises. RuntimeError is for zip members that are encrypted or unsupported.
+_ARCHIVE_ERRORS = (zipfile.BadZipFile, tarfile.TarError, zlib.error, EOFError, RuntimeError)
 
 
 def read_uploads(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -46,24 +52,18 @@ def read_uploads(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
     in the file. ``load_seq`` rises with the upload and with the position in the file.
     """
     folder = Folder(spark, path).path
-    names = _upload_names(folder)
-    uploads = spark.createDataFrame(pa.table({"upload": pa.array(names, pa.string())}))
-    width = shuffle_width(spark)
     records = (
-        uploads.repartition(max(1, min(width, len(names))))
+        _list_uploads(spark, folder)
         .mapInArrow(partial(_unpack, folder, block_bytes), schema_text(_BLOCK))
-        .repartition(width, "upload", "file_name", "lines_before")
+        .repartition(shuffle_width(spark), "upload", "file_name", "first_seq")
         .mapInArrow(_parse, schema_text(_RECORD))
     )
-    name_pattern = "'^(.*?)(?:_([0-9]{1,10}))?(?:[.][a-zA-Z][a-zA-Z0-9]{1,3}){0,2}$'"
-    feed, number = (f"regexp_extract(upload, {name_pattern}, {group})" for group in (1, 2))
-    upload_no = f"coalesce(try_cast({number} AS bigint), changed_s)"
     return records.selectExpr(
         "upload",
         "file_name",
-        f"{upload_no} * {ROWS_PER_FILE} + line_no AS load_seq",
+        "load_seq",
         "timestampadd(SECOND, changed_s, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS landed_at",
-        f"coalesce(try_cast({feed} AS bigint), xxhash64({feed})) AS feed_id",
+        "feed_id",
         f"array({', '.join(_FIELDS)}) AS fields",
     )
 
@@ -83,10 +83,23 @@ def file_lines(records: DataFrame, file_name: str) -> DataFrame:
     )
 
 
-def _upload_names(folder: str) -> list[str]:
+def _list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per upload, with its ``feed_id`` and the ``first_seq`` of its lines."""
     file_system, path = task_file_system(folder)
-    entries = file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-    return sorted(entry.base_name for entry in entries if entry.base_name[0] not in "._")
+    found = file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+    entries = [entry for entry in found if not entry.base_name.startswith((".", "_"))]
+    names = pa.array([entry.base_name for entry in entries], pa.string())
+    seconds = pa.array([(entry.mtime_ns or 0) // 10**9 for entry in entries], pa.int64())
+    feed, number = (f"regexp_extract(upload, '{_UPLOAD_NAME}', {group})" for group in (1, 2))
+    return (
+        spark.createDataFrame(pa.table({"upload": names, "changed_s": seconds}))
+        .repartition(max(1, min(shuffle_width(spark), len(entries))))
+        .selectExpr(
+            "*",
+            f"coalesce(try_cast({feed} AS bigint), xxhash64({feed})) AS feed_id",
+            f"coalesce(try_cast({number} AS bigint), changed_s) * {ROWS_PER_FILE} AS first_seq",
+        )
+    )
 
 
 def _members(
@@ -123,7 +136,7 @@ def _upload_blocks(
         for file_name, stream in _members(file_system, upload):
             for block in cut_blocks(stream, block_bytes):
                 yield file_name, *block
-    except (zipfile.BadZipFile, tarfile.TarError, zlib.error, EOFError, RuntimeError) as error:
+    except _ARCHIVE_ERRORS as error:
         yield DAMAGED, b"", 0, str(error).encode()
 
 
@@ -132,11 +145,11 @@ def _unpack(
 ) -> Iterator[pa.RecordBatch]:
     file_system, path = task_file_system(folder)
     for batch in batches:
-        for name in batch["upload"].to_pylist():
-            upload = file_system.get_file_info(f"{path}/{name}")
-            changed_s = (upload.mtime_ns or 0) // 10**9
-            for block in _upload_blocks(file_system, upload, block_bytes):
-                values = (name, changed_s, *block)
+        for upload in batch.to_pylist():
+            entry = file_system.get_file_info(f"{path}/{upload['upload']}")
+            origin = upload["upload"], upload["feed_id"], upload["changed_s"]
+            for file_name, header, offset, block in _upload_blocks(file_system, entry, block_bytes):
+                values = (*origin, file_name, upload["first_seq"] + offset, header, block)
                 yield pa.record_batch([[value] for value in values], names=list(_BLOCK))
 
 
@@ -155,6 +168,6 @@ def _parse_records(block: dict) -> pa.RecordBatch:
         values = parse_block(block["header"], block["block"], wanted)
     count = len(values[0])
     origin = [pa.repeat(block[name], count) for name in _ORIGIN]
-    line_numbers = pa.array(block["lines_before"] + np.arange(count, dtype=np.int64))
+    load_seq = pa.array(block["first_seq"] + np.arange(count, dtype=np.int64))
     padding = [pa.nulls(count, pa.string())] * (len(_FIELDS) - len(values))
-    return pa.record_batch([*origin, line_numbers, *values, *padding], names=list(_RECORD))
+    return pa.record_batch([*origin, load_seq, *values, *padding], names=list(_RECORD))
