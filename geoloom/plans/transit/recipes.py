@@ -27,6 +27,19 @@ def known_ids(work: Workspace, rules: FileRules) -> dict[str, DataFrame]:
     return {column: _ids(work, column, _DEFINED_IN[column]) for column in rules.references}
 
 
+def expected_ids(work: Workspace, rules: FileRules) -> dict[str, DataFrame]:
+    """What :func:`known_ids` will be once the landed lines have been imported as well."""
+    expected = {}
+    for column in rules.references:
+        sources = []
+        for parent in _DEFINED_IN[column]:
+            landed = work.landing.gtfs_lines(parent.name)
+            sources.append(lines.accepted_lines(parent, landed, expected_ids(work, parent)))
+            sources.append(work.warehouse.read(BY_FILE[parent.name].table))
+        expected[column] = _distinct_ids(column, sources)
+    return expected
+
+
 def accepted_lines(work: Workspace, rules: FileRules) -> DataFrame:
     """The landed lines of a file that are valid and whose references resolve."""
     return lines.accepted_lines(rules, work.landing.gtfs_lines(rules.name), known_ids(work, rules))
@@ -34,7 +47,10 @@ def accepted_lines(work: Workspace, rules: FileRules) -> DataFrame:
 
 def _ids(work: Workspace, column: str, files: Sequence[FileRules]) -> DataFrame:
     """An id exists whichever of its lines wins, so unstored files need no choice of versions."""
-    sources = (work.rows(_ID_SOURCES[rules.name]) for rules in files)
+    return _distinct_ids(column, [work.rows(_ID_SOURCES[rules.name]) for rules in files])
+
+
+def _distinct_ids(column: str, sources: Sequence[DataFrame]) -> DataFrame:
     return union_all(rows.select("feed_id", column) for rows in sources).distinct()
 
 

@@ -52,6 +52,16 @@ def test_checking_raw_feeds_finds_the_lines_that_an_import_skips(spark, landing,
     assert tuples(loads.gtfs_skipped_lines(spark, landing)) == tuples(imported)
 
 
+def test_landed_lines_may_refer_to_stored_rows_or_to_each_other(spark, site, tmp_path):
+    routes = [(agency_id, "3", None, None, agency_id) for agency_id in ("new", "a/../b", "none")]
+    landed = {
+        "agency": odd_rows.gtfs_lines("agency", 1, ("new", "https://n.example", "New", "UTC")),
+        "routes": odd_rows.gtfs_lines("routes", 1, *routes),
+    }
+    folders = transit_landing(tmp_path, landed), site.warehouse.folder.path
+    assert tuples(loads.gtfs_orphans(spark, *folders), "missing_id") == [("none",)]
+
+
 def test_later_stop_times_are_merged_into_their_trips(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     loads.import_gtfs_feeds(spark, transit_landing(tmp_path / "first", odd_rows.TRANSIT), warehouse)
