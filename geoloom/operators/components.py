@@ -20,7 +20,7 @@ def connected_components(
 ) -> DataFrame:
     """Label ``nodes (graph, node)``, which ``edges (graph, a, b)`` link in either direction.
 
-    Nodes are text. Adds ``component_id``, a component's smallest node, and ``component_size``.
+    Adds ``component_id``, a component's smallest node, and ``component_size``.
 
     A graph that is counted to fit one task is solved there in a single step. Larger ones are
     first shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected

@@ -10,13 +10,13 @@ BROADCAST_ROWS = 100_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that holds each key once. The last key column must be text.
+    """Join ``rows`` to a ``table`` that holds each key once.
 
     Spark splits a hot key over several tasks only if both sides come straight from a shuffle. A
     table that was just grouped by the key needs no shuffle, which would rule that out. Passing the
     key through an expression hides the grouping. A table that is broadcast pays nothing for it.
     """
-    regrouped = table.withColumn(key[-1], F.expr(f"concat({key[-1]}, '')"))
+    regrouped = table.withColumn(key[-1], F.greatest(key[-1], key[-1]))
     return rows.join(regrouped, list(key), how)
 
 
