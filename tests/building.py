@@ -1,12 +1,16 @@
 """Helpers that build test inputs and read test outputs."""
 
+import contextlib
+import io
 import json
+import os
 import zipfile
 from datetime import datetime
 from pathlib import Path
 from xml.etree import ElementTree
 
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +28,13 @@ ARROW_TYPES = {
 FIRST_LOAD_SEQ = 10**15
 
 
+def sample_folder(scale: str = "sf0.001") -> Path:
+    """The sample tables of one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows. They are passed as Arrow data, which needs no Python tasks."""
     struct = StructType.fromDDL(schema)
@@ -43,6 +54,13 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def landed_table(feed: Feed, rows: list[dict]) -> pa.Table:
     """Rows of a feed. Unless they say otherwise, they arrived in this order on 2024-03-11."""
     columns = {**ARRIVAL_COLUMNS, **feed.fields}

@@ -1,8 +1,5 @@
 """Shared fixtures: one Spark session, and one warehouse loaded from sample and odd rows."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from geoloom.plans.quakes.loads import ingest_earthquakes
@@ -11,7 +8,7 @@ from geoloom.plans.weather.loads import clean_daily, ingest_stations
 from geoloom.session import build_session
 from geoloom.storage.warehouse import Warehouse
 from tests import odd_rows
-from tests.building import Site, write_landing
+from tests.building import Site, sample_folder, write_landing
 from tests.comparing import duckdb_over
 
 
@@ -57,8 +54,7 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def landing(tmp_path_factory) -> str:
     """The smallest sample tables, with the odd rows added."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
-    return write_landing(tmp_path_factory.mktemp("landing"), odd_rows.BY_FEED, added_to=sample)
+    return write_landing(tmp_path_factory.mktemp("landing"), odd_rows.BY_FEED, sample_folder())
 
 
 @pytest.fixture(scope="session")
