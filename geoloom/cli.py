@@ -80,8 +80,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.format(file_format).option("ignoreNullFields", False).save(output)
     else:
         result.show()
-    if export := Warehouse(spark, warehouse).export_path(name):
-        print(json.dumps({"export": name, "folder": export}))
+    if (export := Warehouse(spark, warehouse).export(name)).exists():
+        print(json.dumps({"export": name, "folder": export.address}))
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -20,10 +20,10 @@ COLOURS = {
     "white": "ffffffff",
 }
 
-# Placemarks per file, chosen so that a viewer can open each file: some 10 MB of KML.
-POINTS_PER_PAGE = 20_000
-RINGS_PER_PAGE = 5_000
-SOLIDS_PER_PAGE = 500
+# The placemarks of one map that are worth a rendering task of their own: some 10 MB of KML.
+POINTS_PER_TASK = 20_000
+RINGS_PER_TASK = 5_000
+SOLIDS_PER_TASK = 500
 
 # Ring vertices are written to about a centimetre.
 OUTLINE_DECIMALS = 7
@@ -63,7 +63,7 @@ class Layer:
 
     draw: Callable[[DataFrame], DataFrame]
     order: Sequence[str]
-    page_rows: int
+    rows_per_task: int
     styles: Sequence[Style] = ()
 
 

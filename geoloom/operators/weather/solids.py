@@ -6,7 +6,7 @@ from geoloom.functions import geo, kml
 from geoloom.functions.captions import two_decimals
 from geoloom.functions.expressions import all_present, literal, record, template
 from geoloom.metrics import TEMPERATURES
-from geoloom.operators.drawing import COLOURS, SOLIDS_PER_PAGE, Layer, Style, with_outline
+from geoloom.operators.drawing import COLOURS, SOLIDS_PER_TASK, Layer, Style, with_outline
 from geoloom.operators.ordering import spread
 from geoloom.operators.weather.markers import locate
 
@@ -102,6 +102,6 @@ def _draw(solids: DataFrame) -> DataFrame:
 SOLID_LAYER = Layer(
     _draw,
     ("station_id", "kind"),
-    SOLIDS_PER_PAGE,
+    SOLIDS_PER_TASK,
     [Style(colour, COLOURS[colour], icon_scale=0) for colour, _ in KINDS.values()],
 )

@@ -83,6 +83,17 @@ def unused_table_files(
     return spark.createDataFrame(files, "table_name string, file_path string")
 
 
+def unused_export_runs(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List the folders of the export runs that were superseded or that failed.
+
+    They can be deleted whenever no job is running.
+    """
+    runs = Workspace(spark, landing_dir, warehouse_dir).warehouse.unused_runs()
+    return spark.createDataFrame(runs, "export_name string, folder string")
+
+
 def drop_tables(
     spark: SparkSession,
     landing_dir: str,

@@ -67,6 +67,7 @@ def export_gtfs(
     if examples:
         raise ValueError(f"the transit tables hold broken references, such as {examples}")
 
-    with work.warehouse.new_export("export_gtfs") as folder:
+    export = work.warehouse.export("export_gtfs")
+    with export.new_run() as folder:
         write_feeds(stored, folder)
-    return records.exported_text(read_uploads(spark, folder))
+    return records.exported_text(read_uploads(spark, export.address))

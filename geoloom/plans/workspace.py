@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.operators.drawing import Layer
 from geoloom.session import split_skewed_joins
-from geoloom.sinks.kml import write_kml, write_pointer
+from geoloom.sinks.kml import located, write_kml
 from geoloom.sources.landing import Landing
 from geoloom.storage.scratch import materialize, scratch_path
 from geoloom.storage.tables import Table
@@ -80,20 +80,20 @@ class Workspace:
         return self.warehouse.read(table)
 
     def export_map(self, name: str, rows: DataFrame, layer: Layer, zipped: bool = False) -> None:
-        """Replace the named map. A viewer always finds it at ``exports/<name>/current.kml``."""
-        with self.warehouse.new_export(name) as folder:
+        """Replace the named map, which is ``exports/<name>/current/map.kml`` or ``map.kmz``."""
+        with self.warehouse.export(name).new_run() as folder:
             write_kml(rows, layer, folder, zipped=zipped)
-        home, _, run = folder.rpartition("/")
-        write_pointer(f"{home}/current.kml", run, zipped)
 
     def export_maps(
         self, name: str, rows: DataFrame, layer: Layer, document: str, zipped: bool = False
     ) -> DataFrame:
         """Replace the named set of maps, one per value of ``document``, and list them."""
-        with self.warehouse.new_export(name) as folder:
-            return write_kml(rows, layer, folder, zipped=zipped, document=document)
+        export = self.warehouse.export(name)
+        with export.new_run() as folder:
+            files = write_kml(rows, layer, folder, zipped=zipped, document=document)
+        return located(files, export.address)
 
     def export_lines(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the named export by text files that hold one value of ``column`` per line."""
-        with self.warehouse.new_export(name) as folder:
-            rows.select(column).write.text(folder)
+        with self.warehouse.export(name).new_run() as folder:
+            rows.select(column).write.mode("append").text(folder)

@@ -1,33 +1,43 @@
 """Writing ordered lines of text to named files, however unevenly the lines are spread.
 
-Rows name their file in a ``document`` column. A document of ordinary size is written by one task.
-A larger one is sorted across many tasks and written as numbered pages, which the format's own
-writer then ties together.
+Rows name their file in a ``document`` column, and each document becomes one complete file at any
+size. An ordinary one is written by one task. A large one is sorted, rendered and compressed in
+parts by many tasks, and only the copying of their bytes into the file is left to one.
 """
 
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from io import BytesIO
+from itertools import chain, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from geoloom.functions.expressions import columns
 from geoloom.operators.joins import broadcast_if_few, look_up
+from geoloom.operators.ordering import spread
 from geoloom.session import shuffle_width
-from geoloom.storage.files import whole_file
-from geoloom.storage.scratch import materialize
-
-_FILE_SCHEMA = (
-    "document string, file_name string, is_page boolean, "
-    "row_count bigint, first_label string, last_label string, size_bytes bigint"
+from geoloom.sinks import zip_parts
+from geoloom.storage.files import read_chunks, whole_file
+from geoloom.storage.scratch import materialize, scratch_path
+
+_FILE = pa.schema(
+    {
+        "document": pa.string(),
+        "file_name": pa.string(),
+        "row_count": pa.int64(),
+        "first_label": pa.string(),
+        "last_label": pa.string(),
+        "size_bytes": pa.int64(),
+    }
+)
+_FILE_OR_PART = pa.schema(
+    [*_FILE, ("is_part", pa.bool_()), ("crc", pa.int64()), ("content_bytes", pa.int64())]
 )
 
 
@@ -35,26 +45,18 @@ _FILE_SCHEMA = (
 class Layout:
     """Where files go and what surrounds their lines.
 
-    ``zip_member`` packs each file into an archive. ``document_if_empty`` is written when there
-    are no rows at all, so that readers still find a file.
+    ``rows_per_task`` only decides how the work is shared. ``zip_member`` packs each file into an
+    archive. ``document_if_empty`` is written when there are no rows at all, so that readers still
+    find a file.
     """
 
     folder: str
-    page_folder: str
-    page_rows: int
+    rows_per_task: int
     extension: str
     head: str = ""
     tail: str = ""
     zip_member: str | None = None
     document_if_empty: str | None = None
-    page_tag: str = "page"
-
-
-class Written(NamedTuple):
-    """A list of written files, one per row, and whether any of them is a page."""
-
-    files: DataFrame
-    has_pages: bool
 
 
 def write_documents(
@@ -62,85 +64,125 @@ def write_documents(
     order: Sequence[str],
     render: Callable[[DataFrame], DataFrame],
     layout: Layout,
-) -> Written:
-    """Write each document's rows in ``order``.
+) -> DataFrame:
+    """Write each document's rows in ``order``. ``render`` appends their ``line`` after the shuffle.
 
-    ``render`` appends the ``line`` of each row, after the shuffle. Page names sort in row order.
-    The list of files gives the last ``order`` column of each file's first and last row.
+    Returns per ``document`` its ``file_name``, ``size_bytes`` and ``row_count``, and the last
+    ``order`` column of its first and last row as ``first_label`` and ``last_label``.
     """
     sizes = rows.groupBy("document").count()
-    pages = f"coalesce(sum(ceil(count / {layout.page_rows})), 0)"
-    document_count, page_count = sizes.selectExpr("count(*)", pages).first()
+    shares = f"coalesce(sum(ceil(count / {layout.rows_per_task})), 0)"
+    document_count, share_count = sizes.selectExpr("count(*)", shares).first()
     if not document_count and layout.document_if_empty:
-        _write_file(f"{layout.folder}/{layout.document_if_empty}.{layout.extension}", layout, [])
+        _write_whole(layout, layout.document_if_empty, [])
 
-    has_pages = page_count > document_count
-    if has_pages and document_count > 1:
-        large = sizes.where(f"count > {layout.page_rows}").selectExpr("document", "true is_paged")
-        large = broadcast_if_few(large, page_count - document_count)
-        rows = look_up(rows, large, ["document"]).fillna({"is_paged": False})
+    has_large = share_count > document_count
+    if has_large and document_count > 1:
+        large = sizes.where(f"count > {layout.rows_per_task}").selectExpr("document", "true is_large")
+        large = broadcast_if_few(large, share_count - document_count)
+        rows = look_up(rows, large, ["document"]).fillna({"is_large": False})
     else:
-        rows = rows.selectExpr("*", f"{has_pages} AS is_paged")
+        rows = rows.selectExpr("*", f"{has_large} AS is_large")
 
-    tasks = max(1, min(page_count, shuffle_width(rows.sparkSession)))
-    if has_pages:
+    tasks = max(1, min(share_count, shuffle_width(rows.sparkSession)))
+    if has_large:
         # The rows of an ordinary document all have the same range key, so they stay together.
-        range_key = columns("document", *(f"if(is_paged, {name}, NULL)" for name in order))
+        range_key = columns("document", *(f"if(is_large, {name}, NULL)" for name in order))
         rows = rows.repartitionByRange(tasks, *range_key)
     else:
         rows = rows.repartition(tasks, "document")
 
     lines = render(rows.sortWithinPartitions("document", *order)).selectExpr(
-        "document", "is_paged", f"string({order[-1]}) AS label", "line"
+        "document", "is_large", f"string({order[-1]}) AS label", "line"
     )
-    files = lines.mapInArrow(partial(_write_files, layout), _FILE_SCHEMA)
-    return Written(materialize(files), has_pages)
-
-
-def _write_files(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    task_no = TaskContext.get().partitionId()
-    slices = _page_slices(batches, layout.page_rows)
-    for (document, is_page, page_no), pieces in groupby(slices, key=itemgetter(0)):
-        suffix = f".{layout.page_tag}-{task_no:06d}-{page_no:06d}" if is_page else ""
-        file_name = f"{document}{suffix}.{layout.extension}"
-        address = f"{layout.page_folder if is_page else layout.folder}/{file_name}"
-        written = _write_file(address, layout, (piece for _, piece in pieces))
-        entry = {"document": document, "file_name": file_name, "is_page": is_page, **written}
-        yield pa.RecordBatch.from_pylist([entry])
-
-
-def _page_slices(batches: Iterator[pa.RecordBatch], page_rows: int) -> Iterator[tuple]:
-    """Cut sorted batches wherever the document changes or a page is full."""
-    current, rows_before = None, 0
+    parts_folder = scratch_path(rows.sparkSession, "parts")
+    write = partial(_write_files, layout, parts_folder)
+    files = materialize(lines.mapInArrow(write, from_arrow_schema(_FILE_OR_PART)))
+    whole = files.where("NOT is_part").select(*_FILE.names)
+    if not has_large:
+        return whole
+
+    def join(parts: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_join_parts(layout, parts_folder, parts)], _FILE)
+
+    parts = spread(files.where("is_part"), ["document"]).groupBy("document")
+    return whole.unionByName(materialize(parts.applyInArrow(join, whole.schema)))
+
+
+def _write_files(
+    layout: Layout, parts_folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (document, is_part), pieces in groupby(_by_document(batches), key=itemgetter(0)):
+        entry = {"document": document, "is_part": is_part, "row_count": 0}
+        chunks = _joined_lines((piece for _, piece in pieces), entry)
+        if is_part:
+            name = f"{document}.{TaskContext.get().partitionId():08d}"
+            entry |= _write_part(layout, f"{parts_folder}/{name}", chunks) | {"file_name": name}
+        else:
+            entry |= _write_whole(layout, document, chunks)
+        yield pa.RecordBatch.from_pylist([entry], _FILE_OR_PART)
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Cut sorted batches wherever the document changes."""
     for batch in batches:
-        runs, start = pc.run_end_encode(batch["document"]), 0
-        for document, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            if document != current:
-                current, rows_before = document, 0
-            while start < end:
-                page_no, on_page = divmod(rows_before, page_rows)
-                piece = batch.slice(start, min(end - start, page_rows - on_page))
-                yield (document, piece["is_paged"][0].as_py(), page_no), piece
-                start += len(piece)
-                rows_before += len(piece)
-
-
-def _write_file(address: str, layout: Layout, pieces: Iterable[pa.RecordBatch]) -> dict:
-    summary = {"row_count": 0}
+        ends = pc.run_end_encode(batch["document"]).run_ends.to_pylist()
+        for start, end in zip([0, *ends], ends):
+            key = batch["document"][start].as_py(), batch["is_large"][start].as_py()
+            yield key, batch[start:end]
+
+
+def _joined_lines(pieces: Iterable[pa.RecordBatch], entry: dict) -> Iterator[bytes]:
+    """The text of each piece. Their rows are recorded in ``entry`` as they go by."""
+    for piece in pieces:
+        entry["row_count"] += len(piece)
+        entry.setdefault("first_label", piece["label"][0].as_py())
+        entry["last_label"] = piece["label"][-1].as_py()
+        lines = pa.ListArray.from_arrays([0, len(piece)], piece["line"])
+        yield pc.binary_join(lines, "\n")[0].as_buffer().to_pybytes() + b"\n"
+
+
+def _write_whole(layout: Layout, document: str, chunks: Iterable[bytes]) -> dict:
+    file_name = f"{document}.{layout.extension}"
+    content = chain([layout.head.encode()], chunks, [layout.tail.encode()])
+    with whole_file(f"{layout.folder}/{file_name}") as stream:
+        if layout.zip_member:
+            part, written = _compress(content)
+            zip_parts.write_archive(stream, layout.zip_member, [part], [written])
+        else:
+            stream.writelines(content)
+        return {"file_name": file_name, "size_bytes": stream.tell()}
+
+
+def _write_part(layout: Layout, address: str, chunks: Iterable[bytes]) -> dict:
     with whole_file(address) as stream:
-        with ExitStack() as packing:
-            target = stream
-            if layout.zip_member:
-                archive = zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1)
-                packing.enter_context(archive)
-                target = packing.enter_context(archive.open(layout.zip_member, "w"))
-            target.write(layout.head.encode())
-            for piece in pieces:
-                lines = pa.ListArray.from_arrays([0, len(piece)], piece["line"])
-                target.write(pc.binary_join(lines, "\n")[0].as_buffer().to_pybytes() + b"\n")
-                summary["row_count"] += len(piece)
-                summary.setdefault("first_label", piece["label"][0].as_py())
-                summary["last_label"] = piece["label"][-1].as_py()
-            target.write(layout.tail.encode())
-        summary["size_bytes"] = stream.tell()
-    return summary
+        if layout.zip_member:
+            return zip_parts.write_part(stream, chunks)._asdict()
+        stream.writelines(chunks)
+        return {}
+
+
+def _join_parts(layout: Layout, parts_folder: str, listed: pa.Table) -> dict:
+    """Stream one document's parts into its file. ``listed`` has a row per part, not the lines."""
+    parts = listed.sort_by("file_name").to_pylist()
+    document = parts[0]["document"]
+    entry = parts[0] | {
+        "row_count": sum(part["row_count"] for part in parts),
+        "last_label": parts[-1]["last_label"],
+    }
+    chunks = chain.from_iterable(read_chunks(f"{parts_folder}/{p['file_name']}") for p in parts)
+    if not layout.zip_member:
+        return entry | _write_whole(layout, document, chunks)
+
+    file_name = f"{document}.{layout.extension}"
+    (head, first), (tail, last) = (_compress([end.encode()]) for end in (layout.head, layout.tail))
+    middle = (zip_parts.Part(*map(part.get, zip_parts.Part._fields)) for part in parts)
+    with whole_file(f"{layout.folder}/{file_name}") as stream:
+        written = chain([first], chunks, [last])
+        zip_parts.write_archive(stream, layout.zip_member, [head, *middle, tail], written)
+        return entry | {"file_name": file_name, "size_bytes": stream.tell()}
+
+
+def _compress(chunks: Iterable[bytes]) -> tuple[zip_parts.Part, bytes]:
+    buffer = BytesIO()
+    return zip_parts.write_part(buffer, chunks), buffer.getvalue()

@@ -1,9 +1,7 @@
 """Transit tables as GTFS feeds: a folder per feed, with seven CSV files."""
 
-import shutil
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from geoloom.functions.expressions import literal
@@ -11,8 +9,7 @@ from geoloom.operators.transit.records import EXPORTED_COLUMNS, exported_fields
 from geoloom.operators.versions import union_all
 from geoloom.sinks.documents import Layout, write_documents
 from geoloom.sources.feeds import GTFS_FEEDS
-from geoloom.storage.files import task_file_system, whole_file
-from geoloom.storage.scratch import materialize, scratch_path
+from geoloom.storage.scratch import materialize
 
 LINES_PER_TASK = 2_000_000
 
@@ -35,15 +32,12 @@ def write_feeds(
         "feed_id", "'' AS first_field", "0 AS position", f"inline(array({', '.join(headers)}))"
     )
     lines = union_all([header_lines, *(_csv_lines(name, rows) for name, rows in tables.items())])
-    parts_folder = scratch_path(lines.sparkSession, "feed-parts")
-    files, has_pages = write_documents(
+    write_documents(
         lines.selectExpr("*", "concat(feed_id, '/', file_name) AS document"),
         ["first_field", "position"],
         lambda rendered: rendered,
-        Layout(folder, parts_folder, lines_per_task, "txt"),
+        Layout(folder, lines_per_task, "txt"),
     )
-    if has_pages:
-        _join_parts(files.where("is_page"), parts_folder, folder)
 
 
 def _header(file_name: str) -> str:
@@ -68,18 +62,3 @@ def _csv_lines(file_name: str, rows: DataFrame) -> DataFrame:
 def _quoted(text: str) -> str:
     in_quotes = f"""concat('"', replace({text}, '"', '""'), '"')"""
     return f"if({text} RLIKE {_NEEDS_QUOTES}, {in_quotes}, {text})"
-
-
-def _join_parts(parts: DataFrame, parts_folder: str, folder: str) -> None:
-    """Concatenate the parts of each file. A group holds one row per part, not the lines."""
-
-    def concatenate(group: pa.Table) -> pa.Table:
-        file_system, path = task_file_system(parts_folder)
-        with whole_file(f"{folder}/{group['document'][0].as_py()}.txt") as target:
-            for file_name in sorted(group["file_name"].to_pylist()):
-                with file_system.open_input_stream(f"{path}/{file_name}") as source:
-                    shutil.copyfileobj(source, target, 1 << 23)
-        return group.select(["document"]).slice(0, 1)
-
-    joined = parts.groupBy("document").applyInArrow(concatenate, "document string")
-    joined.write.format("noop").mode("append").save()

@@ -1,15 +1,10 @@
 """Complete KML or KMZ documents from rows and the layer that draws them."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
-from geoloom.functions import kml
-from geoloom.functions.expressions import columns, literal
+from geoloom.functions.expressions import literal
 from geoloom.operators.drawing import Layer
 from geoloom.sinks.documents import Layout, write_documents
-from geoloom.storage.files import whole_file
 
 HEAD = (
     '<?xml version="1.0" encoding="UTF-8"?>\n'
@@ -17,8 +12,6 @@ HEAD = (
 )
 TAIL = "</Document></kml>\n"
 KMZ_MEMBER = "doc.kml"
-SINGLE_DOCUMENT = "map"
-LINKS_PER_PAGE = 10_000
 
 
 def write_kml(
@@ -27,71 +20,33 @@ def write_kml(
     folder: str,
     *,
     zipped: bool = False,
+    name: str = "map",
     document: str | None = None,
 ) -> DataFrame:
-    """Write ``map.kml``, or one document per value of ``document``, which must be a safe name.
-
-    A document with more rows than a page of the layer holds ``NetworkLink`` elements instead,
-    which include its pages in order. Either way, a viewer opens the one file.
+    """Write one map called ``name``, even if empty, or else one per value of ``document``.
 
-    Returns a row per document: ``file_path``, ``size_bytes`` of that file, ``row_count``, and the
-    ``first_label`` and ``last_label`` taken from the layer's last order column.
+    Names must be safe as paths. At any size a file holds its whole map, one placemark per line.
+    Returns the list of files that :func:`geoloom.sinks.documents.write_documents` describes.
     """
     styles = "".join(f"{style.element()}\n" for style in layer.styles)
     layout = Layout(
         folder=folder,
-        page_folder=folder,
-        page_rows=layer.page_rows,
-        extension=_extension(zipped),
+        rows_per_task=layer.rows_per_task,
+        extension="kmz" if zipped else "kml",
         head=HEAD + styles,
         tail=TAIL,
         zip_member=KMZ_MEMBER if zipped else None,
-        document_if_empty=None if document else SINGLE_DOCUMENT,
+        document_if_empty=None if document else name,
     )
-    documents = _write_linked(
-        rows.selectExpr("*", f"{document or literal(SINGLE_DOCUMENT)} AS document"),
+    return write_documents(
+        rows.selectExpr("*", f"{document or literal(name)} AS document"),
         layer.order,
         lambda dealt: layer.draw(dealt).withColumnRenamed("placemark", "line"),
         layout,
     )
-    file_path = f"concat({literal(folder.removeprefix('file:'))}, '/', file_name)"
-    return documents.selectExpr("* EXCEPT (file_name)", f"{file_path} AS file_path")
-
-
-def write_pointer(address: str, folder_name: str, zipped: bool) -> None:
-    """Write a KML file that shows the single document in a folder next to it."""
-    target = f"{folder_name}/{SINGLE_DOCUMENT}.{_extension(zipped)}"
-    with whole_file(address) as stream:
-        stream.write(f"{HEAD}{kml.NETWORK_LINK.format(address=target)}\n{TAIL}".encode())
-
 
-def _extension(zipped: bool) -> str:
-    return "kmz" if zipped else "kml"
 
-
-def _write_linked(
-    rows: DataFrame, order: Sequence[str], render: Callable[[DataFrame], DataFrame], layout: Layout
-) -> DataFrame:
-    """Write the rows, then the documents that link to any pages, which may need pages too."""
-    files, has_pages = write_documents(rows, order, render, layout)
-    if not has_pages:
-        return files.drop("is_page")
-
-    # From inside an archive, the files next to it are one level up.
-    link = kml.network_link("concat('../', file_name)" if layout.zip_member else "file_name")
-    pages = files.where("is_page")
-    roots = _write_linked(
-        pages.select("document", "file_name"),
-        ["file_name"],
-        lambda dealt: dealt.selectExpr("*", f"{link} AS line"),
-        replace(layout, page_tag=f"links-{layout.page_tag}", page_rows=LINKS_PER_PAGE),
-    )
-    contents = pages.groupBy("document").agg(
-        *columns(
-            "sum(row_count) AS row_count",
-            "min_by(first_label, file_name) AS first_label",
-            "max_by(last_label, file_name) AS last_label",
-        )
-    )
-    linked = roots.select("document", "file_name", "size_bytes").join(contents, "document")
-    return files.where("NOT is_page").drop("is_page").unionByName(linked)
+def located(files: DataFrame, folder: str) -> DataFrame:
+    """A list of files with the ``file_path`` in ``folder`` in place of each ``file_name``."""
+    file_path = f"concat({literal(folder.removeprefix('file:'))}, '/', file_name)"
+    return files.selectExpr("* EXCEPT (file_name)", f"{file_path} AS file_path")

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 # Hadoop schemes that PyArrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
+# How much of a file a task holds at a time while it copies it.
+COPY_BYTES = 1 << 20
+
 
 class Folder:
     """A folder as the application sees it, through Hadoop. Names are relative to it."""
@@ -38,7 +41,9 @@ class Folder:
         if not found:
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        return sorted(path.toString().removeprefix(f"{self.path}/") for path in paths)
+        # As one text the list takes a single call into the JVM, not several for each file.
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files of a folder."""
@@ -54,14 +59,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file, which appears whole or not at all and is never replaced."""
-        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._entry(name)):
-            raise FileExistsError(f"another writer has created {self.locate(name)}")
+        self.rename(draft, name)
+
+    def create_folder(self, name: str) -> None:
+        """Create a folder, and any that lead to it."""
+        self._fs.mkdirs(self._entry(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not yet taken."""
+        if self.exists(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"another writer has created {self.locate(new_name)}")
 
     def _entry(self, name: str):
         return self._path_class(self.locate(name))
@@ -69,13 +82,21 @@ class Folder:
 
 def task_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system and path of a full Hadoop address, for use inside a Python task."""
-    scheme, _, rest = address.partition(":")
+    scheme, _, rest = ("file:" + address if address.startswith("/") else address).partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
     uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
     return arrow_fs.FileSystem.from_uri(uri)
 
 
+def read_chunks(address: str) -> Iterator[bytes]:
+    """Stream the bytes of a file into a task."""
+    file_system, path = task_file_system(address)
+    with file_system.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(COPY_BYTES):
+            yield chunk
+
+
 @contextmanager
 def whole_file(address: str) -> Iterator[pa.NativeFile]:
     """Write a file from a task. It gets its name only once it is complete.

@@ -6,18 +6,17 @@ list then names the folders and files that make up the table::
 
     tables/daily_measurement/write=3f2a/year=2023/part-00000.parquet
     tables/daily_measurement/_versions/00000002.json
-    exports/current_weather_kml/run=91bc/map.kml
-    exports/current_weather_kml/_versions/00000001.json
 
 Readers follow the highest number. A stopped job has published nothing, and a DataFrame that was
 read earlier stays valid. Nothing is ever deleted; :meth:`Warehouse.unused_files` tells a
 retention job what may go. Each table takes one writer at a time.
+
+Exports lie under ``exports/<name>``, as :mod:`geoloom.storage.publishing` describes.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geoloom.operators import versions
 from geoloom.sources.feeds import schema_text
 from geoloom.storage.files import Folder
+from geoloom.storage.publishing import Export
 from geoloom.storage.scratch import materialize
 from geoloom.storage.tables import Table
 
@@ -39,7 +39,7 @@ _FOLDER_COLUMNS = {"write": "string", "year": "int"}
 
 
 class Listing(NamedTuple):
-    """One version of a table or export: the paths that it consists of."""
+    """One version of a table: the paths that it consists of."""
 
     version: int
     paths: Sequence[str]
@@ -138,18 +138,14 @@ class Warehouse:
             if name not in live and name.partition("/")[0] not in live
         ]
 
-    @contextmanager
-    def new_export(self, name: str) -> Iterator[str]:
-        """Give a new folder to write to, which replaces the export once the block succeeds."""
-        home, run = f"exports/{name}", f"run={uuid.uuid4().hex}"
-        version = self._current(home).version
-        yield self.folder.locate(f"{home}/{run}")
-        self._publish(home, Listing(version + 1, [run]))
-
-    def export_path(self, name: str) -> str | None:
-        """The folder that holds the current run of an export, if there has been one."""
-        runs = self._current(f"exports/{name}").paths
-        return self.folder.locate(f"exports/{name}/{runs[0]}") if runs else None
+    def export(self, name: str) -> Export:
+        """The export of that name, whether or not it has been written."""
+        return Export(self._spark, self.folder.locate(f"exports/{name}"))
+
+    def unused_runs(self) -> list[tuple[str, str]]:
+        """The export and the folder of each run that was superseded or never published."""
+        runs = self.folder.glob("exports/*/_runs/*")
+        return [(run.split("/")[1], self.folder.locate(run)) for run in runs]
 
     def _current(self, home: str) -> Listing:
         names = self.folder.glob(f"{home}/_versions/*.json")

@@ -4,6 +4,7 @@ import contextlib
 import io
 import json
 import os
+import shutil
 import zipfile
 from datetime import datetime
 from pathlib import Path
@@ -124,14 +125,12 @@ def read_document(path: Path) -> ElementTree.Element:
 
 
 def read_placemarks(path: Path) -> list[ElementTree.Element]:
-    """The placemarks that a viewer would load from a document, following its links in order."""
+    """The placemarks in the file itself, which must need nothing from any other."""
     document = read_document(path)
+    assert {element.tag for element in document} <= {"Style", "Placemark"}
     placemarks = document.findall("Placemark")
     styles = {f"#{style.get('id')}" for style in document.findall("Style")}
     assert {placemark.findtext("styleUrl") for placemark in placemarks} <= styles | {None}
-    base = path if path.suffix == ".kmz" else path.parent
-    for link in document.findall("NetworkLink/Link/href"):
-        placemarks += read_placemarks((base / link.text).resolve())
     return placemarks
 
 
@@ -154,17 +153,22 @@ class Site:
 
     def result(self, job) -> pa.Table:
         if job not in self._results:
-            table = self.run(job).toArrow()
-            self._results[job] = table, self.warehouse.export_path(job.__name__)
-        return self._results[job][0]
+            self._results[job] = self.run(job).toArrow()
+            if self.published(job).exists():
+                shutil.copytree(self.published(job), self.export(job))
+        return self._results[job]
 
     def rows(self, job) -> list[dict]:
         return self.result(job).to_pylist()
 
     def export(self, job) -> Path:
-        """The folder that the job's default run has written."""
+        """A copy of what the job's default run has published, which later runs leave alone."""
         self.result(job)
-        return local_path(self._results[job][1])
+        return local_path(self.warehouse.folder.locate(f"copies/{job.__name__}"))
+
+    def published(self, job) -> Path:
+        """The job's fixed address."""
+        return local_path(self.warehouse.folder.locate(f"exports/{job.__name__}/current"))
 
     def exported_json(self, job) -> list[dict]:
         parts = sorted(self.export(job).glob("part-*"))

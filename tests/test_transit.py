@@ -134,7 +134,7 @@ def test_tables_with_a_broken_reference_are_not_exported(spark, site, tmp_path):
         damaged.warehouse.replace(recipes.BY_FILE[name].table, kept)
     with pytest.raises(ValueError, match="alone"):
         damaged.run(exports.export_gtfs)
-    assert damaged.warehouse.export_path("export_gtfs") is None
+    assert not damaged.published(exports.export_gtfs).exists()
 
 
 @pytest.mark.parametrize("rows_per_task", [2, 1000])

@@ -124,18 +124,6 @@ def test_a_second_writer_is_refused(warehouse, items):
     assert tuples(warehouse.read(ITEMS), "id") == [("first",)]
 
 
-def test_an_export_is_replaced_only_by_a_run_that_succeeds(warehouse):
-    assert warehouse.export_path("map") is None
-    with warehouse.new_export("map") as first:
-        pass
-    with pytest.raises(InterruptedError), warehouse.new_export("map"):
-        raise InterruptedError
-    assert warehouse.export_path("map") == first
-    with warehouse.new_export("map") as second:
-        pass
-    assert warehouse.export_path("map") == second != first
-
-
 def test_dropping_a_table_lists_its_files_and_deletes_none(spark, warehouse, tmp_path):
     row = (1, "a", "url", "name", "UTC", 1)
     warehouse.replace(tables.GTFS_AGENCY, frame(spark, [row], tables.GTFS_AGENCY.schema))
