@@ -30,7 +30,7 @@ class NgramTree(NamedTuple):
 
 
 def ngram_tree(tokens: np.ndarray, counted: np.ndarray, order: int) -> NgramTree:
-    """All n-grams up to ``order`` within texts. Only those that end on a ``counted`` token count."""
+    """All n-grams up to ``order`` within texts. Those that end on a ``counted`` token count."""
     size = int(tokens.max()) + 1
     history, suffix = [np.full(1 + size, ROOT)], [np.full(1 + size, ROOT)]
     token = [[END], np.arange(size)]
@@ -60,8 +60,9 @@ class BackoffAutomaton:
     without an arc follows the state's failure arc to the next shorter history and pays its weight.
     Smoothing is interpolated absolute discounting over additively smoothed single tokens::
 
-        P(w | h) = (max(count(h w) - discount, 0) + discount * followers(h) * P(w | h[1:])) / count(h)
-        P(w)     = (count(w) + pseudo_count) / (tokens + pseudo_count * (distinct tokens + 1))
+        P(w | h) = max(count(h w) - discount, 0) / count(h) + failure(h) * P(w | h[1:])
+        failure(h) = discount * followers(h) / count(h)
+        P(w) = (count(w) + pseudo_count) / (tokens + pseudo_count * (distinct tokens + 1))
 
     ``counts`` and ``followers`` (distinct next tokens) are those of the whole training corpus.
     """

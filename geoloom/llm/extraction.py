@@ -7,7 +7,7 @@ edges that make it costly to label them differently. The source's side of the cu
 
 import math
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from geoloom.llm.page_blocks import HEADINGS, Block, Element, read_blocks
 from geoloom.llm.samples import bounded_sample
 from geoloom.llm.tasks import over_texts
 
-# The classifier's features, in the order of ``_features``, with the weights that training starts at.
+# The classifier's features, in the order of ``_features``, and the weights before training.
 PRIOR_WEIGHTS = {
     "constant": -4.0,
     "log_words": 0.7,
@@ -96,7 +96,7 @@ def main_text(
     ]
     unit = _CAPACITY_UNITS * smoothness
     edges = ((a, b, round(unit * closeness)) for a, b, closeness in _neighbours(blocks))
-    return " ".join(block.text for block, keep in zip(blocks, source_side(terminals, edges)) if keep)
+    return " ".join(block.text for block in compress(blocks, source_side(terminals, edges)))
 
 
 def _features(block: Block) -> tuple[float, ...]:

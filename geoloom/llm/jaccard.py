@@ -116,7 +116,8 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _tile_members(texts: DataFrame, similarity: Similarity, part_texts: int) -> DataFrame:
     """A row per tile and text in it. Most buckets hold one text, and go before signatures join."""
     width = similarity.band_size * minhash.VALUE.itemsize
-    banded = texts.selectExpr("*", f"explode(sequence(0, {similarity.bands - 1})) AS band").selectExpr(
+    bands = f"explode(sequence(0, {similarity.bands - 1})) AS band"
+    banded = texts.selectExpr("*", bands).selectExpr(
         f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
         "band",
         "doc_id",
@@ -169,4 +170,5 @@ def _components(found: DataFrame) -> DataFrame:
         linked.selectExpr("0 AS graph", "doc_id AS node"),
         found.selectExpr("0 AS graph", "doc_id AS a", "root AS b"),
     )
-    return linked.join(components.selectExpr("node AS doc_id", "component_id AS class_id"), "doc_id")
+    classes = components.selectExpr("node AS doc_id", "component_id AS class_id")
+    return linked.join(classes, "doc_id")

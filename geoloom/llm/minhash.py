@@ -59,8 +59,8 @@ class Similarity:
         After m matches the similarity follows Beta(m + 1, compared - m + 1). Its mass above the
         threshold equals the chance of at most m successes in ``compared + 1`` trials at that rate.
         """
-        trials, rate = compared + 1, self.threshold
-        masses = (math.comb(trials, m) * rate**m * (1 - rate) ** (trials - m) for m in range(trials))
+        n, rate = compared + 1, self.threshold
+        masses = (math.comb(n, m) * rate**m * (1 - rate) ** (n - m) for m in range(n))
         enough = (m for m, chance in enumerate(accumulate(masses)) if chance >= self.tolerance)
         return next(enough, compared)
 
@@ -84,7 +84,8 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def signatures(hashes: np.ndarray, bounds: np.ndarray, similarity: Similarity) -> np.ndarray:
     """One row of MinHash values per text."""
-    draws = scramble(np.arange(similarity.values, dtype=np.uint64) + (similarity.seed << 32) % 2**64)
+    origin = (similarity.seed << 32) % 2**64
+    draws = scramble(origin + np.arange(similarity.values, dtype=np.uint64))
     points = hashes.astype(np.uint32)
     permuted = np.empty_like(points)
     minima = np.empty((similarity.values, len(bounds) - 1), np.uint32)

@@ -87,7 +87,7 @@ def mix_sources(
     quotas = (
         fill_targets(sources, total_share, max_epochs)
         .selectExpr("*", "coalesce(floor(try_divide(target, source_size)), 0) AS epochs")
-        .selectExpr("source", "source_size", "target", "epochs", "target - epochs * source_size rest")
+        .selectExpr("* EXCEPT (weight)", "target - epochs * source_size AS rest")
     )
     plan = materialize(_by_source(quotas, _last_draws(sized, quotas)))
     plan = broadcast_if_few(plan, plan.count()).alias("plan")

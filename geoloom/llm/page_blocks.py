@@ -42,7 +42,13 @@ _FURNITURE_WORDS = frozenset(
 # How surely a tag, or such a word, marks the article.
 _ARTICLE_TAGS = {"article": 3, "main": 1}
 _ARTICLE_WORDS = {
-    "articlebody": 3, "article": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1,
+    "articlebody": 3,
+    "article": 2,
+    "entry": 2,
+    "post": 2,
+    "story": 2,
+    "content": 1,
+    "main": 1,
 }
 # Class names that describe a layout or a topic, such as "has-sidebar" and "tag-social".
 _DESCRIPTIVE = re.compile(r"(?<![a-zA-Z])(?:category|has|no|tag|with|without)[-_]\S*")

@@ -149,8 +149,9 @@ def _spelling(processor: SentencePieceProcessor, piece: int) -> bytes:
     name = processor.id_to_piece(piece)
     if processor.is_byte(piece):
         return bytes.fromhex(name[3:5])
-    silent = processor.is_control(piece) or processor.is_unknown(piece) or processor.is_unused(piece)
-    return b"" if silent else name.replace("▁", " ").encode()
+    if processor.is_control(piece) or processor.is_unknown(piece) or processor.is_unused(piece):
+        return b""
+    return name.replace("▁", " ").encode()
 
 
 def _log_probabilities(processor: SentencePieceProcessor, ordinary: list[int]) -> np.ndarray:

@@ -55,7 +55,7 @@ def over_texts(
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Append the fields of a struct, which is computed once. They replace columns of their names."""
+    """Append the fields of a struct, computed once. They replace columns of the same names."""
     fields = F.inline(F.array(record))
     names = {name.lower() for name in rows.select(fields).columns}
     kept = (name.replace("`", "``") for name in rows.columns if name.lower() not in names)

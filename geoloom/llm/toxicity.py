@@ -136,7 +136,9 @@ def fit_links(
     return tuple(weights), inputs
 
 
-def term_matrix(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[SparseMatrix, np.ndarray]:
+def term_matrix(
+    texts: pa.Array, terms: np.ndarray | None = None
+) -> tuple[SparseMatrix, np.ndarray]:
     """Per text and term the square root of the term's share of the text's tokens, and the terms.
 
     Shares do not depend on a text's length, and the root keeps one repeated word from deciding.
@@ -151,7 +153,8 @@ def term_matrix(texts: pa.Array, terms: np.ndarray | None = None) -> tuple[Spars
     token_ids = tokens.indices.to_numpy()
     useful = (columns >= 0).any(axis=1)[token_ids]
     found, width = columns[token_ids[useful]], max(1, len(terms))
-    cells, counts = np.unique((owners[useful, None] * width + found)[found >= 0], return_counts=True)
+    occurrences = (owners[useful, None] * width + found)[found >= 0]
+    cells, counts = np.unique(occurrences, return_counts=True)
     rows, columns = np.divmod(cells, width)
     shares = counts / np.bincount(owners)[rows]
     return SparseMatrix(rows, columns, np.sqrt(shares), (len(texts), len(terms))), terms
@@ -175,7 +178,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per token the keys of its beginnings and of itself, and which of them it is long enough for."""
+    """Per token the keys of its beginnings and of itself, and which of them it really has."""
     data, bounds = to_bytes(tokens)
     heads = np.pad(data, (0, 8))[bounds[:-1, None] + np.arange(8)].view("<u8")
     stems = scramble(heads << (64 - 8 * _STEM_BYTES).astype(np.uint64))
@@ -198,10 +201,8 @@ def _association(hits, misses, positives, negatives):
     """The chi-square statistic of a term that so many positive and negative examples have, with
     the sign of its evidence. The counts may be arrays or columns."""
     excess, having = hits * negatives - misses * positives, hits + misses
-    total = positives + negatives
-    return total * excess**3 / ((excess**2 + 1) ** 0.5) / (
-        having * (total - having) * positives * negatives + 1
-    )
+    total, magnitude = positives + negatives, (excess**2) ** 0.5
+    return total * excess * magnitude / (having * (total - having) * positives * negatives + 1)
 
 
 def _telling_terms(examples: DataFrame, category_count: int, per_category: int) -> np.ndarray:
@@ -222,7 +223,7 @@ def _telling_terms(examples: DataFrame, category_count: int, per_category: int)
     ).first()
     counted = examples.mapInArrow(count_terms, ", ".join(f"{n} bigint" for n in ["term", *names]))
     sums = [F.sum(name).cast("double") for name in names]
-    scores = (_association(*sums[at : at + 2], *sizes[at : at + 2]) for at in range(0, len(sums), 2))
+    scores = map(_association, sums[::2], sums[1::2], sizes[::2], sizes[1::2])
     place = "row_number() OVER (PARTITION BY category ORDER BY score DESC, term) AS place"
     best = (
         counted.groupBy("term")

@@ -105,7 +105,7 @@ def _distance(products: np.ndarray) -> np.ndarray:
 
 
 def _visits(fork: _Fork, asking: np.ndarray, gaps: np.ndarray, distances: np.ndarray) -> list:
-    """The visits to a fork's shells, with each query's least distance to them; the first is last."""
+    """The visits to a fork's shells, last one first, with each query's least distance to them."""
     inside = distances <= (fork.near.outer + fork.far.inner) / 2
     turns = ((fork.near, ~inside), (fork.far, slice(None)), (fork.near, inside))
     visits = []

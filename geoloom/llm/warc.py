@@ -22,7 +22,9 @@ from geoloom.storage.files import Folder, task_file_system, whole_file
 from geoloom.storage.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"(?im)^content-length:\s*([0-9]{1,18})\s*$")
 _NOT_IN_ADDRESS = re.compile(r"[\x00-\x20\x7f]")
 _ENTRY_BYTES = 512
@@ -143,7 +145,7 @@ def _render(page: dict, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    block = _HTTP_HEADER % len(payload) + b"\r\n" + (b"" if original else payload)
+    block = _HTTP_HEADER % len(payload) + (b"" if original else payload)
     return render_record(fields, block)
 
 

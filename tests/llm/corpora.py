@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     " Two  words ",
     "it's 3.5%, isn't it?!\n\n  Next\r\nline\n",
-    "no  break  　 wide\x85 x\x1c y",
+    "no\u00a0 break\u2003 \u3000 wide\x85 x\x1c y",
     "日本語のテキスト 🚉🚉 ÀÉÎ İstanbul \x00 nul",
     "a▁b ▁ <s> <0x41> a  <|endoftext|>. b",
 ]

@@ -83,8 +83,8 @@ def test_markup_within_an_article(inside, text):
 
 
 def test_very_long_and_very_deep_pages():
-    assert main_text("<article>" + "<p>word</p><nav>no</nav>" * 20_000) == " ".join(["word"] * 20_000)
-    assert main_text("<article>" + "<div>x" * 20_000) == " ".join("x" * 20_000)
+    for repeated in ("<p>x</p><nav>no</nav>", "<div>x"):
+        assert main_text("<article>" + repeated * 20_000) == " ".join("x" * 20_000)
 
 
 def test_odd_rows_and_an_empty_table(spark):

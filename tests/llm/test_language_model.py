@@ -30,7 +30,8 @@ class PlainModel:
         return [words[max(0, end - self.order) : end] for end in range(2, len(words) + 1)]
 
     def chance(self, gram: tuple) -> float:
-        count, total, followers = self.counts[gram], self.totals[gram[:-1]], self.followers[gram[:-1]]
+        count, history = self.counts[gram], gram[:-1]
+        total, followers = self.totals[history], self.followers[history]
         if len(gram) == 1:
             return (count + 0.1) / (total + 0.1 * (followers + 1))
         shorter = self.chance(gram[1:])
@@ -81,9 +82,10 @@ def test_odd_rows_no_training_and_an_empty_table(spark):
     rows = frame(spark, [(None, "a"), (1, "a b"), (1, "a b")], TEXTS)
     rows = rows.selectExpr("*", "0 AS score", "0 AS train", "0 AS block")
     scored = score_documents(rows, F.expr("doc_id > 0"))
-    assert [row[:5] for row in tuples(scored)] == [(None, True, 2, 2, 6), *[(1, False, 3, 3, 6)] * 2]
+    counts = [row[:5] for row in tuples(scored)]
+    assert counts == [(None, True, 2, 2, 6), *[(1, False, 3, 3, 6)] * 2]
     untrained = score_documents(rows, F.lit(False))
-    assert set(tuples(untrained, "n_known", "train_tokens", "base_score", "score")) == {(0, 0, 0, 0)}
+    assert tuples(untrained, "n_known", "train_tokens", "base_score", "score") == [(0,) * 4] * 3
     assert score_documents(rows.limit(0), F.lit(True)).count() == 0
 
 

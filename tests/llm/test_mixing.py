@@ -32,9 +32,10 @@ def test_water_filling(spark, sizes, weights, total_share, targets):
 
 
 def test_weights_go_round_by_code_point_with_null_last(spark):
-    sources = frame(spark, [(s,) for s in ("a", None, "🚉", "B", "￿", "", "a")], "source string")
+    names = ("a", None, "🚉", "B", "\uffff", "", "a")
+    sources = frame(spark, list(zip(names)), "source string")
     weights = dict(tuples(mixing.cycled_weights(sources, (1, 2, 3))))
-    assert weights == {"": 1, "B": 2, "a": 3, "￿": 1, "🚉": 2, None: 3}
+    assert weights == {"": 1, "B": 2, "a": 3, "\uffff": 1, "🚉": 2, None: 3}
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark, monkeypatch):

@@ -54,7 +54,8 @@ def test_each_segmentation_is_drawn_with_its_share_of_the_weight(lattice, proces
 
 def test_a_large_alpha_gives_the_best_segmentation(model, processor):
     sharp = PieceLattice(model.read_bytes(), alpha=500)
-    best = max(segmentations(processor, "▁unfathomed"), key=lambda p: sharp.log_weights[list(p)].sum())
+    paths = segmentations(processor, "▁unfathomed")
+    best = max(paths, key=lambda path: sharp.log_weights[list(path)].sum())
     assert sharp.sample(pa.array(["unfathomed"] * 50), np.arange(50)).tolist() == [list(best)] * 50
 
 

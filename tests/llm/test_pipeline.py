@@ -45,7 +45,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
 
     copies = mixed.groupBy("source", "doc_id").count()
     assert set(tuples(copies, "source", "count")) == {(None, 3), ("a", 3), ("hot", 1)}
-    decode = SentencePieceProcessor(model_file=str(queries.tokenizer_file(queries.PIECE_MODEL))).decode
+    model = queries.tokenizer_file(queries.PIECE_MODEL)
+    decode = SentencePieceProcessor(model_file=str(model)).decode
     decoded = [(doc_id, decode(ids)) for doc_id, ids in tuples(encoded, "doc_id", "piece_ids")]
     assert decoded == tuples(mixed, "doc_id", "text")
 

@@ -36,7 +36,8 @@ def test_statistics_equal_a_plain_count(spark):
 def points(seed: int, count: int, noise: float) -> list[tuple]:
     draw = random.Random(seed)
     places = [(draw.random(), draw.random(), draw.random()) for _ in range(count)]
-    return [(x, y, z, (x > 0.7 and y <= 0.4 or z > 0.9) != (draw.random() < noise)) for x, y, z in places]
+    truths = [x > 0.7 and y <= 0.4 or z > 0.9 for x, y, z in places]
+    return [(*place, truth != (draw.random() < noise)) for place, truth in zip(places, truths)]
 
 
 def test_covering_finds_the_rules_behind_noisy_labels(spark):
@@ -80,8 +81,8 @@ def test_the_fixed_rules_at_their_limits_and_on_odd_rows(spark):
 
     rows = [(1, text(49, 0)), (2, text(50, 0)), (3, text(30, 30)), (4, text(30, 31)), (5, None)]
     rows += [(None, ""), rows[1]]
-    clashing = frame(spark, rows, TEXTS).selectExpr("*", "7 words", "7 KEPT", "7 n_words", "7 `a.b`")
-    judged = quality.judge_quality(clashing, DecisionList())
+    table = frame(spark, rows, TEXTS).selectExpr("*", "7 words", "7 KEPT", "7 n_words", "7 `a.b`")
+    judged = quality.judge_quality(table, DecisionList())
     assert tuples(judged.where("kept"), "doc_id", "words", "`a.b`") == [(2, 7, 7)] * 2 + [(3, 7, 7)]
     assert judged.where("base_failed").count() == 4
 

@@ -58,7 +58,7 @@ def test_outliers_become_exceptions_and_do_not_widen_a_block():
     assert encode_blocks(np.full(BLOCK_SIZE, 7, np.uint32), 90)[1].tolist() == [header]
 
 
-FRAGMENTS = [*"as'1.,! \n\t\r", "'ll", "é", "語", " ", " ", "\x85", "\x1c", "<|endoftext|>"]
+FRAGMENTS = [*"as'1.,! \n\t\r", "'ll", *"é語\xa0\u2003\x85\x1c", "<|endoftext|>"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -112,8 +112,8 @@ def test_no_rows_give_no_files_and_a_used_folder_is_refused(spark, tmp_path, tok
 
 
 def test_checksums_of_the_sample_documents(spark, tables_dir, ids_of):
-    expected, start = [], 0
-    for doc_id, text in tuples(queries.read_table(spark, tables_dir, "documents"), "doc_id", "text"):
+    corpus, expected, start = queries.read_table(spark, tables_dir, "documents"), [], 0
+    for doc_id, text in tuples(corpus, "doc_id", "text"):
         ids = np.array([*ids_of(text), 2], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)

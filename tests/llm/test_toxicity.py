@@ -93,9 +93,9 @@ def test_held_out_accuracy_on_the_sample_documents(spark):
         for name in ("documents", "labels")
     )
     fitted = queries.fit_moderation_chain(corpus, labels.where("doc_id % 4 > 0"))
-    held_out = corpus.join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic label"), "doc_id")
+    held_out = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic AS label")
     found, flagged, toxic = (
-        toxicity.classify(held_out, fitted)
+        toxicity.classify(corpus.join(held_out, "doc_id"), fitted)
         .selectExpr("count_if(toxic AND label = 1)", "count_if(toxic)", "sum(label)")
         .first()
     )

@@ -42,7 +42,7 @@ def test_damage_costs_only_the_records_that_it_touches(compressed, start, remove
     found = entries(damaged)
 
     spans = zip(PAYLOADS, bounds, bounds[1:])
-    untouched = {payload for payload, first, end in spans if end <= start or first >= start + removed}
+    untouched = {each for each, first, end in spans if end <= start or first >= start + removed}
     assert untouched <= {each.payload for each in found if isinstance(each, Record)} <= {*PAYLOADS}
     ends = bounds_of([each.length for each in found]).tolist()
     assert ends == [*(each.offset for each in found), len(damaged)]
@@ -106,7 +106,8 @@ def test_odd_rows(spark, tmp_path):
     archived = queries.archived_pages(
         spark, write_table(frame(spark, rows, PAGES), tmp_path, "pages"), str(tmp_path / "warc")
     )
-    empty, accent = (base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in ("", "é"))
+    digests = (hashlib.sha1(text.encode()).digest() for text in ("", "é"))
+    empty, accent = (base64.b32encode(digest).decode() for digest in digests)
     assert tuples(archived) == [
         (None, 0, empty, "revisit", 1),
         (1, 0, empty, "response", None),
