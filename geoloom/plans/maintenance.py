@@ -22,16 +22,24 @@ _COUNTED = (
 
 
 def table_counts(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    stored_only: bool = False,
 ) -> DataFrame:
-    """Count the rows of the weather, model-result and earthquake tables, building missing ones."""
+    """Count the rows of the weather, model-result and earthquake tables.
+
+    Missing tables are built first. With ``stored_only`` nothing is written, and they count as 0.
+    """
     work = Workspace(spark, landing_dir, warehouse_dir)
     counts = []
     for step in _COUNTED:
-        stored = run_together(spark, *(partial(work.stored, source) for source in step))
-        for source, rows in zip(step, stored):
-            name = f"'{source.table.name}' AS table_name"
-            counts.append(rows.selectExpr(name, "count(*) AS row_count"))
+        if not stored_only:
+            run_together(spark, *(partial(work.stored, source) for source in step))
+        for table in (source.table for source in step):
+            name = f"'{table.name}' AS table_name"
+            counts.append(work.warehouse.read(table).selectExpr(name, "count(*) AS row_count"))
     return union_all(counts)
 
 
@@ -54,15 +62,14 @@ def compact_table(
     *,
     name: str = tables.DAILY.name,
 ) -> DataFrame:
-    """Rewrite a stored table so that each file covers one range of its sort order.
+    """Rewrite a stored table so that each file covers one range of its dates or keys.
 
     This merges the small files that streams leave. Afterwards a look-up reads, and an upsert
     rewrites, only the few files of the stations, cells or feeds concerned.
     """
     (table,) = _tables([name])
     warehouse = Workspace(spark, landing_dir, warehouse_dir).warehouse
-    if warehouse.exists(table):
-        warehouse.replace(table, warehouse.read(table).repartitionByRange(*table.order))
+    warehouse.compact(table)
     return warehouse.read(table)
 
 

@@ -17,6 +17,7 @@ class Table:
 
     Of two rows with the same ``key``, the one with the greater ``recency`` columns is the newer.
     A table that is ``dated_by`` a date or epoch-millisecond column is partitioned by its year.
+    ``cluster_by`` gives the ranges that its files cover, so that one batch meets few of them.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Table:
     recency: tuple[str, ...] = ()
     dated_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -58,7 +60,7 @@ class Table:
 def _loaded(name: str, key: Mapping[str, str], values: Mapping[str, str], **layout) -> Table:
     """A table filled from a feed. It keeps ``load_seq`` so that old versions cannot return."""
     columns = {**key, **values, "load_seq": "bigint"}
-    return Table(name, columns, tuple(key), ("load_seq",), **layout)
+    return Table(name, columns, tuple(key), ("load_seq",), **{"cluster_by": tuple(key), **layout})
 
 
 def _derived(name: str, key: Mapping[str, str], values: Mapping[str, str], **layout) -> Table:
@@ -82,7 +84,13 @@ STATION_DIRECTORY = _derived(
     | {"latitude": "double", "longitude": "double", "altitude": "int"},
     sort_by=("list_no",),
 )
-DAILY = _loaded("daily_measurement", _STATION_DAY, _DAILY_VALUES, dated_by="measure_date")
+DAILY = _loaded(
+    "daily_measurement",
+    _STATION_DAY,
+    _DAILY_VALUES,
+    dated_by="measure_date",
+    cluster_by=("unix_date(measure_date) div 7", *_STATION_DAY),
+)
 CLEAN_DAILY = _derived(
     "clean_daily_measurement", _STATION_DAY, _DAILY_VALUES, dated_by="measure_date"
 )
@@ -93,6 +101,7 @@ MONTHLY = _loaded(
     | typed(feeds.MONTHLY_NUMBERS, "double")
     | typed(feeds.MONTHLY_TEXTS, "string"),
     dated_by="measure_date",
+    cluster_by=("measure_date", "station_id"),
 )
 STATION_LIMITS = _derived(
     "station_limits", _STATION, {"day_count": "bigint"} | typed(LIMIT_COLUMNS, "double")
@@ -146,6 +155,7 @@ EARTHQUAKE = _loaded(
     | {"time_ms": "bigint", "geojson": "string"},
     dated_by="time_ms",
     sort_by=("quadrant_x", "quadrant_y", "time_ms"),
+    cluster_by=(utc_date("time_ms"), "quadrant_x", "quadrant_y", "time_ms", "event_id"),
 )
 
 GTFS_AGENCY = _loaded(
@@ -196,6 +206,7 @@ GTFS_SKIPPED_LINES = _derived(
     _GTFS_FIELD | {"feed_id": "bigint"},
     {"value": "string", "problem": "string"},
 )
+SKIPPED_FILES = _derived("skipped_files", {"source": "string", "file_name": "string"}, {})
 
 BY_NAME = {
     table.name: table
@@ -204,6 +215,6 @@ BY_NAME = {
         *(METRIC_SERIES, LATEST_OBSERVATION, LINEAR_MODEL, REGRESSION_REPORT, PROVINCE_PREDICTION),
         EARTHQUAKE,
         *(GTFS_AGENCY, GTFS_CALENDAR, GTFS_CALENDAR_DATES, GTFS_STOPS, GTFS_ROUTES, GTFS_TRIPS),
-        *(GTFS_STOP_TIMES, GTFS_ORPHANS, GTFS_SKIPPED_LINES),
+        *(GTFS_STOP_TIMES, GTFS_ORPHANS, GTFS_SKIPPED_LINES, SKIPPED_FILES),
     )
 }

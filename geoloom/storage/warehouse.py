@@ -18,11 +18,15 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoloom.functions.expressions import columns
 from geoloom.operators import versions
+from geoloom.operators.joins import broadcast_if_few
+from geoloom.session import shuffle_width
 from geoloom.sources.feeds import schema_text
 from geoloom.storage.files import Folder
 from geoloom.storage.publishing import Export
@@ -71,7 +75,15 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
         version = self._current(table.home).version
-        self._publish(table.home, Listing(version + 1, [self._write(table, rows)]))
+        written = self._write(table, self._clustered(table, rows))
+        self._publish(table.home, Listing(version + 1, [written]))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the table, if it exists, into files that each cover one range of its layout."""
+        version, _, is_absent = self._current(table.home)
+        if not is_absent:
+            rows = self.read(table).repartitionByRange(*columns(*(table.cluster_by or table.order)))
+            self._publish(table.home, Listing(version + 1, [self._write(table, rows)]))
 
     def drop(self, table: Table) -> None:
         """Withdraw the table, so that it counts as never written."""
@@ -112,22 +124,33 @@ class Warehouse:
         on: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Replace the files that match ``batch`` in the ``on`` columns.
+        """Let ``combine(stored, batch)`` take the place of the rows that match ``batch`` in ``on``.
 
-        Their rows and the batch are passed to ``combine``, whose result takes their place. All
-        other files stay as they are.
+        ``combine`` must leave any other rows that it is given as they are. In all but a small
+        table it is given none: only the files with a match are read, and the other rows of those
+        files are copied without a shuffle.
         """
         version, paths, _ = self._current(table.home)
-        files = {path: self._data_files(table, path) for path in paths}
-        touched, kept = set(paths), []
-        if sum(map(len, files.values())) > self._few_files:
-            batch = materialize(batch)
-            touched = self._files_matching(table, paths, batch.select(*on))
-            for path, names in files.items():
-                kept += sorted(names - touched) if names & touched else [path]
+        file_counts = accumulate(len(self._data_files(table, path)) for path in paths)
+        if all(count <= self._few_files for count in file_counts):
+            written = self._write(table, self._clustered(table, combine(self.read(table), batch)))
+            self._publish(table.home, Listing(version + 1, [written]))
+            return
+
+        batch, on = materialize(batch), list(on)
+        scope = materialize(batch.select(*on).distinct())
+        scope = broadcast_if_few(scope, scope.count())
+        touched = self._files_matching(table, paths, scope)
         stored = self._scan(table, sorted(touched)).drop(*_FOLDER_COLUMNS)
-        written = self._write(table, combine(stored, batch))
-        self._publish(table.home, Listing(version + 1, [*kept, written]))
+        merged = self._clustered(table, combine(stored.join(scope, on, "left_semi"), batch))
+        untouched = stored.join(scope, on, "left_anti")
+        written = [self._write(table, untouched), self._write(table, merged)]
+
+        kept, touched_writes = [], {name.partition("/")[0] for name in touched}
+        for path in paths:
+            names = self._data_files(table, path) if path in touched_writes else {path}
+            kept += sorted(names - touched)
+        self._publish(table.home, Listing(version + 1, [*kept, *written]))
 
     def unused_files(self, table: Table) -> list[str]:
         """The data files of earlier versions and of writes that have not been published."""
@@ -164,12 +187,12 @@ class Warehouse:
         first_year: int | None = None,
         last_year: int | None = None,
     ) -> DataFrame:
-        columns = {**table.columns, **_FOLDER_COLUMNS}
+        declared = {**table.columns, **_FOLDER_COLUMNS}
         if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in declared.items())
             return self._spark.range(0).selectExpr(*nulls).limit(0)
         home = self.folder.locate(table.home)
-        reader = self._spark.read.schema(schema_text(columns)).option("basePath", home)
+        reader = self._spark.read.schema(schema_text(declared)).option("basePath", home)
         rows = reader.parquet(*(f"{home}/{path}" for path in paths))
         if first_year is not None:
             rows = rows.where(f"year >= {min(first_year, LAST_YEAR)}")
@@ -177,6 +200,12 @@ class Warehouse:
             rows = rows.where(f"year <= {max(last_year, FIRST_YEAR)}")
         return rows
 
+    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Deal rows out by range, unless the session writes too few files for that to matter."""
+        if not table.cluster_by or shuffle_width(self._spark) <= self._few_files:
+            return rows
+        return rows.repartitionByRange(*columns(*table.cluster_by))
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         write = f"write={uuid.uuid4().hex}"
         rows, partitions = table.conform(rows), []
@@ -202,7 +231,5 @@ class Warehouse:
             years = scope.selectExpr(f"min({table.year})", f"max({table.year})").first()
         name = f"substring_index(_metadata.file_path, '/', {-3 if table.dated_by else -2}) AS file"
         located = self._scan(table, paths, *years).selectExpr(*scope.columns, name)
-        if set(scope.columns) != set(table.key):
-            located, scope = located.distinct(), scope.distinct()
         matches = located.join(scope, scope.columns, "left_semi")
         return {row.file for row in matches.select("file").distinct().collect()}

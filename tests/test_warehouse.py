@@ -5,11 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from geoloom.operators.quakes.catalogue import parse_features
 from geoloom.plans.maintenance import compact_table, drop_tables, read_table
+from geoloom.sources import feeds
 from geoloom.storage import tables
 from geoloom.storage.scratch import scratch_root
 from geoloom.storage.tables import Table
-from tests.building import frame, local_path, tuples
+from tests.building import epoch_ms, feature, frame, landed, local_path, plan_of, tuples
 
 ITEMS = Table(
     "items",
@@ -58,6 +60,33 @@ def test_upsert_moves_a_row_between_years_and_leaves_other_files_alone(warehouse
     assert "year=2021" in untouched and "year=2020" in unused
 
 
+def test_a_recent_batch_rewrites_few_files_and_shuffles_only_its_own_keys(
+    spark, warehouse, configure, monkeypatch
+):
+    configure("spark.sql.shuffle.partitions", "40")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def events(rows: list[dict]):
+        return parse_features(landed(spark, feeds.QUAKE_FEATURES, rows))
+
+    start = epoch_ms("2024-01-01")
+    history = [feature(str(n), start + n * 3_600_000, lon=n % 360 - 180) for n in range(8000)]
+    warehouse.replace(tables.EARTHQUAKE, events(history))
+    before = set(warehouse.read(tables.EARTHQUAKE).inputFiles())
+
+    writes, write = [], warehouse._write
+    monkeypatch.setattr(warehouse, "_write", lambda *args: writes.append(args[1]) or write(*args))
+    revised = [*history[-149:], feature("7000", start - 1)]
+    warehouse.upsert(tables.EARTHQUAKE, events([{**row, "load_seq": 10**16} for row in revised]))
+
+    after = warehouse.read(tables.EARTHQUAKE)
+    assert len(before) == 40 and len(before - set(after.inputFiles())) <= 3
+    assert after.count() == 8000 and warehouse.read(tables.EARTHQUAKE, 2023, 2023).count() == 1
+    untouched, merged = writes
+    assert ") Exchange" not in plan_of(untouched) and merged.count() == 150
+
+
 def test_new_keys_are_added_without_rewriting_anything(warehouse, items):
     warehouse.replace(ITEMS, items())
     for name in "abc":
