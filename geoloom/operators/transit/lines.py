@@ -21,6 +21,7 @@ from geoloom.sources.feeds import GTFS_COLUMNS, WEEKDAYS
 
 TRIP = ["feed_id", "trip_id"]
 _CALL_ORDER = ("sequence_rank", "load_seq")
+_UNREADABLE, _UNKNOWN = "missing or unreadable value", "unknown reference"
 
 
 @dataclass(frozen=True)
@@ -128,13 +129,40 @@ def accepted_lines(
 ) -> DataFrame:
     """The lines that pass all checks, typed.
 
-    ``known`` holds, for each reference column, the ids that exist in each feed.
+    ``known`` holds, for each reference column, the ids that exist in each feed, each once. Any
+    further columns there come along, so that one join both checks an id and looks it up.
     """
     accepted = lines.where(" AND ".join(rules.checks.values()))
     for column in rules.references:
-        accepted = look_up(accepted, known[column], ["feed_id", column], "left_semi")
+        accepted = look_up(accepted, known[column], ["feed_id", column], "inner")
+    brought = [name for name in accepted.columns if name not in lines.columns]
     values = (f"{value} AS {name}" for name, value in rules.values.items())
-    return accepted.selectExpr("feed_id", *values, "load_seq")
+    return accepted.selectExpr("feed_id", *values, "load_seq", *brought)
+
+
+def judged_lines(rules: FileRules, lines: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """All lines, typed, each with the ``problems`` that keep it from being accepted, or null."""
+    tests = [(name, name, check, _UNREADABLE) for name, check in rules.checks.items()]
+    for column in rules.references:
+        marked = known[column].selectExpr("*", f"true AS has_{column}")
+        lines = look_up(lines, marked, ["feed_id", column])
+        tests.append((column, empty_to_null(column), f"has_{column}", _UNKNOWN))
+    findings = ", ".join(
+        f"if({check}, NULL, ({literal(name)} AS column_name, {value} AS value, '{why}' AS problem))"
+        for name, value, check, why in tests
+    )
+    passes = " AND ".join(check for _, _, check, _ in tests)
+    judged = lines.selectExpr("*", f"if({passes}, NULL, array_compact(array({findings}))) problems")
+    values = (
+        f"if(problems IS NULL, {value}, NULL) AS {name}" for name, value in rules.values.items()
+    )
+    return judged.selectExpr("feed_id", *values, "load_seq", "problems")
+
+
+def skipped_lines(rules: FileRules, judged: DataFrame) -> DataFrame:
+    """Why lines were skipped: one row per line and offending column, with its ``value``."""
+    file_name = f"{literal(rules.name)} AS file_name"
+    return judged.selectExpr(file_name, "load_seq", "feed_id", "inline(problems)")
 
 
 def current_rows(rules: FileRules, accepted: DataFrame) -> DataFrame:
@@ -187,6 +215,19 @@ def merge_stop_times(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     return ordered_stop_times(both, sized_by=both)
 
 
+def stop_time_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The stop times ``after`` a merge, each with its ``outcome`` and its ``previous_order``."""
+    unsequenced = "if(stop_sequence IS NULL, load_seq, NULL) AS line"
+    call = f"struct(stop_sequence, {unsequenced}) AS call"
+    earlier = before.selectExpr(*TRIP, call, "load_seq previous_seq", "stop_order previous_order")
+    outcome = (
+        "CASE WHEN previous_seq IS NULL THEN 'inserted' "
+        "WHEN previous_seq = load_seq THEN 'kept' ELSE 'replaced' END AS outcome"
+    )
+    matched = after.selectExpr("*", call).join(earlier, [*TRIP, "call"], "left")
+    return matched.selectExpr(*after.drop("load_seq").columns, outcome, "previous_order")
+
+
 def broken_references(
     rules: FileRules, lines: DataFrame, known: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -203,60 +244,33 @@ def broken_references(
     )
 
 
-def skipped_lines(rules: FileRules, lines: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
-    """Why lines were skipped: one row per line and offending column, with its ``value``."""
-    findings = (
-        record({"column_name": literal(name), "value": name, "passes": check})
-        for name, check in rules.checks.items()
-    )
-    unreadable = (
-        lines.where(f"({' AND '.join(rules.checks.values())}) IS NOT TRUE")
-        .selectExpr(
-            f"{literal(rules.name)} AS file_name",
-            "load_seq",
-            "feed_id",
-            "'missing or unreadable value' AS problem",
-            f"inline(array({', '.join(findings)}))",
-        )
-        .where("passes IS NOT TRUE")
-        .drop("passes")
-    )
-    if not rules.references:
-        return unreadable
-    unresolved = broken_references(rules, lines, known).selectExpr(
-        "* EXCEPT (missing_id)", "missing_id AS value", "'unknown reference' AS problem"
-    )
-    return unreadable.unionByName(unresolved)
-
-
-def import_account(
-    lines: Mapping[str, DataFrame], skipped: DataFrame, stored: Mapping[str, DataFrame]
-) -> DataFrame:
+def import_account(judged: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and file: lines read, skipped and replaced by later lines, and rows stored.
 
-    ``lines`` and ``stored`` are keyed by file name. A feed gets a row for every file, with zeros
-    for those it lacks.
+    Both arguments are keyed by file name. A feed gets a row for every file, with zeros for those
+    it lacks.
     """
-    skipped_once = skipped.select("feed_id", "file_name", "load_seq").distinct()
-    events = [skipped_once.selectExpr("feed_id", "file_name", "'skipped' AS event")]
-    for event, frames in (("read", lines), ("stored", stored)):
-        for name, rows in frames.items():
-            events.append(rows.selectExpr("feed_id", f"'{name}' AS file_name", f"'{event}' event"))
+    verdict = "if(problems IS NULL, 'accepted', 'skipped')"
+    events = [
+        rows.selectExpr("feed_id", f"'{name}' AS file_name", f"{event} AS event")
+        for event, frames in ((verdict, judged), ("'stored'", stored))
+        for name, rows in frames.items()
+    ]
     tallies = union_all(events).groupBy("feed_id", "file_name", "event").count()
     # At most three tallies per file, so a feed's map is tiny.
     per_feed = tallies.groupBy("feed_id").agg(
         *columns("map_from_entries(collect_list((concat(event, ' ', file_name), count))) AS tally")
     )
-    read, dropped, kept = (
+    accepted, dropped, kept = (
         f"coalesce(tally[concat('{event} ', file_name)], 0)"
-        for event in ("read", "skipped", "stored")
+        for event in ("accepted", "skipped", "stored")
     )
-    file_names = ", ".join(map(literal, lines))
+    file_names = ", ".join(map(literal, judged))
     return per_feed.selectExpr("*", f"explode(array({file_names})) AS file_name").selectExpr(
         "feed_id",
         "file_name",
-        f"{read} AS lines_read",
+        f"{accepted} + {dropped} AS lines_read",
         f"{dropped} AS lines_skipped",
-        f"{read} - {dropped} - {kept} AS lines_replaced",
+        f"{accepted} - {kept} AS lines_replaced",
         f"{kept} AS rows_stored",
     )

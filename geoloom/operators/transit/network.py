@@ -44,17 +44,19 @@ def agency_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
     return look_up(trips.select(*TRIP, "route_id"), owners, ROUTE)
 
 
-def flat_timetable(
-    agencies: DataFrame, routes: DataFrame, trips: DataFrame, calls: DataFrame, stops: DataFrame
-) -> DataFrame:
-    """Every stop time with its agency, route and stop spelled out."""
+def named_trips(agencies: DataFrame, routes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each trip with its route and agency spelled out."""
     named_routes = look_up(
         routes.select(*ROUTE, "route_long_name", "agency_id"),
         agencies.select(*AGENCY, "agency_name"),
         AGENCY,
     )
-    named_trips = look_up(trips.select(*TRIP, "route_id"), named_routes, ROUTE)
-    return look_up(look_up(calls, named_trips, TRIP), stops.drop("load_seq"), STOP).select(
+    return look_up(trips.select(*TRIP, "route_id"), named_routes, ROUTE)
+
+
+def flat_timetable(named_calls: DataFrame, stops: DataFrame) -> DataFrame:
+    """The stop times of :func:`named_trips`, with their stops spelled out as well."""
+    return look_up(named_calls, stops.drop("load_seq"), STOP).select(
         *TRIP,
         "stop_order",
         *("agency_id", "agency_name", "route_id", "route_long_name"),
@@ -171,13 +173,13 @@ def patterns(
 ) -> DataFrame:
     """Each route's distinct stop sequences, with the trips that follow them.
 
-    A trip's stops are sorted and joined in bounded blocks, and only the finished texts meet. Ids
-    may contain the separator, so their lengths are compared as well to keep equality exact.
+    A trip's stops are sorted and joined in bounded blocks, and only the finished texts meet. Where
+    ids contain the separator, their lengths are compared as well to keep equality exact.
     """
     part = {
         "block": "block",
         "text": "array_join(ids, '>')",
-        "widths": "transform(ids, id -> length(id))",
+        "widths": "if(contains(concat_ws('', ids), '>'), transform(ids, id -> length(id)), NULL)",
     }
     blocks = (
         calls.selectExpr("*", f"stop_order div {rows_per_task} AS block")
@@ -192,7 +194,7 @@ def patterns(
             *TRIP,
             "int(stop_count) AS stop_count",
             "array_join(parts.text, '>') AS stop_ids",
-            "flatten(parts.widths) AS widths",
+            "parts.widths AS widths",
         )
     )
     return (

@@ -35,7 +35,7 @@ def exported_fields(file_name: str) -> list[str]:
 def column_profile(records: DataFrame) -> DataFrame:
     """Per feed, file and column of uploaded records: how full it is and the range of its text."""
     positions = range(max(map(len, GTFS_COLUMNS.values())))
-    values = (f"{empty_to_null(f'fields[{at}]')} AS value_{at}" for at in positions)
+    values = (f"{empty_to_null(f'get(fields, {at})')} AS value_{at}" for at in positions)
     figures = (
         record(
             {

@@ -47,13 +47,16 @@ def draw_per_agency(agency_trips: DataFrame, draws: int, seed: int) -> DataFrame
     )
 
 
-def link_coverage(agency_segments: DataFrame, drawn: DataFrame) -> DataFrame:
+def mark_drawn(trips: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Append ``is_drawn``, which is true for the drawn trips and else null."""
+    return look_up(trips, drawn.selectExpr(*TRIP, "true AS is_drawn").distinct(), TRIP)
+
+
+def link_coverage(marked_segments: DataFrame) -> DataFrame:
     """Each link with the smallest drawn trip that runs it, or flagged as uncovered."""
-    chosen = drawn.selectExpr(*TRIP, "trip_id AS drawn_trip_id").distinct()
     return (
-        look_up(agency_segments, chosen, TRIP)
-        .groupBy(*LINK)
-        .agg(*columns("min(drawn_trip_id) AS covering_trip_id"))
+        marked_segments.groupBy(*LINK)
+        .agg(*columns("min(if(is_drawn, trip_id, NULL)) AS covering_trip_id"))
         .selectExpr("*", "covering_trip_id IS NULL AS is_uncovered")
     )
 

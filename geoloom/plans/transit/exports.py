@@ -15,7 +15,6 @@ from geoloom.plans.workspace import Workspace
 from geoloom.session import run_together
 from geoloom.sinks.gtfs import write_feeds
 from geoloom.sources.gtfs_uploads import read_uploads
-from geoloom.storage.scratch import materialize
 
 
 def transit_network_kml(
@@ -32,14 +31,10 @@ def transit_network_kml(
     With ``long_haul``, everything is drawn at the greatest height.
     """
     work = Workspace(spark, landing_dir, warehouse_dir)
-    stops, _ = run_together(
-        spark, partial(work.stored, recipes.stops), partial(work.stored, recipes.routes)
-    )
+    run_together(spark, partial(work.stored, recipes.stops), partial(work.stored, recipes.routes))
     for source in (recipes.trips, recipes.stop_times):
         work.stored(source)
-    links = network.links_with_first_run(recipes.agency_segments(work, feed_ids, agency_ids))
-    measured = materialize(network.with_ends(links, stops))
-    drawn = materialize(shapes.network_shapes(measured, long_haul))
+    drawn = recipes.network_shapes(work, feed_ids, agency_ids, long_haul)
     layer = shapes.network_layer(long_haul)
     work.export_maps("transit_network_kml", drawn, layer, shapes.AGENCY_DOCUMENT)
     return drawn

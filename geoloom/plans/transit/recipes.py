@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from geoloom.operators.joins import look_up
-from geoloom.operators.transit import lines, network
+from geoloom.operators.transit import lines, network, shapes
 from geoloom.operators.transit.lines import FileRules
 from geoloom.operators.versions import union_all
 from geoloom.plans.workspace import Recipe, Workspace
 from geoloom.storage import tables
+from geoloom.storage.scratch import materialize
 
 # The files that define the ids of each reference column.
 _DEFINED_IN = {
@@ -58,23 +59,29 @@ def _current_rows(rules: FileRules, work: Workspace) -> DataFrame:
     return lines.current_rows(rules, accepted_lines(work, rules))
 
 
-def _sourced_trips(work: Workspace) -> DataFrame:
-    weekly_services = _ids(work, "service_id", [lines.CALENDAR])
-    return lines.with_service_source(_current_rows(lines.TRIPS, work), weekly_services)
+def table_rows(
+    work: Workspace, rules: FileRules, accepted: DataFrame, landed: DataFrame
+) -> DataFrame:
+    """The rows that a file's table gets from the ``accepted`` ones of its ``landed`` lines."""
+    if rules is lines.STOP_TIMES:
+        return lines.ordered_stop_times(accepted, sized_by=landed)
+    current = lines.current_rows(rules, accepted)
+    if rules is lines.TRIPS:
+        return lines.with_service_source(current, _ids(work, "service_id", [lines.CALENDAR]))
+    return current
 
 
-def _ordered_stop_times(work: Workspace) -> DataFrame:
-    accepted = accepted_lines(work, lines.STOP_TIMES)
-    return lines.ordered_stop_times(accepted, sized_by=work.landing.gtfs_lines("stop_times"))
+def _derived_rows(rules: FileRules, work: Workspace) -> DataFrame:
+    return table_rows(work, rules, accepted_lines(work, rules), work.landing.gtfs_lines(rules.name))
 
 
-agencies = Recipe(tables.GTFS_AGENCY, partial(_current_rows, lines.AGENCY))
-calendar = Recipe(tables.GTFS_CALENDAR, partial(_current_rows, lines.CALENDAR))
-calendar_dates = Recipe(tables.GTFS_CALENDAR_DATES, partial(_current_rows, lines.CALENDAR_DATES))
-stops = Recipe(tables.GTFS_STOPS, partial(_current_rows, lines.STOPS))
-routes = Recipe(tables.GTFS_ROUTES, partial(_current_rows, lines.ROUTES))
-trips = Recipe(tables.GTFS_TRIPS, _sourced_trips)
-stop_times = Recipe(tables.GTFS_STOP_TIMES, _ordered_stop_times)
+agencies = Recipe(tables.GTFS_AGENCY, partial(_derived_rows, lines.AGENCY))
+calendar = Recipe(tables.GTFS_CALENDAR, partial(_derived_rows, lines.CALENDAR))
+calendar_dates = Recipe(tables.GTFS_CALENDAR_DATES, partial(_derived_rows, lines.CALENDAR_DATES))
+stops = Recipe(tables.GTFS_STOPS, partial(_derived_rows, lines.STOPS))
+routes = Recipe(tables.GTFS_ROUTES, partial(_derived_rows, lines.ROUTES))
+trips = Recipe(tables.GTFS_TRIPS, partial(_derived_rows, lines.TRIPS))
+stop_times = Recipe(tables.GTFS_STOP_TIMES, partial(_derived_rows, lines.STOP_TIMES))
 
 # For reading only: the trips for jobs that have no use for their service_source.
 routed_trips = Recipe(tables.GTFS_TRIPS, partial(_current_rows, lines.TRIPS))
@@ -109,20 +116,34 @@ def agency_trips(work: Workspace) -> DataFrame:
     return network.agency_trips(work.rows(routed_trips), work.rows(routes))
 
 
-def agency_stop_times(
-    work: Workspace, feed_ids: Sequence[int] | None, agency_ids: Sequence[str] | None
-) -> DataFrame:
-    """The stop times of the selected agencies."""
-    calls = network.select_agencies(work.rows(stop_times), feed_ids, None)
-    if agency_ids is None:
-        return calls
-    selected = network.select_agencies(agency_trips(work), feed_ids, agency_ids)
-    return look_up(calls, selected, lines.TRIP, "left_semi")
+def calls_of(work: Workspace, chosen_trips: DataFrame) -> DataFrame:
+    """The stop times of the chosen trips, with those trips' columns.
+
+    Stop times that are not stored yet meet the trips only once: the same join validates them.
+    """
+    if work.warehouse.exists(stop_times.table):
+        return look_up(work.rows(stop_times), chosen_trips, lines.TRIP, "inner")
+    landed = work.landing.gtfs_lines("stop_times")
+    known = {"stop_id": _ids(work, "stop_id", [lines.STOPS]), "trip_id": chosen_trips}
+    accepted = lines.accepted_lines(lines.STOP_TIMES, landed, known)
+    return table_rows(work, lines.STOP_TIMES, accepted, landed)
 
 
 def agency_segments(
     work: Workspace, feed_ids: Sequence[int] | None = None, agency_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """The segments of the selected agencies' trips, each with its ``agency_id``."""
-    calls = look_up(agency_stop_times(work, feed_ids, agency_ids), agency_trips(work), lines.TRIP)
-    return network.segments(calls, keep=["agency_id"])
+    chosen = network.select_agencies(agency_trips(work), feed_ids, agency_ids)
+    return network.segments(calls_of(work, chosen), keep=["agency_id"])
+
+
+def network_shapes(
+    work: Workspace,
+    feed_ids: Sequence[int] | None = None,
+    agency_ids: Sequence[str] | None = None,
+    long_haul: bool = False,
+) -> DataFrame:
+    """The stops and links that the selected agencies' maps show."""
+    links = network.links_with_first_run(agency_segments(work, feed_ids, agency_ids))
+    measured = materialize(network.with_ends(links, work.settled(stops)))
+    return materialize(shapes.network_shapes(measured, long_haul))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions.sampling import DEFAULT_SEED
-from geoloom.operators.transit import network, sampling
+from geoloom.operators.transit import calendars, network, sampling
 from geoloom.operators.transit.lines import TRIP
 from geoloom.operators.transit.network import AGENCY, LINK
 from geoloom.plans.transit import recipes
@@ -30,13 +30,23 @@ def agency_network(
 ) -> DataFrame:
     """Join agencies to their routes, trips, stop times and stops in one flat timetable."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    return network.flat_timetable(
-        work.rows(recipes.agencies),
-        work.rows(recipes.routes),
-        work.rows(recipes.routed_trips),
-        recipes.agency_stop_times(work, feed_ids, agency_ids),
-        work.rows(recipes.stops),
+    parents = map(work.rows, (recipes.agencies, recipes.routes, recipes.routed_trips))
+    chosen = network.select_agencies(network.named_trips(*parents), feed_ids, agency_ids)
+    return network.flat_timetable(recipes.calls_of(work, chosen), work.rows(recipes.stops))
+
+
+def route_service_days(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Resolve calendars and their exceptions into each route's trips and hours on every date."""
+    work = Workspace(spark, landing_dir, warehouse_dir)
+    trips = materialize(work.rows(recipes.routed_trips).select(*TRIP, "route_id", "service_id"))
+    offers = materialize(calendars.route_services(trips, recipes.calls_of(work, trips)))
+    dates = calendars.service_dates(
+        work.rows(recipes.calendar).join(offers, calendars.SERVICE, "left_semi"),
+        work.rows(recipes.calendar_dates),
     )
+    return calendars.route_days(offers, dates, work.rows(recipes.routes))
 
 
 def trip_segments(
@@ -175,8 +185,10 @@ def segment_coverage(
 ) -> DataFrame:
     """Find the links that none of an agency's drawn trips runs, to draw them separately."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    drawn = sampling.draw_per_agency(recipes.agency_trips(work), vehicles, seed)
-    return sampling.link_coverage(recipes.agency_segments(work), drawn)
+    trips = recipes.agency_trips(work)
+    marked = sampling.mark_drawn(trips, sampling.draw_per_agency(trips, vehicles, seed))
+    calls = recipes.calls_of(work, marked)
+    return sampling.link_coverage(network.segments(calls, keep=["agency_id", "is_drawn"]))
 
 
 def vehicle_legs(

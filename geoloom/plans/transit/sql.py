@@ -264,3 +264,21 @@ EXPORTED_RECORDS_SQL = WITH_TRANSIT + " UNION ALL ".join(
     FROM {file_name}"""
     for file_name, fields in _EXPORTED_FIELDS.items()
 )
+
+ROUTE_DAYS_SQL = f"""{WITH_TRANSIT}, calendar_days AS (
+    SELECT *, start_date + unnest(range(end_date - start_date + 1))::INT AS service_date
+    FROM calendar
+), running AS (
+    SELECT feed_id, service_id, service_date FROM calendar_days
+    WHERE [{", ".join(WEEKDAYS)}][isodow(service_date)]
+    UNION SELECT feed_id, service_id, exception_date FROM calendar_dates WHERE exception_type = 1
+    EXCEPT SELECT feed_id, service_id, exception_date FROM calendar_dates WHERE exception_type = 2
+), spans AS (
+    SELECT feed_id, trip_id, min(departure_s) AS first_s, max(arrival_s) AS last_s
+    FROM stop_times GROUP BY ALL
+)
+SELECT feed_id, route_id, service_date, agency_id, count(*) AS trip_count,
+    min(first_s) AS first_departure_s, max(last_s) AS last_arrival_s
+FROM trips JOIN routes USING (feed_id, route_id) LEFT JOIN spans USING (feed_id, trip_id)
+    JOIN running USING (feed_id, service_id)
+GROUP BY ALL"""

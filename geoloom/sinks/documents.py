@@ -74,13 +74,16 @@ def write_documents(
     shares = f"coalesce(sum(ceil(count / {layout.rows_per_task})), 0)"
     document_count, share_count = sizes.selectExpr("count(*)", shares).first()
     if not document_count and layout.document_if_empty:
-        _write_whole(layout, layout.document_if_empty, [])
+        entry = {"document": layout.document_if_empty, "row_count": 0}
+        entry |= _write_whole(layout, layout.document_if_empty, [])
+        return rows.sparkSession.createDataFrame(pa.Table.from_pylist([entry], _FILE))
 
     has_large = share_count > document_count
     if has_large and document_count > 1:
-        large = sizes.where(f"count > {layout.rows_per_task}").selectExpr("document", "true is_large")
-        large = broadcast_if_few(large, share_count - document_count)
-        rows = look_up(rows, large, ["document"]).fillna({"is_large": False})
+        large = sizes.where(f"count > {layout.rows_per_task}")
+        large = large.selectExpr("document", "true AS is_large")
+        rows = look_up(rows, broadcast_if_few(large, share_count - document_count), ["document"])
+        rows = rows.fillna({"is_large": False})
     else:
         rows = rows.selectExpr("*", f"{has_large} AS is_large")
 

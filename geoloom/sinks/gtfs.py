@@ -40,6 +40,12 @@ def write_feeds(
     )
 
 
+def csv_field(text: str) -> str:
+    """The expression for a text as a CSV field, in quotes where it needs them."""
+    in_quotes = f"""concat('"', replace({text}, '"', '""'), '"')"""
+    return f"if({text} RLIKE {_NEEDS_QUOTES}, {in_quotes}, {text})"
+
+
 def _header(file_name: str) -> str:
     return ",".join(map(GTFS_FEEDS[file_name].spelling, EXPORTED_COLUMNS[file_name]))
 
@@ -47,7 +53,7 @@ def _header(file_name: str) -> str:
 def _csv_lines(file_name: str, rows: DataFrame) -> DataFrame:
     types = dict(rows.dtypes)
     fields = (
-        f"coalesce({_quoted(name) if types.get(name) == 'string' else text}, '')"
+        f"coalesce({csv_field(name) if types.get(name) == 'string' else text}, '')"
         for name, text in zip(EXPORTED_COLUMNS[file_name], exported_fields(file_name))
     )
     return rows.selectExpr(
@@ -57,8 +63,3 @@ def _csv_lines(file_name: str, rows: DataFrame) -> DataFrame:
         f"{_SECOND_ORDER.get(file_name, 0)} AS position",
         f"concat_ws(',', {', '.join(fields)}) AS line",
     )
-
-
-def _quoted(text: str) -> str:
-    in_quotes = f"""concat('"', replace({text}, '"', '""'), '"')"""
-    return f"if({text} RLIKE {_NEEDS_QUOTES}, {in_quotes}, {text})"

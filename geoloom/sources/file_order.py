@@ -1,0 +1,22 @@
+"""Refusing a landing folder whose file names do not say which file is the later one."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from geoloom.functions.expressions import all_present, columns
+
+
+def require_definite_order(files: DataFrame, place: Sequence[str]) -> None:
+    """Raise an error if a file's ``place`` is unreadable or shared. Files have a ``name``."""
+    unclear = (
+        files.groupBy(*place)
+        .agg(*columns("min(name) AS first", "max(name) AS last"))
+        .where(f"first <> last OR NOT ({all_present(place)})")
+        .first()
+    )
+    if unclear:
+        names = " and ".join(sorted({unclear["first"], unclear["last"]}))
+        raise ValueError(
+            f"cannot tell the order of {names}: give each file a counter or a time of its own"
+        )

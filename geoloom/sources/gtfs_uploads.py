@@ -1,173 +1,114 @@
 """Landed lines from uploaded GTFS feeds: zip archives, tar archives or plain folders.
 
-Name an upload ``<feed>.zip``, or ``<feed>_<number>.zip`` if a feed is uploaded more than once.
-A numeric ``<feed>`` is the feed id and any other name is hashed to one. The number is a counter or
-an epoch second. Uploads without one are ordered by the second in which they were last changed.
+Name an upload ``<feed>.zip``, and later uploads of the feed ``<feed>_<stamp>.zip``, with a counter
+or a time as :mod:`geoloom.functions.file_names` describes. An upload without a stamp is the first.
+A numeric ``<feed>`` is the feed id and any other name is hashed to one.
 
-A compressed stream can only be read from its start, so one task unpacks each upload. It does no
-more than cut the members into blocks. The blocks are shuffled and parsed by all tasks, so one
-huge feed is never held in memory, nor parsed, in one place.
+Archives are unpacked into the shared scratch folder. From there on every member is an ordinary
+text file, which Spark splits over as many tasks as its size calls for.
 """
 
-import tarfile
-import zipfile
-import zlib
-from collections.abc import Iterator
-from functools import partial
-from typing import BinaryIO
-
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-
-from geoloom.session import shuffle_width
-from geoloom.sources.csv_blocks import cut_blocks, parse_block
-from geoloom.sources.feeds import GTFS_COLUMNS, GTFS_FEEDS, schema_text, typed
-from geoloom.sources.json_files import ROWS_PER_FILE
+from pyspark.sql import functions as F
+
+from geoloom.functions.expressions import constant, literal
+from geoloom.functions.file_names import ROWS_PER_STAMP, stamp_number
+from geoloom.operators.joins import broadcast_if_few
+from geoloom.sources.archives import unpack
+from geoloom.sources.csv_files import read_csv
+from geoloom.sources.feeds import GTFS_COLUMNS, GTFS_FEEDS
+from geoloom.sources.file_order import require_definite_order
 from geoloom.storage.files import Folder, task_file_system
+from geoloom.storage.scratch import scratch_path
 
-BLOCK_BYTES = 1 << 22
-
-# The file_name of the record that reports an unreadable upload. Its first field says why.
+# The file_name of the record that reports an unreadable archive.
 DAMAGED = "archive"
 
-_MEMBERS = {f"{file_name}.txt": file_name for file_name in GTFS_COLUMNS}
-_FIELDS = [f"field_{at}" for at in range(max(map(len, GTFS_COLUMNS.values())))]
-_ORIGIN = {"upload": "string", "feed_id": "bigint", "changed_s": "bigint", "file_name": "string"}
-_BLOCK = _ORIGIN | {"first_seq": "bigint", "header": "binary", "block": "binary"}
-_RECORD = _ORIGIN | {"load_seq": "bigint"} | typed(_FIELDS, "string")
-
-# An upload's name: the feed, an optional number, and up to two extensions as in ".tar.gz".
-_UPLOAD_NAME = "^(.*?)(?:_([0-9]{1,10}))?(?:[.][a-zA-Z][a-zA-Z0-9]{1,3}){0,2}$"
+_HEADERS = {
+    f"{file_name}.txt": [GTFS_FEEDS[file_name].spelling(name) for name in names]
+    for file_name, names in GTFS_COLUMNS.items()
+}
+_LISTING = pa.schema({"name": pa.string(), "is_archive": pa.bool_(), "changed_s": pa.int64()})
 
-# What a broken archive raises. RuntimeError is for zip members that are encrypted or unsupported.
-_ARCHIVE_ERRORS = (zipfile.BadZipFile, tarfile.TarError, zlib.error, EOFError, RuntimeError)
+# An upload's name: the feed, an optional stamp, and up to two extensions as in ".tar.gz".
+_UPLOAD_NAME = "^(.*?)(?:_([0-9][0-9T_-]*))?(?:[.][a-zA-Z][a-zA-Z0-9]{1,3}){0,2}$"
 
 
-def read_uploads(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the seven known files of every upload in a folder.
 
     ``fields`` holds the record's values in the order of :data:`GTFS_COLUMNS`, whatever the order
-    in the file. ``load_seq`` rises with the upload and with the position in the file.
+    in the file. ``load_seq`` rises with the upload and with the position in the file. A broken
+    record has a ``problem`` and no fields. An archive that cannot be read to its end gives only
+    one such row.
     """
-    folder = Folder(spark, path).path
-    records = (
-        _list_uploads(spark, folder)
-        .mapInArrow(partial(_unpack, folder, block_bytes), schema_text(_BLOCK))
-        .repartition(shuffle_width(spark), "upload", "file_name", "first_seq")
-        .mapInArrow(_parse, schema_text(_RECORD))
-    )
-    return records.selectExpr(
-        "upload",
+    folder, unpacked = Folder(spark, path), Folder(spark, scratch_path(spark, "unpacked"))
+    listing = _list_uploads(folder)
+    uploads = _identified(spark.createDataFrame(listing))
+    require_definite_order(uploads, ["feed_id", "first_seq"])
+
+    unpacked.create_folder("")
+    damage = unpack(uploads.where("is_archive"), folder.path, list(_HEADERS), unpacked.path)
+    intact = broadcast_if_few(uploads.join(damage, "name", "left_anti"), len(listing))
+    origin = ("name AS upload", "landed_at", "feed_id")
+    too_long = f"raise_error(concat(name, ' has a file of over {ROWS_PER_STAMP} lines'))"
+    members = _read_members(spark, [folder, unpacked])
+    records = members.join(intact, "name").selectExpr(
+        *origin,
         "file_name",
-        "load_seq",
-        "timestampadd(SECOND, changed_s, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS landed_at",
-        "feed_id",
-        f"array({', '.join(_FIELDS)}) AS fields",
+        f"first_seq + if(line_no < {ROWS_PER_STAMP}, line_no, {too_long}) AS load_seq",
+        "fields",
+        "if(fields IS NULL, 'unclosed quote', NULL) AS problem",
     )
-
-
-def damaged_uploads(records: DataFrame) -> DataFrame:
-    """The records that report an upload which could not be read to its end."""
-    return records.where(f"file_name = '{DAMAGED}'")
+    damaged = uploads.join(damage, "name").selectExpr(
+        *origin, f"'{DAMAGED}' AS file_name", "first_seq AS load_seq", "problem"
+    )
+    return records.unionByName(damaged, allowMissingColumns=True)
 
 
 def file_lines(records: DataFrame, file_name: str) -> DataFrame:
-    """The records of one file with named columns. Nothing is taken from a damaged upload."""
+    """The records of one file with named columns."""
     named = [f"fields[{at}] AS {name}" for at, name in enumerate(GTFS_COLUMNS[file_name])]
-    return (
-        records.where(f"file_name = '{file_name}'")
-        .join(damaged_uploads(records).select("upload"), "upload", "left_anti")
-        .selectExpr("load_seq", "landed_at", "feed_id", *named)
-    )
+    own = records.where(f"file_name = '{file_name}'")
+    return own.selectExpr("load_seq", "landed_at", "feed_id", *named)
 
 
-def _list_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per upload, with its ``feed_id`` and the ``first_seq`` of its lines."""
-    file_system, path = task_file_system(folder)
+def _list_uploads(folder: Folder) -> pa.Table:
+    """One row per upload, which is less than Spark holds to plan the scan of their files."""
+    file_system, path = task_file_system(folder.path)
     found = file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-    entries = [entry for entry in found if not entry.base_name.startswith((".", "_"))]
-    names = pa.array([entry.base_name for entry in entries], pa.string())
-    seconds = pa.array([(entry.mtime_ns or 0) // 10**9 for entry in entries], pa.int64())
-    feed, number = (f"regexp_extract(upload, '{_UPLOAD_NAME}', {group})" for group in (1, 2))
-    return (
-        spark.createDataFrame(pa.table({"upload": names, "changed_s": seconds}))
-        .repartition(max(1, min(shuffle_width(spark), len(entries))))
-        .selectExpr(
-            "*",
-            f"coalesce(try_cast({feed} AS bigint), xxhash64({feed})) AS feed_id",
-            f"coalesce(try_cast({number} AS bigint), changed_s) * {ROWS_PER_FILE} AS first_seq",
-        )
+    rows = [
+        dict(zip(_LISTING.names, (entry.base_name, entry.is_file, (entry.mtime_ns or 0) // 10**9)))
+        for entry in found
+        if not entry.base_name.startswith((".", "_"))
+    ]
+    return pa.Table.from_pylist(rows, _LISTING)
+
+
+def _identified(uploads: DataFrame) -> DataFrame:
+    feed, stamp = (f"regexp_extract(name, '{_UPLOAD_NAME}', {group})" for group in (1, 2))
+    return uploads.selectExpr(
+        "name",
+        "is_archive",
+        "timestampadd(SECOND, changed_s, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS landed_at",
+        f"coalesce(try_cast({feed} AS bigint), xxhash64({feed})) AS feed_id",
+        f"{stamp_number(stamp)} * {ROWS_PER_STAMP} AS first_seq",
     )
 
 
-def _members(
-    file_system: arrow_fs.FileSystem, upload: arrow_fs.FileInfo
-) -> Iterator[tuple[str, BinaryIO]]:
-    """The known files of an upload. Member paths are only compared, never written to."""
-    if upload.type == arrow_fs.FileType.Directory:
-        for entry in file_system.get_file_info(arrow_fs.FileSelector(upload.path)):
-            if entry.base_name in _MEMBERS:
-                with file_system.open_input_stream(entry.path) as stream:
-                    yield _MEMBERS[entry.base_name], stream
-        return
-    with file_system.open_input_file(upload.path) as source:
-        is_zip = source.read(4) in (b"PK\x03\x04", b"PK\x05\x06")
-        source.seek(0)
-        unread = dict(_MEMBERS)
-        if is_zip:
-            with zipfile.ZipFile(source) as archive:
-                for name in sorted(archive.namelist(), key=lambda name: name.count("/")):
-                    if file_name := unread.pop(name.rpartition("/")[2], None):
-                        yield file_name, archive.open(name)
-        else:
-            with tarfile.open(fileobj=source, mode="r|*") as archive:
-                for member in filter(tarfile.TarInfo.isfile, archive):
-                    if file_name := unread.pop(member.name.rpartition("/")[2], None):
-                        yield file_name, archive.extractfile(member)
-
-
-def _upload_blocks(
-    file_system: arrow_fs.FileSystem, upload: arrow_fs.FileInfo, block_bytes: int
-) -> Iterator[tuple]:
-    """Failures of the storage itself are not caught, so that Spark retries the task."""
-    try:
-        for file_name, stream in _members(file_system, upload):
-            for block in cut_blocks(stream, block_bytes):
-                yield file_name, *block
-    except _ARCHIVE_ERRORS as error:
-        yield DAMAGED, b"", 0, str(error).encode()
-
-
-def _unpack(
-    folder: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    file_system, path = task_file_system(folder)
-    for batch in batches:
-        for upload in batch.to_pylist():
-            entry = file_system.get_file_info(f"{path}/{upload['upload']}")
-            origin = upload["upload"], upload["feed_id"], upload["changed_s"]
-            for file_name, header, offset, block in _upload_blocks(file_system, entry, block_bytes):
-                values = (*origin, file_name, upload["first_seq"] + offset, header, block)
-                yield pa.record_batch([[value] for value in values], names=list(_BLOCK))
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parsed = [_parse_records(block) for block in batch.to_pylist()]
-        yield from pa.Table.from_batches(parsed).combine_chunks().to_batches(1 << 16)
-
-
-def _parse_records(block: dict) -> pa.RecordBatch:
-    file_name = block["file_name"]
-    if file_name == DAMAGED:
-        values = [pa.array([block["block"].decode()])]
-    else:
-        wanted = [GTFS_FEEDS[file_name].spelling(name) for name in GTFS_COLUMNS[file_name]]
-        values = parse_block(block["header"], block["block"], wanted)
-    count = len(values[0])
-    origin = [pa.repeat(block[name], count) for name in _ORIGIN]
-    load_seq = pa.array(block["first_seq"] + np.arange(count, dtype=np.int64))
-    padding = [pa.nulls(count, pa.string())] * (len(_FIELDS) - len(values))
-    return pa.record_batch([*origin, load_seq, *values, *padding], names=list(_RECORD))
+def _read_members(spark: SparkSession, folders: list[Folder]) -> DataFrame:
+    """The records of the files ``<folder>/<name>/<file_name>.txt``."""
+    known_names = "{" + ",".join(_HEADERS) + "}"
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=known_names)
+    text = reader.text([folder.path for folder in folders], lineSep="\n")
+    wanted = constant(_HEADERS, "map<string, array<string>>")[F.expr("split_part(file, '/', 3)")]
+    records = read_csv(text, "substring_index(_metadata.file_path, '/', -3)", wanted)
+    roots = ", ".join(literal(folder.path.rpartition("/")[2]) for folder in folders)
+    decoded = "if(contains(file, '%'), url_decode(replace(file, '+', '%2B')), file)"
+    return (
+        records.selectExpr("*", f"explode(array(split({decoded}, '/'))) AS path")
+        .where(f"path[0] IN ({roots})")
+        .selectExpr("path[1] AS name", "replace(path[2], '.txt') AS file_name", "line_no", "fields")
+    )

@@ -1,47 +1,70 @@
 """Landed rows from downloaded JSON files.
 
-Each file is one download. Name it ``<number>.json`` or ``<number>_<anything>.json``, with a
-counter or the epoch second of the download: that number orders the files, and a record's position
-orders the records within one. Files without a number are ordered by the second in which they
-were last changed.
+The first digits of a file's name are its stamp, as :mod:`geoloom.functions.file_names` describes:
+``17.json``, ``daily_20240301_0800.json``. Files that share a stamp are one batch and must be
+numbered as its parts: ``17_1.json``, ``17_2.json``. A name without digits has the stamp 0. Records
+are ordered by stamp, then part, then position.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from geoloom.functions.file_names import PARTS_PER_STAMP, ROWS_PER_STAMP, stamp_number, stamp_part
 from geoloom.sources.feeds import QUAKE_FEATURES, Feed, schema_text
+from geoloom.sources.file_order import require_definite_order
 
-# A row's load_seq is its file's number times this, plus its position in the file.
-ROWS_PER_FILE = 10**9
+RECORDS_PER_FILE = ROWS_PER_STAMP // PARTS_PER_STAMP
+
+_STAMP = "regexp_extract(substring_index(url_decode(_metadata.file_name), '.', 1), '[0-9].*', 0)"
+_NAME_AND_PLACE = (
+    "_metadata.file_name AS name",
+    f"{stamp_number(_STAMP)} AS batch",
+    f"{stamp_part(_STAMP)} AS part",
+)
+
+
+def check_names(spark: SparkSession, path: str) -> None:
+    """Raise an error unless the names put all files of the folder in a definite order."""
+    files = spark.read.load(path, "binaryFile").selectExpr(*_NAME_AND_PLACE)
+    require_definite_order(files, ["batch", "part"])
 
 
 def read_downloads(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) -> DataFrame:
     """One row per record of the files in a folder, as a batch or as a stream.
 
-    A file that is not JSON gives one row without usable values. Loads skip that row and audits
-    count it, so a failed download neither stops a job nor goes unnoticed.
+    A file that is an error reply or unreadable gives one row without values, with its name in
+    ``skipped_file``. Loads pass over that row and audits count it, so a failed download neither
+    stops a job nor goes unnoticed. A file with more than ``RECORDS_PER_FILE`` records is an error.
     """
-    named_number = "try_cast(regexp_extract(_metadata.file_name, '^([0-9]{1,10})[._]') AS bigint)"
-    changed = "_metadata.file_modification_time"
     if feed is QUAKE_FEATURES:
         records, fields = _geojson_features("value"), ["record AS feature"]
     else:
         records = _array_records("value", feed)
         fields = [f"record.{feed.spelling(name)} AS {name}" for name in feed.fields]
-    exploded = reader.text(path, wholetext=True).selectExpr(
-        f"coalesce({named_number}, unix_seconds({changed})) AS file_no",
-        f"convert_timezone('UTC', CAST({changed} AS timestamp_ntz)) AS landed_at",
-        f"posexplode_outer({records}) AS (position, record)",
+    changed = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
+    files = reader.text(path, wholetext=True).selectExpr(
+        *_NAME_AND_PLACE,
+        f"convert_timezone('UTC', {changed}) AS landed_at",
+        f"explode(array({records})) AS records",
     )
-    load_seq = f"file_no * {ROWS_PER_FILE} + position AS load_seq"
-    return exploded.where("position IS NOT NULL").selectExpr(load_seq, "landed_at", *fields)
+    exploded = files.selectExpr(
+        "* EXCEPT (records)",
+        "if(records IS NULL, name, NULL) AS skipped_file",
+        "coalesce(records, array(NULL)) AS records",
+    ).selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
+    too_long = f"raise_error(concat(name, ' has over {RECORDS_PER_FILE} records; split it up'))"
+    position = f"if(position < {RECORDS_PER_FILE}, position, {too_long})"
+    load_seq = f"batch * {ROWS_PER_STAMP} + part * {RECORDS_PER_FILE} + {position} AS load_seq"
+    return exploded.selectExpr(load_seq, "landed_at", *fields, "skipped_file")
 
 
 def _array_records(document: str, feed: Feed) -> str:
     fields = schema_text({feed.spelling(name): kind for name, kind in feed.fields.items()})
-    return f"coalesce(from_json({document}, 'array<struct<{fields}>>'), array(NULL))"
+    records = f"from_json({document}, 'array<struct<{fields}>>')"
+    return f"if(json_array_length({document}) IS NULL, NULL, {records})"
 
 
 def _geojson_features(document: str) -> str:
-    """The JSON text of each member of a collection; any other document is a single feature."""
-    return f"coalesce(from_json({document}, 'features array<string>').features, array({document}))"
+    """The JSON text of each member of a collection, or of a document that is a single feature."""
+    single = f"if(get_json_object({document}, '$.geometry') IS NULL, NULL, array({document}))"
+    return f"coalesce(from_json({document}, 'features array<string>').features, {single})"

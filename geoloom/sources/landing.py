@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.sources import gtfs_uploads
 from geoloom.sources.feeds import GTFS_FEEDS, QUAKE_FEATURES, Feed
-from geoloom.sources.json_files import read_downloads
+from geoloom.sources.json_files import check_names, read_downloads
 from geoloom.storage.files import Folder
 from geoloom.storage.scratch import scratch_path
 
@@ -34,11 +34,29 @@ class Landing:
         self._unpacking = Lock()
         self._unpacked: DataFrame | None = None
 
+    def has(self, feed: Feed) -> bool:
+        """Whether a weather or earthquake feed has landed at all."""
+        return self._folder.exists(f"{feed.name}.parquet") or self._folder.exists(feed.name)
+
+    def check_order(self, feed: Feed) -> None:
+        """Raise an error if the feed lands as files whose names leave their order open."""
+        if not self._folder.exists(f"{feed.name}.parquet"):
+            check_names(self._spark, self._folder.locate(feed.name))
+
+    def downloads(self, feed: Feed) -> DataFrame | None:
+        """The records of a feed's JSON files, with ``skipped_file``; ``None`` without a folder."""
+        if not self._folder.exists(feed.name):
+            return None
+        check_names(self._spark, self._folder.locate(feed.name))
+        return read_downloads(self._spark.read, self._folder.locate(feed.name), feed)
+
     def read(self, feed: Feed) -> DataFrame:
         """All rows of a weather or earthquake feed that have landed so far."""
         table = f"{feed.name}.parquet"
+        if not self.has(feed):
+            raise FileNotFoundError(f"{feed.name} has not landed in {self._folder.path}")
         if not self._folder.exists(table):
-            return read_downloads(self._spark.read, self._folder.locate(feed.name), feed)
+            return self.downloads(feed).drop("skipped_file")
         rows = self._spark.read.schema(feed.schema).parquet(self._folder.locate(table))
         cores = self._spark.sparkContext.defaultParallelism
         if feed is QUAKE_FEATURES and self._folder.size(table) < cores * SMALLEST_SPLIT_BYTES:
@@ -53,7 +71,7 @@ class Landing:
         if self._folder.exists(table):
             # Spark follows a single file only if it is named through a pattern.
             return reader.schema(feed.schema).parquet(self._folder.locate(f"{{{table}}}"))
-        return read_downloads(reader, self._folder.locate(feed.name), feed)
+        return read_downloads(reader, self._folder.locate(feed.name), feed).drop("skipped_file")
 
     def gtfs_lines(self, file_name: str) -> DataFrame:
         """The lines of one GTFS file, such as ``stops``, over all feeds."""
@@ -69,17 +87,17 @@ class Landing:
             raise FileNotFoundError(f"transit feeds have landed neither as tables nor in {path}")
         return gtfs_uploads.read_uploads(self._spark, path)
 
-    def damaged_uploads(self) -> DataFrame | None:
-        """The uploads that could not be read, or ``None`` if feeds do not land as uploads."""
+    def upload_problems(self) -> DataFrame | None:
+        """The damaged archives and broken records, or ``None`` if feeds do not land as uploads."""
         if not self._folder.exists(UPLOADS_FOLDER):
             return None
-        return gtfs_uploads.damaged_uploads(self._upload_records())
+        return self._upload_records().where("problem IS NOT NULL")
 
     def _upload_records(self) -> DataFrame:
         """The uploads, unpacked once into a scratch table that each file's reader can prune."""
         with self._unpacking:
             if self._unpacked is None:
-                records, path = self.uploads(), scratch_path(self._spark, "unpacked")
+                records, path = self.uploads(), scratch_path(self._spark, "records")
                 records.write.parquet(path, partitionBy="file_name")
                 self._unpacked = self._spark.read.schema(records.schema).parquet(path)
             return self._unpacked

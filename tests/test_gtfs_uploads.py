@@ -2,16 +2,16 @@
 
 import csv
 import io
+import os
 import random
 import tarfile
 import zipfile
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from geoloom.plans.transit.loads import import_gtfs_feeds, profile_gtfs_uploads
-from geoloom.sources.csv_blocks import cut_blocks, parse_block
+from geoloom.sources.csv_files import read_csv
 from geoloom.sources.gtfs_uploads import file_lines, read_uploads
 from geoloom.storage import tables
 from tests.building import Site, tuples
@@ -42,32 +42,61 @@ def write_tar(path, members: dict[str, bytes], mode="w:gz"):
             archive.addfile(entry, io.BytesIO(content))
 
 
-def parse(data: bytes, wanted: list[str], block_bytes: int = 1000) -> list[tuple]:
-    return [
-        record
-        for header, _, block in cut_blocks(io.BytesIO(data), block_bytes)
-        for record in zip(*(column.to_pylist() for column in parse_block(header, block, wanted)))
+def parse(spark, folder, files: dict[str, bytes], wanted: list[str]) -> dict[str, list]:
+    """The records of each file, in order."""
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    text = spark.read.text(str(folder), lineSep="\n")
+    rows = tuples(read_csv(text, "url_decode(_metadata.file_name)", F.lit(wanted)))
+    return {name: [fields for file, _, fields in rows if file == name] for name in files}
+
+
+@pytest.mark.parametrize("split_bytes", ["700", "1m"])
+def test_any_text_survives_however_files_are_split(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    draw = random.Random(1)
+
+    def field() -> str | None:
+        return "".join(draw.choices('ab ,,""\r\n\n#\\ñ🚉', k=draw.randrange(6))) or None
+
+    records = [[field(), field(), field()] for _ in range(1500)]
+    parsed = parse(spark, tmp_path, {"any": as_csv("xyz", *records)}, ["x", "y", "z"])
+    assert parsed["any"] == records
+
+
+def test_untidy_csv(spark, tmp_path):
+    files = {
+        "ragged": b'\xef\xbb\xbf"b", a \n1,2\n\n3\n4,5,6\n7" pipe,caf\xe9',
+        "late header": b'\r\n\n"x,y",a\r\n1,2\r\n',
+        "returns only": b"a,b\r1,2\r3,4\r",
+        "open quotes": b'a,b\n1,"x\n2,"y"\n3,"x\n4,"two\nlines"\n5,"x',
+        "empty": b"",
+        "header only": b"a,b\n",
+    }
+    assert list(parse(spark, tmp_path, files, ["a", "b"]).values()) == [
+        [["2", "1"], [None, "3"], ["5", "4"], ["caf\ufffd", '7" pipe']],
+        [["2", None]],
+        [["1", "2"], ["3", "4"]],
+        [None, ["2", "y"], None, ["4", "two\nlines"], None],
+        [],
+        [],
     ]
 
 
-FIELD = st.text(alphabet='ab ,"\r\nñ🚉', max_size=6)
+@pytest.mark.parametrize("split_bytes", ["2k", "1m"])
+def test_an_open_quote_costs_only_its_own_line(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    names = ["First", '"Open', '"Two\nlines"', *["Stop"] * 999]
+    stops = "".join(f"{number},{name},1,2\n" for number, name in enumerate(names))
+    header = "stop_id,stop_name,stop_lat,stop_lon\n"
+    write_zip(tmp_path / "gtfs" / "1.zip", {"stops.txt": header + stops})
 
-
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(FIELD, FIELD), max_size=30), st.integers(1, 40))
-def test_blocks_never_cut_a_record(records, block_bytes):
-    assert parse(as_csv(("x", "y"), *records), ["x", "y"], block_bytes) == records
-
-
-def test_untidy_csv():
-    data = b'\xef\xbb\xbf"b", a \n1,2\n\n3\n4,5,6\n7" pipe,caf\xe9'
-    assert parse(data, ["a", "b", "absent"]) == [
-        ("2", "1", None),
-        (None, "3", None),
-        ("5", "4", None),
-        ("caf�", '7" pipe', None),
-    ]
-    assert parse(b"", ["a"]) == parse(b"a,b\n", ["a"]) == []
+    site = Site(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    account = site.run(import_gtfs_feeds).where("lines_read > 0")
+    assert tuples(account) == [(1, "stops", 1002, 1, 0, 1001)]
+    assert ("Two\nlines",) in tuples(site.warehouse.read(tables.GTFS_STOPS), "stop_name")
+    reported = tuples(site.warehouse.read(tables.GTFS_SKIPPED_LINES), "load_seq", "problem")
+    assert {line for line, _ in reported} == {2} and (2, "unclosed quote") in reported
 
 
 def test_archives_are_told_apart_by_content_and_read_by_header(spark, tmp_path):
@@ -78,21 +107,44 @@ def test_archives_are_told_apart_by_content_and_read_by_header(spark, tmp_path):
     write_tar(tmp_path / "2.zip", {"../../feed/stops.txt": stops})
     write_tar(tmp_path / "3.tar.bz2", {"./stops.txt": stops}, "w:bz2")
     write_tar(tmp_path / "4", {"stops.txt": stops}, "w")
-    (tmp_path / "5").mkdir()
-    (tmp_path / "5" / "stops.txt").write_bytes(stops)
+    for plain_folder in ("5", "5/1"):
+        (tmp_path / plain_folder).mkdir()
+        (tmp_path / plain_folder / "stops.txt").write_bytes(stops)
 
     lines = file_lines(read_uploads(spark, str(tmp_path)), "stops").drop("load_seq", "landed_at")
     assert tuples(lines) == [(feed, "007", AWKWARD_TEXT, "1", None, None) for feed in range(1, 6)]
 
 
-def test_a_large_member_is_parsed_by_many_tasks_and_keeps_its_order(spark, tmp_path):
-    trips = [(f"trip {number}", "two\nlines" if number % 7 else "") for number in range(9000)]
-    write_zip(tmp_path / "1.zip", {"trips.txt": as_csv(("trip_id", "trip_headsign"), *trips)})
-    records = read_uploads(spark, str(tmp_path), block_bytes=5000)
+def test_a_large_member_is_parsed_by_many_tasks_and_keeps_its_order(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20k")
+    trips = [(f"trip {number}", None if number % 7 else "two\nlines") for number in range(9000)]
+    write_tar(tmp_path / "a+b c.tgz", {"trips.txt": as_csv(("trip_id", "trip_headsign"), *trips)})
+    records = read_uploads(spark, str(tmp_path))
     rows = tuples(records.selectExpr("load_seq", "fields[0]", "fields[3]", "spark_partition_id()"))
     assert [row[1:3] for row in rows] == trips
     assert len({row[0] for row in rows}) == len(trips)
-    assert len({row[3] for row in rows}) > 1
+    assert len({row[3] for row in rows}) > 4
+
+
+@pytest.mark.parametrize("second", ["42_2.zip", "42_1709251200000.zip"])
+def test_names_order_uploads_and_file_times_change_nothing(spark, tmp_path, second):
+    for name in ("42.zip", second):
+        write_zip(tmp_path / name, {"agency.txt": AGENCY.format(name)})
+
+    def read() -> list[tuple]:
+        lines = file_lines(read_uploads(spark, str(tmp_path)), "agency")
+        return tuples(lines, "load_seq", "feed_id", "agency_name")
+
+    before = read()
+    os.utime(tmp_path / "42.zip", (2_000_000_000, 2_000_000_000))
+    assert [row[1:] for row in before] == [(42, "42.zip"), (42, second)] and read() == before
+
+
+def test_uploads_without_a_definite_order_are_refused(spark, tmp_path):
+    write_zip(tmp_path / "42.zip", {})
+    write_tar(tmp_path / "42.tgz", {})
+    with pytest.raises(ValueError, match="42.tgz and 42.zip"):
+        read_uploads(spark, str(tmp_path))
 
 
 def test_a_later_upload_wins_and_a_damaged_one_is_reported(spark, tmp_path):

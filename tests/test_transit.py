@@ -84,6 +84,34 @@ def test_later_stop_times_are_merged_into_their_trips(spark, tmp_path):
     assert [row for row in tuples(account) if any(row[2:])] == [(1, "stop_times", 3, 0, 0, 3)]
 
 
+def test_a_second_upload_shows_how_stop_times_were_merged(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    loads.import_gtfs_feeds(spark, transit_landing(tmp_path / "first", odd_rows.TRANSIT), warehouse)
+    calls = [("1", "bad", "2"), ("1", "a>b", "9"), ("1", "nowhere", "10"), ("10", "a", None)]
+    second = {
+        # The stop is mended, but the first upload's line that named it stays skipped.
+        "stops": [("bad", "Mended", "1", "1")],
+        "stop_times": [(trip, stop, "7:05:00", "7:05:00", number) for trip, stop, number in calls],
+    }
+    landed = {
+        name: [
+            {**line, "load_seq": 9 * 10**15 + at}
+            for at, line in enumerate(odd_rows.gtfs_lines(name, 1, *rows))
+        ]
+        for name, rows in second.items()
+    }
+    folders = transit_landing(tmp_path / "second", landed), warehouse
+    merged = loads.reimport_gtfs_feeds(spark, *folders)
+    assert tuples(merged, "trip_id", "stop_order", "outcome", "previous_order") == [
+        *(("1", 1, "inserted", None), ("1", 2, "replaced", 1), ("1", 3, "kept", 2)),
+        *(("10", place, "kept", place) for place in range(1, 6)),
+        ("10", 6, "inserted", None),
+        *(("2", 1, "kept", 1), ("2", 2, "kept", 2), ("single", 1, "kept", 1)),
+    ]
+    repeated = loads.reimport_gtfs_feeds(spark, *folders)
+    assert [row[:-2] for row in tuples(repeated)] == [row[:-2] for row in tuples(merged)]
+
+
 @pytest.mark.parametrize("rows_per_task", [50, 1000])
 def test_stop_order_is_the_same_for_trips_of_any_length(spark, rows_per_task):
     chance = random.Random(2)
