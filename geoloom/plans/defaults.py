@@ -22,6 +22,9 @@ class Period(NamedTuple):
 TODAY = date(2024, 3, 10)
 LATEST_BATCH_SINCE = date(2024, 3, 1)
 
+TOUR_STEP = 3
+WEEKLY_QUAKES = 666
+
 STATION = "104217X"
 MAP_DAY = date(2024, 2, 15)
 FORECAST_DAY = date(2023, 2, 15)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.metrics import CORE_METRICS
 from geoloom.operators import ngsi
-from geoloom.operators.weather import lookups, markers, observations, solids, summaries
+from geoloom.operators.weather import lookups, markers, solids, summaries
 from geoloom.operators.weather.markers import MARKER_LAYER
 from geoloom.plans import defaults
 from geoloom.plans.defaults import Period
@@ -92,12 +92,15 @@ def current_weather_kml(
     landing_dir: str,
     warehouse_dir: str | None = None,
     *,
-    tour_step: int = 3,
+    tour_step: int = defaults.TOUR_STEP,
     zipped: bool = False,
 ) -> DataFrame:
-    """Map each station's latest observation, and flag every few stations for a guided tour."""
+    """Map each station's latest observation, and flag every few stations for a guided tour.
+
+    Where the observation stream keeps its table, only that is read.
+    """
     work = Workspace(spark, landing_dir, warehouse_dir)
-    marked = markers.reading_markers(observations.newest(recipes.readings(work)), tour_step)
+    marked = markers.reading_markers(work.rows(recipes.latest_readings), tour_step)
     work.export_map("current_weather_kml", marked, MARKER_LAYER, zipped=zipped)
     return marked
 

@@ -107,19 +107,24 @@ def weekly_weather_refresh(
     landing_dir: str,
     warehouse_dir: str | None = None,
     *,
-    landed_since: date | None = defaults.LATEST_BATCH_SINCE,
+    history_before: date | None = defaults.LATEST_BATCH_SINCE,
 ) -> DataFrame:
     """Run the weekly chain of load, clean, limits and training, and summarise each station.
 
-    Only records from ``landed_since`` on are loaded. If there is no daily table yet, the
-    chain first runs for the earlier records. Every stage can be repeated, so the way to
-    recover from a stop is to run the job again.
+    Every landed record that the daily table lacks is loaded, whenever it landed. In an empty
+    warehouse the chain runs twice: for what landed before ``history_before``, and for the rest.
+    Every stage can be repeated, so the way to recover from a stop is to run the job again.
     """
     work = Workspace(spark, landing_dir, warehouse_dir)
     work.warehouse.upsert(tables.STATION, recipes.stations.derive(work))
-    if landed_since is not None and not work.warehouse.exists(tables.DAILY):
-        _refresh(work, _landed_days(work, None, landed_since))
-    return cleaning.refresh_summary(*_refresh(work, _landed_days(work, landed_since, None)))
+    if work.warehouse.exists(tables.DAILY):
+        version = [*tables.DAILY.key, "load_seq"]
+        batch = recipes.daily.derive(work).join(work.rows(recipes.daily), version, "left_anti")
+    else:
+        if history_before is not None:
+            _refresh(work, _landed_days(work, None, history_before))
+        batch = _landed_days(work, history_before, None)
+    return cleaning.refresh_summary(*_refresh(work, batch))
 
 
 def daily_load_audit(
@@ -127,12 +132,13 @@ def daily_load_audit(
 ) -> DataFrame:
     """Account for every landed daily record: stored, superseded, repeated or rejected."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    return records.audit_daily(work.landing.read(feeds.DAILY_RECORDS), work.rows(recipes.stations))
+    landed = work.landing.read(feeds.DAILY_RECORDS)
+    return records.audit_daily(landed, recipes.known_stations(work))
 
 
 def _landed_days(work: Workspace, since: date | None, before: date | None) -> DataFrame:
     landed = versions.landed_between(work.landing.read(feeds.DAILY_RECORDS), since, before)
-    return records.parse_daily(landed, work.rows(recipes.stations))
+    return records.parse_daily(landed, recipes.known_stations(work))
 
 
 def _refresh(work: Workspace, batch: DataFrame) -> tuple[DataFrame, ...]:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from geoloom.operators.versions import union_all
 from geoloom.operators.weather import cleaning, lookups, observations, records, summaries
 from geoloom.plans.workspace import Workspace, recipe
 from geoloom.sources import feeds
@@ -16,16 +17,24 @@ def stations(work: Workspace) -> DataFrame:
     return records.parse_stations(work.landing.read(feeds.STATION_INVENTORY))
 
 
+def known_stations(work: Workspace) -> DataFrame:
+    """The ids that records may name: those that are stored, and those that have only landed."""
+    if not (work.warehouse.exists(tables.STATION) and work.landing.has(feeds.STATION_INVENTORY)):
+        return work.rows(stations).select("station_id")
+    both = (work.rows(stations), stations.derive(work))
+    return union_all(rows.select("station_id") for rows in both).distinct()
+
+
 @recipe(tables.DAILY)
 def daily(work: Workspace) -> DataFrame:
     """The latest record of each known station and day."""
-    return records.parse_daily(work.landing.read(feeds.DAILY_RECORDS), work.rows(stations))
+    return records.parse_daily(work.landing.read(feeds.DAILY_RECORDS), known_stations(work))
 
 
 @recipe(tables.MONTHLY)
 def monthly(work: Workspace) -> DataFrame:
     """The latest summary of each known station and month or year."""
-    return records.parse_monthly(work.landing.read(feeds.MONTHLY_RECORDS), work.rows(stations))
+    return records.parse_monthly(work.landing.read(feeds.MONTHLY_RECORDS), known_stations(work))
 
 
 @recipe(tables.CLEAN_DAILY)
@@ -49,3 +58,9 @@ def cleaned_day(work: Workspace, day: date, station_id: str | None = None) -> Da
 def readings(work: Workspace) -> DataFrame:
     """All landed observations, typed, in every delivered version."""
     return observations.parse_readings(work.landing.read(feeds.STATION_OBSERVATIONS))
+
+
+@recipe(tables.LATEST_OBSERVATION)
+def latest_readings(work: Workspace) -> DataFrame:
+    """Each station's most recent reading."""
+    return observations.newest(readings(work))

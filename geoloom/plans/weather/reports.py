@@ -23,9 +23,9 @@ def station_lookup(
     *,
     station_id: str = defaults.STATION,
 ) -> DataFrame:
-    """Look up one station's attributes."""
+    """Look up one station in the stored table. The id must match exactly, or there is no row."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    return lookups.of_station(work.rows(recipes.stations), station_id).drop("load_seq")
+    return lookups.of_station(work.stored(recipes.stations), station_id).drop("load_seq")
 
 
 def station_directory(

@@ -93,6 +93,7 @@ WITH timed AS (
 )"""
 
 STATIONS_SQL = f"{WITH_WEATHER} SELECT * FROM stations"
+ONE_STATION_SQL = f"{STATIONS_SQL} WHERE station_id = '104217X'"
 DAILY_SQL = f"{WITH_WEATHER} SELECT * FROM daily"
 CLEANED_DAYS_SQL = f"{WITH_WEATHER} SELECT * FROM cleaned"
 LIMITS_SQL = f"{WITH_WEATHER} SELECT * EXCLUDE (day_count) FROM limits"

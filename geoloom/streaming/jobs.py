@@ -5,6 +5,8 @@ The stored table is the only state. There is no watermark, because a correction
 late it comes, and replaying a batch changes nothing. Progress is checkpointed in the warehouse, so
 a job that is started again carries on with the files that it has not finished.
 
+Daily records are checked against all stations that are stored or have landed by then.
+
 A job returns its table once all landed files are processed. With ``every_seconds`` it keeps
 running and looks for new files at that interval.
 """
@@ -38,10 +40,10 @@ def stream_daily_ingest(
 ) -> DataFrame:
     """Keep the daily table current as record files land."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    stations = _station_ids(work)
 
     def load(batch: DataFrame) -> None:
-        work.warehouse.upsert(tables.DAILY, records.parse_daily(batch, stations))
+        days = records.parse_daily(batch, weather.known_stations(work))
+        work.warehouse.upsert(tables.DAILY, days)
 
     _follow(work, "daily_ingest", feeds.DAILY_RECORDS, load, files_per_batch, every_seconds)
     return work.warehouse.read(tables.DAILY).drop("load_seq")
@@ -98,10 +100,9 @@ def stream_refresh_derived(
     Returns the limits table.
     """
     work = Workspace(spark, landing_dir, warehouse_dir)
-    stations = _station_ids(work)
 
     def load(batch: DataFrame) -> None:
-        days = records.parse_daily(batch, stations)
+        days = records.parse_daily(batch, weather.known_stations(work))
         _, touched = run_together(
             spark,
             lambda: work.warehouse.upsert(tables.DAILY, days),
@@ -113,11 +114,6 @@ def stream_refresh_derived(
     return work.warehouse.read(tables.STATION_LIMITS)
 
 
-def _station_ids(work: Workspace) -> DataFrame:
-    """The inventory as it is when the stream starts."""
-    return materialize(work.rows(weather.stations).select("station_id"))
-
-
 def _refresh_stations(warehouse: Warehouse, stations: DataFrame) -> None:
     """One new value moves a station's means, so its whole history is derived again."""
     history = warehouse.read(tables.DAILY).join(stations, "station_id", "left_semi")
@@ -139,9 +135,14 @@ def _follow(
     files_per_batch: int,
     every_seconds: int | None,
 ) -> None:
+    def check_and_load(batch: DataFrame, batch_id: int) -> None:
+        work.landing.check_order(feed)
+        load(batch)
+
+    work.landing.check_order(feed)
     writer = (
         work.landing.stream(feed, files_per_batch)
-        .writeStream.foreachBatch(lambda batch, _: load(batch))
+        .writeStream.foreachBatch(check_and_load)
         .option("checkpointLocation", work.warehouse.folder.locate(f"streams/{name}"))
     )
     if every_seconds is None:

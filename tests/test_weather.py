@@ -11,6 +11,7 @@ from geoloom.plans.weather import exports, loads, reports
 from geoloom.sources import feeds
 from geoloom.storage import tables
 from geoloom.storage.warehouse import Warehouse
+from geoloom.streaming import jobs as streams
 from tests.building import Site, frame, landed, tuples, write_landing
 from tests.odd_rows import AWKWARD_TEXT
 
@@ -69,6 +70,48 @@ def test_the_weekly_chain_recovers_from_a_stop_and_refills_old_gaps(spark, tmp_p
     assert tuples(site.warehouse.read(tables.CLEAN_DAILY), "max_temp") == [(10,), (20,), (30,)]
 
 
+def used_site(spark, folder) -> Site:
+    """Station A and one day of it are stored. Then station B and a record of each have landed."""
+    warehouse = str(folder / "warehouse")
+    history = [record("A", "2024-01-01", load_seq=1)]
+    first = {feeds.STATION_INVENTORY: [{"indicativo": "A"}], feeds.DAILY_RECORDS: history}
+    for job in (loads.ingest_stations, loads.ingest_daily):
+        job(spark, write_landing(folder / "first", first), warehouse)
+    second = {
+        feeds.STATION_INVENTORY: [{"indicativo": "B"}],
+        feeds.DAILY_RECORDS: [record(name, "2024-01-01", "2024-03-05") for name in "ABC"],
+        feeds.MONTHLY_RECORDS: [record(name, "2024-01") for name in "ABC"],
+    }
+    return Site(spark, write_landing(folder / "second", second), warehouse)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loads.ingest_daily,
+        loads.ingest_monthly,
+        loads.upsert_daily_batch,
+        streams.stream_daily_ingest,
+        streams.stream_refresh_derived,
+    ],
+)
+def test_a_station_is_known_whether_it_is_stored_or_has_only_landed(spark, tmp_path, job):
+    assert tuples(used_site(spark, tmp_path).run(job), "station_id") == [("A",), ("B",)]
+
+
+def test_the_audit_knows_stored_and_landed_stations(spark, tmp_path):
+    audit = used_site(spark, tmp_path).run(loads.daily_load_audit)
+    assert tuples(audit, "unknown_station", "rows_stored") == [(1, 2)]
+
+
+def test_the_weekly_chain_loads_old_records_that_it_has_never_seen(spark, tmp_path):
+    site = used_site(spark, tmp_path)
+    overlooked = record("B", "2020-01-01", landed_on="2020-02-01")
+    write_landing(tmp_path / "second", {feeds.DAILY_RECORDS: [overlooked]})
+    summary = tuples(site.run(loads.weekly_weather_refresh), "station_id", "first_date")
+    assert summary == [("A", date(2024, 1, 1)), ("B", date(2020, 1, 1))]
+
+
 def test_station_ids_match_exactly(site):
     assert tuples(site.run(reports.station_lookup, station_id="ODD1")) == [
         ("ODD1", AWKWARD_TEXT, "", "", 41.5, -0.6, -12)
