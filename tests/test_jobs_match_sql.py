@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     weather_loads.upsert_daily_batch: weather_sql.MERGED_BATCH_SQL,
     weather_loads.weekly_weather_refresh: weather_sql.REFRESH_SUMMARY_SQL,
     weather_loads.daily_load_audit: weather_sql.LOAD_AUDIT_SQL,
+    weather_reports.station_lookup: weather_sql.ONE_STATION_SQL,
     weather_reports.station_directory: weather_sql.DIRECTORY_SQL,
     weather_reports.weather_day_all: weather_sql.ONE_DAY_SQL,
     weather_reports.weather_day_station: weather_sql.ONE_STATION_DAY_SQL,
@@ -81,6 +82,7 @@ STATED_IN_SQL = {
     transit_loads.import_gtfs_feeds: transit_sql.IMPORT_ACCOUNT_SQL,
     transit_loads.gtfs_orphans: transit_sql.ORPHANS_SQL,
     transit_reports.agency_network: transit_sql.TIMETABLE_SQL,
+    transit_reports.route_service_days: transit_sql.ROUTE_DAYS_SQL,
     transit_reports.trip_segments: transit_sql.SEGMENTS_SQL,
     transit_reports.trip_endpoints: transit_sql.ENDPOINTS_SQL,
     transit_reports.network_edges: transit_sql.LINKS_SQL,
@@ -109,6 +111,7 @@ FROM_RAW_DATA = (
     quake_reports.quake_cell_summary,
     transit_loads.gtfs_orphans,
     transit_reports.agency_network,
+    transit_reports.network_edges,
 )
 
 
