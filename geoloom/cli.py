@@ -14,7 +14,7 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from geoloom.plans import entry_points, maintenance
+from geoloom.plans import entry_points, maintenance, provider_files, weekly_maps
 from geoloom.plans.models import clusters, features, provinces, regressions
 from geoloom.plans.quakes import exports as quake_exports
 from geoloom.plans.quakes import loads as quake_loads
@@ -35,7 +35,7 @@ JOB_MODULES = (
     *(quake_loads, quake_searches, quake_reports, quake_exports),
     *(transit_loads, transit_reports, transit_exports),
     *(features, regressions, clusters, provinces),
-    *(streams, entry_points, maintenance),
+    *(provider_files, weekly_maps, streams, entry_points, maintenance),
 )
 
 

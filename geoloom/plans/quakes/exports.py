@@ -85,11 +85,11 @@ def last_week_quakes_kmz(
     warehouse_dir: str | None = None,
     *,
     today: date = defaults.TODAY,
-    count: int = 666,
+    count: int = defaults.WEEKLY_QUAKES,
 ) -> DataFrame:
     """Map the earliest earthquakes of the past week as circles, numbered from 1."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    earliest = recipes.last_week(work, today).orderBy(*TIME_ORDER).limit(count)
+    earliest = recipes.earliest(recipes.last_week(work, today), count)
     circles = number_rows(shapes.circles(earliest), TIME_ORDER, "quake_no", first=1)
     work.export_map("last_week_quakes_kmz", circles, shapes.CIRCLE_LAYER, zipped=True)
     return circles.selectExpr(*shapes.CIRCLE_COLUMNS, "int(quake_no) AS quake_no", "event_time")

@@ -25,3 +25,8 @@ def events_between(work: Workspace, since: date, until: date | None = None) -> D
 def last_week(work: Workspace, today: date) -> DataFrame:
     """The events since midnight seven days before ``today``."""
     return events_between(work, today - timedelta(days=7))
+
+
+def earliest(events: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` events in time order."""
+    return events.orderBy(*catalogue.TIME_ORDER).limit(count)
