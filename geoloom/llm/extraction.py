@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.sampling import DEFAULT_SEED
+from geoloom.llm import page_blocks
 from geoloom.llm.logistic import fit_logistic, sparse
 from geoloom.llm.min_cut import source_side
 from geoloom.llm.page_blocks import HEADINGS, Block, Element, read_blocks
@@ -33,14 +34,22 @@ PRIOR_WEIGHTS = {
     "in_core": 3.0,
 }
 
-# In log-odds: the most that a block's looks can say, what explicit markup says, and what it costs
-# to part two siblings.
+# In log-odds: the most that a block's looks can say, what a furniture mark says, what each kind of
+# article mark says about the blocks inside and beside it, and what it costs to part two siblings.
 _LOOKS_LIMIT = 4.0
-_FURNITURE, _IN_ARTICLE, _BESIDE_ARTICLE = -12.0, 8.0, -6.0
+_FURNITURE = -12.0
+_INSIDE_AND_BESIDE = {
+    page_blocks.UNMARKED: (0.0, 0.0),
+    page_blocks.CONTENT_NAME: (1.5, -3.0),
+    page_blocks.MAIN_REGION: (2.0, -6.0),
+    page_blocks.ARTICLE_NAME: (6.0, -5.0),
+    page_blocks.ARTICLE: (8.0, -6.0),
+}
 SMOOTHNESS = 0.8
 
 _CAPACITY_UNITS = 100
 _FARTHEST = 8
+_TITLE_REACH = 3
 _PRIOR_STRENGTH = 50.0
 
 
@@ -114,23 +123,36 @@ def _features(block: Block) -> tuple[float, ...]:
 
 
 def _markup_evidence(blocks: list[Block]) -> list[float]:
-    """The article is what has the surest mark that covers the title or a fair part of the prose."""
     candidates = [block for block in blocks if not block.box.furniture]
-    enough, covered, level = sum(block.prose for block in candidates) / 4, 0, 0
-    for block in sorted(candidates, key=lambda block: -block.box.article_level):
-        covered += block.prose
-        if covered >= enough or block.box.tag == "h1":
-            level = block.box.article_level
-            break
-
-    def evidence(box: Element) -> float:
-        if box.furniture:
+    level = _article_level(candidates)
+    title, (inside, beside) = _detached_title(candidates, level), _INSIDE_AND_BESIDE[level]
+
+    def evidence(block: Block) -> float:
+        if block.box.furniture:
             return _FURNITURE
-        if not level:
-            return 0.0
-        return _IN_ARTICLE if box.article_level >= level else _BESIDE_ARTICLE
+        return inside if block.box.article_level >= level or block is title else beside
+
+    return list(map(evidence, blocks))
+
+
+def _article_level(blocks: list[Block]) -> int:
+    """The surest mark that covers a fair part of the prose. A titled article always counts."""
+    total = sum(block.prose for block in blocks)
+    for level in sorted({block.box.article_level for block in blocks}, reverse=True):
+        covered = [block for block in blocks if block.box.article_level >= level]
+        is_titled = level == page_blocks.ARTICLE and any(block.box.tag == "h1" for block in covered)
+        if is_titled or 4 * sum(block.prose for block in covered) >= total:
+            return level
+    return page_blocks.UNMARKED
+
 
-    return [evidence(block.box) for block in blocks]
+def _detached_title(blocks: list[Block], level: int) -> Block | None:
+    """The title of an article that has none inside, if one stands just before it."""
+    inside = [at for at, block in enumerate(blocks) if block.box.article_level >= level]
+    if not inside or any(blocks[at].box.tag == "h1" for at in inside):
+        return None
+    before = blocks[: inside[0]][-_TITLE_REACH:]
+    return next((block for block in before[::-1] if block.box.tag == "h1" and block.prose), None)
 
 
 def _neighbours(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
@@ -157,5 +179,6 @@ def _labelled_blocks(documents: pa.Array) -> pa.Array:
     pages = []
     for blocks in map(read_blocks, documents.fill_null("").to_pylist()):
         marked = zip(blocks, _markup_evidence(blocks))
-        pages.append([(*_features(block), float(said > 0)) for block, said in marked if said])
+        decided = ((block, said > 0) for block, said in marked if abs(said) > _LOOKS_LIMIT)
+        pages.append([(*_features(block), float(label)) for block, label in decided])
     return pa.array(pages, pa.list_(pa.list_(pa.float64())))

@@ -40,15 +40,12 @@ _FURNITURE_WORDS = frozenset(
     "widget widgets".split()
 )
 # How surely a tag, or such a word, marks the article.
-_ARTICLE_TAGS = {"article": 3, "main": 1}
+UNMARKED, CONTENT_NAME, MAIN_REGION, ARTICLE_NAME, ARTICLE = range(5)
+_ARTICLE_TAGS = {"article": ARTICLE, "main": MAIN_REGION}
 _ARTICLE_WORDS = {
-    "articlebody": 3,
-    "article": 2,
-    "entry": 2,
-    "post": 2,
-    "story": 2,
-    "content": 1,
-    "main": 1,
+    "articlebody": ARTICLE,
+    **dict.fromkeys(["article", "entry", "post", "story"], ARTICLE_NAME),
+    **dict.fromkeys(["content", "main"], CONTENT_NAME),
 }
 # Class names that describe a layout or a topic, such as "has-sidebar" and "tag-social".
 _DESCRIPTIVE = re.compile(r"(?<![a-zA-Z])(?:category|has|no|tag|with|without)[-_]\S*")
@@ -69,7 +66,7 @@ class Element:
     silent: bool = False
     in_link: bool = False
     furniture: bool = False
-    article_level: int = 0
+    article_level: int = UNMARKED
     prose: int = 0
     holds_title: bool = False
     holds_main: bool = False
@@ -175,11 +172,10 @@ class _BlockReader(HTMLParser):
 
 
 def _read_marks(element: Element, attributes: dict[str, str | None]) -> None:
-    tag, outer_level = element.tag, element.parent.article_level
-    marks = {tag} & _FURNITURE_TAGS
-    element.article_level = max(outer_level, _ARTICLE_TAGS.get(tag, 0))
-    element.holds_title = tag == "h1"
-    element.holds_main = tag == "main" or attributes.get("role") == "main"
+    tag, marks = element.tag, {element.tag} & _FURNITURE_TAGS
+    own_level = _ARTICLE_TAGS.get(tag) or _ARTICLE_TAGS.get(attributes.get("role"), UNMARKED)
+    element.article_level = max(element.parent.article_level, own_level)
+    element.holds_title, element.holds_main = tag == "h1", own_level == MAIN_REGION
     if attributes:
         element.in_link |= tag == "a" and "href" in attributes
         style = attributes.get("style") or ""
@@ -190,9 +186,10 @@ def _read_marks(element: Element, attributes: dict[str, str | None]) -> None:
         # Inside code, a class such as "comment" only colours the syntax.
         if tag not in ("html", "body") and element.box.tag != "pre":
             marks |= words & _FURNITURE_WORDS
-            levels = (_ARTICLE_WORDS.get(word, 0) for word in words)
+            levels = (_ARTICLE_WORDS.get(word, UNMARKED) for word in words)
             element.article_level = max(element.article_level, *levels)
-    element.furniture = bool(marks - {"header"} if outer_level > 1 else marks)
+    # A header in there belongs to the article, not to the page.
+    element.furniture = bool(marks - {"header"} if element.article_level >= MAIN_REGION else marks)
 
 
 def _settle_furniture(elements: list[Element], blocks: list[Block]) -> None:

@@ -36,6 +36,14 @@ LAYOUTS = {
     ),
     "an advert inside": f"<article>{BODY.replace('<h2>', f'<div class=ad>{OTHER}</div><h2>')}",
     "a form around the page": f"<form><nav>{LINKS}</nav><article>{BODY}</article></form>",
+    "a title before the article": (
+        f"<div>{LINKS}</div>{BODY.replace('</h1>', '</h1><div class=story>')}</div><p>{OTHER}"
+    ),
+    "a title in a header of its own": (
+        f"<main>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</main>"
+    ),
+    "a marked title only": f"<div>{BODY.replace('<h1>', '<h1 class=post-title>')}</div>{LINKS}",
+    "a vague wrapper": f"<div id=content><div>{LINKS}</div><div>{BODY}</div></div><p>Imprint</p>",
     "no hints": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>© Example 2024</div>",
     "a table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
 }
