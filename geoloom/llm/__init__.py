@@ -1 +1,4 @@
-"""Preparing text corpora for language-model training: extract, filter, deduplicate, mix, encode."""
+"""Preparing text corpora for language-model training: extract, filter, deduplicate, mix, encode.
+
+Where an operator has to decode a text, bytes that are not UTF-8 are read as U+FFFD.
+"""

@@ -18,11 +18,12 @@ from geoloom.functions.expressions import columns
 from geoloom.llm import minhash, tiles
 from geoloom.llm.groups import salted_look_up
 from geoloom.llm.minhash import Similarity
-from geoloom.llm.tasks import over_texts, with_fields
+from geoloom.llm.tasks import over_texts, valid_text, with_fields
 from geoloom.llm.text import from_bytes
 from geoloom.operators.components import connected_components
 from geoloom.operators.joins import broadcast_if_few, look_up
-from geoloom.operators.ordering import spread
+from geoloom.operators.ordering import large_groups, spread
+from geoloom.operators.versions import first_per_key
 from geoloom.session import split_skewed_joins
 from geoloom.storage.scratch import materialize
 
@@ -48,7 +49,8 @@ def similarity_classes(
     ignored, and no rows give no rows.
     """
     split_skewed_joins(documents.sparkSession)
-    rows = documents.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
+    identified = documents.where("doc_id IS NOT NULL")
+    rows = identified.select(F.col("doc_id").cast("bigint"), valid_text("text"))
     sketches = materialize(_sketches(rows, similarity))
     texts = sketches.groupBy("digest").agg(
         *columns(
@@ -85,16 +87,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of rows that share that id one stays. Rows without an id cannot be compared, and all stay.
     """
-    classes = similarity_classes(documents, similarity)
-    losers = classes.where("doc_id <> class_id").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).where("doc_id IS NOT NULL")
-    order = "sha2(coalesce(row.text, ''), 256) DESC, xxhash64(string(row))"
-    kept = (
-        rows.join(losers, "doc_id", "left_anti")
-        .selectExpr("row", f"row_number() OVER (PARTITION BY doc_id ORDER BY {order}) AS place")
-        .where("place = 1")
-    )
-    return kept.select("row.*").union(documents.where("doc_id IS NULL"))
+    losers = similarity_classes(documents, similarity).where("doc_id <> class_id").select("doc_id")
+    losers = materialize(losers)
+    kept = documents.join(broadcast_if_few(losers, losers.count()), "doc_id", "left_anti")
+    repeated = large_groups(documents.where("doc_id IS NOT NULL"), ["doc_id"], rows_per_task=1)
+    if repeated is not None:
+        rows = kept.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("row"))
+        order = ["sha2(coalesce(row.text, ''), 256) DESC", "xxhash64(string(row))"]
+        chosen = first_per_key(rows, ["row.doc_id"], order).select("row.*")
+        kept = kept.join(repeated, "doc_id", "left_anti").union(chosen)
+    return kept.to(documents.schema)
 
 
 def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:

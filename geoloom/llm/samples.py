@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.sampling import random_share
+from geoloom.llm.tasks import valid_text
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:
@@ -30,5 +31,5 @@ def labelled_sample(
     known = labels.where("doc_id IS NOT NULL").dropna(how="all", subset=list(names))
     settled = known.groupBy("doc_id").agg(*(F.max(F.col(n).cast("int")).alias(n) for n in names))
     chosen = F.broadcast(bounded_sample(settled, "doc_id", max_rows, seed))
-    examples = documents.select("doc_id", "text").join(chosen, "doc_id")
+    examples = documents.select("doc_id", valid_text("text")).join(chosen, "doc_id")
     return examples.groupBy("doc_id", *names).agg(F.max("text").alias("text"))

@@ -35,6 +35,11 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
     return built
 
 
+def valid_text(name: str) -> Column:
+    """A text column with U+FFFD for bytes that are not UTF-8, which Spark lets through."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def over_texts(
     rows: DataFrame,
     kernel: Callable[..., pa.Array],
@@ -51,7 +56,7 @@ def over_texts(
         return pa.concat_arrays([kernel(*(array[part] for array in arrays)) for part in slices])
 
     # The mark keeps the optimizer from running the kernel again for a filter on its result.
-    return F.arrow_udf(in_slices, data_type).asNondeterministic()(text, *others)
+    return F.arrow_udf(in_slices, data_type).asNondeterministic()(valid_text(text), *others)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.llm.arrays import bounds_of, portions
 from geoloom.llm.patched_blocks import BLOCK_SIZE, decode_blocks, encode_blocks
-from geoloom.llm.tasks import BATCH_BYTES, limit_batches, per_worker
+from geoloom.llm.tasks import BATCH_BYTES, limit_batches, per_worker, valid_text
 from geoloom.llm.text import from_bytes, rebatch
 from geoloom.llm.token_encoder import TokenEncoder
 from geoloom.operators.ordering import spread
@@ -95,7 +95,7 @@ def write_token_files(
     encoder = per_worker(spark, TokenEncoder, Path(tokenizer_file).read_text("utf-8"))
     encode = partial(_encode, encoder, end_id, ids_per_file)
     files = (
-        documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+        documents.select(documents["doc_id"].cast("bigint"), valid_text("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(partial(_write_files, target.path, percentile, encode), _FILE_SCHEMA)
