@@ -30,10 +30,14 @@ def ingest_daily(
     warehouse_dir: str | None = None,
     *,
     first_year: int | None = None,
+    landed_since: date | None = None,
 ) -> DataFrame:
-    """Upsert the landed daily records of known stations; corrections replace earlier rows."""
+    """Upsert the landed daily records of known stations; corrections replace earlier rows.
+
+    With ``landed_since``, a regular run need not read and merge all of history again.
+    """
     work = Workspace(spark, landing_dir, warehouse_dir)
-    days = lookups.from_year(recipes.daily.derive(work), first_year)
+    days = lookups.from_year(_landed_days(work, landed_since, None), first_year)
     return work.upsert(tables.DAILY, days).drop("load_seq")
 
 
