@@ -42,7 +42,8 @@ def score_documents(
     discount: float = 0.75,
     pseudo_count: float = 0.1,
     block_bytes: int = 8 << 20,
-    ngrams_per_shard: int = 2_000_000,
+    ngrams_per_hub: int = 2_000_000,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score every row's whole ``text``.
 
@@ -56,7 +57,7 @@ def score_documents(
 
     A null or empty text is the end token alone, and a null ``is_training`` is false. Repeated rows
     are all counted and scored, whatever their ids. Without training rows all scores are 0. Other
-    columns are ignored, and no rows give no rows. The two sizes bound memory and change no result.
+    columns are ignored, and no rows give no rows. The last three options only share out the work.
     """
     if order < 1 or not 0 < discount <= 1 or pseudo_count <= 0:
         raise ValueError("order and pseudo_count must be positive, and discount within (0, 1]")
@@ -68,12 +69,13 @@ def score_documents(
     # Answers are matched to a block by position, so its content must never be computed anew.
     blocks = materialize(rows.mapInArrow(partial(_tokenise, block_bytes), _BLOCK_SCHEMA))
     most_ngrams = order * (blocks.agg(F.sum("token_count")).first()[0] or 0)
-    shards = max(math.ceil(most_ngrams / ngrams_per_shard), spark.sparkContext.defaultParallelism)
+    hubs = max(math.ceil(most_ngrams / ngrams_per_hub), spark.sparkContext.defaultParallelism)
+    levels = tallies.plan_levels(hubs, max(2, fan_out))
 
     for name, make_offer in (("counts", _offer_counts), ("followers", _offer_followers)):
-        offers = _per_block(blocks, order, partial(make_offer, shards), tallies.OFFER_SCHEMA)
+        offers = _per_block(blocks, order, partial(make_offer, levels[0]), tallies.OFFER_SCHEMA)
         # Spark cannot tell how large these few rows are, and must not broadcast them.
-        blocks = blocks.join(tallies.add_up(offers, name).hint("merge"), "block")
+        blocks = blocks.join(tallies.add_up(offers, levels, name).hint("merge"), "block")
     scores = _per_block(blocks, order, partial(_score, discount, pseudo_count), _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
@@ -128,16 +130,16 @@ def _per_block(
     return blocks.mapInArrow(run, schema)
 
 
-def _offer_counts(shards: int, block: _Block) -> pa.RecordBatch:
-    return tallies.offer(block.row["block"], block.keys, block.tree.counts, shards)
+def _offer_counts(level: tallies.Level, block: _Block) -> pa.RecordBatch:
+    return tallies.offer(block.row["block"], block.keys, block.tree.counts, level)
 
 
-def _offer_followers(shards: int, block: _Block) -> pa.RecordBatch:
+def _offer_followers(level: tallies.Level, block: _Block) -> pa.RecordBatch:
     """Exactly one block, the first to have counted it, reports an n-gram to its history."""
     is_first = tallies.receive(block.keys, block.row["counts"]).is_first
     is_first[ROOT] = False
     followers = np.bincount(block.tree.history[is_first], minlength=len(block.history_keys))
-    return tallies.offer(block.row["block"], block.history_keys, followers, shards)
+    return tallies.offer(block.row["block"], block.history_keys, followers, level)
 
 
 def _score(discount: float, pseudo_count: float, block: _Block) -> pa.RecordBatch:

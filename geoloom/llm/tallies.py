@@ -1,11 +1,17 @@
 """Corpus-wide sums by 64-bit key, delivered back to the blocks of documents that asked for them.
 
 A block offers each of its distinct keys once, with its own count. The key space is cut into equal
-ranges, called shards, and one shuffled row carries all that a block has for a shard. So a key adds
-one entry per block to its shard however frequent it is, and an entry takes about seven bytes.
+ranges, and one shuffled row carries all that a sender has for the hub of one range, at about seven
+bytes a key. So a key adds one entry per sender to its hub, however frequent it is.
+
+With very many hubs, such rows would hold hardly any keys. Offers then pass through levels of hubs,
+each of which merges those of a group of senders and cuts their range more finely. The answers take
+the same way back.
 """
 
-from itertools import pairwise
+import math
+from collections.abc import Sequence
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,18 +20,33 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.arrays import bounds_of
+from geoloom.llm.arrays import bounds_of, scramble
+
+OFFER_SCHEMA = "sender bigint, hub bigint, key_steps binary, counts binary"
+_ANSWER_SCHEMA = "sender bigint, hub bigint, sums binary"
+
+
+class Level(NamedTuple):
+    """A level of hubs. Hub ``group * ranges + range`` serves one group of senders and one range."""
 
-OFFER_SCHEMA = "block bigint, shard bigint, key_steps binary, counts binary"
+    groups: int
+    ranges: int
 
 
 class Tally(NamedTuple):
-    """Per key its sum over all blocks, and whether this block is the first with a count for it."""
+    """Per key its sum over all blocks, and a mark that exactly one sender with a count gets."""
 
     totals: np.ndarray
     is_first: np.ndarray
 
 
+def plan_levels(hubs: int, fan_out: int) -> list[Level]:
+    """The fewest levels of at least ``hubs`` hubs in which none sends to more than ``fan_out``."""
+    depth = next(depth for depth in count(1) if fan_out**depth >= hubs)
+    step = min(fan_out, math.ceil(hubs ** (1 / depth)))
+    return [Level(step ** (depth - level), step**level) for level in range(1, depth + 1)]
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress non-negative integers, keeping bytes of equal significance together."""
     return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
@@ -37,50 +58,87 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view("<u8").ravel()
 
 
-def offer(block: int, keys: np.ndarray, counts: np.ndarray, shard_count: int) -> pa.RecordBatch:
+def offer(block: int, keys: np.ndarray, counts: np.ndarray, level: Level) -> pa.RecordBatch:
     """The rows by which a block adds its ``counts`` and asks for the totals of its ``keys``."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    shards = ((keys >> 32) * shard_count >> 32).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+    order, group = np.argsort(keys), scramble(np.array([block], np.uint64)).item()
+    return _sorted_offer(block, group, keys[order], counts[order], level)
+
+
+def add_up(offers: DataFrame, levels: Sequence[Level], name: str) -> DataFrame:
+    """One row per ``block``, whose column ``name`` holds the answers to its offers."""
+    in_order = F.expr("sort_array(collect_list(struct(hub, sums))).sums").alias(name)
+    return _answers(offers, levels).groupBy(F.col("sender").alias("block")).agg(in_order)
+
+
+def receive(keys: np.ndarray, answers: list[bytes]) -> Tally:
+    """Match the answers to the ``keys`` that the block offered."""
+    sums = np.empty(len(keys), np.int64)
+    sums[np.argsort(keys)] = np.concatenate([unpack(answer) for answer in answers])
+    return Tally(sums >> 1, (sums & 1).astype(bool))
+
+
+class _Hub:
+    """The offers that meet in one hub, merged into distinct ``keys`` with their ``counts``."""
+
+    def __init__(self, offers: pa.Table):
+        self._offers = offers.sort_by("sender")
+        keys = [np.cumsum(unpack(steps)) for steps in self._offers["key_steps"].to_pylist()]
+        self._bounds = bounds_of([len(part) for part in keys])
+        keys = np.concatenate(keys)
+        self._order = np.argsort(keys)
+        keys = keys[self._order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        counts = np.concatenate([*map(unpack, self._offers["counts"].to_pylist())])[self._order]
+
+        self.keys, self.counts = keys[starts], np.add.reduceat(counts, starts)
+        self._repeats = np.diff(starts, append=len(keys))
+        # Per key its first entry with a count, or else a spare slot after the last entry.
+        self._firsts = np.minimum.reduceat(np.where(counts > 0, self._order, len(keys)), starts)
+
+    def answer(self, sums: np.ndarray) -> pa.Table:
+        """Tell every sender the ``sums`` of its keys. Their lowest bit is passed on to only one."""
+        entries = np.zeros(len(self._order) + 1, np.uint64)
+        entries[self._order] = np.repeat(sums >> 1 << 1, self._repeats)
+        entries[self._firsts] |= sums & 1
+        answers = [pack(entries[start:stop]) for start, stop in pairwise(self._bounds)]
+        return self._offers.select(["sender", "hub"]).append_column("sums", [answers])
+
+
+def _sorted_offer(
+    sender: int, group: int, keys: np.ndarray, counts: np.ndarray, level: Level
+) -> pa.RecordBatch:
+    ranges = ((keys >> 32) * level.ranges >> 32).astype(np.int64)
+    firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
     parts = [slice(*edges) for edges in pairwise([*firsts, len(keys)])]
     return pa.record_batch(
         {
-            "block": np.full(len(parts), block, np.int64),
-            "shard": shards[firsts],
+            "sender": np.full(len(parts), sender, np.int64),
+            "hub": group % level.groups * level.ranges + ranges[firsts],
             "key_steps": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
             "counts": [pack(counts[part]) for part in parts],
         }
     )
 
 
-def add_up(offers: DataFrame, name: str) -> DataFrame:
-    """One row per ``block``, whose column ``name`` holds the answers to its offers."""
-    answers = offers.groupBy("shard").applyInArrow(_answer, "block long, shard long, sums binary")
-    in_order = F.expr("sort_array(collect_list(struct(shard, sums))).sums")
-    return answers.groupBy("block").agg(in_order.alias(name))
+def _answers(offers: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    hubs = offers.groupBy("hub")
+    if len(levels) == 1:
+        return hubs.applyInArrow(_settle, _ANSWER_SCHEMA)
+    relayed = hubs.applyInArrow(lambda rows: _relay(*levels[:2], rows), OFFER_SCHEMA)
+    from_above = _answers(relayed, levels[1:]).groupBy("sender")
+    return hubs.cogroup(from_above).applyInArrow(_hand_down, _ANSWER_SCHEMA)
 
 
-def receive(keys: np.ndarray, answers: list[bytes]) -> Tally:
-    """Match the answers to the ``keys`` that the block offered."""
-    sums = np.empty(len(keys), np.int64)
-    sums[np.argsort(keys)] = np.concatenate([unpack(answer) for answer in answers])
-    return Tally(sums >> 1, (sums & 1).astype(bool))
+def _settle(offers: pa.Table) -> pa.Table:
+    hub = _Hub(offers)
+    return hub.answer(hub.counts << 1 | 1)
+
+
+def _relay(own: Level, above: Level, offers: pa.Table) -> pa.Table:
+    hub, number = _Hub(offers), offers["hub"][0].as_py()
+    return pa.table(_sorted_offer(number, number // own.ranges, hub.keys, hub.counts, above))
 
 
-def _answer(offers: pa.Table) -> pa.Table:
-    offers = offers.sort_by("block")
-    keys = [np.cumsum(unpack(steps.as_py())) for steps in offers["key_steps"]]
-    bounds = bounds_of([len(part) for part in keys])
-    keys = np.concatenate(keys)
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    counts = np.concatenate([unpack(part.as_py()) for part in offers["counts"]])[order]
-
-    # The lowest bit marks the first entry with a count. Keys without one mark a spare last slot.
-    sums = np.zeros(len(keys) + 1, np.uint64)
-    sums[order] = np.repeat(np.add.reduceat(counts, starts) << 1, np.diff(starts, append=len(keys)))
-    sums[np.minimum.reduceat(np.where(counts > 0, order, len(keys)), starts)] |= 1
-    answers = [pack(sums[start:stop]) for start, stop in pairwise(bounds)]
-    return offers.select(["block", "shard"]).append_column("sums", [answers])
+def _hand_down(offers: pa.Table, answers: pa.Table) -> pa.Table:
+    sums = map(unpack, answers.sort_by("hub")["sums"].to_pylist())
+    return _Hub(offers).answer(np.concatenate([*sums]))

@@ -38,15 +38,16 @@ class PlainModel:
         return (max(count - 0.75, 0) + 0.75 * followers * shorter) / total if total else shorter
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_over_many_blocks_and_shards_equal_the_plain_model(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (2, 100), (2, 4), (4, 4)])
+def test_scores_over_many_blocks_and_hubs_equal_the_plain_model(spark, order, fan_out):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *map(prose, range(40)), prose(3).upper(), prose(99, 30_000)]
     scored = score_documents(
         documents(spark, texts),
         F.expr("doc_id % 4 <> 0"),
         order=order,
         block_bytes=3_000,
-        ngrams_per_shard=5_000,
+        ngrams_per_hub=5_000,
+        fan_out=fan_out,
     )
     model, rows = PlainModel([text for n, text in enumerate(texts) if n % 4], order), by_id(scored)
     assert "Broadcast" not in plan_of(scored)
