@@ -74,7 +74,7 @@ def learn_decision_list(
     while flagged.sum() >= min_covered and failures < _ATTEMPTS:
         held = _pruning_rows(flagged, random)
         grown = _grow(rows[~held], flagged[~held], max_conditions)
-        conditions = _prune(grown, rows[held], flagged[held])
+        conditions = _tightest(_prune(grown, rows[held], flagged[held]))
         met = _meets(conditions, rows)
         rule = Rule(conditions, int(met.sum()), int(flagged[met].sum()))
         if conditions and rule.correct >= min_covered and 2 * rule.correct > rule.covered:
@@ -92,6 +92,11 @@ def _meets(conditions: Sequence[Condition], rows: np.ndarray) -> np.ndarray:
     return met
 
 
+def _tightest(conditions: tuple[Condition, ...]) -> tuple[Condition, ...]:
+    """A later bound on the same side of a statistic makes the earlier one needless."""
+    return tuple({(each.statistic, each.above): each for each in conditions}.values())
+
+
 def _pruning_rows(flagged: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A third of the rows of either kind."""
     held = np.zeros(len(flagged), bool)

@@ -1,4 +1,4 @@
-"""Quality filtering by two fixed rules and a learned decision list, in Spark SQL alone."""
+"""Quality filtering by a fixed rule and a learned decision list, in Spark SQL alone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from geoloom.llm.text import WORD
 
 MAX_EXAMPLES = 20_000
 
+# What is rejected whatever the labels say: too few words, or mostly repeated ones.
+BASE_RULE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+
 _SYMBOL = literal("[#*$%&|<>]")
 _CAPITAL = literal(r"\p{Lu}")
 _NEW_LINE = literal("\n")
@@ -57,32 +60,31 @@ def learn_quality_rules(
     documents: DataFrame,
     labels: DataFrame,
     *,
+    base: str = BASE_RULE,
     max_examples: int = MAX_EXAMPLES,
     seed: int = DEFAULT_SEED,
 ) -> DecisionList:
     """Learn rules that reject the documents whose ``quality`` in ``labels`` is 0.
 
-    The statistics of at most ``max_examples`` labelled documents are used. Null labels are
-    ignored. Without examples of both kinds there are no rules.
+    The statistics of at most ``max_examples`` labelled documents are used. The ``base`` rule comes
+    first in the list, so what it rejects is left out. Null labels are ignored. Without examples of
+    both kinds there are no rules.
     """
     examples = labelled_sample(documents, labels, ["quality"], max_examples, seed)
-    statistics = ["n_words", *RATIOS]
-    return learn_decision_list(with_statistics(examples), statistics, "quality = 0", seed=seed)
+    undecided = with_statistics(examples).where(f"NOT ({base})")
+    return learn_decision_list(undecided, ["n_words", *RATIOS], "quality = 0", seed=seed)
 
 
-def judge_quality(
-    documents: DataFrame, rules: DecisionList, *, min_words: int = 50, max_repeat_percent: int = 50
-) -> DataFrame:
+def judge_quality(documents: DataFrame, rules: DecisionList, base: str = BASE_RULE) -> DataFrame:
     """Add the statistics, ``base_failed``, the first learned ``rule`` that rejects, and ``kept``.
 
-    ``base_failed`` marks texts with too few words, null and empty ones among them, or with too
-    many repeated words. Each row is judged alone, without a shuffle, so repeated rows all stay and
-    null ids do no harm. Added columns replace those of the same name; all others pass through.
+    ``base_failed`` marks the texts that ``base`` rejects, by default null and empty ones among
+    them. Each row is judged alone, without a shuffle, so repeated rows all stay and null ids do no
+    harm. Added columns replace those of the same name; all others pass through.
     """
-    base_failed = f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     return (
         with_statistics(documents)
-        .withColumns({"base_failed": F.expr(base_failed), "rule": F.expr(rules.first_match())})
+        .withColumns({"base_failed": F.expr(base), "rule": F.expr(rules.first_match())})
         .withColumn("kept", F.expr("NOT base_failed AND rule IS NULL"))
     )
 
