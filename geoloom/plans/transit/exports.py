@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoloom.operators.transit import lines, network, records, shapes
+from geoloom.operators.transit import lines, records, shapes
 from geoloom.operators.versions import union_all
 from geoloom.plans.transit import recipes
 from geoloom.plans.workspace import Workspace

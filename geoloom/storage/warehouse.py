@@ -143,8 +143,8 @@ class Warehouse:
         touched = self._files_matching(table, paths, scope)
         stored = self._scan(table, sorted(touched)).drop(*_FOLDER_COLUMNS)
         merged = self._clustered(table, combine(stored.join(scope, on, "left_semi"), batch))
-        untouched = stored.join(scope, on, "left_anti")
-        written = [self._write(table, untouched), self._write(table, merged)]
+        copied = [stored.join(scope, on, "left_anti")] if touched else []
+        written = [self._write(table, rows) for rows in (*copied, merged)]
 
         kept, touched_writes = [], {name.partition("/")[0] for name in touched}
         for path in paths:
