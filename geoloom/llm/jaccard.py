@@ -1,12 +1,15 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Each text is read once for its digest and MinHash signature, and equal texts become one.
-2. Texts that agree in a band of the signature share a bucket. Large buckets are cut into tiles.
-3. Within a tile, Bayesian pruning drops the pairs that have almost no chance to be similar.
-4. Texts are fetched only for those with a partner left, and these pairs are verified exactly.
-5. Tiles report link counts and spanning trees, whose connected components are the classes.
+2. Texts that agree in a band of the signature share a bucket.
+3. In crowded buckets each text is compared with one pivot. Those within half the allowed distance
+   of it are, by the triangle inequality, all linked: a clique, whose pairs need no looking at.
+4. Buckets are cut into tiles, where Bayesian pruning drops the pairs with almost no chance.
+5. Texts are fetched only for those with a partner left, and these pairs are verified exactly.
+6. Cliques and tiles report link counts and spanning trees, whose components are the classes.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -15,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.expressions import columns
-from geoloom.llm import minhash, tiles
+from geoloom.llm import buckets, minhash, tiles
+from geoloom.llm.buckets import PART_TEXTS
 from geoloom.llm.groups import salted_look_up
 from geoloom.llm.minhash import Similarity
 from geoloom.llm.tasks import over_texts, valid_text, with_fields
@@ -27,11 +31,8 @@ from geoloom.operators.versions import first_per_key
 from geoloom.session import split_skewed_joins
 from geoloom.storage.scratch import materialize
 
-# About the most texts, and the most shingles, in one part of a bucket.
-PART_TEXTS = 1_000
-PART_SHINGLES = 500_000
-
 _DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
+_ROUNDING = 1e-9
 
 
 def similarity_classes(
@@ -62,11 +63,12 @@ def similarity_classes(
     )
     texts = materialize(texts)
 
-    members = _tile_members(texts, similarity, part_texts)
-    hopeful = _by_tile(members).mapInArrow(partial(tiles.keep_hopeful, similarity), members.schema)
-    found = _by_tile(_with_text(materialize(hopeful), texts, rows)).mapInArrow(
-        partial(tiles.verify, similarity), "doc_id bigint, root bigint, n_links bigint"
-    )
+    fetch = partial(_fetch_texts, rows, texts)
+    shared = materialize(buckets.shared_buckets(texts, similarity, part_texts))
+    cliques = _cliques(shared.where("is_crowded"), fetch, similarity)
+    members = buckets.tile_members(shared, cliques.selectExpr("doc_id", "root AS clique"))
+    members = members.join(texts.select("doc_id", "copies", "signature"), "doc_id")
+    found = cliques.unionByName(_verified_links(members, fetch, similarity))
     classes = (
         texts.join(_components(materialize(found)), "doc_id", "left")
         .selectExpr(
@@ -115,54 +117,49 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return sketched.groupBy("doc_id").agg(greatest).select("doc_id", "sketch.*")
 
 
-def _tile_members(texts: DataFrame, similarity: Similarity, part_texts: int) -> DataFrame:
-    """A row per tile and text in it. Most buckets hold one text, and go before signatures join."""
-    width = similarity.band_size * minhash.VALUE.itemsize
-    bands = f"explode(sequence(0, {similarity.bands - 1})) AS band"
-    banded = texts.selectExpr("*", bands).selectExpr(
-        f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
-        "band",
-        "doc_id",
-        f"greatest(shingle_count, {PART_SHINGLES // part_texts}) AS load",
-    )
-    buckets = (
-        banded.groupBy("bucket")
-        .agg(*columns("count(*) AS texts", f"ceil(sum(load) / {PART_SHINGLES}) AS parts"))
-        .where("texts > 1")
-        .selectExpr("bucket", "int(least(parts, texts)) AS parts")
-    )
-    return (
-        look_up(banded, buckets, ["bucket"], "inner")
-        .join(texts.select("doc_id", "copies", "signature"), "doc_id")
-        .selectExpr(
-            "*",
-            "int(pmod(xxhash64(doc_id), parts)) AS part",
-            "explode(sequence(0, parts - 1)) AS other",
-        )
-        .selectExpr(
-            "bucket",
-            "band",
-            "least(part, other) AS low_part",
-            "greatest(part, other) AS high_part",
-            "part",
-            "doc_id",
-            "copies",
-            "signature",
-        )
-    )
+def _cliques(
+    crowded: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> DataFrame:
+    """Per member of a clique: its smallest id as ``root``, and the ``n_links`` within it."""
+    if crowded.isEmpty():
+        return crowded.selectExpr("doc_id", "doc_id AS root", "0L AS n_links").limit(0)
+    pivots = materialize(buckets.pivots(crowded))
+    fetched = materialize(fetch(pivots).join(pivots, "doc_id"))
+    pivot_texts = fetched.selectExpr("doc_id AS pivot", "text AS pivot_text")
+    pairs = salted_look_up(fetched, pivot_texts, "pivot", "doc_id")
+
+    def distances(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(1 - minhash.jaccard(texts, others, similarity.shingle_words))
+
+    distance = over_texts(pairs, distances, "double", "text", F.col("pivot_text"))
+    is_close = distance < (1 - similarity.threshold) / 2 - _ROUNDING
+    members = materialize(pairs.where(is_close).select("doc_id", "copies", "pivot"))
+    totals = members.groupBy("pivot").agg(*columns("min(doc_id) AS root", "sum(copies) AS total"))
+    counted = look_up(members, totals, ["pivot"])
+    return materialize(counted.selectExpr("doc_id", "root", "total - copies AS n_links"))
+
+
+def _verified_links(
+    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> DataFrame:
+    prune, verify = (partial(step, similarity) for step in (tiles.keep_hopeful, tiles.verify))
+    hopeful = materialize(_by_tile(members).mapInArrow(prune, members.schema))
+    with_text = hopeful.join(fetch(hopeful).select("doc_id", "text").hint("merge"), "doc_id")
+    return _by_tile(with_text).mapInArrow(verify, "doc_id bigint, root bigint, n_links bigint")
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
     return spread(members, tiles.TILE).sortWithinPartitions(*tiles.TILE, "part")
 
 
-def _with_text(members: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
-    ids = members.select("doc_id").distinct()
-    wanted = materialize(texts.join(ids, "doc_id").selectExpr("doc_id AS wanted_id", "digest"))
+def _fetch_texts(rows: DataFrame, texts: DataFrame, asking: DataFrame) -> DataFrame:
+    """``text`` and ``copies`` for each distinct ``doc_id`` of ``asking``."""
+    wanted = texts.join(asking.select("doc_id").distinct(), "doc_id")
+    wanted = materialize(wanted.selectExpr("doc_id AS wanted_id", "digest", "copies"))
     # A test for equality would become a join key, and every text would be hashed for it.
     is_wanted = F.expr(f"doc_id = wanted_id AND startswith({_DIGEST}, digest)")
-    fetched = rows.join(broadcast_if_few(wanted, wanted.count()), is_wanted, "left_semi")
-    return members.join(fetched.dropDuplicates(["doc_id"]).hint("merge"), "doc_id")
+    fetched = rows.join(broadcast_if_few(wanted, wanted.count()), is_wanted)
+    return fetched.select("doc_id", "text", "copies").dropDuplicates(["doc_id"])
 
 
 def _components(found: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ The pruning is BayesLSH-Lite (Satuluri and Parthasarathy, 2012) with a uniform p
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +82,23 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[ranges(slots[:-1], counts)], bounds_of(counts)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct shingles of each text."""
+    hashes, bounds = shingles(texts, width)
+    ordered = (np.sort(hashes[start:stop]) for start, stop in pairwise(bounds))
+    return [each[np.concatenate([[True], each[1:] != each[:-1]])] for each in ordered]
+
+
+def jaccard(texts: pa.Array, others: pa.Array, width: int) -> np.ndarray:
+    """The exact similarity of each text to the other text in its row."""
+    others = others.fill_null("").dictionary_encode()
+    other_sets, similarities = shingle_sets(others.dictionary, width), []
+    for own, other in zip(shingle_sets(texts, width), others.indices.to_numpy()):
+        shared = len(np.intersect1d(own, other_sets[other], assume_unique=True))
+        similarities.append(shared / (len(own) + len(other_sets[other]) - shared))
+    return np.array(similarities)
+
+
 def signatures(hashes: np.ndarray, bounds: np.ndarray, similarity: Similarity) -> np.ndarray:
     """One row of MinHash values per text."""
     origin = (similarity.seed << 32) % 2**64

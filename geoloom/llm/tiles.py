@@ -2,11 +2,10 @@
 
 A bucket is cut into parts of bounded size, and a tile holds one part or two. Rows arrive sorted by
 ``TILE`` and then ``part``. A pair of texts is handled in one tile only: that of the first band in
-which they agree.
+which they agree. Pairs within a ``clique`` are known to be linked, and are passed over.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +55,7 @@ class _ShingleSets:
     """Exact set sizes and overlaps, from a bit matrix of the shingles that a tile's texts share."""
 
     def __init__(self, rows: pa.RecordBatch, width: int):
-        hashes, bounds = minhash.shingles(rows["text"], width)
-        self._sets = [_distinct(hashes[start:stop]) for start, stop in pairwise(bounds)]
+        self._sets = minhash.shingle_sets(rows["text"], width)
         self._sizes = np.array([len(each) for each in self._sets])
         self._tile_bounds = _tile_bounds(rows)
         self._tile, self._bits = None, None
@@ -88,11 +86,6 @@ class _ShingleSets:
         return self._bits
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
-
-
 def _tile_bounds(rows: pa.RecordBatch, key: Iterable[str] = TILE) -> np.ndarray:
     columns = (rows[name].to_numpy() for name in key)
     changes = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
@@ -119,7 +112,7 @@ def _hopeful_pairs(
     band_keys = np.zeros((similarity.bands, len(rows)), np.uint64)
     for place in range(similarity.band_size):
         band_keys = scramble(band_keys + values[:, place :: similarity.band_size].T)
-    bands, stages = rows["band"].to_numpy(), similarity.stages()
+    bands, cliques, stages = rows["band"].to_numpy(), rows["clique"].to_numpy(), similarity.stages()
 
     # In a tile of one part a row meets all later rows; in one of two, all rows of the later part.
     numbers = np.arange(len(rows))
@@ -132,7 +125,8 @@ def _hopeful_pairs(
         for band, keys in enumerate(band_keys[: bands[some].max()]):
             due = np.flatnonzero((keys[a] != keys[b]) | (bands[a] <= band))
             a, b = a[due], b[due]
-        yield minhash.prune(values, a, b, stages)
+        apart = cliques[a] != cliques[b]
+        yield minhash.prune(values, a[apart], b[apart], stages)
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from geoloom.llm import minhash, queries
+from geoloom.llm import buckets, minhash, queries
 from geoloom.llm.jaccard import drop_near_duplicates, similarity_classes
 from geoloom.llm.minhash import Similarity
 from tests.building import frame, tuples
@@ -55,6 +55,22 @@ def test_classes_and_link_counts(spark, part_texts):
     assert tuples(found) == brute_force(texts)
 
 
+def test_a_crowd_of_close_copies_costs_rows_in_proportion_to_its_size(spark, monkeypatch):
+    size, original, tile_rows = 3000, prose(1, 200), []
+    texts = [original, *(edited(original, 1, n) for n in range(1, size)), edited(original, 15, 0)]
+    tile_members = buckets.tile_members
+
+    def counted(shared, cliques):
+        members = tile_members(shared, cliques)
+        tile_rows.append(members.count())
+        return members
+
+    monkeypatch.setattr(buckets, "tile_members", counted)
+    found = tuples(similarity_classes(documents(spark, texts), part_texts=50))
+    assert found == [*((n, 0, size - 1) for n in range(size)), (size, size, 0)]
+    assert tile_rows[0] < Similarity().bands * size
+
+
 def test_another_width_and_threshold(spark):
     texts = [edited(prose(n % 3, 60), n // 2, n) for n in range(45)]
     looser = Similarity(shingle_words=2, threshold=0.5, bands=60, band_size=2)
