@@ -7,6 +7,7 @@ from geoloom.functions.expressions import columns
 from geoloom.llm import minhash
 from geoloom.llm.minhash import Similarity
 from geoloom.operators.joins import look_up
+from geoloom.storage.scratch import materialize
 
 # About the most texts, and the most shingles, in one part of a bucket.
 PART_TEXTS = 1_000
@@ -47,12 +48,19 @@ def pivots(crowded: DataFrame) -> DataFrame:
 
 
 def tile_members(shared: DataFrame, cliques: DataFrame) -> DataFrame:
-    """A row per tile and text in it, with the text's ``part`` and ``clique``.
+    """A row per tile and text in it, with the text's ``part``. A tile is a pair of parts.
 
-    A tile is a pair of parts. The largest of the ``cliques (doc_id, clique)`` in a bucket is its
-    core, which gets parts of its own that meet only the rest. A text in no clique forms its own.
+    An ordinary bucket is one part. In a crowded one, the largest of ``cliques (doc_id, clique)``
+    is the core, which gets parts of its own that meet only the rest.
     """
-    marked = shared.join(cliques, "doc_id", "left")
+    whole = shared.where("NOT is_crowded").selectExpr(
+        "bucket", "band", "0 AS low_part", "0 AS high_part", "0 AS part", "doc_id"
+    )
+    marked = materialize(shared.where("is_crowded").join(cliques, "doc_id", "left"))
+    return whole.unionByName(_cut_into_tiles(marked))
+
+
+def _cut_into_tiles(marked: DataFrame) -> DataFrame:
     layouts = (
         marked.groupBy("bucket", "clique")
         .agg(F.expr("sum(load) AS load"))
@@ -79,6 +87,5 @@ def tile_members(shared: DataFrame, cliques: DataFrame) -> DataFrame:
             "greatest(part, other) AS high_part",
             "part",
             "doc_id",
-            "coalesce(clique, doc_id) AS clique",
         )
     )

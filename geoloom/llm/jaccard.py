@@ -66,8 +66,11 @@ def similarity_classes(
     fetch = partial(_fetch_texts, rows, texts)
     shared = materialize(buckets.shared_buckets(texts, similarity, part_texts))
     cliques = _cliques(shared.where("is_crowded"), fetch, similarity)
-    members = buckets.tile_members(shared, cliques.selectExpr("doc_id", "root AS clique"))
-    members = members.join(texts.select("doc_id", "copies", "signature"), "doc_id")
+    clique_ids = cliques.selectExpr("doc_id", "root AS clique")
+    details = texts.join(clique_ids, "doc_id", "left").selectExpr(
+        "doc_id", "copies", "signature", "coalesce(clique, doc_id) AS clique"
+    )
+    members = buckets.tile_members(shared, clique_ids).join(details, "doc_id")
     found = cliques.unionByName(_verified_links(members, fetch, similarity))
     classes = (
         texts.join(_components(materialize(found)), "doc_id", "left")
