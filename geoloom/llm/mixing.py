@@ -1,10 +1,12 @@
 """Mixing sources to target weights by capped water-filling, in Spark SQL alone."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoloom.functions.expressions import columns
 from geoloom.functions.sampling import DEFAULT_SEED, random_share
 from geoloom.llm.text import WORD
 from geoloom.operators.joins import broadcast_if_few
@@ -12,8 +14,8 @@ from geoloom.operators.ordering import number_rows
 from geoloom.session import split_skewed_joins
 from geoloom.storage.scratch import materialize
 
-# Each source's documents are summed in this many ranges of their draw, and only one is sorted.
-_DRAW_RANGES = 1 << 14
+# Each pass of the search for a source's last draw narrows it down by this factor.
+_DRAW_RANGES = 256
 
 
 def with_size(documents: DataFrame) -> DataFrame:
@@ -89,8 +91,9 @@ def mix_sources(
         .selectExpr("*", "coalesce(floor(try_divide(target, source_size)), 0) AS epochs")
         .selectExpr("* EXCEPT (weight)", "target - epochs * source_size AS rest")
     )
-    plan = materialize(_by_source(quotas, _last_draws(sized, quotas)))
-    plan = broadcast_if_few(plan, plan.count()).alias("plan")
+    source_count = sources.count()
+    plan = materialize(_by_source(quotas, _last_draws(sized, quotas, source_count), "left"))
+    plan = broadcast_if_few(plan, source_count).alias("plan")
 
     rows = documents.drop("source_size", "target", "copies").alias("document")
     extra = f"coalesce({random_share(['document.doc_id'], 'mix', seed)} <= plan.last_draw, false)"
@@ -105,31 +108,32 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "explode(sequence(0, copies - 1)) AS copy_no")
 
 
-def _last_draws(sized: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Per source the highest draw that gets an extra copy, found without sorting the source."""
-    placed = sized.selectExpr("*", f"floor(draw * {_DRAW_RANGES}) AS range_no")
-    ranges = placed.groupBy("source", "range_no").agg(F.expr("sum(size) AS size"))
-    crossing = materialize(
-        _by_source(ranges.selectExpr("*", f"{_size_before('range_no')} AS before"), quotas)
-        .where("before < rest AND rest <= before + size")
-        .selectExpr("source AS its_source", "range_no AS its_range", "rest - before AS rest")
-    )
-    in_range = F.expr("source <=> its_source AND range_no = its_range")
-    draws = (
-        placed.join(broadcast_if_few(crossing, crossing.count()), in_range)
-        .groupBy("source", "range_no", "rest", "draw")
-        .agg(F.expr("sum(size) AS size"))
-    )
-    # Draws are multiples of 2**-53, so this is the last one that an earlier range can hold.
-    earlier = f"range_no / {_DRAW_RANGES}D - {2**-53}D"
-    taken = f"if({_size_before('draw')} + size / 2 < rest, draw, {earlier}) AS taken"
-    return draws.selectExpr("source", taken).groupBy("source").agg(F.expr("max(taken) last_draw"))
-
+def _last_draws(sized: DataFrame, quotas: DataFrame, source_count: int) -> DataFrame:
+    """Per source the highest draw that gets an extra copy, found without sorting the source.
 
-def _size_before(order: str) -> str:
-    return f"sum(size) OVER (PARTITION BY source ORDER BY {order}) - size"
+    Each pass sums sizes in ranges of the draw and goes on with the one range in which the source's
+    ``rest`` runs out, until that holds a single draw.
+    """
+    searches = quotas.where("rest > 0").selectExpr("source", "0D AS low", "1D AS high", "rest")
+    before = "sum(size) OVER (PARTITION BY source ORDER BY low) - size AS before"
+    for depth in count(1):
+        ranges = (
+            _by_source(sized, broadcast_if_few(searches.drop("size"), source_count), "inner")
+            .where("draw BETWEEN low AND high")
+            .groupBy("source", "rest", F.expr(f"floor(draw * {_DRAW_RANGES**depth}D)"))
+            .agg(*columns("sum(size) AS size", "min(draw) AS low", "max(draw) AS high"))
+        )
+        searches = materialize(
+            ranges.selectExpr("source", "low", "high", "size", "rest", before)
+            .where("before < rest AND rest <= before + size")
+            .selectExpr("source", "low", "high", "size", "rest - before AS rest")
+        )
+        if searches.where("low < high").isEmpty():
+            # Draws are multiples of 2**-53, so the second choice leaves out just this one.
+            last_draw = f"if(size / 2 < rest, low, low - {2**-53}D) AS last_draw"
+            return searches.selectExpr("source", last_draw)
 
 
-def _by_source(rows: DataFrame, table: DataFrame) -> DataFrame:
+def _by_source(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     renamed = table.withColumnRenamed("source", "its_source")
-    return rows.join(renamed, F.expr("source <=> its_source"), "left").drop("its_source")
+    return rows.join(renamed, F.expr("source <=> its_source"), how).drop("its_source")
