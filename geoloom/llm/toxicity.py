@@ -21,6 +21,7 @@ from geoloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from geoloom.llm.samples import labelled_sample
 from geoloom.llm.tasks import limit_batches, over_texts, with_fields
 from geoloom.llm.text import fingerprints, from_bytes, rebatch, to_bytes
+from geoloom.operators.versions import union_all
 from geoloom.storage.scratch import materialize
 
 MAX_EXAMPLES = 30_000
@@ -224,14 +225,13 @@ def _telling_terms(examples: DataFrame, category_count: int, per_category: int)
     counted = examples.mapInArrow(count_terms, ", ".join(f"{n} bigint" for n in ["term", *names]))
     sums = [F.sum(name).cast("double") for name in names]
     scores = map(_association, sums[::2], sums[1::2], sizes[::2], sizes[1::2])
-    place = "row_number() OVER (PARTITION BY category ORDER BY score DESC, term) AS place"
-    best = (
-        counted.groupBy("term")
-        .agg(F.array(*scores).alias("scores"))
-        .selectExpr("term", "posexplode(scores) AS (category, score)")
-        .where(f"score >= {_SIGNIFICANT / 2}")
-        .selectExpr("term", place)
-        .where(f"place <= {per_category}")
+    totals = counted.groupBy("term").agg(F.array(*scores).alias("scores"))
+    scored = totals.selectExpr("term", "posexplode(scores) AS (category, score)")
+    # The bar is lower here, because each fold makes its own choice among these terms.
+    hopeful = materialize(scored.where(f"score >= {_SIGNIFICANT / 2}"))
+    best = union_all(
+        hopeful.where(f"category = {category}").orderBy(F.desc("score"), "term").limit(per_category)
+        for category in range(category_count)
     )
     return np.unique(np.array([row.term for row in best.collect()], np.int64))
 
