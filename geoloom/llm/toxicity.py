@@ -1,7 +1,7 @@
 """Toxicity categories predicted by a classifier chain (Read and others, 2011).
 
 Each category has a logistic model over the terms of a text and the probabilities of all earlier
-categories. A term is a lower-cased word, one of its beginnings, or a run of punctuation.
+categories.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,36 +9,29 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.sampling import DEFAULT_SEED
-from geoloom.llm.arrays import bounds_of, scramble
+from geoloom.llm.arrays import bounds_of, ranges
 from geoloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from geoloom.llm.samples import labelled_sample
 from geoloom.llm.tasks import limit_batches, over_texts, with_fields
-from geoloom.llm.text import fingerprints, from_bytes, rebatch, to_bytes
+from geoloom.llm.terms import TermStream
+from geoloom.llm.text import rebatch
 from geoloom.operators.versions import union_all
 from geoloom.storage.scratch import materialize
 
 MAX_EXAMPLES = 30_000
 TERMS_PER_CATEGORY = 1_000
+PASSAGE_TOKENS = 400
 
-# The lengths in bytes of the word beginnings that stand for a stem in all its forms.
-_STEM_BYTES = np.arange(4, 9)
 # A term takes part in a model if its chi-square statistic reaches this.
 _SIGNIFICANT = 20.0
 _SLICE_BYTES = 2 << 20
 
-_SPACE, _LETTER, _MARK = range(3)
-_BYTE_KINDS = np.array(
-    [_SPACE if b <= 32 else _LETTER if b > 127 or chr(b).isalnum() else _MARK for b in range(256)],
-    np.uint8,
-)
-
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -48,9 +41,18 @@ class ClassifierChain:
     terms: np.ndarray
     weights: tuple[np.ndarray, ...]
 
-    def predict(self, texts: pa.Array) -> np.ndarray:
-        """The probabilities of the categories, one row per category."""
-        matrix, inputs = term_matrix(texts, self.terms)[0], [np.ones(len(texts))]
+    def predict(self, texts: pa.Array, passage_tokens: int = PASSAGE_TOKENS) -> np.ndarray:
+        """Per category and text the highest probability: of the whole text, or of a passage."""
+        stream = TermStream(texts, self.terms)
+        counts = np.maximum(1, -(-stream.lengths // passage_tokens))
+        places = ranges(np.zeros_like(counts), counts)
+        passages = (np.repeat(stream.lengths, counts) + places) // np.repeat(counts, counts)
+        by_passage = self._probabilities(stream.matrix(passages))
+        worst = np.maximum.reduceat(by_passage, bounds_of(counts)[:-1], axis=1)
+        return np.maximum(worst, self._probabilities(stream.matrix()))
+
+    def _probabilities(self, matrix: SparseMatrix) -> np.ndarray:
+        inputs = [np.ones(matrix.shape[0])]
         for weights in self.weights:
             inputs.append(sigmoid(matrix.with_columns(np.transpose(inputs)).times(weights)))
         return np.array(inputs[1:])
@@ -105,9 +107,12 @@ def fit_chain(
 def classify(documents: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
     """Add per category ``<category>_probability``, and ``<category>``: is it above ``threshold``?
 
-    Whole texts are read, each row alone and without a shuffle, so repeated rows all stay and null
-    ids do no harm. A null text counts as empty, and a text without terms gets what the constants
-    predict. Added columns replace those of the same name; all others pass through.
+    A text is judged as a whole and passage by passage, and the worst result counts, so that much
+    clean text cannot hide a little abuse.
+
+    Each row is read alone, without a shuffle, so repeated rows all stay and null ids do no harm. A
+    null text counts as empty, and a text without terms gets what the constants predict. Added
+    columns replace those of the same name; all others pass through.
     """
     names = [f"{category}_probability" for category in chain.categories]
 
@@ -137,62 +142,12 @@ def fit_links(
     return tuple(weights), inputs
 
 
-def term_matrix(
-    texts: pa.Array, terms: np.ndarray | None = None
-) -> tuple[SparseMatrix, np.ndarray]:
-    """Per text and term the square root of the term's share of the text's tokens, and the terms.
-
-    Shares do not depend on a text's length, and the root keeps one repeated word from deciding.
-    Terms are 64-bit hashes; unless some are given, all that occur are used.
-    """
-    tokens, owners = _tokens(texts)
-    keys, exists = _terms_of(pc.utf8_lower(tokens.dictionary.cast(pa.large_string())))
-    terms = pd.unique(keys[exists]) if terms is None else terms
-    columns = np.full(keys.shape, -1, np.int32)
-    columns[exists] = pd.Index(terms).get_indexer(keys[exists])
-
-    token_ids = tokens.indices.to_numpy()
-    useful = (columns >= 0).any(axis=1)[token_ids]
-    found, width = columns[token_ids[useful]], max(1, len(terms))
-    occurrences = (owners[useful, None] * width + found)[found >= 0]
-    cells, counts = np.unique(occurrences, return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    shares = counts / np.bincount(owners)[rows]
-    return SparseMatrix(rows, columns, np.sqrt(shares), (len(texts), len(terms))), terms
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The runs of letters and the runs of punctuation, and the text that each is from."""
-    data, bounds = to_bytes(texts)
-    kinds = _BYTE_KINDS[data]
-    # The first bytes, and the lengths, of the typographic marks and symbols outside ASCII.
-    for first_byte, length in ((0xC2, 2), (0xE2, 3)):
-        kinds[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = _MARK
-    is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = kinds[1:] != kinds[:-1]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    visible = kinds[cuts[:-1]] != _SPACE
-    counts = np.diff(np.searchsorted(cuts[:-1][visible], bounds))
-    tokens = from_bytes(data, cuts).filter(visible).dictionary_encode()
-    return tokens, np.repeat(np.arange(len(texts)), counts)
-
-
-def _terms_of(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per token the keys of its beginnings and of itself, and which of them it really has."""
-    data, bounds = to_bytes(tokens)
-    heads = np.pad(data, (0, 8))[bounds[:-1, None] + np.arange(8)].view("<u8")
-    stems = scramble(heads << (64 - 8 * _STEM_BYTES).astype(np.uint64))
-    keys = np.column_stack([stems, fingerprints(tokens)]).view(np.int64)
-    return keys, np.diff(bounds)[:, None] >= [*_STEM_BYTES, 0]
-
-
 def _label_table(labels: pa.ListArray, category_count: int) -> np.ndarray:
     return labels.flatten().to_numpy().reshape(-1, category_count)
 
 
 def _cells(terms: np.ndarray, texts: pa.Array) -> pa.Array:
-    matrix, _ = term_matrix(texts, terms)
+    matrix = TermStream(texts, terms).matrix()
     fields = [matrix.columns.astype(np.int32), matrix.values.astype(np.float32)]
     bounds = bounds_of(np.bincount(matrix.rows, minlength=len(texts)))
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["term", "value"]))
@@ -213,7 +168,8 @@ def _telling_terms(examples: DataFrame, category_count: int, per_category: int)
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches, _SLICE_BYTES):
-            matrix, terms = term_matrix(batch["text"])
+            stream = TermStream(batch["text"])
+            matrix, terms = stream.matrix(), stream.terms
             labels = np.sign(_label_table(batch["labels"], category_count))[matrix.rows]
             members = (matrix.columns[labels[:, category] == label] for category, label in groups)
             counts = (np.bincount(columns, minlength=len(terms)) for columns in members)

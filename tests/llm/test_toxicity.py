@@ -42,6 +42,12 @@ def test_every_category_is_right_on_held_out_documents(spark, chain):
     assert tuples(judged, "doc_id", *CATEGORIES) == [(n, *truth(n)) for n, _ in rows]
 
 
+def test_a_toxic_passage_is_found_at_the_end_of_a_long_clean_text(chain):
+    clean = text_of(1, 80_000)
+    toxic = chain.predict(pa.array([clean, f"{clean} {text_of(5, 300)}"]))[-1] > 0.5
+    assert toxic.tolist() == [False, True]
+
+
 def test_the_last_model_leans_on_the_earlier_ones(chain):
     assert (chain.weights[-1][-2:] > 0).all()
     deaf = chain.weights[-1].copy()
