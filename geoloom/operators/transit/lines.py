@@ -141,7 +141,7 @@ def accepted_lines(
 
 
 def judged_lines(rules: FileRules, lines: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
-    """All lines, typed, each with the ``problems`` that keep it from being accepted, or null."""
+    """All lines, typed. ``problems`` is null for an accepted line, else one entry per test."""
     tests = [(name, name, check, _UNREADABLE) for name, check in rules.checks.items()]
     for column in rules.references:
         marked = known[column].selectExpr("*", f"true AS has_{column}")
@@ -152,7 +152,7 @@ def judged_lines(rules: FileRules, lines: DataFrame, known: Mapping[str, DataFra
         for name, value, check, why in tests
     )
     passes = " AND ".join(check for _, _, check, _ in tests)
-    judged = lines.selectExpr("*", f"if({passes}, NULL, array_compact(array({findings}))) problems")
+    judged = lines.selectExpr("*", f"if({passes}, NULL, array({findings})) AS problems")
     values = (
         f"if(problems IS NULL, {value}, NULL) AS {name}" for name, value in rules.values.items()
     )
@@ -162,7 +162,8 @@ def judged_lines(rules: FileRules, lines: DataFrame, known: Mapping[str, DataFra
 def skipped_lines(rules: FileRules, judged: DataFrame) -> DataFrame:
     """Why lines were skipped: one row per line and offending column, with its ``value``."""
     file_name = f"{literal(rules.name)} AS file_name"
-    return judged.selectExpr(file_name, "load_seq", "feed_id", "inline(problems)")
+    findings = judged.selectExpr(file_name, "load_seq", "feed_id", "inline(problems)")
+    return findings.where("problem IS NOT NULL")
 
 
 def current_rows(rules: FileRules, accepted: DataFrame) -> DataFrame:

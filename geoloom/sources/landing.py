@@ -17,7 +17,7 @@ from geoloom.sources import gtfs_uploads
 from geoloom.sources.feeds import GTFS_FEEDS, QUAKE_FEATURES, Feed
 from geoloom.sources.json_files import check_names, read_downloads
 from geoloom.storage.files import Folder
-from geoloom.storage.scratch import scratch_path
+from geoloom.storage.scratch import scratch_table
 
 UPLOADS_FOLDER = "gtfs"
 
@@ -97,7 +97,5 @@ class Landing:
         """The uploads, unpacked once into a scratch table that each file's reader can prune."""
         with self._unpacking:
             if self._unpacked is None:
-                records, path = self.uploads(), scratch_path(self._spark, "records")
-                records.write.parquet(path, partitionBy="file_name")
-                self._unpacked = self._spark.read.schema(records.schema).parquet(path)
+                self._unpacked = scratch_table(self.uploads(), "records", "file_name")
             return self._unpacked

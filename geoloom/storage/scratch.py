@@ -31,3 +31,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where they outlive any executor."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for readers that need few of the columns."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
