@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from geoloom.functions.expressions import columns
 from geoloom.llm import buckets, minhash, tiles
 from geoloom.llm.buckets import PART_TEXTS
+from geoloom.llm.expressions import valid_text, with_fields
 from geoloom.llm.groups import salted_look_up
 from geoloom.llm.minhash import Similarity
-from geoloom.llm.tasks import over_texts, valid_text, with_fields
+from geoloom.llm.tasks import over_texts
 from geoloom.llm.text import from_bytes
 from geoloom.operators.components import connected_components
 from geoloom.operators.joins import broadcast_if_few, look_up

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.expressions import columns
 from geoloom.functions.sampling import DEFAULT_SEED, random_share
-from geoloom.llm.text import WORD
+from geoloom.llm.expressions import WORD
 from geoloom.operators.joins import broadcast_if_few
 from geoloom.operators.ordering import number_rows
 from geoloom.session import split_skewed_joins

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.sampling import DEFAULT_SEED, random_rank
+from geoloom.llm.expressions import with_fields
 from geoloom.llm.piece_lattice import PieceLattice
-from geoloom.llm.tasks import limit_batches, over_texts, per_worker, with_fields
+from geoloom.llm.tasks import limit_batches, over_texts, per_worker
 
 
 def sample_pieces(

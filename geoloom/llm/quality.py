@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from geoloom.functions.expressions import literal, record
 from geoloom.functions.sampling import DEFAULT_SEED
 from geoloom.llm.decision_list import DecisionList, learn_decision_list
+from geoloom.llm.expressions import WORD, with_fields
 from geoloom.llm.samples import labelled_sample
-from geoloom.llm.tasks import with_fields
-from geoloom.llm.text import WORD
 
 MAX_EXAMPLES = 20_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.sampling import random_share
-from geoloom.llm.tasks import valid_text
+from geoloom.llm.expressions import valid_text
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.llm.arrays import portions
+from geoloom.llm.expressions import valid_text
 from geoloom.llm.text import text_sizes
 
 BATCH_BYTES = 4 << 20
@@ -35,11 +36,6 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
     return built
 
 
-def valid_text(name: str) -> Column:
-    """A text column with U+FFFD for bytes that are not UTF-8, which Spark lets through."""
-    return F.make_valid_utf8(name).alias(name)
-
-
 def over_texts(
     rows: DataFrame,
     kernel: Callable[..., pa.Array],
@@ -57,11 +53,3 @@ def over_texts(
 
     # The mark keeps the optimizer from running the kernel again for a filter on its result.
     return F.arrow_udf(in_slices, data_type).asNondeterministic()(valid_text(text), *others)
-
-
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Append the fields of a struct, computed once. They replace columns of the same names."""
-    fields = F.inline(F.array(record))
-    names = {name.lower() for name in rows.select(fields).columns}
-    kept = (name.replace("`", "``") for name in rows.columns if name.lower() not in names)
-    return rows.select(*(f"`{name}`" for name in kept), fields)

@@ -1,4 +1,4 @@
-"""What a word is, and the handling of whole batches of text inside Python tasks."""
+"""Handling whole batches of text inside Python tasks."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -8,12 +8,8 @@ import pyarrow as pa
 import xxhash
 from pyarrow import compute as pc
 
-from geoloom.functions.expressions import literal
 from geoloom.llm.arrays import portions
 
-# A word is a run of anything but ASCII white space.
-WORD = literal(r"[^\x20\x09-\x0D]+")
-
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.sampling import DEFAULT_SEED
 from geoloom.llm.arrays import bounds_of, ranges
+from geoloom.llm.expressions import with_fields
 from geoloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from geoloom.llm.samples import labelled_sample
-from geoloom.llm.tasks import limit_batches, over_texts, with_fields
+from geoloom.llm.tasks import limit_batches, over_texts
 from geoloom.llm.terms import TermStream
 from geoloom.llm.text import rebatch
 from geoloom.operators.versions import union_all
