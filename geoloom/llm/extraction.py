@@ -136,11 +136,15 @@ def _markup_evidence(blocks: list[Block]) -> list[float]:
 
 
 def _article_level(blocks: list[Block]) -> int:
-    """The surest mark that covers a fair part of the prose. A titled article always counts."""
+    """The surest mark that covers a fair part of the prose, or a title with its paragraphs.
+
+    A titled article always counts.
+    """
     total = sum(block.prose for block in blocks)
     for level in sorted({block.box.article_level for block in blocks}, reverse=True):
         covered = [block for block in blocks if block.box.article_level >= level]
-        is_titled = level == page_blocks.ARTICLE and any(block.box.tag == "h1" for block in covered)
+        has_body = level == page_blocks.ARTICLE or sum(each.is_paragraph for each in covered) > 1
+        is_titled = has_body and any(block.box.tag == "h1" for block in covered)
         if is_titled or 4 * sum(block.prose for block in covered) >= total:
             return level
     return page_blocks.UNMARKED

@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -18,6 +19,8 @@ _SILENT_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+# Elements that hold the whole page, and so single out nothing. The root has no tag.
+_PAGE_TAGS = ("", "html", "body")
 # The open elements that a start tag ends. Any block also ends an open paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -39,6 +42,14 @@ _FURNITURE_WORDS = frozenset(
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending "
     "widget widgets".split()
 )
+# Whole headings or labels that announce furniture, in English, Spanish, French and German.
+_ANNOUNCEMENT = re.compile(
+    r"(?:\d+ (?:replies|responses|respuestas|réponses|antworten)"
+    r"|(?:\d+ |reader |user )?(?:comments?|comentarios?|commentaires?|kommentare?)"
+    r"|leave a (?:comment|reply)|read next|related (?:articles|posts|stories)"
+    r"|advertisement|publicidad|publicité|anzeige)[\d ():]*",
+    re.IGNORECASE,
+)
 # How surely a tag, or such a word, marks the article.
 UNMARKED, CONTENT_NAME, MAIN_REGION, ARTICLE_NAME, ARTICLE = range(5)
 _ARTICLE_TAGS = {"article": ARTICLE, "main": MAIN_REGION}
@@ -53,11 +64,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Furniture with more prose than this, and with most of the page, may really be a wrapper.
 _WRAPPER_CHARS = 500
+# The least prose that is a paragraph rather than a byline, and the most that may be only a lead.
+_PARAGRAPH_CHARS = 80
+_LEAD_CHARS = 600
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``prose`` counts the characters in it that are not link text."""
+    """An element. ``prose`` counts the characters in it that are not link text.
+
+    ``article_mark`` is the tag or the class by which the element itself claims to be an article.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -67,11 +84,20 @@ class Element:
     in_link: bool = False
     furniture: bool = False
     article_level: int = UNMARKED
+    article_mark: str | None = None
+    first_block: int = 0
     prose: int = 0
     holds_title: bool = False
     holds_main: bool = False
     in_core: bool = False
 
+    def lineage(self) -> Iterator["Element"]:
+        """This element and all around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True)
 class Block:
@@ -86,6 +112,11 @@ class Block:
         """The characters that are not link text."""
         return round(len(self.text) * (1 - self.link_share))
 
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether this is running text."""
+        return self.prose >= _PARAGRAPH_CHARS and self.box.tag not in HEADINGS
+
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space reduced to one space."""
@@ -93,9 +124,16 @@ def read_blocks(html: str) -> list[Block]:
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_block()
-    _settle_furniture(reader.elements, reader.blocks)
-    _mark_core(reader.elements, reader.blocks)
-    return reader.blocks
+    elements, blocks = reader.elements, reader.blocks
+    headline = _headline(blocks, reader.title)
+    _sum_up(elements, blocks)
+    _mark_announced(blocks)
+    if headline:
+        _single_out_story(elements, blocks, headline)
+    _settle_furniture(elements)
+    _box_loose_text(elements, blocks)
+    _mark_core(elements, blocks, headline)
+    return blocks
 
 
 class _BlockReader(HTMLParser):
@@ -103,7 +141,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         root = Element("")
         root.box = root
-        self.elements, self.blocks = [root], []
+        self.elements, self.blocks, self.title = [root], [], ""
         self._current, self._open = root, Counter()
         self._parts, self._link_chars = [], 0
 
@@ -125,6 +163,7 @@ class _BlockReader(HTMLParser):
         if (tag in _BLOCK_TAGS or element.furniture) and not element.silent:
             self.end_block()
             element.box = element
+        element.first_block = len(self.blocks)
         self.elements.append(element)
         self._current = element
         self._open[tag] += 1
@@ -141,6 +180,8 @@ class _BlockReader(HTMLParser):
             self._parts.append(data)
             if self._current.in_link:
                 self._link_chars += len(data.strip())
+        elif self._current.tag == "title" and not self._current.parent.silent:
+            self.title += data
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
@@ -176,6 +217,7 @@ def _read_marks(element: Element, attributes: dict[str, str | None]) -> None:
     own_level = _ARTICLE_TAGS.get(tag) or _ARTICLE_TAGS.get(attributes.get("role"), UNMARKED)
     element.article_level = max(element.parent.article_level, own_level)
     element.holds_title, element.holds_main = tag == "h1", own_level == MAIN_REGION
+    element.article_mark = "article" if own_level == ARTICLE else None
     if attributes:
         element.in_link |= tag == "a" and "href" in attributes
         style = attributes.get("style") or ""
@@ -184,22 +226,68 @@ def _read_marks(element: Element, attributes: dict[str, str | None]) -> None:
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
         words.add((attributes.get("itemprop") or "").lower())
         # Inside code, a class such as "comment" only colours the syntax.
-        if tag not in ("html", "body") and element.box.tag != "pre":
+        if tag not in _PAGE_TAGS and element.box.tag != "pre":
             marks |= words & _FURNITURE_WORDS
-            levels = (_ARTICLE_WORDS.get(word, UNMARKED) for word in words)
-            element.article_level = max(element.article_level, *levels)
+            if _ANNOUNCEMENT.fullmatch(attributes.get("aria-label") or ""):
+                marks.add("label")
+            named_level = max(_ARTICLE_WORDS.get(word, UNMARKED) for word in words)
+            element.article_level = max(element.article_level, named_level)
+            if named_level >= ARTICLE_NAME:
+                element.article_mark = element.article_mark or attributes.get("class")
     # A header in there belongs to the article, not to the page.
     element.furniture = bool(marks - {"header"} if element.article_level >= MAIN_REGION else marks)
 
 
-def _settle_furniture(elements: list[Element], blocks: list[Block]) -> None:
-    """Hand the furniture mark down, except from elements that turn out to wrap the article."""
+def _headline(blocks: list[Block], title: str) -> Element | None:
+    """The page's only ``h1``, or else the only one that starts as the page's ``title`` does."""
+    found = [block for block in blocks if block.box.tag == "h1" and block.prose]
+    if len(found) > 1 and (title := " ".join(title.split())):
+        found = [block for block in found if title.startswith(block.text[: len(title)])]
+    return found[0].box if len(found) == 1 else None
+
+
+def _sum_up(elements: list[Element], blocks: list[Block]) -> None:
     for block in blocks:
         block.box.prose += block.prose
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
         element.parent.holds_title |= element.holds_title
         element.parent.holds_main |= element.holds_main
+
+
+def _mark_announced(blocks: list[Block]) -> None:
+    """A section that opens with a heading such as "12 comments" is furniture."""
+    for at, block in enumerate(blocks):
+        if at and block.box.tag in HEADINGS and _ANNOUNCEMENT.fullmatch(block.text):
+            section = block.box.parent
+            if section.first_block == at and not (section.holds_title or section.article_mark):
+                section.furniture = True
+
+
+def _single_out_story(elements: list[Element], blocks: list[Block], headline: Element) -> None:
+    """An article with the headline and a paragraph is the story, whatever wraps it.
+
+    Articles with the same mark at another depth, inside it or not, are comments and teasers.
+    Those at its own depth may continue it.
+    """
+    story = next((each for each in headline.parent.lineage() if each.article_mark), None)
+    if not story:
+        return
+    namesakes = (each for each in elements if each.article_mark == story.article_mark)
+    rivals = {each for each in namesakes if each.depth != story.depth and not each.holds_title}
+    own = {story}
+    for element in elements:
+        if element.parent in own and element not in rivals:
+            own.add(element)
+    if any(block.box in own and block.is_paragraph for block in blocks):
+        for rival in rivals:
+            rival.furniture = True
+        for wrapper in story.lineage():
+            wrapper.furniture = False
+
+
+def _settle_furniture(elements: list[Element]) -> None:
+    """Hand the furniture mark down, except from elements that turn out to wrap the article."""
     for element in elements[1:]:
         if element.furniture:
             large = element.prose > max(_WRAPPER_CHARS, elements[0].prose / 2)
@@ -208,16 +296,35 @@ def _settle_furniture(elements: list[Element], blocks: list[Block]) -> None:
         element.furniture |= element.parent.furniture
 
 
-def _mark_core(elements: list[Element], blocks: list[Block]) -> None:
-    """Mark all that lies in the element whose children and grandchildren hold the most prose."""
-    scores = Counter()
+def _box_loose_text(elements: list[Element], blocks: list[Block]) -> None:
+    """Give bare text beside a title a box of its own, which makes it the title's sibling."""
+    for block in blocks:
+        if (box := block.box).holds_title and box.tag != "h1":
+            block.box = replace(box, parent=box, depth=box.depth + 1, holds_title=False)
+            elements.append(block.box)
+
+
+def _mark_core(elements: list[Element], blocks: list[Block], headline: Element | None) -> None:
+    """Mark all that lies in the element whose children and grandchildren hold the most prose.
+
+    One in which the headline stands beside a body of text comes first, and is as good as named.
+    """
+    scores, body = Counter(), []
     for block in blocks:
         if not block.box.furniture:
             holder = block.box.parent or block.box
+            if headline and holder is headline.parent and block.is_paragraph:
+                body.append(block.prose)
             scores[holder] += block.prose
-            scores[holder.parent or holder] += block.prose / 2
+            if holder.parent:
+                scores[holder.parent] += block.prose / 2
     if scores:
-        core = max(scores, key=lambda each: scores[each] * (1.5 if each.holds_title else 1))
+        titled = {each for each in scores if each.holds_title and each.tag not in _PAGE_TAGS}
+        core = max(scores, key=lambda each: scores[each] * (1.5 if each in titled else 1))
+        if (len(body) > 1 or sum(body) > _LEAD_CHARS) and headline.parent in titled:
+            core = headline.parent
+            core.article_level = max(core.article_level, CONTENT_NAME)
         core.in_core = True
         for element in elements[1:]:
             element.in_core |= element.parent.in_core
+            element.article_level = max(element.article_level, element.parent.article_level)

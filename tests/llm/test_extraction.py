@@ -46,7 +46,27 @@ LAYOUTS = {
     "a vague wrapper": f"<div id=content><div>{LINKS}</div><div>{BODY}</div></div><p>Imprint</p>",
     "no hints": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>© Example 2024</div>",
     "a table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
+    "nothing but the body": f"<div>{LINKS}</div>{BODY}<div><a href=/a>Imprint</a></div>",
+    "unmarked comments": f"<div>{BODY}</div><div>" + f"<div><b>ann</b><p>{OTHER}</div>" * 12,
+    "a long unmarked column": f"<div>{BODY}</div><div>" + f"<p>{OTHER}" * 12,
+    "announced comments": f"<main><div>{BODY}</div><div><h3>Kommentare (1)</h3><p>{OTHER}",
+    "announced links": f"<article>{BODY}<div><h3>Read next</h3>{LINKS}</div></article>",
+    "a labelled advert": f"<article>{BODY}<div aria-label=Advertisement>{OTHER}</div></article>",
+    "teasers as articles": f"<article>{BODY}</article><div><article><p>{OTHER}</article></div>",
+    "comments as inner articles": f"<article>{BODY}" + f"<article><p>{OTHER}</article>" * 9,
+    "comments named like the post": f"<div class=post>{BODY}</div><div><div class=post>{OTHER}",
+    "a state in the article's class": (
+        f"<article class='post comments-open'>{BODY}</article><div id=comments>{OTHER * 6}"
+    ),
+    "line breaks for paragraphs": (
+        f"<div><h1>A title</h1>{FIRST}<br>Part two<br>Yes.<br>{SECOND}</div><div>{OTHER}</div>"
+    ),
+    "an article in two halves": (
+        f"<div class=post>{BODY.replace('<h2>', '</div><p class=ad>Buy</p><div class=post><h2>')}"
+    ),
+    "an article inside its title's": f"<article>{BODY.replace('</h1>', '</h1><article>')}",
 }
+FRAGMENTS = sorted(set(re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS.values()))))
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -68,6 +88,16 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}") == CONTENT
 
 
+def test_the_page_title_tells_which_heading_is_the_headline():
+    others = "<div><h1>Letters</h1>" + f"<p>{OTHER}</p>" * 9 + "</div>"
+    assert main_text(f"<title> A title | Site</title>{others}<div>{BODY}</div>") == CONTENT
+
+
+def test_a_heading_within_the_story_announces_nothing():
+    for part in ("<h2>Comments</h2>", "<section><h2>Comments in code</h2>"):
+        assert main_text(f"<article>{BODY}{part}<p>{OTHER}").endswith(OTHER)
+
+
 def test_neighbours_carry_a_doubtful_block():
     page = f"<div><p>{FIRST}</p><p>See <a href=x>this</a></p><p>{SECOND}</p></div>"
     assert main_text(page) == f"{FIRST} See this {SECOND}"
@@ -90,6 +120,13 @@ def test_markup_within_an_article(inside, text):
     assert main_text(f"<article>{inside}</article>") == text
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
+def test_any_jumble_of_markup_gives_only_visible_words(parts):
+    visible = iter("".join(part for part in parts if part[0] != "<").replace(" ", ""))
+    assert all(letter in visible for letter in main_text("".join(parts)).replace(" ", ""))
+
+
 def test_very_long_and_very_deep_pages():
     for repeated in ("<p>x</p><nav>no</nav>", "<div>x"):
         assert main_text("<article>" + repeated * 20_000) == " ".join("x" * 20_000)
