@@ -3,19 +3,20 @@
 import base64
 import hashlib
 import re
-import zlib
 from collections.abc import Iterator, Mapping
-from io import BytesIO
 from typing import BinaryIO, NamedTuple
 
-_GZIP_START = b"\x1f\x8b\x08"
-_RECORD_START = re.compile(re.escape(_GZIP_START) + rb"|WARC/1\.[01]\r\n")
+from geoloom.llm.gzip_members import GZIP_START, WINDOW_BYTES, Member
+
+_RECORD_START = re.compile(re.escape(GZIP_START) + rb"|WARC/1\.[01]\r\n")
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):(.*)\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 13
+# A header line that is longer than this is damage, such as a run of zeros.
+_LINE_BYTES = 16 << 20
 
 
 class Record(NamedTuple):
@@ -52,25 +53,29 @@ def render_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return _VERSION_LINES[-1] + "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(source: BinaryIO, size: int) -> Iterator[Record | Gap]:
+def salvage(
+    source: BinaryIO, size: int, window_bytes: int = WINDOW_BYTES
+) -> Iterator[Record | Gap]:
     """All intact records of a file, plain or gzipped, and the gaps between them, in file order.
 
     A record must pass its gzip checksum, have a well-formed header, end where it says, and match
-    its digests. After a failure the search goes on at the next gzip member or version line.
-    Together the records and gaps cover every byte. One record or gzip member is held at a time.
+    its digests. After a failure the search goes on at the next gzip member or version line. Where
+    a damaged member holds many records, their block digests stand in for its checksum.
+
+    Together the records and gaps cover every byte. One record is held at a time, and a few times
+    ``window_bytes`` of a member's content, so a file that was gzipped as a whole is streamed too.
     """
     position, damage = 0, None
     while position < size:
         try:
-            records = _read_at(source, position, size)
+            for entry in _read_at(source, position, size, window_bytes):
+                if damage:
+                    yield damage._replace(length=entry.offset - damage.offset)
+                yield entry
+                position, damage = entry.offset + entry.length, None
         except _Damaged as failure:
             damage = damage or Gap(position, 0, str(failure))
             position = _next_start(source, position + 1, size)
-            continue
-        if damage:
-            yield damage._replace(length=position - damage.offset)
-        yield from records
-        position, damage = position + records[0].length, None
     if damage:
         yield damage._replace(length=size - damage.offset)
 
@@ -84,31 +89,40 @@ def _next_start(source: BinaryIO, position: int, size: int) -> int:
     return size
 
 
-def _read_at(source: BinaryIO, position: int, size: int) -> list[Record | Gap]:
+def _read_at(
+    source: BinaryIO, position: int, size: int, window_bytes: int
+) -> Iterator[Record | Gap]:
+    """What starts here. A damaged member first gives what can be rescued, and then fails."""
     source.seek(position)
-    is_member = source.read(len(_GZIP_START)) == _GZIP_START
-    source.seek(position)
-    if not is_member:
-        return [_read_record(source, position, size)]
-    content, length = _inflate(source)
-    if not content:
-        raise _Damaged("empty gzip member")
-    inside = salvage(BytesIO(content), len(content))
-    return [entry._replace(offset=position, length=length) for entry in inside]
-
-
-def _inflate(source: BinaryIO) -> tuple[bytes, int]:
-    """The content of the gzip member that starts here, and the member's own length."""
-    inflater, parts, consumed = zlib.decompressobj(wbits=31), [], 0
-    while not inflater.eof:
-        if not (chunk := source.read(_READ_BYTES)):
-            raise _Damaged("truncated gzip member")
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error:
-            raise _Damaged("corrupt gzip member") from None
-        consumed += len(chunk)
-    return b"".join(parts), consumed - len(inflater.unused_data)
+    if source.read(len(GZIP_START)) != GZIP_START:
+        source.seek(position)
+        yield _read_record(source, position, size)
+        return
+    member = Member(source, position, window_bytes)
+    if usable := _proven_bytes(member) if member.problem else member.size:
+        length = member.length_of(usable) if member.problem else member.length
+        for entry in salvage(member.open(), usable, window_bytes):
+            if member.problem and not _is_proven(entry):
+                yield Gap(position, length, member.problem)
+            else:
+                yield entry._replace(offset=position, length=length)
+    if member.problem or not usable:
+        raise _Damaged(member.problem or "empty gzip member")
+
+
+def _proven_bytes(member: Member) -> int:
+    """Where a damaged member's last record ends that has a block digest and a record after it."""
+    content, end = member.open(), 0
+    for record in filter(_is_proven, salvage(content, member.size, member.window_bytes)):
+        content.seek(record.offset + record.length)
+        if content.read(len(_VERSION_LINES[0])) in _VERSION_LINES:
+            end = record.offset + record.length
+    return end
+
+
+def _is_proven(entry: Record | Gap) -> bool:
+    label = entry.fields.get("warc-block-digest", "") if isinstance(entry, Record) else ""
+    return label.lower().partition(":")[0] in _DIGEST_ALGORITHMS
 
 
 def _read_record(source: BinaryIO, position: int, size: int) -> Record:
@@ -140,7 +154,7 @@ def _read_fields(source: BinaryIO) -> dict[str, str]:
     if source.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
         raise _Damaged("no version line")
     fields, name = {}, None
-    while (line := source.readline()) != b"\r\n":
+    while (line := source.readline(_LINE_BYTES)) != b"\r\n":
         if name and line.startswith((b" ", b"\t")):
             fields[name] += " " + line.strip().decode(errors="replace")
             continue

@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from io import BytesIO
 
 import pytest
@@ -79,6 +81,48 @@ def test_forms_that_other_writers_use():
     assert folded.fields["note"] == "two lines"
 
 
+@pytest.mark.parametrize("window_bytes", [1, 97, len(record(PAYLOADS[0]))])
+def test_the_window_size_changes_nothing(window_bytes):
+    records = [record(each) for each in PAYLOADS]
+    whole = gzip.compress(b"".join([*records[:3], b"junk", *records[3:]]))
+    content = whole + gzip.compress(records[0]) + whole[:-60]
+    assert list(salvage(BytesIO(content), len(content), window_bytes)) == entries(content)
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.sampled_from([0, 1, 9]), st.integers(9, 2500))
+def test_a_cut_off_file_that_was_gzipped_whole_keeps_its_earlier_records(level, lost):
+    whole = gzip.compress(b"".join(map(record, PAYLOADS)), level)
+    content = whole[: max(3, len(whole) - lost)]
+    begun = zlib.decompressobj(wbits=31).decompress(content).count(b"WARC/1.1\r\n")
+    found = entries(content)
+
+    payloads = [each.payload for each in found if isinstance(each, Record)]
+    assert payloads == PAYLOADS[: len(payloads)] and len(payloads) >= begun - 1
+    assert "truncated gzip member" in outline(content)
+    places = sorted({each[:2] for each in found})
+    ends = bounds_of([length for _, length in places]).tolist()
+    assert ends == [*(offset for offset, _ in places), len(content)]
+
+
+def test_in_a_damaged_member_only_a_digest_proves_a_record():
+    unproven = record(b"b").replace(b"WARC-Block-Digest", b"Note")
+    member = gzip.compress(record(b"a") + unproven + record(b"c") + record(b"d"))
+    assert outline(member) == [b"a", b"b", b"c", b"d"]
+    assert outline(member[:-4]) == [b"a", "truncated gzip member", b"c", "truncated gzip member"]
+
+
+def test_a_large_member_is_not_held_in_memory():
+    content = gzip.compress(record(bytes(100_000)) * 600)
+    tracemalloc.start()
+    try:
+        sizes = [len(each.payload) for each in salvage(BytesIO(content), len(content), 1 << 20)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [100_000] * 600 and peak < sum(sizes) / 5
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_pages_round_trip(spark, tmp_path, compressed):
     htmls = [*ODD_TEXTS[1:], "\r\n\r\nWARC/1.1\r\n", prose(1, 300_000)]
