@@ -1,6 +1,7 @@
 """Sampled SentencePiece segmentations: their distribution, their seeds and their decoding."""
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,39 @@ def test_each_segmentation_is_drawn_with_its_share_of_the_weight(lattice, proces
         assert abs(drawn[path] - expected) < 5 * math.sqrt(expected) + 2
 
 
+def unigram_model(probabilities: dict[str, float]) -> bytes:
+    """A made-up unigram model with byte fallback, in the wire format of a model file."""
+
+    def piece(name: str, score: float, kind: int) -> bytes:
+        text = name.encode()
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{b:02X}>", 0, byte) for b in range(256))]
+    pieces += [piece(name, math.log(share), normal) for name, share in probabilities.items()]
+    byte_fallback = b"\x12\x03\x98\x02\x01"
+    return b"".join(pieces) + byte_fallback
+
+
+def test_a_unigram_model_is_sampled_by_its_own_probabilities():
+    shares = {"▁": 0.2, "a": 0.25, "b": 0.15, "ab": 0.12, "▁a": 0.18, "ba": 0.07, "aba": 0.03}
+    model, draws = unigram_model(shares), 60_000
+    processor = SentencePieceProcessor(model_proto=model)
+    texts, seeds = pa.array(["abab"] * draws), np.arange(draws)
+    drawn = Counter(map(tuple, PieceLattice(model, alpha=1).sample(texts, seeds).tolist()))
+    weights = {
+        path: math.prod(shares[processor.id_to_piece(piece)] for piece in path)
+        for path in segmentations(processor, "▁abab")
+    }
+    assert set(drawn) == set(weights)
+    for path, weight in weights.items():
+        expected = draws * weight / sum(weights.values())
+        assert abs(drawn[path] - expected) < 5 * math.sqrt(expected)
+    best = PieceLattice(model, alpha=500).sample(pa.array(["abab bañ"]), seeds[:1])
+    assert best.tolist() == [processor.encode("abab bañ")]
+
+
 def test_a_large_alpha_gives_the_best_segmentation(model, processor):
     sharp = PieceLattice(model.read_bytes(), alpha=500)
     paths = segmentations(processor, "▁unfathomed")
