@@ -33,18 +33,28 @@ def build_session(
     return builder.getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Apply those of the skew settings that the session has not set itself."""
-    for setting, value in SKEW_SETTINGS.items():
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    """Apply those of the settings that the session has not set itself."""
+    for setting, value in settings.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have Spark split hot join keys, unless the session says otherwise."""
+    set_defaults(spark, SKEW_SETTINGS)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of tasks that keeps all cores busy, and is no less than that of a shuffle."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that short ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -38,8 +38,11 @@ def read_csv(text: DataFrame, file: str, wanted: Column) -> DataFrame:
     )
     lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS place"))
     splits = materialize(_splits(lines, wanted))
-    split_count, odd_lines, width = splits.selectExpr(
-        "count(*)", "sum(odd_lines)", "greatest(max(array_max(positions)), 1)"
+    split_count, odd_lines, width, most_wanted = splits.selectExpr(
+        "count(*)",
+        "sum(odd_lines)",
+        "greatest(max(array_max(positions)), 1)",
+        "greatest(max(size(positions)), 1)",
     ).first()
     numbered = (
         lines.join(broadcast_if_few(splits, split_count), ["file", "split"])
@@ -52,7 +55,10 @@ def read_csv(text: DataFrame, file: str, wanted: Column) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in names)
     record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
     parsed = f"""from_csv({record}, '{schema}', map('escape', '"'))"""
-    chosen = f"transform(positions, at -> elt(at + 1, string(NULL), {', '.join(names)}))"
+    # Spelled out place by place, because Spark generates no code for a lambda.
+    places = (f"get(positions, {at}) + 1" for at in range(most_wanted))
+    values = (f"elt({place}, string(NULL), {', '.join(names)})" for place in places)
+    chosen = f"slice(array({', '.join(values)}), 1, size(positions))"
     return records.selectExpr("*", f"inline(array({parsed}))").selectExpr(
         "file", "line_no", f"if(line IS NULL, NULL, {chosen}) AS fields"
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geoloom.functions.expressions import constant, literal
 from geoloom.functions.file_names import ROWS_PER_STAMP, stamp_number
 from geoloom.operators.joins import broadcast_if_few
+from geoloom.session import full_width, set_defaults
 from geoloom.sources.archives import unpack
 from geoloom.sources.csv_files import read_csv
 from geoloom.sources.feeds import GTFS_COLUMNS, GTFS_FEEDS
@@ -32,6 +33,9 @@ _HEADERS = {
 }
 _LISTING = pa.schema({"name": pa.string(), "is_archive": pa.bool_(), "changed_s": pa.int64()})
 
+# Left unset, Spark starts a task for every folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # An upload's name: the feed, an optional stamp, and up to two extensions as in ".tar.gz".
 _UPLOAD_NAME = "^(.*?)(?:_([0-9][0-9T_-]*))?(?:[.][a-zA-Z][a-zA-Z0-9]{1,3}){0,2}$"
 
@@ -100,6 +104,7 @@ def _identified(uploads: DataFrame) -> DataFrame:
 
 def _read_members(spark: SparkSession, folders: list[Folder]) -> DataFrame:
     """The records of the files ``<folder>/<name>/<file_name>.txt``."""
+    set_defaults(spark, {_LISTING_TASKS: full_width(spark)})
     known_names = "{" + ",".join(_HEADERS) + "}"
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=known_names)
     text = reader.text([folder.path for folder in folders], lineSep="\n")
