@@ -62,6 +62,10 @@ _ARTICLE_WORDS = {
 _DESCRIPTIVE = re.compile(r"(?<![a-zA-Z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[a-zA-Z]")
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+# Python refuses to read very long numbers. Eight digits already lie beyond all characters.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Furniture with more prose than this, and with most of the page, may really be a wrapper.
 _WRAPPER_CHARS = 500
 # The least prose that is a paragraph rather than a byline, and the most that may be only a lead.
@@ -121,7 +125,7 @@ class Block:
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space reduced to one space."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\ufeff"))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_block()
     elements, blocks = reader.elements, reader.blocks
@@ -187,6 +191,16 @@ class _BlockReader(HTMLParser):
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def close(self) -> None:
+        """Drop a tag or comment that never ends, which the base class may read as text in quadratic
+        time. A tag with an unclosed quote, of which there are two kinds, ends at its bracket."""
+        for _ in range(2):
+            if _TAG_START.match(self.rawdata):
+                rest, self.rawdata = self.rawdata.partition(">")[2], ""
+                self.feed(rest)
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+
     def end_block(self) -> None:
         """Turn the text gathered so far into a block."""
         if self._parts:

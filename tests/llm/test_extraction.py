@@ -114,6 +114,7 @@ def test_neighbours_carry_a_doubtful_block():
         ("<header><h1>Title</h1></header><p><a href=x>All link</a></p>", "Title All link"),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("</div></b>a <![odd[ b ]]> c < d", "a c < d"),
+        ("""<p>a <a href='x>b</a></p><p>c <i title="y>d</i></p><p>e""", "a b c d e"),
     ],
 )
 def test_markup_within_an_article(inside, text):
@@ -127,6 +128,16 @@ def test_any_jumble_of_markup_gives_only_visible_words(parts):
     assert all(letter in visible for letter in main_text("".join(parts)).replace(" ", ""))
 
 
+@pytest.mark.parametrize("start", ["<a ", "<!--", "</", "<?", '<a b="', "<!-- >"])
+def test_markup_that_never_ends_is_dropped(start):
+    assert main_text("<article><p>kept" + start * 50_000) == "kept"
+
+
+def test_overlong_character_references():
+    zeros, ones = "0" * 5000, "1" * 5000
+    assert main_text(f"<article>&#{zeros}65; &#{ones}; &#{zeros};") == "A \ufffd \ufffd"
+
+
 def test_very_long_and_very_deep_pages():
     for repeated in ("<p>x</p><nav>no</nav>", "<div>x"):
         assert main_text("<article>" + repeated * 20_000) == " ".join("x" * 20_000)
