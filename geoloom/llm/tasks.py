@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from geoloom.llm.arrays import portions
 from geoloom.llm.expressions import valid_text
 from geoloom.llm.text import text_sizes
+from geoloom.session import set_defaults
 
 BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -19,8 +20,7 @@ def limit_batches(spark: SparkSession) -> None:
 
     They live outside the heap, on both sides, where Spark can neither count nor spill them.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    set_defaults(spark, {_BATCH_SETTING: BATCH_BYTES})
 
 
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
