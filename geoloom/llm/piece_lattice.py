@@ -5,16 +5,20 @@ between two nodes. The forward pass sums the weights of all paths to each node.
 then draws one edge after the other, which gives each whole path exactly its share of the weight.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from geoloom.llm.arrays import bounds_of, scramble
+from geoloom.llm.arrays import bounds_of, ranges, scramble
 from geoloom.llm.text import from_bytes, to_bytes
 
 _NONE = -1
+# Stretches advance together while this many are left. For fewer, a plain loop is faster.
+_MANY = 16
 
 
 class PieceLattice:
@@ -72,13 +76,17 @@ class PieceLattice:
         origins = np.repeat(origins, np.diff(np.searchsorted(cuts, bounds)))
         nodes, places = last_nodes[stretches.indices.to_numpy()], cuts[1:]
         ending_at = np.full(len(data) + 1, _NONE, np.int32)
-        while len(nodes):
-            draws = (scramble(origins + places.view(np.uint64)) >> 11) * 2.0**-53
-            pieces = self._draw_edges(longest, totals, nodes, draws)
+        while len(nodes) >= _MANY:
+            pieces = self._draw_edges(longest, totals, nodes, _draws(origins, places))
             ending_at[places] = pieces
             nodes, places = nodes - self._lengths[pieces], places - self._lengths[pieces]
             going = np.flatnonzero(longest[nodes] != _NONE)
             nodes, places, origins = nodes[going], places[going], origins[going]
+        for node, place, origin in zip(nodes, places, origins):
+            back = np.arange(place - cuts[np.searchsorted(cuts, place) - 1])
+            pieces = self._draw_edges(longest, totals, node - back, _draws(origin, place - back))
+            visited = _walk(self._lengths[pieces])
+            ending_at[place - visited] = pieces[visited]
         ends = np.flatnonzero(ending_at != _NONE)
         offsets = np.searchsorted(ends, bounds, "right")
         return pa.ListArray.from_arrays(offsets, ending_at[ends], mask=texts.is_null())
@@ -104,15 +112,30 @@ class PieceLattice:
         totals = np.zeros(len(longest))
         by_size = np.argsort(sizes)
         starts, ascending = first_nodes[by_size], sizes[by_size]
-        for offset in range(1, sizes.max(initial=0) + 1):
+        together = ascending[-_MANY] if len(sizes) >= _MANY else 0
+        for offset in range(1, together + 1):
             nodes = starts[np.searchsorted(ascending, offset) :] + offset
             pieces = longest[nodes]
             totals[nodes] = self._through(totals, nodes, pieces)
             while len(more := np.flatnonzero((pieces := self._next_shorter[pieces]) != _NONE)):
                 nodes, pieces = nodes[more], pieces[more]
                 totals[nodes] = np.logaddexp(totals[nodes], self._through(totals, nodes, pieces))
+        left = ranges(first_nodes + together + 1, np.maximum(sizes - together, 0))
+        self._filter_singly(longest, totals, left)
         return longest, totals, first_nodes + sizes
 
+    def _filter_singly(self, longest: np.ndarray, totals: np.ndarray, nodes: np.ndarray) -> None:
+        """Fill in the ``totals`` of ascending ``nodes``, one after the other."""
+        arrays = (longest, totals, self._lengths, self.log_weights, self._next_shorter)
+        longest, totals, lengths, log_weights, next_shorter = map(memoryview, arrays)
+        for node in memoryview(nodes):
+            piece, total = longest[node], -math.inf
+            while piece != _NONE:
+                path = totals[node - lengths[piece]] + log_weights[piece]
+                total = max(total, path) + math.log1p(math.exp(-abs(total - path)))
+                piece = next_shorter[piece]
+            totals[node] = total
+
     def _longest_pieces(self, byte_before: np.ndarray, has_byte: np.ndarray) -> np.ndarray:
         longest = np.where(has_byte, self._byte_ids[byte_before], _NONE)
         nodes = np.flatnonzero(has_byte)
@@ -145,6 +168,19 @@ class PieceLattice:
         return chosen
 
 
+def _draws(origins: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (scramble(origins + places.view(np.uint64)) >> 11) * 2.0**-53
+
+
+def _walk(jumps: np.ndarray) -> np.ndarray:
+    """The positions that are visited from the first on, if each says how far to jump."""
+    visited, jumps, at = np.zeros(len(jumps), bool), memoryview(jumps), 0
+    while at < len(jumps):
+        visited[at] = True
+        at += jumps[at]
+    return np.flatnonzero(visited)
+
+
 def _spelling(processor: SentencePieceProcessor, piece: int) -> bytes:
     name = processor.id_to_piece(piece)
     if processor.is_byte(piece):

@@ -111,8 +111,15 @@ def test_a_draw_depends_only_on_the_row_and_the_seed(spark, model):
     assert first[0].piece_ids != first[1].piece_ids
 
 
+def test_unbroken_runs_are_sampled_alike_alone_and_among_others(lattice):
+    texts = pa.array([run * size for run in ("a", "-", "the") for size in range(100, 130)])
+    seeds = np.arange(len(texts))
+    alone = [lattice.sample(texts[n : n + 1], seeds[n : n + 1])[0].as_py() for n in seeds]
+    assert lattice.sample(texts, seeds).tolist() == alone
+
+
 def test_odd_and_very_long_rows_round_trip(spark, model):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 250_000), "a" * 5_000]), *[(None, "no id")] * 2]
+    rows = [*enumerate([*ODD_TEXTS, prose(1, 250_000), "a" * 500_000]), *[(None, "no id")] * 2]
     table = frame(spark, rows, TEXTS).selectExpr("*", "'x' AS piece_ids", "'x' AS lossless")
     encoded = sample_pieces(table, model)
     assert tuples(decode_pieces(encoded.drop("text"), model), "doc_id", "text") == tuples(
