@@ -14,6 +14,8 @@ from geoloom.storage.scratch import materialize
 
 _CELL = ("dimensions", "shard", "block")
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# So many queries descend a tree together.
+_QUERIES_PER_STEP = 2_048
 
 
 def nearest_neighbours(
@@ -24,7 +26,7 @@ def nearest_neighbours(
     factor: float = 2.0,
     leaf_size: int = 128,
     shard_rows: int = 16_384,
-    block_rows: int = 2_048,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """For each query, the ``k`` vectors with the largest inner product, apart from its own id.
 
@@ -33,8 +35,9 @@ def nearest_neighbours(
 
     With ``factor`` 1 the search is exact. A larger one skips more of each tree, and whatever it
     skips is at most ``factor`` times nearer than the k-th vector found. Vectors are dealt to shards
-    of about ``shard_rows`` and queries to blocks of about ``block_rows``, both by id, so equal
-    vectors are spread too. A task searches one shard for one block.
+    of about ``shard_rows`` and queries to blocks of up to about ``block_rows``, both by id, so equal
+    vectors are spread too. A task searches one shard for one block. Every block costs a copy of
+    all shards, so blocks are made smaller only to occupy idle cores; that changes no result.
 
     A row takes no part if its id is null, or its vector is null, empty or zero or holds a null or
     non-finite value. Of rows that share an id, the greatest vector counts. Vectors of different
@@ -44,15 +47,19 @@ def nearest_neighbours(
         raise ValueError("k and factor must be at least 1")
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
     shards = max(1, math.ceil(vectors.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_rows))
+    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism / shards
+    blocks = _block_count(queries.count(), block_rows, cores_per_shard)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
         tree = VantageTree(*_without_hopeless_copies(*_matrix(shard), k), leaf_size)
-        query_ids, points = _matrix(block)
-        found = tree.search(query_ids, points, k, factor)
-        return pa.table([query_ids[found.queries], found.ids, found.scores], schema=_FOUND)
+        steps = []
+        for start in range(0, len(block), _QUERIES_PER_STEP):
+            query_ids, points = _matrix(block.slice(start, _QUERIES_PER_STEP))
+            found = tree.search(query_ids, points, k, factor)
+            steps.append([query_ids[found.queries], found.ids, found.scores])
+        return pa.concat_tables(pa.table(step, schema=_FOUND) for step in steps)
 
     cells = _deal(vectors, "shard", shards, "block", blocks).cogroup(
         _deal(queries, "block", blocks, "shard", shards)
@@ -72,6 +79,11 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return matched.selectExpr("coalesce(try_divide(count(hit), count(*)), 1D)").first()[0]
 
 
+def _block_count(query_count: int, block_rows: int, cores_per_shard: float) -> int:
+    worth_a_core = min(cores_per_shard, query_count / _QUERIES_PER_STEP)
+    return math.ceil(max(1, query_count / block_rows, worth_a_core))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return (

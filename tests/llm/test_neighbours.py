@@ -54,6 +54,15 @@ def test_shards_blocks_ties_and_a_crowd_of_equal_vectors(spark):
     assert tuples(found) == brute_force(vectors, range(0, 600, 20), 20)
 
 
+def test_blocks_and_steps_change_no_result_of_a_relaxed_search(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(900, 6))
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    options = {"factor": 4, "leaf_size": 8, "shard_rows": 50}
+    in_blocks = tuples(nearest_neighbours(table, table, 5, block_rows=300, **options))
+    monkeypatch.setattr("geoloom.llm.neighbours._QUERIES_PER_STEP", 70)
+    assert tuples(nearest_neighbours(table, table, 5, **options)) == in_blocks
+
+
 def test_unusable_repeated_and_mismatched_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [-float("inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [-3.0, 0.0]), (2, [-4.0, 0.0])]
