@@ -23,7 +23,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     *,
-    factor: float = 2.0,
+    factor: float = 1.0,
     leaf_size: int = 128,
     shard_rows: int = 16_384,
     block_rows: int = 16_384,
@@ -33,11 +33,14 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``, which is computed in double precision. Ties go to the smaller ``vec_id``.
 
-    With ``factor`` 1 the search is exact. A larger one skips more of each tree, and whatever it
-    skips is at most ``factor`` times nearer than the k-th vector found. Vectors are dealt to shards
-    of about ``shard_rows`` and queries to blocks of up to about ``block_rows``, both by id, so equal
-    vectors are spread too. A task searches one shard for one block. Every block costs a copy of
-    all shards, so blocks are made smaller only to occupy idle cores; that changes no result.
+    With ``factor`` 1, the default, the search is exact. A larger one skips more of each tree and
+    suits only vectors of about equal norm: one long vector puts all the others at nearly the same
+    distance from every query, and most true neighbours are then skipped.
+
+    Vectors are dealt to shards of about ``shard_rows`` and queries to blocks of up to about
+    ``block_rows``, both by id, so equal vectors are spread too. A task searches one shard for one
+    block. Every block costs a copy of all shards, so blocks are made smaller only to occupy idle
+    cores; that changes no result.
 
     A row takes no part if its id is null, or its vector is null, empty or zero or holds a null or
     non-finite value. Of rows that share an id, the greatest vector counts. Vectors of different

@@ -48,6 +48,8 @@ class VantageTree:
         points /= np.linalg.norm(points, axis=1).max()
         lift = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", points, points)))
         self._points = np.column_stack([points, lift])
+        # Rounding errors shrink with a vector. Under one common slack all short ones would tie.
+        self._slack = _PRODUCT_SLACK * np.maximum(np.abs(points).sum(axis=1), np.finfo(float).tiny)
         self._root = self._build(np.arange(len(ids)))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> Found:
@@ -58,7 +60,7 @@ class VantageTree:
         """
         points = queries / np.abs(queries).max(axis=1, keepdims=True)
         points = np.pad(points / np.linalg.norm(points, axis=1, keepdims=True), ((0, 0), (0, 1)))
-        # Per query the k best products so far, with the worst of them first.
+        # Per query lower bounds of the k best products so far, with the worst of them first.
         best = np.full((len(queries), k), -np.inf)
         contenders, compared = [], 0
 
@@ -74,13 +76,14 @@ class VantageTree:
                 continue
             products = points[asking] @ self._points[node].T
             products[query_ids[asking, None] == self._ids[node]] = -np.inf
-            best[asking] = np.partition(np.hstack([best[asking], products]), -k)[:, -k:]
-            rows, columns = np.nonzero(products > best[asking, :1] - _PRODUCT_SLACK)
-            contenders.append((asking[rows], node[columns], products[rows, columns]))
+            lower, upper = products - self._slack[node], products + self._slack[node]
+            best[asking] = np.partition(np.hstack([best[asking], lower]), -k)[:, -k:]
+            rows, columns = np.nonzero(upper > best[asking, :1])
+            contenders.append((asking[rows], node[columns], upper[rows, columns]))
             compared += products.size
 
-        asked, members, products = map(np.concatenate, zip(*contenders))
-        close = products > best[asked, 0] - _PRODUCT_SLACK
+        asked, members, upper = map(np.concatenate, zip(*contenders))
+        close = upper > best[asked, 0]
         asked, members = asked[close], members[close]
         scores = _exact_products(queries, asked, self._vectors, members)
         order = np.lexsort([self._ids[members], -scores, asked])

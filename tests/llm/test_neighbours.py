@@ -1,7 +1,11 @@
 """Vantage-point trees and the sharded search, against brute force."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 
 from geoloom.llm import queries, sql
 from geoloom.llm.neighbours import nearest_neighbours, recall
@@ -37,6 +41,20 @@ def test_factor_one_is_exact_whatever_the_lengths(dimensions):
     assert searched(vectors, 60, factor=1)[0] == exact
 
 
+@pytest.mark.parametrize("stretch", [1e15, 1e200])
+def test_one_huge_vector_does_not_keep_all_pairs_in_memory(stretch):
+    vectors = np.random.default_rng(5).normal(size=(4000, 8))
+    vectors[-1] *= stretch
+    tracemalloc.start()
+    try:
+        pairs, _ = searched(vectors, 200, factor=1)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pairs == [(row[0], row[2]) for row in brute_force(vectors, range(200), 10)]
+    assert peak_bytes < 200 * len(vectors) * vectors.itemsize
+
+
 def test_a_larger_factor_compares_less_and_still_finds_most():
     vectors = np.random.default_rng(1).normal(size=(8000, 6))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -74,6 +92,21 @@ def test_unusable_repeated_and_mismatched_rows(spark):
     assert nearest_neighbours(table, table.limit(0), 20).count() == 0
 
 
+@pytest.mark.parametrize("lengths", ["one long", "log-normal"])
+def test_the_job_loses_no_neighbour_in_a_full_shard_of_unequal_lengths(spark, tmp_path, lengths):
+    size, random = 16_384, np.random.default_rng(4)
+    vectors = random.normal(size=(size, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if lengths == "one long":
+        vectors[7] *= 100
+    else:
+        vectors *= random.lognormal(0, 1, (size, 1))
+    table = pa.table({"vec_id": np.arange(size), "embedding": list(vectors)})
+    parquet.write_table(table, tmp_path / "embeddings.parquet")
+    found = queries.embedding_neighbours(spark, str(tmp_path)).where("query_id < 2000")
+    assert tuples(found) == brute_force(vectors, range(0, 2000, 20), 20)
+
+
 def test_recall_on_the_sample_embeddings(spark, tables_dir):
     exact_rows = duckdb_over(tables_dir).sql(sql.EXACT_NEIGHBOURS_SQL).fetchall()
     exact = frame(spark, exact_rows, "query_id bigint, rank int, vec_id bigint, score double")
