@@ -14,10 +14,13 @@ JOBS = (
     queries.toxicity_scores,
     queries.language_scores,
     queries.near_duplicate_classes,
+    queries.simhash_components,
     queries.embedding_neighbours,
+    queries.embedding_clusters,
     queries.source_mix,
     queries.sampled_pieces,
     queries.packed_token_ids,
+    queries.token_alignments,
 )
 
 

@@ -17,12 +17,26 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each row's whole numbers, which is 0 for an empty row."""
+    return np.diff(bounds_of(values)[bounds])
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive runs whose sizes, but for the last row's, add up to ``limit``."""
     firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1))
     return (slice(*edges) for edges in pairwise([*firsts.tolist(), len(sizes)]))
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the sets of each pair, where ``roots`` names the smallest member of each row's set."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers. The constants are those of SplitMix64."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15)

@@ -10,11 +10,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.llm import extraction, jaccard, mixing, quality, toxicity, warc
+from geoloom.llm import centroids, extraction, jaccard, mixing, quality, simhash, toxicity, warc
+from geoloom.llm.alignment import align_tokens
 from geoloom.llm.language_model import score_documents
 from geoloom.llm.neighbours import nearest_neighbours
 from geoloom.llm.pieces import sample_pieces
 from geoloom.llm.token_files import read_token_files, write_token_files
+from geoloom.operators.joins import broadcast_if_few
 from geoloom.storage.scratch import materialize, scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -23,6 +25,8 @@ END_ID = 2
 SOURCE_WEIGHTS = (1, 2, 3)
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+DIMENSIONS, COMPONENT_SCALE = 64, 256
+CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED = 40, 5, 2
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -132,3 +136,36 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(sized, mixing.cycled_weights(sized, SOURCE_WEIGHTS))
     taken = "size * copies AS taken"
     return mixed.selectExpr("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id among its near copies."""
+    components = simhash.fingerprint_components(read_table(spark, tables_dir, "documents"))
+    digits = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return components.selectExpr("doc_id", digits, "component_id")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among 40, with the inertias and a digest of the cluster's centroid."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    points = centroids.integer_points(vectors, DIMENSIONS, COMPONENT_SCALE)
+    found = centroids.cluster_points(points, CLUSTERS, CLUSTER_ROUNDS, seed=CLUSTER_SEED)
+    figures = {
+        "cluster_inertia": "try_cast(inertia AS bigint)",
+        "inertia": "try_cast(sum(inertia) OVER () AS bigint)",
+        "centroid_sha256": "sha2(array_join(centroid, ','), 256)",
+    }
+    named = (f"{figure} AS {name}" for name, figure in figures.items())
+    clusters = broadcast_if_few(found.clusters.selectExpr("cluster", *named), CLUSTERS)
+    return found.members.join(clusters, "cluster").select("vec_id", "cluster", "distance", *figures)
+
+
+def token_alignments(
+    spark: SparkSession, tables_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece tokens."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), *files)
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    digest = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    return aligned.selectExpr("doc_id", *counts, digest)

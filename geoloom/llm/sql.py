@@ -84,3 +84,37 @@ SELECT doc_id, size, source_size,
     least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
 FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 """
+
+_CLUSTERING_ROUND = """
+members_{now} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance
+    FROM components JOIN centres_{now} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),
+centres_{next} AS MATERIALIZED (
+    SELECT cluster, place, coalesce(mean, centre) AS centre
+    FROM centres_{now} LEFT JOIN (
+        SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM members_{now} JOIN components USING (vec_id) GROUP BY cluster, place
+    ) USING (cluster, place)
+),"""
+
+VECTOR_CLUSTERS_SQL = f"""
+WITH components AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS place, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings
+    WHERE len(embedding) = 64 AND list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+),
+centres_0 AS MATERIALIZED (
+    SELECT dense_rank() OVER (ORDER BY sha256('2:' || vec_id))::INT - 1 AS cluster, place, x AS centre
+    FROM components QUALIFY cluster < 40
+),{"".join(_CLUSTERING_ROUND.format(now=done, next=done + 1) for done in range(6))}
+digests AS (
+    SELECT cluster, sha256(string_agg(centre::VARCHAR, ',' ORDER BY place)) AS centroid_sha256
+    FROM centres_5 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM members_5 JOIN digests USING (cluster)
+"""

@@ -1,7 +1,8 @@
-"""Running array code over text columns in Python tasks, within bounded memory."""
+"""Running array code over texts and sorted groups in Python tasks, within bounded memory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +54,22 @@ def over_texts(
 
     # The mark keeps the optimizer from running the kernel again for a filter on its result.
     return F.arrow_udf(in_slices, data_type).asNondeterministic()(valid_text(text), *others)
+
+
+def group_bounds(rows: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
+    """Where each run of rows with the same ``key`` starts, and where the last one ends."""
+    columns = (rows[name].to_numpy() for name in key)
+    changes = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(rows)]])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted into groups of bounded size, in batches that end where a group ends."""
+    waiting = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*waiting, batch])
+        last_start = group_bounds(rows, key)[-2]
+        if last_start:
+            yield rows[:last_start]
+        waiting = [rows[last_start:]]
+    yield from waiting

@@ -5,14 +5,15 @@ A bucket is cut into parts of bounded size, and a tile holds one part or two. Ro
 which they agree. Pairs within a ``clique`` are known to be linked, and are passed over.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from geoloom.llm import minhash
-from geoloom.llm.arrays import portions, ranges, scramble
+from geoloom.llm.arrays import portions, ranges, scramble, unite
 from geoloom.llm.minhash import Similarity
+from geoloom.llm.tasks import group_bounds, whole_groups
 from geoloom.llm.text import to_bytes
 
 TILE = ("bucket", "band", "low_part", "high_part")
@@ -25,7 +26,7 @@ def keep_hopeful(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The rows that have a partner left in their tile after pruning. Only they need their text."""
-    for rows in _whole_tiles(batches):
+    for rows in whole_groups(batches, TILE):
         hopeful = np.zeros(len(rows), bool)
         for a, b in _hopeful_pairs(rows, similarity):
             hopeful[a] = hopeful[b] = True
@@ -35,7 +36,7 @@ def keep_hopeful(
 def verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per tile and linked text: ``doc_id``, the ``n_links`` found there, counting each partner's
     ``copies``, and as ``root`` the smallest id that those links connect it to."""
-    for rows in _whole_tiles(batches):
+    for rows in whole_groups(batches, TILE):
         doc_ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
         shingle_sets = _ShingleSets(rows, similarity.shingle_words)
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -44,7 +45,7 @@ def verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
             a, b = a[linked], b[linked]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
-            roots = _unite(roots, a, b)
+            roots = unite(roots, a, b)
         smallest = doc_ids.copy()
         np.minimum.at(smallest, roots, doc_ids)
         found = pa.record_batch({"doc_id": doc_ids, "root": smallest[roots], "n_links": links})
@@ -57,7 +58,7 @@ class _ShingleSets:
     def __init__(self, rows: pa.RecordBatch, width: int):
         self._sets = minhash.shingle_sets(rows["text"], width)
         self._sizes = np.array([len(each) for each in self._sets])
-        self._tile_bounds = _tile_bounds(rows)
+        self._tile_bounds = group_bounds(rows, TILE)
         self._tile, self._bits = None, None
 
     def jaccard(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -86,24 +87,6 @@ class _ShingleSets:
         return self._bits
 
 
-def _tile_bounds(rows: pa.RecordBatch, key: Iterable[str] = TILE) -> np.ndarray:
-    columns = (rows[name].to_numpy() for name in key)
-    changes = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
-    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(rows)]])
-
-
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end where a tile ends."""
-    waiting = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*waiting, batch])
-        last_start = _tile_bounds(rows)[-2]
-        if last_start:
-            yield rows[:last_start]
-        waiting = [rows[last_start:]]
-    yield from waiting
-
-
 def _hopeful_pairs(
     rows: pa.RecordBatch, similarity: Similarity
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -116,7 +99,7 @@ def _hopeful_pairs(
 
     # In a tile of one part a row meets all later rows; in one of two, all rows of the later part.
     numbers = np.arange(len(rows))
-    tiles, parts = _tile_bounds(rows), _tile_bounds(rows, [*TILE, "part"])
+    tiles, parts = group_bounds(rows, TILE), group_bounds(rows, [*TILE, "part"])
     is_single = rows["low_part"].to_numpy() == rows["high_part"].to_numpy()
     firsts = np.where(is_single, numbers + 1, np.repeat(parts[1:], np.diff(parts)))
     counts = np.repeat(tiles[1:], np.diff(tiles)) - firsts
@@ -127,12 +110,3 @@ def _hopeful_pairs(
             a, b = a[due], b[due]
         apart = cliques[a] != cliques[b]
         yield minhash.prune(values, a[apart], b[apart], stages)
-
-
-def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merge the sets of each pair, where ``roots`` names the smallest member of each row's set."""
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

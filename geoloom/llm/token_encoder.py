@@ -7,10 +7,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from geoloom.llm.arrays import bounds_of
 from geoloom.llm.text import from_bytes, to_bytes
+from geoloom.llm.word_memo import WordMemo
 
-# The most bytes of words and ids that one encoder remembers.
-MEMORY_BYTES = 48 << 20
-
+_IDS = pa.large_list(pa.uint32())
 _WORDS_PER_CALL = 2_000
 
 
@@ -34,50 +33,37 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_word_ends(self._tokenizer)
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self.by_word = _splits_at_word_ends(self._tokenizer)
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids. A null text is empty."""
-        if not self._by_word:
+        if not self.by_word:
             whole = texts.fill_null("").to_pylist()
             encoded = self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)
-            ids = pa.array([each.ids for each in encoded], self._ids.type)
+            ids = pa.array([each.ids for each in encoded], _IDS)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
 
         data, text_bounds = to_bytes(texts)
-        is_cut = _word_ends(data)
+        is_cut = word_ends(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
-        ids = self._look_up(words.dictionary.cast(pa.large_string())).take(words.indices)
+        ids = self._memo.look_up(words.dictionary.cast(pa.large_string())).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        slots = np.full(len(words), -1)
-        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(slots)
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        return pa.concat_arrays([pa.array([], _IDS), *map(self._encode_together, calls)])
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
         listed = words.to_numpy(zero_copy_only=False).tolist()
         encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(encoded.word_ids, minlength=len(words))
         return pa.LargeListArray.from_arrays(bounds_of(counts), pa.array(encoded.ids, pa.uint32()))
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray) -> np.ndarray:
     """Marks the bytes where a space follows a visible character, or a mark follows a letter."""
     is_end = np.zeros(len(data) + 3, bool)
     before, after = data[:-1], data[1:]
@@ -94,7 +80,7 @@ def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
         token.rstrip
         or token.single_word
         or token.content[0].isspace()
-        or _word_ends(np.frombuffer(token.content.encode(), np.uint8)).any()
+        or word_ends(np.frombuffer(token.content.encode(), np.uint8)).any()
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     return (

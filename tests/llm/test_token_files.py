@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from geoloom.llm import queries, token_encoder
+from geoloom.llm import queries, word_memo
 from geoloom.llm.arrays import bounds_of
 from geoloom.llm.patched_blocks import BLOCK_SIZE, decode_blocks, encode_blocks
 from geoloom.llm.token_encoder import TokenEncoder
@@ -68,7 +68,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of,
 
 
 def test_an_encoder_that_must_forget_words_stays_right(encoder, ids_of, monkeypatch):
-    monkeypatch.setattr(token_encoder, "MEMORY_BYTES", 500)
+    monkeypatch.setattr(word_memo, "MEMORY_BYTES", 500)
     for text in map(prose, range(4)):
         assert encoded(encoder, [text]) == [ids_of(text)]
 
