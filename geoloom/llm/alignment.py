@@ -76,7 +76,8 @@ def linked_pairs(documents: DataFrame, a_file: str | Path, b_file: str | Path) -
 
 
 def _aligner(spark: SparkSession, a_file: str | Path, b_file: str | Path) -> _Aligner:
-    return per_worker(spark, TokenAligner, Path(a_file).read_text("utf-8"), Path(b_file).read_bytes())
+    byte_level, piece_model = Path(a_file).read_text("utf-8"), Path(b_file).read_bytes()
+    return per_worker(spark, TokenAligner, byte_level, piece_model)
 
 
 def _tallies(documents: DataFrame, aligner: _Aligner) -> DataFrame:

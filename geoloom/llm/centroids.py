@@ -1,8 +1,8 @@
 """Exact k-means over embeddings, in integers, so that no partitioning can change a result.
 
 The vectors are encoded once, without a shuffle, as :mod:`geoloom.llm.subvectors` describes. Like
-those of Parquet, the dictionaries belong to a segment of bounded size and are stored with its codes,
-so they need no join. Each round reads the segments and shuffles one sum per task and cluster.
+those of Parquet, the dictionaries belong to a segment of bounded size and are stored with its
+codes, so they need no join. Each round reads the segments and shuffles a sum per task and cluster.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,8 @@ BLOCK_WIDTH = 2
 # The most numbers in all centroids together, which every task is given: 128 MB.
 MODEL_NUMBERS = 1 << 24
 
+_MEMBERS = "vec_id bigint, cluster int, distance bigint"
+
 
 class Clustering(NamedTuple):
     """``members (vec_id, cluster, distance)`` and ``clusters (cluster, centroid, size, inertia)``.
@@ -74,7 +76,7 @@ def cluster_points(
             break
 
     assign = partial(_assign, spark.sparkContext.broadcast(centroids))
-    members = materialize(segments.mapInArrow(assign, "vec_id bigint, cluster int, distance bigint"))
+    members = materialize(segments.mapInArrow(assign, _MEMBERS))
     return Clustering(members, _clusters(members, centroids))
 
 
@@ -147,8 +149,8 @@ def _add_up(centroids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _assign(centroids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for segment in _segments(batches):
-        nearest, distances = segment.nearest(centroids.value)
-        yield pa.record_batch({"vec_id": segment.vec_ids, "cluster": nearest, "distance": distances})
+        columns = [segment.vec_ids, *segment.nearest(centroids.value)]
+        yield pa.record_batch(columns, ["vec_id", "cluster", "distance"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Segment]:

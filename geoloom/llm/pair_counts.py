@@ -75,7 +75,8 @@ def count_pairs(tallies: DataFrame, pairs_per_slice: int = PAIRS_PER_SLICE) -> I
 def _summed_vector(tallies: DataFrame, index: PerfectHash) -> np.ndarray:
     shared = tallies.sparkSession.sparkContext.broadcast(index)
     vectors = tallies.mapInArrow(partial(_dense, shared), "start bigint, counts array<bigint>")
-    vectors, nodes = vectors.withColumn("node", F.spark_partition_id()), tallies.rdd.getNumPartitions()
+    vectors = vectors.withColumn("node", F.spark_partition_id())
+    nodes = tallies.rdd.getNumPartitions()
     while nodes > 1:
         parents = vectors.withColumn("node", F.expr(f"node div {FAN_IN}")).groupBy("node", "start")
         vectors, nodes = parents.applyInArrow(_add_children, _VECTORS), -(-nodes // FAN_IN)

@@ -56,7 +56,8 @@ def fingerprint_components(
     links = spanning_links(materialize(printed.select("fingerprint").distinct()), max_distance)
     links = materialize(links.selectExpr("0 AS graph", "a", "b"))
     linked = links.selectExpr("graph", "explode(array(a, b)) AS node").distinct()
-    labels = connected_components(linked, links).selectExpr("node fingerprint", "component_id label")
+    components = connected_components(linked, links)
+    labels = components.selectExpr("node AS fingerprint", "component_id AS label")
 
     labelled = salted_look_up(printed, labels, "fingerprint", "doc_id")
     labelled = materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")))

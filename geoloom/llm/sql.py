@@ -106,7 +106,8 @@ WITH components AS MATERIALIZED (
     WHERE len(embedding) = 64 AND list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
 ),
 centres_0 AS MATERIALIZED (
-    SELECT dense_rank() OVER (ORDER BY sha256('2:' || vec_id))::INT - 1 AS cluster, place, x AS centre
+    SELECT dense_rank() OVER (ORDER BY sha256('2:' || vec_id))::INT - 1 AS cluster,
+        place, x AS centre
     FROM components QUALIFY cluster < 40
 ),{"".join(_CLUSTERING_ROUND.format(now=done, next=done + 1) for done in range(6))}
 digests AS (

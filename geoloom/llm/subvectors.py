@@ -10,7 +10,6 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from geoloom.llm.arrays import bounds_of
 from geoloom.llm.text import from_bytes, to_bytes
 
 # The most vectors that share dictionaries, so that a code fits a smallint.
@@ -65,7 +64,7 @@ class Segment(NamedTuple):
         return np.hstack([entries[codes] for entries, codes in zip(self.dictionaries, self.codes)])
 
     def nearest(self, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest centroid, the first of equally near ones, and its squared distance."""
+        """Each point's nearest centroid, the first if they tie, and its squared distance."""
         self._check_range(centroids)
         nearest = np.zeros(len(self.vec_ids), np.int32)
         least = np.full(len(self.vec_ids), np.iinfo(np.int64).max)

@@ -32,7 +32,8 @@ class Alignments(NamedTuple):
 
     def groups(self) -> pa.Array:
         """Each text's ids as ``a1,a2|b1;a3|b2,b3``, cut where tokens of both sides end."""
-        return _joined(self.stretches.field("groups").take(self.parts.values), self.parts.offsets, ";")
+        of_parts = self.stretches.field("groups").take(self.parts.values)
+        return _joined(of_parts, self.parts.offsets, ";")
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of ids, and for each link, text after text, the number of its pair."""
@@ -60,7 +61,7 @@ class TokenAligner:
         self._memo = WordMemo(self._align_stretches)
 
     def align(self, texts: pa.Array) -> Alignments:
-        """A text that is null or empty, or that either side does not spell exactly, has no parts."""
+        """A null or empty text, or one that a side does not spell exactly, has no parts."""
         data, bounds = to_bytes(texts)
         is_filled = np.diff(bounds) > 0
         data = np.insert(data, bounds[:-1][is_filled], ord(" "))
@@ -76,7 +77,8 @@ class TokenAligner:
 
         numbers, bounds = distinct.indices.to_numpy(), np.searchsorted(cuts, bounds)
         is_lost = stretches.field("n_a").to_numpy() == 0
-        return Alignments(stretches, _only(row_sums(is_lost[numbers], bounds) == 0, numbers, bounds))
+        is_whole = row_sums(is_lost[numbers], bounds) == 0
+        return Alignments(stretches, _only(is_whole, numbers, bounds))
 
     def _align_stretches(self, stretches: pa.Array) -> pa.StructArray:
         pieces = self._b.encode(pc.utf8_slice_codeunits(stretches, 1).to_pylist(), num_threads=1)
@@ -99,8 +101,8 @@ class TokenAligner:
             return _joined(ids.cast(pa.large_string()), np.searchsorted(edges, group_edges), ",")
 
         links = linked(a.values, a_edges) << ID_BITS | linked(b.values, b_edges)
-        bar = pa.scalar("|", pa.large_string())
-        groups = pc.binary_join_element_wise(grouped(a.values, a_edges), grouped(b.values, b_edges), bar)
+        halves = grouped(a.values, a_edges), grouped(b.values, b_edges)
+        groups = pc.binary_join_element_wise(*halves, pa.scalar("|", pa.large_string()))
         link_bounds = np.searchsorted(link_edges, stretch_edges)
         group_bounds = np.searchsorted(group_edges, stretch_edges)
         fields = {

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from geoloom.llm.arrays import bounds_of

@@ -4,6 +4,7 @@ import random
 import re
 from pathlib import Path
 
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.building import frame
@@ -43,6 +44,10 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return frame(spark, list(enumerate(texts)), TEXTS)
 
 
+def sample_texts(tables_dir: str) -> list[str | None]:
+    return parquet.read_table(f"{tables_dir}/documents.parquet")["text"].to_pylist()
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows.collect()}
 

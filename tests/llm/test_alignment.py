@@ -18,10 +18,10 @@ from geoloom.llm.alignment import align_tokens, linked_pairs
 from geoloom.llm.perfect_hash import ABSENT, PerfectHash
 from geoloom.llm.token_aligner import TokenAligner
 from tests.building import frame, tuples
-from tests.llm.corpora import ODD_TEXTS, documents, prose, write_table
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, write_table
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-AWKWARD = ["a ", " ", "  a  b  ", "<s> a</s> <0x41> <unk>", "x<|endoftext|> <|endoftext|>", "a;\r b"]
+AWKWARD = ["a ", " ", "  a  b  ", "<s> a</s> <0x41> <unk>", "x<|endoftext|> y", "a;\r b"]
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_OF = {chr(byte): byte for byte in VISIBLE} | {
     chr(256 + at): byte for at, byte in enumerate(sorted(set(range(256)) - set(VISIBLE)))
@@ -93,7 +93,8 @@ def test_a_perfect_hash_fills_every_slot_and_refuses_other_keys(keys, others):
     known, unknown = (np.array(list(values), np.int64) for values in (keys, others - keys))
     index = PerfectHash(known)
     assert sorted(index.slots(known)) == list(range(len(keys)))
-    assert (index.keys[index.slots(known)] == known).all() and (index.slots(unknown) == ABSENT).all()
+    assert (index.keys[index.slots(known)] == known).all()
+    assert (index.slots(unknown) == ABSENT).all()
 
 
 def test_a_large_perfect_hash_and_one_of_repeated_keys():
@@ -127,7 +128,7 @@ def test_cutting_texts_into_remembered_words_changes_no_token(monkeypatch):
 
 
 def test_the_job_equals_plain_python(spark, tables_dir, tmp_path):
-    sample = [text for (text,) in tuples(queries.read_table(spark, tables_dir, "documents"), "text")]
+    sample = sample_texts(tables_dir)
     texts = [*sample, *ODD_TEXTS, *AWKWARD, prose(1, 60_000), "z" * 5_000, f"{prose(2)} ▁ lost"]
     folder = write_table(documents(spark, texts), tmp_path, "documents")
     result = queries.token_alignments(spark, folder)

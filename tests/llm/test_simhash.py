@@ -9,7 +9,7 @@ import xxhash
 from geoloom.llm import queries, simhash
 from geoloom.llm.byte_index import spanning_links
 from tests.building import frame, tuples
-from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of, write_table
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, words_of, write_table
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -35,13 +35,14 @@ def differing_bits(a: int, b: int) -> int:
 
 def plain_components(texts: dict[int, str | None]) -> list[tuple]:
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
-    links = [(a, b) for a, b in combinations(prints, 2) if differing_bits(prints[a], prints[b]) <= 4]
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if differing_bits(prints[a], prints[b]) <= 4]
     smallest = smallest_reachable(prints, links)
     return sorted((doc_id, f"{prints[doc_id]:016x}", smallest[doc_id]) for doc_id in prints)
 
 
 def test_the_job_equals_a_comparison_of_all_pairs(spark, tables_dir, tmp_path):
-    sample = [text for (text,) in tuples(queries.read_table(spark, tables_dir, "documents"), "text")]
+    sample = sample_texts(tables_dir)
     edited = [prose(1, 400).replace(" ", f" edit{n} ", 1 + n % 3) for n in range(30)]
     tied = ["a b c d e", "A B C D E", "a b c d a b c d a", "À B", "à b"]
     texts = [*sample, *edited, *tied, *ODD_TEXTS]
