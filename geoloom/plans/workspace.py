@@ -81,7 +81,7 @@ class Workspace:
 
     def export_map(self, name: str, rows: DataFrame, layer: Layer, zipped: bool = False) -> None:
         """Replace the named map, which is ``exports/<name>/current/map.kml`` or ``map.kmz``."""
-        with self.warehouse.export(name).new_run() as folder:
+        with self.warehouse.export(name).new_documents() as folder:
             write_kml(rows, layer, folder, zipped=zipped)
 
     def export_maps(
@@ -89,7 +89,7 @@ class Workspace:
     ) -> DataFrame:
         """Replace the named set of maps, one per value of ``document``, and list them."""
         export = self.warehouse.export(name)
-        with export.new_run() as folder:
+        with export.new_documents() as folder:
             files = write_kml(rows, layer, folder, zipped=zipped, document=document)
         return located(files, export.address)
 

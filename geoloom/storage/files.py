@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 # Hadoop schemes that PyArrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3"}
 
+# File systems on which only Hadoop's own client replaces a file in one step.
+_HDFS_SCHEMES = ("hdfs:", "viewfs:")
+
 # How much of a file a task holds at a time while it copies it.
 COPY_BYTES = 1 << 20
 
@@ -21,7 +24,7 @@ class Folder:
     """A folder as the application sees it, through Hadoop. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_class(os.fspath(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -45,6 +48,13 @@ class Folder:
         listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
 
+    def files(self, name: str) -> set[str]:
+        """The files at any depth of a folder that are not hidden, named from there."""
+        file_system, root = task_file_system(self.locate(name))
+        found = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+        shown = (entry for entry in found if entry.is_file and not entry.base_name.startswith("."))
+        return {entry.path.removeprefix(f"{root}/") for entry in shown}
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files of a folder."""
         return self._fs.getContentSummary(self._entry(name)).getLength()
@@ -76,6 +86,23 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(f"another writer has created {self.locate(new_name)}")
 
+    def replace(self, name: str, new_name: str) -> None:
+        """Give a file a new name in one step, whether or not another file has it."""
+        self.create_folder(new_name.rpartition("/")[0])
+        if self.path.startswith(_HDFS_SCHEMES):
+            self._replace_through_hadoop(name, new_name)
+        else:
+            file_system, root = task_file_system(self.path)
+            file_system.move(f"{root}/{name}", f"{root}/{new_name}")
+
+    def _replace_through_hadoop(self, name: str, new_name: str) -> None:
+        option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._entry(name), self._entry(new_name), options)
+
     def _entry(self, name: str):
         return self._path_class(self.locate(name))
 

@@ -4,25 +4,32 @@
     <home>/_runs/draft-3f2a/        a run that is being written, or that failed
     <home>/_runs/superseded-91bc/   an earlier run
 
-A run is written as a draft and then takes the place of ``current`` by two renames. Nothing is
-overwritten or deleted. Spark and Hadoop readers skip ``_runs`` because of its underscore.
+A run is written as a draft, and only then takes the place of ``current``. What it replaces is kept.
+Spark and Hadoop readers skip ``_runs`` because of its underscore.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from geoloom.storage.files import Folder
+from geoloom.session import full_width
+from geoloom.storage.files import Folder, read_chunks, whole_file
 
 CURRENT = "current"
 
+_RENAMES_AT_ONCE = 16
+
 
 class Export:
     """One export. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, home: str):
+        self._spark = spark
         self._home = Folder(spark, home)
         self.address = self._home.locate(CURRENT)
 
@@ -30,12 +37,36 @@ class Export:
         """Whether a run has been published."""
         return self._home.exists(CURRENT)
 
+    def unused_runs(self) -> list[str]:
+        """The folders that may be deleted. While nothing is published, any may be the only copy."""
+        return list(map(self._home.locate, self._home.glob("_runs/*"))) if self.exists() else []
+
+    @contextmanager
+    def new_documents(self) -> Iterator[str]:
+        """Give a new folder for files that each stand alone, such as maps, and then publish them.
+
+        Every file replaces its forerunner by one rename, so that its address is never empty and
+        always holds a whole document, wherever the run is stopped. Files without a successor are
+        withdrawn last, when all new ones are in place.
+        """
+        draft, superseded = self._start()
+        yield self._home.locate(draft)
+        if not self.exists():
+            self._home.rename(draft, CURRENT)
+            return
+        old, new = self._home.files(CURRENT), self._home.files(draft)
+        self._copy(old & new, superseded)
+        self._move(new, draft, CURRENT)
+        self._move(old - new, CURRENT, superseded)
+
     @contextmanager
     def new_run(self) -> Iterator[str]:
-        """Give a new folder to write to, which is published once the block succeeds."""
-        run = uuid.uuid4().hex
-        draft, superseded = f"_runs/draft-{run}", f"_runs/superseded-{run}"
-        self._home.create_folder(draft)
+        """Give a new folder for files that belong together, and then publish them.
+
+        The whole folder is swapped by two renames, so that readers never see a mix of two runs. A
+        stop between the renames leaves the address empty until the next run.
+        """
+        draft, superseded = self._start()
         yield self._home.locate(draft)
         try:
             if self.exists():
@@ -45,3 +76,33 @@ class Export:
             if self._home.exists(superseded) and not self.exists():
                 self._home.rename(superseded, CURRENT)
             raise
+
+    def _start(self) -> tuple[str, str]:
+        run = uuid.uuid4().hex
+        self._home.create_folder(f"_runs/draft-{run}")
+        return f"_runs/draft-{run}", f"_runs/superseded-{run}"
+
+    def _copy(self, names: set[str], target: str) -> None:
+        """Tasks copy the files, so that no content passes through the application."""
+        if names:
+            listed = self._spark.createDataFrame(pa.table({"name": sorted(names)}))
+            dealt = listed.repartition(min(len(names), full_width(self._spark)))
+            copy = partial(_copy_files, self.address, self._home.locate(target))
+            dealt.mapInArrow(copy, listed.schema).count()
+
+    def _move(self, names: Iterable[str], source: str, target: str) -> None:
+        def move(name: str) -> None:
+            self._home.replace(f"{source}/{name}", f"{target}/{name}")
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(move, sorted(names)))
+
+
+def _copy_files(
+    source: str, target: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name in batch["name"].to_pylist():
+            with whole_file(f"{target}/{name}") as copy:
+                copy.writelines(read_chunks(f"{source}/{name}"))
+        yield batch

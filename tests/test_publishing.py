@@ -1,5 +1,7 @@
 """Exports at fixed addresses, as a reader without the library sees them."""
 
+from itertools import count
+
 import pytest
 
 from geoloom.plans.maintenance import unused_export_runs
@@ -51,3 +53,71 @@ def test_a_second_run_hides_the_first_and_lists_it_for_retention(spark, tmp_path
     assert spark.read.text(home, recursiveFileLookup=True).count() == 1
     ((name, folder),) = tuples(unused_export_runs(spark, str(tmp_path), warehouse))
     assert name == "export_ngsi_stations" and spark.read.text(folder).count() == 3
+
+
+def publish_maps(export: Export, week: str, *names: str) -> None:
+    with export.new_documents() as folder:
+        for name in names:
+            (local_path(folder) / name).parent.mkdir(exist_ok=True)
+            (local_path(folder) / name).write_text(week)
+
+
+def failing_from(monkeypatch, first_failure: int) -> None:
+    """Let all file operations fail from the given one on, as if the process had been killed."""
+    calls = count()
+
+    def failing(operation):
+        def attempt(*arguments):
+            if next(calls) >= first_failure:
+                raise InterruptedError
+            return operation(*arguments)
+
+        return attempt
+
+    for name in ("create_folder", "exists", "files", "rename", "replace"):
+        monkeypatch.setattr(Folder, name, failing(getattr(Folder, name)))
+
+
+def test_a_stop_at_any_file_operation_leaves_a_map_at_every_address(spark, tmp_path, monkeypatch):
+    def contents(folder) -> dict[str, str]:
+        return {str(path.relative_to(folder)): path.read_text() for path in folder.rglob("*.kml")}
+
+    lasting = ("a.kml", "transit/b.kml", "transit/c.kml")
+    for first_failure in count():
+        home = tmp_path / str(first_failure)
+        export = Export(spark, str(home))
+        publish_maps(export, "old", *lasting, "transit/gone.kml")
+        try:
+            with monkeypatch.context() as patch:
+                failing_from(patch, first_failure)
+                publish_maps(export, "new", *lasting, "more/d.kml")
+            break
+        except InterruptedError:
+            shown = contents(home / "current")
+            assert all(shown[name] in ("old", "new") for name in lasting)
+            assert shown["transit/gone.kml"] == "old"
+
+    assert first_failure > 10
+    assert contents(home / "current") == dict.fromkeys([*lasting, "more/d.kml"], "new")
+    kept = [contents(local_path(run)) for run in export.unused_runs()]
+    assert kept == [{}, dict.fromkeys([*lasting, "transit/gone.kml"], "old")]
+
+
+def test_retention_never_lists_the_only_copy(spark, tmp_path, monkeypatch):
+    emptied = 0
+    for first_failure in range(6):
+        export = Export(spark, str(tmp_path / str(first_failure)))
+        publish(export, "first")
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            failing_from(patch, first_failure)
+            publish(export, "second")
+        emptied += not export.exists()
+        assert export.exists() or not export.unused_runs()
+    assert emptied
+
+
+def test_hadoop_replaces_a_file_too(spark, tmp_path):
+    for name in ("old", "new"):
+        (tmp_path / name).write_text(name)
+    Folder(spark, tmp_path)._replace_through_hadoop("new", "old")
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["new"]
