@@ -6,34 +6,31 @@ A name carries a *stamp*, in one of these forms:
 * epoch milliseconds: ``1709251200000``;
 * a UTC date with an optional time: ``20240301``, ``20240301_0800``, ``2024-03-01T08-00-30``.
 
-A stamp may be followed by the number of a part, up to 999, as in ``17_2``. Milliseconds count as
-the part of their second. Dates and times count as their epoch second.
+A stamp may be followed by the number of a part, as in ``17_2`` or ``17_part25000``. After a date
+without a time, four to six digits are read as the time, so such a part needs the word.
 """
 
 from geoloom.functions.expressions import literal
 
-# A row's load_seq is its stamp's number times this, plus its place among the rows of that stamp.
-ROWS_PER_STAMP = 10**9
-PARTS_PER_STAMP = 1000
-
-_LARGEST_NUMBER = 2**63 // ROWS_PER_STAMP - 1
 _DATE = r"(?:19|20)\d\d-?(?:0[1-9]|1[0-2])-?[0-3]\d"
-_TIME = r"[T_ -]?[0-2]\d-?[0-5]\d(?:-?[0-5]\d)?"
-_STAMP = literal(rf"^(?:({_DATE}(?:{_TIME})?)|(\d{{1,10}}+)(\d{{3}})?)(?:[_-](\d{{1,3}}))?(?!\d)")
+_TIME = r"[T_ -]?\d\d-?\d\d(?:-?\d\d)?|[_-]\d{5}"
+_PART = r"[_-](?:part[_-]?)?(\d+)"
+_STAMP = literal(rf"^(?:({_DATE}(?:{_TIME})?)|(\d{{1,10}}+)(\d{{3}})?)(?:{_PART})?(?!\d)")
 
 
 def stamp_number(stamp: str) -> str:
-    """The number of the stamp that a text starts with: 0 for empty text, null if unreadable."""
-    digits = f"rpad(regexp_replace({_group(stamp, 1)}, '[^0-9]', ''), 14, '0')"
-    moment = f"unix_seconds(try_to_timestamp(concat({digits}, 'Z'), 'yyyyMMddHHmmssX'))"
-    counter = f"try_cast({_group(stamp, 2)} AS bigint)"
-    return f"if({stamp} = '', 0, if({counter} <= {_LARGEST_NUMBER}, {counter}, {moment}))"
+    """The stamp that a text starts with, in milliseconds: 0 for empty text, null if unreadable."""
+    digits = f"regexp_replace({_group(stamp, 1)}, '[^0-9]', '')"
+    padded = f"if(length({digits}) % 2 = 0, concat(rpad({digits}, 14, '0'), 'Z'), NULL)"
+    moment = f"unix_millis(try_to_timestamp({padded}, 'yyyyMMddHHmmssX'))"
+    millis = f"coalesce(try_cast({_group(stamp, 3)} AS int), 0)"
+    counter = f"try_cast({_group(stamp, 2)} AS bigint) * 1000 + {millis}"
+    return f"if({stamp} = '', 0, coalesce({counter}, {moment}))"
 
 
 def stamp_part(stamp: str) -> str:
-    """The part that follows the stamp, or 0."""
-    parts = (f"try_cast({_group(stamp, group)} AS int)" for group in (3, 4))
-    return f"coalesce({', '.join(parts)}, 0)"
+    """The part that follows the stamp: 0 without one, null if it does not fit 64 bits."""
+    return f"try_cast(concat('0', {_group(stamp, 4)}) AS bigint)"
 
 
 def _group(stamp: str, group: int) -> str:

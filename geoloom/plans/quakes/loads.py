@@ -4,12 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoloom.operators.quakes import catalogue
+from geoloom.functions.times import date_literal
+from geoloom.operators.quakes import catalogue, changes
 from geoloom.operators.versions import landed_between
+from geoloom.plans import defaults
 from geoloom.plans.quakes import recipes
 from geoloom.plans.workspace import Workspace
 from geoloom.sources import feeds
 from geoloom.storage import tables
+from geoloom.storage.scratch import materialize
 
 
 def ingest_earthquakes(
@@ -25,6 +28,35 @@ def ingest_earthquakes(
     return work.upsert(tables.EARTHQUAKE, catalogue.parse_features(features)).drop("load_seq")
 
 
+def daily_quake_changes(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    today: date = defaults.TODAY,
+) -> DataFrame:
+    """Merge the day's reload of the catalogue into the stored events, and report what changed.
+
+    The landing folder should hold only that reload, in one file or in parts. Its last usable
+    feature of an event replaces the stored row whole, and nothing is deleted. New and revised
+    events are stored in ``quake_changes`` under ``today``. That list is written first, so repeating
+    the run, also after a stop, gives the same table, list and report.
+    """
+    work = Workspace(spark, landing_dir, warehouse_dir)
+    warehouse, day = work.warehouse, date_literal(today)
+    reloaded = materialize(catalogue.parse_features(work.landing.read(feeds.QUAKE_FEATURES)))
+    stored = warehouse.matching(tables.EARTHQUAKE, reloaded.select("event_id"))
+    noted = warehouse.read(tables.QUAKE_CHANGES, today.year, today.year)
+    compared = changes.compare(reloaded, stored, noted.where(f"change_date = {day}"))
+    compared = materialize(compared.selectExpr(f"{day} AS change_date", "*"))
+
+    covered = compared.select(*tables.QUAKE_CHANGES.key)
+    changed = compared.where("outcome <> 'unchanged'")
+    warehouse.replace_groups(tables.QUAKE_CHANGES, covered, changed)
+    warehouse.upsert(tables.EARTHQUAKE, reloaded, force=True)
+    return changes.with_outcomes(warehouse.read(tables.EARTHQUAKE), compared)
+
+
 def backfill_grid_cells(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -48,12 +48,7 @@ def export_gtfs(
     Nothing is written if a stored row refers to one that is missing.
     """
     work = Workspace(spark, landing_dir, warehouse_dir)
-    stored = {}
-    for step in recipes.LOAD_ORDER:
-        names = [rules.name for rules in step]
-        steps = (partial(work.stored, recipes.BY_FILE[name]) for name in names)
-        stored.update(zip(names, run_together(spark, *steps)))
-
+    stored = recipes.stored_tables(work)
     examples = union_all(
         lines.broken_references(rules, stored[rules.name], recipes.known_ids(work, rules))
         for rules in recipes.ALL_RULES
@@ -65,4 +60,4 @@ def export_gtfs(
     export = work.warehouse.export("export_gtfs")
     with export.new_run() as folder:
         write_feeds(stored, folder)
-    return records.exported_text(read_uploads(spark, export.address))
+    return records.exported_text(read_uploads(spark, export.address).records)

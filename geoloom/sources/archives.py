@@ -1,71 +1,230 @@
-"""Unpacking chosen members of many zip and tar archives, which are told apart by content."""
+"""Unpacking many zip and tar archives, which are told apart by content and fail one by one.
 
-import shutil
+Whatever goes wrong while an archive is decoded is damage, and is reported for that archive. Only a
+failure of the storage itself is raised, so that Spark retries the task.
+"""
+
+import bz2
+import gzip
+import io
+import lzma
 import tarfile
 import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from geoloom.operators.ordering import spread
 from geoloom.storage.files import COPY_BYTES, task_file_system, whole_file
-from geoloom.storage.scratch import materialize
+from geoloom.storage.scratch import materialize, scratch_path
+
+_ZIP_STARTS, _ZIP_DIRECTORY_ENTRY = (b"PK\x03\x04", b"PK\x05\x06"), b"PK\x01\x02"
+_COMPRESSIONS = {b"\x1f\x8b": gzip.open, b"BZh": bz2.open, b"\xfd7zXZ": lzma.open}
+
+# The piece of work that is not one wanted member: a whole tar or folder, or the rest of a zip.
+_REST = ""
+
+_MEMBER = pa.schema(
+    dict.fromkeys(("name", "member", "path", "problem"), pa.string()) | {"size": pa.int64()}
+)
+
+type _Entries = Iterator[tuple[str | None, Iterator[bytes]]]
+
 
-_ZIP_STARTS = (b"PK\x03\x04", b"PK\x05\x06")
+class _Damage(Exception):
+    """An archive cannot be read whole."""
 
-# What a broken archive raises. RuntimeError is for zip members that are encrypted or unsupported.
-_ARCHIVE_ERRORS = (zipfile.BadZipFile, tarfile.TarError, zlib.error, EOFError, RuntimeError)
 
+class _StorageFailure(Exception):
+    """A read failed. It is no ``OSError``, which the decoders would take for damage."""
 
-def unpack(archives: DataFrame, folder: str, members: Sequence[str], target: str) -> DataFrame:
-    """Copy the ``members`` of each archive ``<folder>/<name>`` to ``<target>/<name>/<member>``.
+
+def unpack(uploads: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Find the ``members`` of archives and folders ``(name, path, is_file)`` as plain files.
+
+    Returns per ``name`` and ``member`` the ``path`` and ``size`` of the file. Of several with one
+    name, that nearest to the top counts. An archive that cannot be read whole, unwanted members
+    included, has further rows with a ``problem``.
 
     Each member of a zip archive is a piece of work of its own. A tar stream can only be read from
-    its start, so one task copies all of it. Members are streamed, and their paths are only
-    compared, never written to. Returns the ``name`` and ``problem`` of each damaged archive.
+    its start, so one task copies all of it. Members are streamed to the shared scratch folder, and
+    their paths are only compared, never written to.
     """
-    work = archives.select("name", F.explode(F.lit(list(members))).alias("member"))
-    copy = partial(_copy_members, folder, members, target)
-    failures = spread(work, work.columns).mapInArrow(copy, "name string, problem string")
-    return materialize(failures).groupBy("name").agg(F.min("problem").alias("problem"))
+    pieces = F.when(F.col("is_file"), F.lit([_REST, *members])).otherwise(F.lit([_REST]))
+    work = uploads.select("name", "path", "is_file", F.explode(pieces).alias("member"))
+    copy = partial(_unpack, members, scratch_path(uploads.sparkSession, "unpacked"))
+    return materialize(spread(work, work.columns).mapInArrow(copy, from_arrow_schema(_MEMBER)))
+
 
+def decompress(files: DataFrame) -> DataFrame:
+    """Compressed ``files (name, path, size)`` as plain scratch files. A damaged one has size 0."""
+    if files.isEmpty():
+        return files
+    copy = partial(_decompress, scratch_path(files.sparkSession, "unpacked"))
+    return materialize(spread(files, ["name"]).mapInArrow(copy, files.schema))
 
-def _copy_members(
-    folder: str, members: Sequence[str], target: str, batches: Iterator[pa.RecordBatch]
+
+def _unpack(
+    members: Sequence[str], target: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Failures of the storage itself are not caught, so that Spark retries the task."""
-    file_system, path = task_file_system(folder)
-    for name, member in (row.values() for batch in batches for row in batch.to_pylist()):
-        with file_system.open_input_file(f"{path}/{name}") as source:
-            if source.read_at(len(_ZIP_STARTS[0]), 0) in _ZIP_STARTS:
-                found = _zip_member(source, member)
+    for work in (row for batch in batches for row in batch.to_pylist()):
+        find = partial(_copy_members, target) if work["is_file"] else _folder_members
+        try:
+            found = find(work, members)
+        except _Damage as damage:
+            found = [{"problem": str(damage)}]
+        yield pa.RecordBatch.from_pylist([{"name": work["name"], **row} for row in found], _MEMBER)
+
+
+def _decompress(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            copy = {"size": 0}
+            with _opened(file["path"]) as source, suppress(_Damage):
+                copy = _write(f"{target}/{file['name']}", _chunks(_decompressed(source)))
+            yield pa.RecordBatch.from_pylist([file | copy], batch.schema)
+
+
+def _folder_members(work: dict, members: Sequence[str]) -> list[dict]:
+    file_system, root = task_file_system(work["path"])
+    found = file_system.get_file_info(arrow_fs.FileSelector(root, recursive=True))
+    sizes = {entry.path.removeprefix(root): entry.size for entry in found if entry.is_file}
+    return [
+        {"member": member, "path": work["path"] + path, "size": sizes[path]}
+        for member, path in _topmost(sorted(sizes), members).items()
+    ]
+
+
+def _copy_members(target: str, work: dict, members: Sequence[str]) -> list[dict]:
+    copies = {}
+    with _opened(work["path"]) as source:
+        read = _zip_entries if source.peek().startswith(_ZIP_STARTS) else _tar_entries
+        for at, (member, chunks) in enumerate(read(source, work["member"], members)):
+            if member:
+                copies[member] = _write(f"{target}/{work['name']}/{at}-{member}", chunks)
             else:
-                found = _tar_members(source, set(members)) if member == members[0] else ()
-            try:
-                for found_name, stream in found:
-                    with whole_file(f"{target}/{name}/{found_name}") as copy:
-                        shutil.copyfileobj(stream, copy, COPY_BYTES)
-            except _ARCHIVE_ERRORS as error:
-                yield pa.record_batch({"name": [name], "problem": [str(error)]})
-
-
-def _zip_member(source: BinaryIO, member: str) -> Iterator[tuple[str, BinaryIO]]:
-    """The member of that name that lies nearest to the top, if there is one."""
-    with zipfile.ZipFile(source) as archive:
-        paths = [path for path in archive.namelist() if path.rpartition("/")[2] == member]
-        if paths:
-            yield member, archive.open(min(paths, key=lambda path: path.count("/")))
-
-
-def _tar_members(source: BinaryIO, unread: set[str]) -> Iterator[tuple[str, BinaryIO]]:
-    source.seek(0)
-    with tarfile.open(fileobj=source, mode="r|*") as archive:
+                sum(map(len, chunks))
+    return [{"member": member, **copy} for member, copy in copies.items()]
+
+
+def _zip_entries(source: BinaryIO, own: str, members: Sequence[str]) -> _Entries:
+    """One wanted member, or all unwanted ones, which are read only for their checksums."""
+    with _as_damage(), zipfile.ZipFile(source) as archive:
+        wanted = _topmost(archive.namelist(), members)
+        member_of = {archive.getinfo(path): member for member, path in wanted.items()}
+        for entry in archive.infolist():
+            if _ZIP_DIRECTORY_ENTRY in entry.comment:
+                raise zipfile.BadZipFile("an entry of the directory runs into the next")
+            if member_of.get(entry, _REST) == own:
+                yield own, _chunks(archive.open(entry))
+
+
+def _tar_entries(source: io.BufferedReader, own: str, members: Sequence[str]) -> _Entries:
+    """The wanted members. One comes again if the stream has it nearer to the top later on."""
+    if own != _REST:
+        return
+    with (
+        _as_damage(),
+        tarfile.open(fileobj=_decompressed(source), mode="r|", tarinfo=_StrictEntry) as archive,
+    ):
+        taken = {}
         for entry in filter(tarfile.TarInfo.isfile, archive):
-            if (member := entry.name.rpartition("/")[2]) in unread:
-                unread.remove(member)
-                yield member, archive.extractfile(entry)
+            for member, path in _topmost([*taken.values(), entry.name], members).items():
+                if path == entry.name:
+                    taken[member] = path
+                    yield member, _chunks(archive.extractfile(entry))
+        # Reading to the very end also checks the checksum of a compressed stream.
+        has_more = any(chunk.strip(b"\0") for chunk in _chunks(archive.fileobj))
+        if has_more or archive.fileobj.tell() % tarfile.BLOCKSIZE:
+            raise tarfile.ReadError("the archive does not end where its last member does")
+
+
+def _topmost(paths: Iterable[str], members: Sequence[str]) -> dict[str, str]:
+    """For each member that occurs, the first of its paths that lie nearest to the top."""
+    found = {}
+    for path in sorted(paths, key=lambda path: path.removeprefix("./").count("/")):
+        found.setdefault(path.rpartition("/")[2], path)
+    return {member: found[member] for member in members if member in found}
+
+
+def _write(address: str, chunks: Iterator[bytes]) -> dict:
+    with whole_file(address) as copy:
+        copy.writelines(chunks)
+        return {"path": address, "size": copy.tell()}
+
+
+def _chunks(stream: BinaryIO) -> Iterator[bytes]:
+    with _as_damage():
+        yield from iter(partial(stream.read, COPY_BYTES), b"")
+
+
+def _decompressed(source: io.BufferedReader) -> BinaryIO:
+    start = source.peek()
+    found = (read(source) for magic, read in _COMPRESSIONS.items() if start.startswith(magic))
+    return next(found, source)
+
+
+@contextmanager
+def _as_damage() -> Iterator[None]:
+    try:
+        yield
+    except (_Damage, _StorageFailure):
+        raise
+    except Exception as error:
+        raise _Damage(ascii(error)) from error
+
+
+@contextmanager
+def _opened(address: str) -> Iterator[io.BufferedReader]:
+    file_system, path = task_file_system(address)
+    with file_system.open_input_file(path) as file:
+        yield io.BufferedReader(_Source(file))
+
+
+class _Source(io.RawIOBase):
+    """A stored file that is only asked for bytes that it has, whatever an archive claims."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._offset = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        offset += {io.SEEK_SET: 0, io.SEEK_CUR: self._offset, io.SEEK_END: self._size}[whence]
+        if not 0 <= offset <= self._size:
+            raise OSError("an offset points outside the archive")
+        self._offset = offset
+        return offset
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._file.read_at(min(len(buffer), self._size - self._offset), self._offset)
+        except OSError as error:
+            raise _StorageFailure(str(error)) from error
+        buffer[: len(data)] = data
+        self._offset += len(data)
+        return len(data)
+
+
+class _StrictEntry(tarfile.TarInfo):
+    """``tarfile`` takes a header that is cut off or fails its checksum for the archive's end."""
+
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(archive)
+        except tarfile.EOFHeaderError:
+            raise
+        except tarfile.HeaderError as error:
+            raise tarfile.ReadError(str(error)) from error

@@ -1,127 +1,177 @@
-"""CSV files with differing headers, read by Spark's text reader and parsed by its CSV parser.
+"""CSV files with differing headers, shared among tasks and parsed by Spark's CSV parser.
 
 Spark's own multi-line mode gives a whole file to one task, and lets a quote that is never closed
-swallow all that follows. Here files are split like any text, and one rule holds at every size: a
-line that leaves a quote open goes on to the next line with an odd number of quotes, provided that
-this line closes the field properly. Otherwise it is a broken record, and the next line is read as
-usual.
+swallow all that follows. Here one rule holds at every size: a line that leaves a quote open goes on
+to the next line with an odd number of quotes, provided that this line closes the field properly.
+Otherwise it is a broken record, and the next line is read as usual.
+
+Whether a quote is open is all that one range of a file needs to know about those before it. A range
+either settles that state, passes it on or flips it, so a prefix scan carries it through the file.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from codecs import BOM_UTF8
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from geoloom.functions.expressions import columns, literal
-from geoloom.operators.joins import broadcast_if_few
+from geoloom.functions.expressions import literal
+from geoloom.sources import byte_ranges
+from geoloom.sources.byte_ranges import EARLIER_RANGES, LATER_RANGES, LOOK_AHEAD_BYTES, Pass
 from geoloom.storage.scratch import materialize
 
 _QUOTED = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"[^,]*+|[^",][^,]*+)?+'
-_OPENS = literal(rf'\A(?:{_FIELD},)*+"{_QUOTED}\z')
-_CLOSES = literal(rf'\A{_QUOTED}"(?:,{_FIELD})*+\r?\z')
+_OPENS = re.compile(rf'(?:{_FIELD},)*+"{_QUOTED}'.encode())
+_CLOSES = re.compile(rf'{_QUOTED}"(?:,{_FIELD})*+[\r\n]*+'.encode())
 _HEADER_NAME = literal(r'("[^"]*"[^,]*|[^,]*),')
-_HAS_ODD_QUOTES = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1"""
-_IS_FILLED = r"line NOT IN ('', '\r')"
 
+# Spark's parser fails on a record with more fields than it was told to expect at most.
+_SPARE_FIELDS = 20_000
+
+_SUMMARY = pa.schema(
+    {
+        "header": pa.binary(),
+        "lines": pa.int64(),
+        "open_if_closed": pa.bool_(),
+        "open_if_open": pa.bool_(),
+        "closes_at": pa.int64(),
+    }
+)
+_RECORDS = pa.schema({"line_no": pa.int64(), "text": pa.binary(), "is_broken": pa.bool_()})
+
+
+class _OddLine(NamedTuple):
+    index: int
+    opens: bool
+    closes: bool
+
+
+class _Lines(NamedTuple):
+    """The lines below the header that start in a range. ``bounds`` are offsets in the file."""
 
-def read_csv(text: DataFrame, file: str, wanted: Column) -> DataFrame:
-    """The records of the files that Spark's ``text`` reader splits at line feeds.
+    header: bytes
+    data: bytes
+    bounds: np.ndarray
+    odd: list[_OddLine]
 
-    The expression ``file`` tells files apart, and ``wanted`` gives for each ``file`` the header
-    names to look for. Returns ``file``, ``line_no`` counted from the header, and the wanted
+
+def read_csv(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records of ``files (path, size, wanted)``, where ``wanted`` lists header names.
+
+    Returns the files' ``keep`` columns, ``line_no`` counted from the header, and the wanted
     ``fields``. Absent and empty fields are null, and so is the whole array for a broken record.
     """
-    # A file without any line feed, with or without a byte order mark, ends its lines by returns.
-    is_whole_file = "_metadata.file_size - octet_length(value) IN (0, 3)"
-    lines = text.selectExpr(
-        f"{file} AS file",
-        "_metadata.file_block_start AS split",
-        rf"explode(if({is_whole_file}, split(value, '\r'), array(value))) AS line",
-    )
-    lines = materialize(lines.selectExpr("*", "monotonically_increasing_id() AS place"))
-    splits = materialize(_splits(lines, wanted))
-    split_count, odd_lines, width, most_wanted = splits.selectExpr(
-        "count(*)",
-        "sum(odd_lines)",
-        "greatest(max(array_max(positions)), 1)",
-        "greatest(max(size(positions)), 1)",
+    ranges = byte_ranges.ByteRanges(files)
+    starts = materialize(_with_start(ranges.summarize(Pass(_summarize, _SUMMARY))))
+    width, most_wanted = starts.selectExpr(
+        "greatest(max(array_max(positions)), 1)", "greatest(max(size(positions)), 1)"
     ).first()
-    numbered = (
-        lines.join(broadcast_if_few(splits, split_count), ["file", "split"])
-        .selectExpr("file", "positions", "place + shift AS line_no", "line")
-        .where("line_no > 0")
+    records = (
+        ranges.read(starts, Pass(_cut, _RECORDS), [*keep, "positions"])
+        .selectExpr("*", r"trim(TRAILING '\r\n' FROM string(text)) AS line")
+        .where("line <> ''")
     )
-    records = (_stitch(numbered) if odd_lines else numbered).where(f"line IS NULL OR {_IS_FILLED}")
 
     names = [f"field_{at}" for at in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    record = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    parsed = f"""from_csv({record}, '{schema}', map('escape', '"'))"""
+    needed = literal(rf"\A(?:{_FIELD}(?:,|\z)){{0,{width}}}+")
+    record = f"if(octet_length(line) < {_SPARE_FIELDS}, line, regexp_extract(line, {needed}, 0))"
+    options = f"""map('escape', '"', 'maxColumns', '{width + _SPARE_FIELDS}')"""
+    parsed = f"from_csv({record}, '{', '.join(f'{name} string' for name in names)}', {options})"
     # Spelled out place by place, because Spark generates no code for a lambda.
     places = (f"get(positions, {at}) + 1" for at in range(most_wanted))
     values = (f"elt({place}, string(NULL), {', '.join(names)})" for place in places)
     chosen = f"slice(array({', '.join(values)}), 1, size(positions))"
     return records.selectExpr("*", f"inline(array({parsed}))").selectExpr(
-        "file", "line_no", f"if(line IS NULL, NULL, {chosen}) AS fields"
+        *keep, "line_no", f"if(is_broken, NULL, {chosen}) AS fields"
     )
 
 
-def _splits(lines: DataFrame, wanted: Column) -> DataFrame:
-    """Per split of a file: the ``shift`` from ``place`` to a line's number, and the ``positions``
-    of the wanted names in the header, counted from 1 and 0 if absent."""
-    counted = lines.groupBy("file", "split").agg(
-        *columns(
-            "count(*) AS lines",
-            "min(place) AS first_place",
-            f"count_if({_HAS_ODD_QUOTES}) AS odd_lines",
-            f"min(if({_IS_FILLED}, place, NULL)) AS place",
-        )
-    )
-    counted = materialize(counted)
-    tops = lines.join(broadcast_if_few(counted.select("place"), counted.count()), "place")
-    shift = "sum(lines) OVER (PARTITION BY file ORDER BY split) - lines - first_place"
-    top = "if(place IS NULL, NULL, struct(place + shift AS line_no, line))"
-    names = f"regexp_extract_all(concat(header.line, ','), {_HEADER_NAME})"
+def _with_start(summaries: DataFrame) -> DataFrame:
+    """Tell each range its ``lines_before``, where the open records that reach into it and out of it
+    end (``skip_to`` and ``read_to``, else 0), and the ``positions`` of the wanted names from 1."""
+    flips, settles = "int(open_if_closed AND NOT open_if_open)", "open_if_closed = open_if_open"
+    settled = f"last(if({settles}, int(open_if_closed) + flipped, NULL), true) {EARLIER_RANGES}"
+    names = f"regexp_extract_all(concat(string(header), ','), {_HEADER_NAME})"
     return (
-        counted.join(tops.select("place", "line"), "place", "left")
-        .selectExpr("*", f"{shift} AS shift")
-        .selectExpr("*", f"min({top}) OVER (PARTITION BY file) AS header")
-        .selectExpr("*", rf"""transform({names}, name -> btrim(name, '" \t\r')) AS names""")
-        .withColumn("wanted", wanted)
+        summaries.selectExpr(
+            "*",
+            f"coalesce(sum(lines) {EARLIER_RANGES}, 0) AS lines_before",
+            f"coalesce(sum({flips}) {EARLIER_RANGES}, 0) AS flipped",
+            f"coalesce(last(closes_at, true) {LATER_RANGES}, 0) AS read_to",
+            rf"""transform({names}, name -> btrim(name, '" \t\r\n')) AS names""",
+        )
+        .selectExpr("*", f"(coalesce({settled}, 0) + flipped) % 2 = 1 AS starts_open")
         .selectExpr(
-            "file",
-            "split",
-            "odd_lines",
-            "shift - header.line_no AS shift",
+            "* EXCEPT (header, names, wanted)",
+            "if(starts_open, coalesce(closes_at, read_to), 0) AS skip_to",
             "transform(wanted, name -> int(array_position(names, name))) AS positions",
         )
     )
 
 
-def _stitch(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that holds line breaks. A broken record's line becomes null."""
-    order = "OVER (PARTITION BY file ORDER BY line_no)"
-    openers = (
-        lines.where(_HAS_ODD_QUOTES)
-        .selectExpr("file", "line_no", f"line RLIKE {_OPENS} opens", f"line RLIKE {_CLOSES} closes")
-        .selectExpr(
-            "*",
-            f"row_number() {order} AS rank",
-            f"if(lead(closes) {order}, lead(line_no) {order}, line_no) AS last_no",
-            f"closes AND lag(opens, 1, false) {order} AS may_close",
-        )
-        # A closing line can look as if it opened a record too. In a row of such, every other does.
-        .selectExpr("*", f"rank - max(if(may_close, NULL, rank)) {order} AS steps")
-        .where("opens AND steps % 2 = 0")
-    )
-    members = openers.selectExpr(
-        "file", "line_no AS first_no", "explode(sequence(line_no, last_no)) AS member_no"
-    )
-    members = materialize(members.withColumnRenamed("member_no", "line_no"))
-    members = broadcast_if_few(members, members.count())
-    joined = r"array_join(sort_array(collect_list((line_no, line))).line, '\n')"
-    stitched = (
-        lines.join(members, ["file", "line_no"])
-        .groupBy("file", "positions", "first_no")
-        .agg(*columns(f"if(count(*) > 1, {joined}, NULL) AS line"))
-        .withColumnRenamed("first_no", "line_no")
+def _summarize(source: pa.NativeFile, span: dict) -> dict:
+    """``closes_at`` is the end of the first odd line if it can close a quote, and else 0."""
+    lines, closes_at = _read_lines(source, span), None
+    if lines.odd:
+        closes_at = lines.bounds[lines.odd[0].index + 1] * lines.odd[0].closes
+    states = False, True
+    for line in lines.odd:
+        states = [line.opens and not (is_open and line.closes) for is_open in states]
+    summary = lines.header, len(lines.bounds) - 1, *states, closes_at
+    return {name: [value] for name, value in zip(_SUMMARY.names, summary)}
+
+
+def _cut(source: pa.NativeFile, span: dict) -> dict:
+    """The records that start in a range. The last one is read to its end, wherever that is."""
+    _, data, bounds, odd = _read_lines(source, span)
+    is_first, is_broken = bounds[:-1] >= span["skip_to"], np.zeros(len(bounds) - 1, bool)
+    opener = None
+    for line in (line for line in odd if is_first[line.index]):
+        if opener is not None and line.closes:
+            is_broken[opener] = is_first[opener + 1 : line.index + 1] = False
+            opener = None
+        else:
+            opener, is_broken[line.index] = line.index if line.opens else None, line.opens
+    if opener is not None and span["read_to"]:
+        is_broken[opener] = is_first[opener + 1 :] = False
+        data += source.read_at(span["read_to"] - bounds[-1], bounds[-1])
+
+    firsts = np.flatnonzero(is_first)
+    return {
+        "line_no": span["lines_before"] + 1 + firsts,
+        "text": byte_ranges.slices(data, np.append(bounds[firsts] - bounds[0], len(data))),
+        "is_broken": is_broken[firsts],
+    }
+
+
+def _read_lines(source: pa.NativeFile, span: dict) -> _Lines:
+    """A file that starts with returns but no line feeds ends its lines by returns."""
+    head = source.read_at(LOOK_AHEAD_BYTES, 0)
+    line_end = b"\r" if b"\r" in head[:-1] and b"\n" not in head else b"\n"
+    top = _find(source, rb"[^\r\n]", len(BOM_UTF8) * head.startswith(BOM_UTF8))
+    body, start, stop = (
+        min(_find(source, line_end, max(top, offset - 1)) + 1, source.size())
+        for offset in (top, span["start"], span["stop"])
     )
-    return lines.join(members, ["file", "line_no"], "left_anti").unionByName(stitched)
+    data = source.read_at(stop - start, start)
+    values = np.frombuffer(data, np.uint8)
+    ends = np.flatnonzero(values[:-1] == ord(line_end)) + 1
+    bounds = np.concatenate([[0], ends, [len(data)]]) if data else np.zeros(1, np.int64)
+    quotes = np.diff(np.searchsorted(np.flatnonzero(values == ord('"')), bounds))
+    odd = []
+    for index in np.flatnonzero(quotes % 2):
+        line = data[bounds[index] : bounds[index + 1]]
+        odd.append(_OddLine(index, bool(_OPENS.fullmatch(line)), bool(_CLOSES.fullmatch(line))))
+    return _Lines(source.read_at(body - top, top), data, start + bounds, odd)
+
+
+def _find(source: pa.NativeFile, byte_pattern: bytes, offset: int) -> int:
+    """Where the first such byte from ``offset`` on is, or else the size of the file."""
+    for start in range(offset, source.size(), LOOK_AHEAD_BYTES):
+        if found := re.search(byte_pattern, source.read_at(LOOK_AHEAD_BYTES, start)):
+            return start + found.start()
+    return source.size()

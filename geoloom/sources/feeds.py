@@ -6,6 +6,16 @@ from dataclasses import dataclass, field
 # Every landed row says when it arrived. A higher load_seq arrived later.
 ARRIVAL_COLUMNS = {"load_seq": "bigint", "landed_at": "timestamp_ntz"}
 
+# Once a row is read, its load_seq is this key, which compares field by field: the stamp and the
+# part of its file, and its position there. A landed table counts as one file before all others.
+ARRIVAL_ORDER = "struct<stamp:bigint,part:bigint,position:bigint>"
+TABLE_STAMP = -1
+
+
+def arrival_order(stamp: str, part: str, position: str) -> str:
+    """The expression for a row's place in the order of arrival."""
+    return f"struct(bigint({stamp}) stamp, bigint({part}) part, bigint({position}) position)"
+
 
 def typed(names: Iterable[str], data_type: str) -> dict[str, str]:
     """Columns that all have one type."""

@@ -5,71 +5,84 @@ or a time as :mod:`geoloom.functions.file_names` describes. An upload without a
 A numeric ``<feed>`` is the feed id and any other name is hashed to one.
 
 Archives are unpacked into the shared scratch folder. From there on every member is an ordinary
-text file, which Spark splits over as many tasks as its size calls for.
+text file, which is split over as many tasks as its size calls for.
 """
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoloom.functions.expressions import constant, literal
-from geoloom.functions.file_names import ROWS_PER_STAMP, stamp_number
-from geoloom.operators.joins import broadcast_if_few
-from geoloom.session import full_width, set_defaults
+from geoloom.functions.expressions import all_present, columns, constant
+from geoloom.functions.file_names import stamp_number, stamp_part
 from geoloom.sources.archives import unpack
 from geoloom.sources.csv_files import read_csv
-from geoloom.sources.feeds import GTFS_COLUMNS, GTFS_FEEDS
-from geoloom.sources.file_order import require_definite_order
-from geoloom.storage.files import Folder, task_file_system
-from geoloom.storage.scratch import scratch_path
-
-# The file_name of the record that reports an unreadable archive.
-DAMAGED = "archive"
+from geoloom.sources.feeds import GTFS_COLUMNS, GTFS_FEEDS, arrival_order
+from geoloom.sources.listing import list_entries
+from geoloom.storage.scratch import materialize
 
 _HEADERS = {
     f"{file_name}.txt": [GTFS_FEEDS[file_name].spelling(name) for name in names]
     for file_name, names in GTFS_COLUMNS.items()
 }
-_LISTING = pa.schema({"name": pa.string(), "is_archive": pa.bool_(), "changed_s": pa.int64()})
-
-# Left unset, Spark starts a task for every folder that it lists.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # An upload's name: the feed, an optional stamp, and up to two extensions as in ".tar.gz".
-_UPLOAD_NAME = "^(.*?)(?:_([0-9][0-9T_-]*))?(?:[.][a-zA-Z][a-zA-Z0-9]{1,3}){0,2}$"
+_UPLOAD_NAME = "(?s)^(.*?)(?:_([0-9][0-9T_-]*))?(?:[.][a-zA-Z][a-zA-Z0-9]{1,3}){0,2}$"
+_PLACE = ("feed_id", "stamp", "part")
+
+_VERDICT = """CASE
+    WHEN NOT has_place THEN ('unordered', 'its name gives it no place of its own in its feed')
+    WHEN problem IS NOT NULL THEN ('damaged', problem AS col2)
+    WHEN coalesce(members, 0) = 0 THEN ('empty', 'it holds none of the seven GTFS files')
+    ELSE ('imported', string(NULL)) END"""
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the seven known files of every upload in a folder.
+class Uploads(NamedTuple):
+    """What a folder of uploads holds.
 
-    ``fields`` holds the record's values in the order of :data:`GTFS_COLUMNS`, whatever the order
-    in the file. ``load_seq`` rises with the upload and with the position in the file. A broken
-    record has a ``problem`` and no fields. An archive that cannot be read to its end gives only
-    one such row.
+    ``outcomes`` has one row per ``upload``, with its ``feed_id``, ``stamp`` and ``part``. Its
+    ``outcome`` is ``imported``, or else ``damaged``, ``empty`` or ``unordered``, with a ``reason``.
+
+    ``records`` has one row per record of the seven known files of the imported uploads; the others
+    give none, not even from their readable part. ``fields`` holds the values in the order of
+    :data:`GTFS_COLUMNS`, whatever the order in the file, and is null for a broken record.
+    ``load_seq`` rises with the upload and with the line's number.
     """
-    folder, unpacked = Folder(spark, path), Folder(spark, scratch_path(spark, "unpacked"))
-    listing = _list_uploads(folder)
-    uploads = _identified(spark.createDataFrame(listing))
-    require_definite_order(uploads, ["feed_id", "first_seq"])
-
-    unpacked.create_folder("")
-    damage = unpack(uploads.where("is_archive"), folder.path, list(_HEADERS), unpacked.path)
-    intact = broadcast_if_few(uploads.join(damage, "name", "left_anti"), len(listing))
-    origin = ("name AS upload", "landed_at", "feed_id")
-    too_long = f"raise_error(concat(name, ' has a file of over {ROWS_PER_STAMP} lines'))"
-    members = _read_members(spark, [folder, unpacked])
-    records = members.join(intact, "name").selectExpr(
-        *origin,
-        "file_name",
-        f"first_seq + if(line_no < {ROWS_PER_STAMP}, line_no, {too_long}) AS load_seq",
-        "fields",
-        "if(fields IS NULL, 'unclosed quote', NULL) AS problem",
+
+    outcomes: DataFrame
+    records: DataFrame
+
+    def problems(self) -> DataFrame:
+        """The failed uploads, under the file name ``archive``, and the broken records."""
+        failed = self.outcomes.where("outcome <> 'imported'").selectExpr(
+            "upload", "feed_id", "'archive'", arrival_order("stamp", "part", "0"), "reason"
+        )
+        broken = self.records.where("fields IS NULL").selectExpr(
+            "upload", "feed_id", "file_name", "load_seq", "'unclosed quote' AS problem"
+        )
+        return broken.union(failed)
+
+
+def read_uploads(spark: SparkSession, path: str) -> Uploads:
+    """Judge every upload in a folder on its own, and read those that are whole."""
+    uploads = _identified(list_entries(spark, path))
+    members = unpack(uploads, list(_HEADERS))
+    found = members.groupBy("name").agg(*columns("min(problem) problem", "count(member) members"))
+    verdicts = uploads.join(found, "name", "left").selectExpr(
+        "name AS upload", "landed_at", *_PLACE, f"inline(array({_VERDICT})) AS (outcome, reason)"
+    )
+    outcomes = materialize(verdicts)
+
+    files = members.select(
+        *columns("name AS upload", "path", "size", "replace(member, '.txt') AS file_name"),
+        constant(_HEADERS, "map<string, array<string>>")[F.col("member")].alias("wanted"),
     )
-    damaged = uploads.join(damage, "name").selectExpr(
-        *origin, f"'{DAMAGED}' AS file_name", "first_seq AS load_seq", "problem"
+    files = files.join(outcomes.where("outcome = 'imported'"), "upload")
+    origin = ("upload", "landed_at", "feed_id", "file_name")
+    records = read_csv(files, [*origin, "stamp", "part"]).selectExpr(
+        *origin, f"{arrival_order('stamp', 'part', 'line_no')} AS load_seq", "fields"
     )
-    return records.unionByName(damaged, allowMissingColumns=True)
+    return Uploads(outcomes, records)
 
 
 def file_lines(records: DataFrame, file_name: str) -> DataFrame:
@@ -79,41 +92,12 @@ def file_lines(records: DataFrame, file_name: str) -> DataFrame:
     return own.selectExpr("load_seq", "landed_at", "feed_id", *named)
 
 
-def _list_uploads(folder: Folder) -> pa.Table:
-    """One row per upload, which is less than Spark holds to plan the scan of their files."""
-    file_system, path = task_file_system(folder.path)
-    found = file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-    rows = [
-        dict(zip(_LISTING.names, (entry.base_name, entry.is_file, (entry.mtime_ns or 0) // 10**9)))
-        for entry in found
-        if not entry.base_name.startswith((".", "_"))
-    ]
-    return pa.Table.from_pylist(rows, _LISTING)
-
-
 def _identified(uploads: DataFrame) -> DataFrame:
     feed, stamp = (f"regexp_extract(name, '{_UPLOAD_NAME}', {group})" for group in (1, 2))
+    is_alone = f"count(*) OVER (PARTITION BY {', '.join(_PLACE)}) = 1"
     return uploads.selectExpr(
-        "name",
-        "is_archive",
-        "timestampadd(SECOND, changed_s, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS landed_at",
+        "*",
         f"coalesce(try_cast({feed} AS bigint), xxhash64({feed})) AS feed_id",
-        f"{stamp_number(stamp)} * {ROWS_PER_STAMP} AS first_seq",
-    )
-
-
-def _read_members(spark: SparkSession, folders: list[Folder]) -> DataFrame:
-    """The records of the files ``<folder>/<name>/<file_name>.txt``."""
-    set_defaults(spark, {_LISTING_TASKS: full_width(spark)})
-    known_names = "{" + ",".join(_HEADERS) + "}"
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=known_names)
-    text = reader.text([folder.path for folder in folders], lineSep="\n")
-    wanted = constant(_HEADERS, "map<string, array<string>>")[F.expr("split_part(file, '/', 3)")]
-    records = read_csv(text, "substring_index(_metadata.file_path, '/', -3)", wanted)
-    roots = ", ".join(literal(folder.path.rpartition("/")[2]) for folder in folders)
-    decoded = "if(contains(file, '%'), url_decode(replace(file, '+', '%2B')), file)"
-    return (
-        records.selectExpr("*", f"explode(array(split({decoded}, '/'))) AS path")
-        .where(f"path[0] IN ({roots})")
-        .selectExpr("path[1] AS name", "replace(path[2], '.txt') AS file_name", "line_no", "fields")
-    )
+        f"{stamp_number(stamp)} AS stamp",
+        f"{stamp_part(stamp)} AS part",
+    ).selectExpr("*", f"{is_alone} AND {all_present(_PLACE)} AS has_place")

@@ -1,4 +1,4 @@
-"""Landed rows from downloaded JSON files.
+"""Landed rows from downloaded JSON files, which may be of any size and number.
 
 The first digits of a file's name are its stamp, as :mod:`geoloom.functions.file_names` describes:
 ``17.json``, ``daily_20240301_0800.json``. Files that share a stamp are one batch and must be
@@ -6,65 +6,57 @@ numbered as its parts: ``17_1.json``, ``17_2.json``. A name without digits has t
 are ordered by stamp, then part, then position.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from geoloom.functions.file_names import PARTS_PER_STAMP, ROWS_PER_STAMP, stamp_number, stamp_part
-from geoloom.sources.feeds import QUAKE_FEATURES, Feed, schema_text
-from geoloom.sources.file_order import require_definite_order
-
-RECORDS_PER_FILE = ROWS_PER_STAMP // PARTS_PER_STAMP
-
-_STAMP = "regexp_extract(substring_index(url_decode(_metadata.file_name), '.', 1), '[0-9].*', 0)"
-_NAME_AND_PLACE = (
-    "_metadata.file_name AS name",
-    f"{stamp_number(_STAMP)} AS batch",
-    f"{stamp_part(_STAMP)} AS part",
-)
-
-
-def check_names(spark: SparkSession, path: str) -> None:
-    """Raise an error unless the names put all files of the folder in a definite order."""
-    files = spark.read.load(path, "binaryFile").selectExpr(*_NAME_AND_PLACE)
-    require_definite_order(files, ["batch", "part"])
+from geoloom.functions.expressions import literal
+from geoloom.functions.file_names import stamp_number, stamp_part
+from geoloom.sources.archives import decompress
+from geoloom.sources.feeds import QUAKE_FEATURES, Feed, arrival_order, schema_text
+from geoloom.sources.json_records import Shape, read_records
+from geoloom.sources.listing import list_entries, require_definite_order
+
+_GEOJSON = Shape("features", own_member="geometry")
+_STAMP = "regexp_extract(substring_index(name, '.', 1), '[0-9].*', 0)"
+_PLACE = (f"{stamp_number(_STAMP)} AS stamp", f"{stamp_part(_STAMP)} AS part")
+_IS_COMPRESSED = "name RLIKE " + literal(r"\.(gz|bz2|xz)\z")
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def list_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder. It is an error if their names do not put them in a definite order."""
+    files = list_entries(spark, path).where("is_file").drop("is_file")
+    require_definite_order(files.selectExpr("name", *_PLACE), ["stamp", "part"])
+    return files
+
+
+def follow_downloads(reader: DataStreamReader, path: str) -> DataFrame:
+    """The files of a folder as a stream. Only their names and sizes are read."""
+    return reader.load(path, "binaryFile", _BINARY_FILE).selectExpr(
+        "substring_index(path, '/', -1) AS name",
+        "path",
+        "length AS size",
+        "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz)) AS landed_at",
+    )
 
 
-def read_downloads(reader: DataFrameReader | DataStreamReader, path: str, feed: Feed) -> DataFrame:
-    """One row per record of the files in a folder, as a batch or as a stream.
+def read_downloads(files: DataFrame, feed: Feed) -> DataFrame:
+    """One row per record of the listed files.
 
     A file that is an error reply or unreadable gives one row without values, with its name in
     ``skipped_file``. Loads pass over that row and audits count it, so a failed download neither
-    stops a job nor goes unnoticed. A file with more than ``RECORDS_PER_FILE`` records is an error.
+    stops a job nor goes unnoticed.
     """
+    plain = files.where(f"NOT {_IS_COMPRESSED}").union(decompress(files.where(_IS_COMPRESSED)))
     if feed is QUAKE_FEATURES:
-        records, fields = _geojson_features("value"), ["record AS feature"]
+        shape, values = _GEOJSON, "nullif(record, 'null') AS feature"
     else:
-        records = _array_records("value", feed)
-        fields = [f"record.{feed.spelling(name)} AS {name}" for name in feed.fields]
-    changed = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
-    files = reader.text(path, wholetext=True).selectExpr(
-        *_NAME_AND_PLACE,
-        f"convert_timezone('UTC', {changed}) AS landed_at",
-        f"explode(array({records})) AS records",
+        fields = schema_text({feed.spelling(name): kind for name, kind in feed.fields.items()})
+        parsed = f"from_json(if(startswith(record, '{{'), record, NULL), '{fields}')"
+        shape, values = Shape(), f"inline(array({parsed})) AS ({', '.join(feed.fields)})"
+    return read_records(plain.selectExpr("*", *_PLACE), shape).selectExpr(
+        f"{arrival_order('stamp', 'part', 'position')} AS load_seq",
+        "landed_at",
+        values,
+        "if(record IS NULL, name, NULL) AS skipped_file",
     )
-    exploded = files.selectExpr(
-        "* EXCEPT (records)",
-        "if(records IS NULL, name, NULL) AS skipped_file",
-        "coalesce(records, array(NULL)) AS records",
-    ).selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
-    too_long = f"raise_error(concat(name, ' has over {RECORDS_PER_FILE} records; split it up'))"
-    position = f"if(position < {RECORDS_PER_FILE}, position, {too_long})"
-    load_seq = f"batch * {ROWS_PER_STAMP} + part * {RECORDS_PER_FILE} + {position} AS load_seq"
-    return exploded.selectExpr(load_seq, "landed_at", *fields, "skipped_file")
-
-
-def _array_records(document: str, feed: Feed) -> str:
-    fields = schema_text({feed.spelling(name): kind for name, kind in feed.fields.items()})
-    records = f"from_json({document}, 'array<struct<{fields}>>')"
-    return f"if(json_array_length({document}) IS NULL, NULL, {records})"
-
-
-def _geojson_features(document: str) -> str:
-    """The JSON text of each member of a collection, or of a document that is a single feature."""
-    single = f"if(get_json_object({document}, '$.geometry') IS NULL, NULL, array({document}))"
-    return f"coalesce(from_json({document}, 'features array<string>').features, {single})"

@@ -14,17 +14,25 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.sources import gtfs_uploads
-from geoloom.sources.feeds import GTFS_FEEDS, QUAKE_FEATURES, Feed
-from geoloom.sources.json_files import check_names, read_downloads
+from geoloom.sources.feeds import GTFS_FEEDS, QUAKE_FEATURES, TABLE_STAMP, Feed, arrival_order
+from geoloom.sources.gtfs_uploads import Uploads
+from geoloom.sources.json_files import follow_downloads, list_downloads, read_downloads
 from geoloom.storage.files import Folder
 from geoloom.storage.scratch import scratch_table
 
 UPLOADS_FOLDER = "gtfs"
+DELETIONS_TABLE = "gtfs_deletions.parquet"
 
 # Spark gives a scanning task at least this much, so a small table keeps few cores busy.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
+def with_arrival_order(table: DataFrame) -> DataFrame:
+    """The rows of a landed table, whose ``load_seq`` is a number, with the key that files give."""
+    key = arrival_order(str(TABLE_STAMP), "0", "load_seq")
+    return table.selectExpr(f"{key} AS load_seq", "* EXCEPT (load_seq)")
+
+
 class Landing:
     """Reads the feeds of one landing folder."""
 
@@ -32,70 +40,78 @@ class Landing:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._unpacking = Lock()
-        self._unpacked: DataFrame | None = None
+        self._unpacked: Uploads | None = None
+
+    def is_table(self, feed: Feed) -> bool:
+        """Whether the feed has landed as a Parquet table."""
+        return self._folder.exists(f"{feed.name}.parquet")
 
     def has(self, feed: Feed) -> bool:
         """Whether a weather or earthquake feed has landed at all."""
-        return self._folder.exists(f"{feed.name}.parquet") or self._folder.exists(feed.name)
+        return self.is_table(feed) or self._folder.exists(feed.name)
+
+    def table(self, feed: Feed) -> DataFrame:
+        """The feed's Parquet table as it has landed."""
+        path = self._folder.locate(f"{feed.name}.parquet")
+        return self._spark.read.schema(feed.schema).parquet(path)
 
-    def check_order(self, feed: Feed) -> None:
-        """Raise an error if the feed lands as files whose names leave their order open."""
-        if not self._folder.exists(f"{feed.name}.parquet"):
-            check_names(self._spark, self._folder.locate(feed.name))
+    def files(self, feed: Feed) -> DataFrame:
+        """The feed's JSON files. It is an error if their names leave their order open."""
+        return list_downloads(self._spark, self._folder.locate(feed.name))
 
     def downloads(self, feed: Feed) -> DataFrame | None:
         """The records of a feed's JSON files, with ``skipped_file``; ``None`` without a folder."""
-        if not self._folder.exists(feed.name):
-            return None
-        check_names(self._spark, self._folder.locate(feed.name))
-        return read_downloads(self._spark.read, self._folder.locate(feed.name), feed)
+        return read_downloads(self.files(feed), feed) if self._folder.exists(feed.name) else None
 
     def read(self, feed: Feed) -> DataFrame:
         """All rows of a weather or earthquake feed that have landed so far."""
         table = f"{feed.name}.parquet"
         if not self.has(feed):
             raise FileNotFoundError(f"{feed.name} has not landed in {self._folder.path}")
-        if not self._folder.exists(table):
+        if not self.is_table(feed):
             return self.downloads(feed).drop("skipped_file")
-        rows = self._spark.read.schema(feed.schema).parquet(self._folder.locate(table))
-        cores = self._spark.sparkContext.defaultParallelism
+        rows, cores = self.table(feed), self._spark.sparkContext.defaultParallelism
         if feed is QUAKE_FEATURES and self._folder.size(table) < cores * SMALLEST_SPLIT_BYTES:
             # Parsing the JSON takes far longer than moving it, so all cores should get a share.
-            return rows.repartition(cores)
-        return rows
+            rows = rows.repartition(cores)
+        return with_arrival_order(rows)
 
     def stream(self, feed: Feed, files_per_batch: int) -> DataFrame:
-        """The rows of a weather or earthquake feed as a stream that follows new files."""
+        """A stream that follows new files: of rows if the feed is a table, else of the files."""
         reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        table = f"{feed.name}.parquet"
-        if self._folder.exists(table):
-            # Spark follows a single file only if it is named through a pattern.
-            return reader.schema(feed.schema).parquet(self._folder.locate(f"{{{table}}}"))
-        return read_downloads(reader, self._folder.locate(feed.name), feed).drop("skipped_file")
+        if not self.is_table(feed):
+            return follow_downloads(reader, self._folder.locate(feed.name))
+        # Spark follows a single file only if it is named through a pattern.
+        pattern = self._folder.locate(f"{{{feed.name}.parquet}}")
+        return with_arrival_order(reader.schema(feed.schema).parquet(pattern))
 
     def gtfs_lines(self, file_name: str) -> DataFrame:
         """The lines of one GTFS file, such as ``stops``, over all feeds."""
-        feed = GTFS_FEEDS[file_name]
-        if self._folder.exists(f"{feed.name}.parquet"):
-            return self.read(feed)
-        return gtfs_uploads.file_lines(self._upload_records(), file_name)
-
-    def uploads(self) -> DataFrame:
-        """The records of all files of all uploaded transit feeds."""
+        if self.is_table(GTFS_FEEDS[file_name]):
+            return self.read(GTFS_FEEDS[file_name])
+        return gtfs_uploads.file_lines(self.unpacked_uploads().records, file_name)
+
+    def deletions(self) -> DataFrame:
+        """The agencies and stops that are to be deleted from the transit tables."""
+        reader = self._spark.read.schema("feed_id bigint, agency_id string, stop_id string")
+        return reader.parquet(self._folder.locate(DELETIONS_TABLE))
+
+    def has_uploads(self) -> bool:
+        """Whether any transit lines are taken from uploads rather than from tables."""
+        is_all_tables = all(map(self.is_table, GTFS_FEEDS.values()))
+        return self._folder.exists(UPLOADS_FOLDER) and not is_all_tables
+
+    def uploads(self) -> Uploads:
+        """The uploaded transit feeds, for a job that reads their records once."""
         path = self._folder.locate(UPLOADS_FOLDER)
         if not self._folder.exists(UPLOADS_FOLDER):
             raise FileNotFoundError(f"transit feeds have landed neither as tables nor in {path}")
         return gtfs_uploads.read_uploads(self._spark, path)
 
-    def upload_problems(self) -> DataFrame | None:
-        """The damaged archives and broken records, or ``None`` if feeds do not land as uploads."""
-        if not self._folder.exists(UPLOADS_FOLDER):
-            return None
-        return self._upload_records().where("problem IS NOT NULL")
-
-    def _upload_records(self) -> DataFrame:
-        """The uploads, unpacked once into a scratch table that each file's reader can prune."""
+    def unpacked_uploads(self) -> Uploads:
+        """The uploads, parsed once into a scratch table that each file's reader can prune."""
         with self._unpacking:
             if self._unpacked is None:
-                self._unpacked = scratch_table(self.uploads(), "records", "file_name")
+                outcomes, records = self.uploads()
+                self._unpacked = Uploads(outcomes, scratch_table(records, "records", "file_name"))
             return self._unpacked

@@ -1,6 +1,6 @@
 """The stored tables: their columns, keys and layout."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from geoloom.functions.times import utc_date
 from geoloom.metrics import CORE_METRICS, LIMIT_COLUMNS
 from geoloom.sources import feeds
-from geoloom.sources.feeds import schema_text, typed
+from geoloom.sources.feeds import ARRIVAL_ORDER, schema_text, typed
+
+# Years outside this span share its first or last partition, so junk dates cannot multiply files.
+FIRST_YEAR, LAST_YEAR = 1900, 2100
+BUCKETS = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -16,8 +20,11 @@ class Table:
     """A stored table.
 
     Of two rows with the same ``key``, the one with the greater ``recency`` columns is the newer.
-    A table that is ``dated_by`` a date or epoch-millisecond column is partitioned by its year.
-    ``cluster_by`` gives the ranges that its files cover, so that one batch meets few of them.
+    A table that is ``dated_by`` a date or epoch-millisecond column is partitioned by its year, and
+    one that is ``bucketed_by`` a column also by that column's hash. ``cluster_by`` gives the ranges
+    that its files cover, so that one batch meets few of them. If none of this follows from the key,
+    the table ``is_indexed``: each write also records which of its files holds each key.
+    ``rows_per_file`` bounds what the change of one row has to rewrite.
     """
 
     name: str
@@ -27,6 +34,9 @@ class Table:
     dated_by: str | None = None
     sort_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    bucketed_by: str | None = None
+    is_indexed: bool = False
+    rows_per_file: int | None = None
 
     @property
     def schema(self) -> str:
@@ -38,17 +48,22 @@ class Table:
         """The table's folder within a warehouse."""
         return f"tables/{self.name}"
 
-    @property
-    def year(self) -> str:
-        """The expression for the year of a row."""
-        is_date = self.columns[self.dated_by] == "date"
-        return f"year({self.dated_by if is_date else utc_date(self.dated_by)})"
-
     @property
     def order(self) -> tuple[str, ...]:
         """The columns that files are sorted by, so that Parquet statistics can skip rows."""
         return self.sort_by or self.key
 
+    def partitions(self, known: Collection[str] | None = None) -> dict[str, str]:
+        """The partition columns with their values, or those that follow from ``known`` ones."""
+        known, values = self.columns if known is None else known, {}
+        if self.dated_by in known:
+            is_date = self.columns[self.dated_by] == "date"
+            day = self.dated_by if is_date else utc_date(self.dated_by)
+            values["year"] = f"least(greatest(year({day}), {FIRST_YEAR}), {LAST_YEAR})"
+        if self.bucketed_by in known:
+            values["bucket"] = _bucket(self.bucketed_by)
+        return values
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of ``rows``, in order and with the declared types."""
         if rows.dtypes == list(self.columns.items()):
@@ -57,9 +72,14 @@ class Table:
         return rows.selectExpr(*casts)
 
 
+def _bucket(column: str) -> str:
+    """Spark shuffles by the same hash, so a task that is grouped by it writes few buckets."""
+    return f"pmod(hash({column}), {BUCKETS})"
+
+
 def _loaded(name: str, key: Mapping[str, str], values: Mapping[str, str], **layout) -> Table:
     """A table filled from a feed. It keeps ``load_seq`` so that old versions cannot return."""
-    columns = {**key, **values, "load_seq": "bigint"}
+    columns = {**key, **values, "load_seq": ARRIVAL_ORDER}
     return Table(name, columns, tuple(key), ("load_seq",), **{"cluster_by": tuple(key), **layout})
 
 
@@ -89,10 +109,15 @@ DAILY = _loaded(
     _STATION_DAY,
     _DAILY_VALUES,
     dated_by="measure_date",
-    cluster_by=("unix_date(measure_date) div 7", *_STATION_DAY),
+    bucketed_by="station_id",
+    cluster_by=(_bucket("station_id"), "unix_date(measure_date) div 7", *_STATION_DAY),
 )
 CLEAN_DAILY = _derived(
-    "clean_daily_measurement", _STATION_DAY, _DAILY_VALUES, dated_by="measure_date"
+    "clean_daily_measurement",
+    _STATION_DAY,
+    _DAILY_VALUES,
+    dated_by="measure_date",
+    bucketed_by="station_id",
 )
 MONTHLY = _loaded(
     "monthly_measurement",
@@ -115,7 +140,7 @@ LATEST_OBSERVATION = Table(
     "latest_observation",
     {"station_id": "string", "observed_at": "timestamp", "name": "string"}
     | typed(feeds.OBSERVATION_NUMBERS, "double")
-    | {"load_seq": "bigint"},
+    | {"load_seq": ARRIVAL_ORDER},
     key=("station_id",),
     recency=("observed_at", "load_seq"),
 )
@@ -146,16 +171,27 @@ PROVINCE_PREDICTION = _derived(
     },
 )
 
+_EVENT_FACTS = {"event_time": "timestamp", "place": "string"} | typed(
+    ["magnitude", "depth", "latitude", "longitude"], "double"
+)
+_DAY_AND_CELL = (utc_date("time_ms"), "quadrant_x", "quadrant_y", "time_ms", "event_id")
 EARTHQUAKE = _loaded(
     "earthquake",
     {"event_id": "string"},
-    {"event_time": "timestamp", "place": "string"}
-    | typed(["magnitude", "depth", "latitude", "longitude"], "double")
+    _EVENT_FACTS
     | {"quadrant_x": "int", "quadrant_y": "int", "quadrant": "string"}
     | {"time_ms": "bigint", "geojson": "string"},
     dated_by="time_ms",
-    sort_by=("quadrant_x", "quadrant_y", "time_ms"),
-    cluster_by=(utc_date("time_ms"), "quadrant_x", "quadrant_y", "time_ms", "event_id"),
+    sort_by=_DAY_AND_CELL,
+    cluster_by=_DAY_AND_CELL,
+    is_indexed=True,
+    rows_per_file=200_000,
+)
+QUAKE_CHANGES = _derived(
+    "quake_changes",
+    {"change_date": "date", "event_id": "string"},
+    {"outcome": "string", **_EVENT_FACTS, "previous": f"struct<{schema_text(_EVENT_FACTS)}>"},
+    dated_by="change_date",
 )
 
 GTFS_AGENCY = _loaded(
@@ -197,7 +233,7 @@ GTFS_STOP_TIMES = _loaded(
     | typed(["pickup_type", "drop_off_type", "timepoint"], "int"),
 )
 
-_GTFS_FIELD = {"file_name": "string", "load_seq": "bigint", "column_name": "string"}
+_GTFS_FIELD = {"file_name": "string", "load_seq": ARRIVAL_ORDER, "column_name": "string"}
 GTFS_ORPHANS = _derived(
     "gtfs_orphans", _GTFS_FIELD | {"feed_id": "bigint"}, {"missing_id": "string"}
 )
@@ -206,6 +242,13 @@ GTFS_SKIPPED_LINES = _derived(
     _GTFS_FIELD | {"feed_id": "bigint"},
     {"value": "string", "problem": "string"},
 )
+GTFS_UPLOAD_LEDGER = _derived(
+    "gtfs_upload_ledger",
+    {"upload": "string"},
+    {"feed_id": "bigint", "outcome": "string"}
+    | typed(["lines_read", "lines_skipped", "rows_stored"], "bigint")
+    | {"reason": "string"},
+)
 SKIPPED_FILES = _derived("skipped_files", {"source": "string", "file_name": "string"}, {})
 
 BY_NAME = {
@@ -213,8 +256,8 @@ BY_NAME = {
     for table in (
         *(STATION, STATION_DIRECTORY, DAILY, CLEAN_DAILY, MONTHLY, STATION_LIMITS),
         *(METRIC_SERIES, LATEST_OBSERVATION, LINEAR_MODEL, REGRESSION_REPORT, PROVINCE_PREDICTION),
-        EARTHQUAKE,
+        *(EARTHQUAKE, QUAKE_CHANGES),
         *(GTFS_AGENCY, GTFS_CALENDAR, GTFS_CALENDAR_DATES, GTFS_STOPS, GTFS_ROUTES, GTFS_TRIPS),
-        *(GTFS_STOP_TIMES, GTFS_ORPHANS, GTFS_SKIPPED_LINES, SKIPPED_FILES),
+        *(GTFS_STOP_TIMES, GTFS_ORPHANS, GTFS_SKIPPED_LINES, GTFS_UPLOAD_LEDGER, SKIPPED_FILES),
     )
 }

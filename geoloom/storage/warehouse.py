@@ -4,7 +4,7 @@ Overwriting a Parquet folder deletes the old rows before the new ones are in pla
 the wrong moment loses the table. Here Spark always writes to a new folder, and a small numbered
 list then names the folders and files that make up the table::
 
-    tables/daily_measurement/write=3f2a/year=2023/part-00000.parquet
+    tables/daily_measurement/write=3f2a/year=2023/bucket=7/part-00000.parquet
     tables/daily_measurement/_versions/00000002.json
 
 Readers follow the highest number. A stopped job has published nothing, and a DataFrame that was
@@ -16,30 +16,30 @@ Exports lie under ``exports/<name>``, as :mod:`geoloom.storage.publishing` descr
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from fnmatch import fnmatch
 from functools import partial
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions.expressions import columns
 from geoloom.operators import versions
-from geoloom.operators.joins import broadcast_if_few
-from geoloom.session import shuffle_width
+from geoloom.session import full_width, set_defaults, shuffle_width
 from geoloom.sources.feeds import schema_text
 from geoloom.storage.files import Folder
+from geoloom.storage.pruning import PUSHDOWN_SETTINGS, Scope, write_key_index
 from geoloom.storage.publishing import Export
 from geoloom.storage.scratch import materialize
-from geoloom.storage.tables import Table
+from geoloom.storage.tables import FIRST_YEAR, LAST_YEAR, Table
 
-# Years outside this span share its first or last partition, so junk dates cannot multiply files.
-FIRST_YEAR, LAST_YEAR = 1900, 2100
+# Up to this many files are rewritten faster than they are searched for those that must change.
+FEW_FILES = 64
 
-# A table of up to this many files is rewritten faster than it is searched for the files to change.
-FEW_FILES = 32
+_FOLDER_COLUMNS = {"write": "string", "year": "int", "bucket": "int"}
 
-_FOLDER_COLUMNS = {"write": "string", "year": "int"}
+# Left unset, Spark starts a task for every file or folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Listing(NamedTuple):
@@ -54,6 +54,7 @@ class Warehouse:
     """The stored tables and published exports under one folder."""
 
     def __init__(self, spark: SparkSession, path: str, few_files: int = FEW_FILES):
+        set_defaults(spark, {**PUSHDOWN_SETTINGS, _LISTING_TASKS: full_width(spark)})
         self._spark = spark
         self._few_files = few_files
         self.folder = Folder(spark, path)
@@ -62,6 +63,10 @@ class Warehouse:
         """Whether the table has been written, even if with no rows, and not dropped since."""
         return not self._current(table.home).is_absent
 
+    def version(self, table: Table) -> int:
+        """A number that rises with every change of the table."""
+        return self._current(table.home).version
+
     def read(
         self, table: Table, first_year: int | None = None, last_year: int | None = None
     ) -> DataFrame:
@@ -72,6 +77,12 @@ class Warehouse:
         rows = self._scan(table, self._current(table.home).paths, first_year, last_year)
         return rows.drop(*_FOLDER_COLUMNS)
 
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, such as some stations, from only the files that may."""
+        scope = Scope(table, keys)
+        files = self._candidates(table, self._current(table.home).paths, scope)
+        return scope.select(self._scan(table, sorted(files))).select(*table.columns)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
         version = self._current(table.home).version
@@ -117,6 +128,10 @@ class Warehouse:
 
         self.rewrite(table, groups, groups.columns, swap)
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take the rows that match ``keys`` out of the table."""
+        self.replace_groups(table, keys, self._scan(table, []).drop(*_FOLDER_COLUMNS))
+
     def rewrite(
         self,
         table: Table,
@@ -126,40 +141,36 @@ class Warehouse:
     ) -> None:
         """Let ``combine(stored, batch)`` take the place of the rows that match ``batch`` in ``on``.
 
-        ``combine`` must leave any other rows that it is given as they are. In all but a small
-        table it is given none: only the files with a match are read, and the other rows of those
-        files are copied without a shuffle.
+        Only files that may hold a match are read. ``combine`` must leave any other rows that it is
+        given as they are. From many files it is given none: they are copied without a shuffle.
         """
         version, paths, _ = self._current(table.home)
-        file_counts = accumulate(len(self._data_files(table, path)) for path in paths)
-        if all(count <= self._few_files for count in file_counts):
-            written = self._write(table, self._clustered(table, combine(self.read(table), batch)))
-            self._publish(table.home, Listing(version + 1, [written]))
-            return
-
-        batch, on = materialize(batch), list(on)
-        scope = materialize(batch.select(*on).distinct())
-        scope = broadcast_if_few(scope, scope.count())
-        touched = self._files_matching(table, paths, scope)
-        stored = self._scan(table, sorted(touched)).drop(*_FOLDER_COLUMNS)
-        merged = self._clustered(table, combine(stored.join(scope, on, "left_semi"), batch))
-        copied = [stored.join(scope, on, "left_anti")] if touched else []
-        written = [self._write(table, rows) for rows in (*copied, merged)]
+        batch = materialize(batch)
+        scope = Scope(table, batch.select(*on))
+        touched = self._candidates(table, paths, scope)
+        if len(touched) > self._few_files:
+            touched = _files_of(scope.select(self._located(table, sorted(touched), on)))
+        stored, written = self._scan(table, sorted(touched)).drop(*_FOLDER_COLUMNS), []
+        if len(touched) > self._few_files:
+            stored, written = scope.select(stored), [self._write(table, scope.exclude(stored))]
+        written.append(self._write(table, self._clustered(table, combine(stored, batch))))
 
         kept, touched_writes = [], {name.partition("/")[0] for name in touched}
         for path in paths:
             names = self._data_files(table, path) if path in touched_writes else {path}
             kept += sorted(names - touched)
-        self._publish(table.home, Listing(version + 1, [*kept, *written]))
+        filled = [write for write in written if self._data_files(table, write)]
+        self._publish(table.home, Listing(version + 1, [*kept, *filled]))
 
     def unused_files(self, table: Table) -> list[str]:
-        """The data files of earlier versions and of writes that have not been published."""
+        """The files of earlier versions and of writes that have not been published."""
         live = set(self._current(table.home).paths)
-        return [
-            self.folder.locate(f"{table.home}/{name}")
-            for name in sorted(self._data_files(table, "write=*"))
-            if name not in live and name.partition("/")[0] not in live
-        ]
+        data = self._data_files(table, "write=*")
+        unused = [f"{table.home}/{name}" for name in data if not _is_listed(name, live)]
+        indexes = {_index_of(table, path) for path in live}
+        indexed = self.folder.glob(f"{_index_of(table, '*')}/part-*")
+        unused += [name for name in indexed if name.rpartition("/")[0] not in indexes]
+        return sorted(map(self.folder.locate, unused))
 
     def export(self, name: str) -> Export:
         """The export of that name, whether or not it has been written."""
@@ -167,8 +178,8 @@ class Warehouse:
 
     def unused_runs(self) -> list[tuple[str, str]]:
         """The export and the folder of each run that was superseded or never published."""
-        runs = self.folder.glob("exports/*/_runs/*")
-        return [(run.split("/")[1], self.folder.locate(run)) for run in runs]
+        names = (home.removeprefix("exports/") for home in self.folder.glob("exports/*"))
+        return [(name, run) for name in names for run in self.export(name).unused_runs()]
 
     def _current(self, home: str) -> Listing:
         names = self.folder.glob(f"{home}/_versions/*.json")
@@ -200,36 +211,65 @@ class Warehouse:
             rows = rows.where(f"year <= {max(last_year, FIRST_YEAR)}")
         return rows
 
+    def _located(self, table: Table, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
+        """Some columns of each row, and the ``file`` that holds it."""
+        file = f"substring_index(_metadata.file_path, '/', {-2 - len(table.partitions())})"
+        return self._scan(table, paths).selectExpr(*names, f"{file} AS file")
+
     def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         """Deal rows out by range, unless the session writes too few files for that to matter."""
-        if not table.cluster_by or shuffle_width(self._spark) <= self._few_files:
-            return rows
-        return rows.repartitionByRange(*columns(*table.cluster_by))
+        if table.cluster_by and (table.is_indexed or shuffle_width(self._spark) > self._few_files):
+            return rows.repartitionByRange(*columns(*table.cluster_by))
+        return rows.repartition(table.bucketed_by) if table.bucketed_by else rows
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        write = f"write={uuid.uuid4().hex}"
-        rows, partitions = table.conform(rows), []
-        if table.dated_by:
-            year = f"least(greatest({table.year}, {FIRST_YEAR}), {LAST_YEAR}) AS year"
-            rows, partitions = rows.selectExpr("*", year), ["year"]
-        rows = rows.sortWithinPartitions(*partitions, *table.order)
-        rows.write.parquet(self.folder.locate(f"{table.home}/{write}"), partitionBy=partitions)
+        write, partitions = f"write={uuid.uuid4().hex}", table.partitions()
+        values = (f"{value} AS {name}" for name, value in partitions.items())
+        rows = table.conform(rows).selectExpr("*", *values)
+        writer = rows.sortWithinPartitions(*partitions, *columns(*table.order)).write
+        if table.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", table.rows_per_file)
+        writer.parquet(self.folder.locate(f"{table.home}/{write}"), partitionBy=list(partitions))
+        if table.is_indexed:
+            index = self.folder.locate(_index_of(table, write))
+            write_key_index(self._located(table, [write], table.key), table.key, index)
         return write
 
-    def _data_files(self, table: Table, path: str) -> set[str]:
-        """The files that a listed path stands for: itself, or all those of a write."""
-        if "/" in path:
-            return {path}
-        pattern = "year=*/part-*" if table.dated_by else "part-*"
-        found = self.folder.glob(f"{table.home}/{path}/{pattern}")
+    def _candidates(self, table: Table, paths: Sequence[str], scope: Scope) -> set[str]:
+        """The files that may hold the keys, going by the index or else by their partitions."""
+        if not (table.is_indexed and paths and scope.columns == list(table.key)):
+            partitions = scope.partitions()
+            return set().union(*(self._data_files(table, path, partitions) for path in paths))
+        indexes = sorted({self.folder.locate(_index_of(table, path)) for path in paths})
+        declared = {name: table.columns[name] for name in table.key} | {"file": "string"}
+        index, live = self._spark.read.schema(schema_text(declared)).parquet(*indexes), set(paths)
+        return {name for name in _files_of(scope.select(index)) if _is_listed(name, live)}
+
+    def _data_files(
+        self, table: Table, path: str, within: Mapping[str, list[int] | None] | None = None
+    ) -> set[str]:
+        """The files that a listed file or write stands for, ``within`` some partitions."""
+        levels = [
+            [f"{name}={value}" for value in (["*"] if values is None else values)]
+            for name, values in (within or dict.fromkeys(table.partitions())).items()
+        ]
+        if "/" in path or not all(levels):
+            is_within = (any(fnmatch(path, f"*/{name}/*") for name in level) for level in levels)
+            return {path} if all(is_within) else set()
+        folders = "".join(f"{{{','.join(level)}}}/" for level in levels)
+        found = self.folder.glob(f"{table.home}/{path}/{folders}part-*")
         return {name.removeprefix(f"{table.home}/") for name in found}
 
-    def _files_matching(self, table: Table, paths: Sequence[str], scope: DataFrame) -> set[str]:
-        """Collects one name per file, which is less than Spark holds to plan the scan."""
-        years = ()
-        if table.dated_by in scope.columns:
-            years = scope.selectExpr(f"min({table.year})", f"max({table.year})").first()
-        name = f"substring_index(_metadata.file_path, '/', {-3 if table.dated_by else -2}) AS file"
-        located = self._scan(table, paths, *years).selectExpr(*scope.columns, name)
-        matches = located.join(scope, scope.columns, "left_semi")
-        return {row.file for row in matches.select("file").distinct().collect()}
+
+def _index_of(table: Table, path: str) -> str:
+    """The folder with the key index of the write that a listed path belongs to."""
+    return f"{table.home}/keys/{path.partition('/')[0].removeprefix('write=')}"
+
+
+def _is_listed(name: str, paths: set[str]) -> bool:
+    return name in paths or name.partition("/")[0] in paths
+
+
+def _files_of(located: DataFrame) -> set[str]:
+    """Collects one name per file, which is less than Spark holds to plan a scan of them."""
+    return {row.file for row in located.select("file").distinct().collect()}

@@ -1,9 +1,9 @@
 """Streaming counterparts of the load jobs.
 
 Each micro-batch goes through the same operators as a batch load and is upserted by ``load_seq``.
-The stored table is the only state. There is no watermark, because a correction must apply however
-late it comes, and replaying a batch changes nothing. Progress is checkpointed in the warehouse, so
-a job that is started again carries on with the files that it has not finished.
+There is no watermark, because a correction must apply however late it comes, and replaying a batch
+changes nothing. Progress and state are checkpointed in the warehouse, so a job that is started
+again carries on with the files that it has not finished.
 
 Daily records are checked against all stations that are stored or have landed by then.
 
@@ -11,7 +11,6 @@ A job returns its table once all landed files are processed. With ``every_second
 running and looks for new files at that interval.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from geoloom.sources import feeds
 from geoloom.storage import tables
 from geoloom.storage.scratch import materialize
 from geoloom.storage.warehouse import Warehouse
+from geoloom.streaming.following import Streams
 
 FILES_PER_BATCH = 1000
 
@@ -45,7 +45,8 @@ def stream_daily_ingest(
         days = records.parse_daily(batch, weather.known_stations(work))
         work.warehouse.upsert(tables.DAILY, days)
 
-    _follow(work, "daily_ingest", feeds.DAILY_RECORDS, load, files_per_batch, every_seconds)
+    with Streams(work, files_per_batch, every_seconds) as streams:
+        streams.load_batches("daily_ingest", feeds.DAILY_RECORDS, load)
     return work.warehouse.read(tables.DAILY).drop("load_seq")
 
 
@@ -57,13 +58,18 @@ def stream_quake_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the earthquake table current as features land."""
+    """Keep the earthquake table current as features land.
+
+    Earlier versions are found through the table's key index, so a batch reads only the pages of
+    the index and the files that hold its ids, however long the history is.
+    """
     work = Workspace(spark, landing_dir, warehouse_dir)
 
     def load(batch: DataFrame) -> None:
         work.warehouse.upsert(tables.EARTHQUAKE, catalogue.parse_features(batch))
 
-    _follow(work, "quake_ingest", feeds.QUAKE_FEATURES, load, files_per_batch, every_seconds)
+    with Streams(work, files_per_batch, every_seconds) as streams:
+        streams.load_batches("quake_ingest", feeds.QUAKE_FEATURES, load)
     return work.warehouse.read(tables.EARTHQUAKE).drop("load_seq")
 
 
@@ -75,15 +81,17 @@ def stream_latest_observation(
     files_per_batch: int = FILES_PER_BATCH,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep a table of each station's latest reading as observations arrive out of order."""
-    work = Workspace(spark, landing_dir, warehouse_dir)
-
-    def load(batch: DataFrame) -> None:
-        newest = observations.newest(observations.parse_readings(batch))
-        work.warehouse.upsert(tables.LATEST_OBSERVATION, newest)
+    """Keep a table of each station's latest reading as observations arrive out of order.
 
-    feed = feeds.STATION_OBSERVATIONS
-    _follow(work, "latest_observation", feed, load, files_per_batch, every_seconds)
+    Spark's state store holds one reading per station, and a batch publishes only those that it
+    changes. For many stations, have the session use the RocksDB state store.
+    """
+    work = Workspace(spark, landing_dir, warehouse_dir)
+    publish = partial(work.warehouse.upsert, tables.LATEST_OBSERVATION)
+    with Streams(work, files_per_batch, every_seconds) as streams:
+        landed = streams.rows("observation_files", feeds.STATION_OBSERVATIONS)
+        changes = observations.newest_changes(observations.parse_readings(landed))
+        streams.publish_changes("newest_readings", changes, publish)
     return work.warehouse.read(tables.LATEST_OBSERVATION).drop("load_seq")
 
 
@@ -97,7 +105,7 @@ def stream_refresh_derived(
 ) -> DataFrame:
     """Load daily records as they land, and refresh all that follows for the stations touched.
 
-    Returns the limits table.
+    Only the buckets of those stations are read and rewritten. Returns the limits table.
     """
     work = Workspace(spark, landing_dir, warehouse_dir)
 
@@ -110,13 +118,14 @@ def stream_refresh_derived(
         )
         _refresh_stations(work.warehouse, touched)
 
-    _follow(work, "refresh_derived", feeds.DAILY_RECORDS, load, files_per_batch, every_seconds)
+    with Streams(work, files_per_batch, every_seconds) as streams:
+        streams.load_batches("refresh_derived", feeds.DAILY_RECORDS, load)
     return work.warehouse.read(tables.STATION_LIMITS)
 
 
 def _refresh_stations(warehouse: Warehouse, stations: DataFrame) -> None:
     """One new value moves a station's means, so its whole history is derived again."""
-    history = warehouse.read(tables.DAILY).join(stations, "station_id", "left_semi")
+    history = warehouse.matching(tables.DAILY, stations)
     cleaned = materialize(cleaning.fill_gaps(history.drop("load_seq")))
     refresh = partial(warehouse.replace_groups, groups=stations)
     run_together(
@@ -125,32 +134,3 @@ def _refresh_stations(warehouse: Warehouse, stations: DataFrame) -> None:
         lambda: refresh(tables.STATION_LIMITS, rows=summaries.limits(cleaned)),
         lambda: refresh(tables.LINEAR_MODEL, rows=regression.tune(cleaned)),
     )
-
-
-def _follow(
-    work: Workspace,
-    name: str,
-    feed: feeds.Feed,
-    load: Callable[[DataFrame], None],
-    files_per_batch: int,
-    every_seconds: int | None,
-) -> None:
-    def check_and_load(batch: DataFrame, batch_id: int) -> None:
-        work.landing.check_order(feed)
-        load(batch)
-
-    work.landing.check_order(feed)
-    writer = (
-        work.landing.stream(feed, files_per_batch)
-        .writeStream.foreachBatch(check_and_load)
-        .option("checkpointLocation", work.warehouse.folder.locate(f"streams/{name}"))
-    )
-    if every_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{int(every_seconds)} seconds")
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

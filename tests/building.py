@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geoloom.sources.feeds import ARRIVAL_COLUMNS, Feed
+from geoloom.sources.landing import with_arrival_order
 from geoloom.storage.warehouse import Warehouse
 
 ARROW_TYPES = {
@@ -75,7 +76,7 @@ def landed_table(feed: Feed, rows: list[dict]) -> pa.Table:
 
 def landed(spark: SparkSession, feed: Feed, rows: list[dict]) -> DataFrame:
     """Rows of a feed as a DataFrame."""
-    return spark.createDataFrame(landed_table(feed, rows), feed.schema)
+    return with_arrival_order(spark.createDataFrame(landed_table(feed, rows), feed.schema))
 
 
 def write_landing(folder: Path, rows: dict[Feed, list[dict]], added_to: Path | None = None) -> str:

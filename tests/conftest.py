@@ -1,14 +1,17 @@
 """Shared fixtures: one Spark session, and one warehouse loaded from sample and odd rows."""
 
+import shutil
+
 import pytest
 
 from geoloom.plans.quakes.loads import ingest_earthquakes
 from geoloom.plans.transit.loads import import_gtfs_feeds
+from geoloom.plans.transit.recipes import BY_FILE
 from geoloom.plans.weather.loads import clean_daily, ingest_stations
 from geoloom.session import build_session
 from geoloom.storage.warehouse import Warehouse
 from tests import odd_rows
-from tests.building import Site, sample_folder, write_landing
+from tests.building import Site, local_path, sample_folder, write_landing
 from tests.comparing import duckdb_over
 
 
@@ -66,6 +69,15 @@ def site(spark, landing, tmp_path_factory) -> Site:
     return loaded
 
 
+@pytest.fixture
+def transit_site(spark, site, tmp_path) -> Site:
+    """A copy of the loaded transit tables that a test may change, with an empty landing folder."""
+    for source in BY_FILE.values():
+        stored = local_path(site.warehouse.folder.locate(source.table.home))
+        shutil.copytree(stored, tmp_path / "ware house" / source.table.home)
+    return Site(spark, str(tmp_path), str(tmp_path / "ware house"))
+
+
 @pytest.fixture(scope="session")
 def duck(landing):
     return duckdb_over(landing)

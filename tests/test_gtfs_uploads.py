@@ -10,11 +10,13 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from geoloom.plans.transit.loads import import_gtfs_feeds, profile_gtfs_uploads
+from geoloom.plans.transit.loads import gtfs_upload_ledger, import_gtfs_feeds, profile_gtfs_uploads
+from geoloom.sources import archives, byte_ranges
 from geoloom.sources.csv_files import read_csv
 from geoloom.sources.gtfs_uploads import file_lines, read_uploads
+from geoloom.sources.listing import list_entries
 from geoloom.storage import tables
-from tests.building import Site, tuples
+from tests.building import Site, plan_of, tuples
 from tests.odd_rows import AWKWARD_TEXT
 
 AGENCY = "agency_id,agency_url,agency_name,agency_timezone\nA,https://a.example,{},UTC\n"
@@ -46,14 +48,14 @@ def parse(spark, folder, files: dict[str, bytes], wanted: list[str]) -> dict[str
     """The records of each file, in order."""
     for name, content in files.items():
         (folder / name).write_bytes(content)
-    text = spark.read.text(str(folder), lineSep="\n")
-    rows = tuples(read_csv(text, "url_decode(_metadata.file_name)", F.lit(wanted)))
+    listed = list_entries(spark, str(folder)).withColumn("wanted", F.lit(wanted))
+    rows = tuples(read_csv(listed, ["name"]))
     return {name: [fields for file, _, fields in rows if file == name] for name in files}
 
 
-@pytest.mark.parametrize("split_bytes", ["700", "1m"])
-def test_any_text_survives_however_files_are_split(spark, tmp_path, configure, split_bytes):
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+@pytest.mark.parametrize("split_bytes", [9, 700, 1 << 20])
+def test_any_text_survives_however_files_are_split(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", split_bytes)
     draw = random.Random(1)
 
     def field() -> str | None:
@@ -64,7 +66,9 @@ def test_any_text_survives_however_files_are_split(spark, tmp_path, configure, s
     assert parsed["any"] == records
 
 
-def test_untidy_csv(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [1, 1 << 20])
+def test_untidy_csv(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", split_bytes)
     files = {
         "ragged": b'\xef\xbb\xbf"b", a \n1,2\n\n3\n4,5,6\n7" pipe,caf\xe9',
         "late header": b'\r\n\n"x,y",a\r\n1,2\r\n',
@@ -83,9 +87,24 @@ def test_untidy_csv(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("split_bytes", ["2k", "1m"])
-def test_an_open_quote_costs_only_its_own_line(spark, tmp_path, configure, split_bytes):
-    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+def test_stray_quotes_are_judged_alike_at_any_split(spark, tmp_path, monkeypatch):
+    draw = random.Random(4)
+    lines = ['a,"b', 'c",d', '"', '","', 'e"f', "g,h", ',"', '"i"', ""]
+    files = {str(at): "\n".join(["x,y", *draw.choices(lines, k=40)]).encode() for at in range(30)}
+    whole = parse(spark, tmp_path, files, ["x", "y"])
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 7)
+    assert parse(spark, tmp_path, files, ["x", "y"]) == whole
+
+
+def test_a_record_may_have_any_number_of_fields(spark, tmp_path):
+    commas = "," * 50_000
+    content = f'a,b\n1,"{commas}"\n2,3{commas}\n'.encode()
+    assert parse(spark, tmp_path, {"wide": content}, ["b"]) == {"wide": [[commas], ["3"]]}
+
+
+@pytest.mark.parametrize("split_bytes", [2_000, 1 << 20])
+def test_an_open_quote_costs_only_its_own_line(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", split_bytes)
     names = ["First", '"Open', '"Two\nlines"', *["Stop"] * 999]
     stops = "".join(f"{number},{name},1,2\n" for number, name in enumerate(names))
     header = "stop_id,stop_name,stop_lat,stop_lon\n"
@@ -95,7 +114,8 @@ def test_an_open_quote_costs_only_its_own_line(spark, tmp_path, configure, split
     account = site.run(import_gtfs_feeds).where("lines_read > 0")
     assert tuples(account) == [(1, "stops", 1002, 1, 0, 1001)]
     assert ("Two\nlines",) in tuples(site.warehouse.read(tables.GTFS_STOPS), "stop_name")
-    reported = tuples(site.warehouse.read(tables.GTFS_SKIPPED_LINES), "load_seq", "problem")
+    skipped = site.warehouse.read(tables.GTFS_SKIPPED_LINES)
+    reported = tuples(skipped, "load_seq.position", "problem")
     assert {line for line, _ in reported} == {2} and (2, "unclosed quote") in reported
 
 
@@ -106,20 +126,22 @@ def test_archives_are_told_apart_by_content_and_read_by_header(spark, tmp_path):
     write_zip(tmp_path / "1.tar", {**ignored, "stops.txt": stops})
     write_tar(tmp_path / "2.zip", {"../../feed/stops.txt": stops})
     write_tar(tmp_path / "3.tar.bz2", {"./stops.txt": stops}, "w:bz2")
-    write_tar(tmp_path / "4", {"stops.txt": stops}, "w")
-    for plain_folder in ("5", "5/1"):
-        (tmp_path / plain_folder).mkdir()
+    write_tar(tmp_path / "4", {"old/stops.txt": b"x\n1", "stops.txt": stops}, "w")
+    for plain_folder in ("5", "5/1", "6/feed/of 2024"):
+        (tmp_path / plain_folder).mkdir(parents=True)
         (tmp_path / plain_folder / "stops.txt").write_bytes(stops)
 
-    lines = file_lines(read_uploads(spark, str(tmp_path)), "stops").drop("load_seq", "landed_at")
-    assert tuples(lines) == [(feed, "007", AWKWARD_TEXT, "1", None, None) for feed in range(1, 6)]
+    records = read_uploads(spark, str(tmp_path)).records
+    lines = file_lines(records, "stops").drop("load_seq", "landed_at")
+    assert tuples(lines) == [(feed, "007", AWKWARD_TEXT, "1", None, None) for feed in range(1, 7)]
 
 
-def test_a_large_member_is_parsed_by_many_tasks_and_keeps_its_order(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "20k")
+def test_a_large_member_is_parsed_by_many_tasks_and_keeps_its_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 10_000)
     trips = [(f"trip {number}", None if number % 7 else "two\nlines") for number in range(9000)]
     write_tar(tmp_path / "a+b c.tgz", {"trips.txt": as_csv(("trip_id", "trip_headsign"), *trips)})
-    records = read_uploads(spark, str(tmp_path))
+    records = read_uploads(spark, str(tmp_path)).records
+    assert "Window" not in plan_of(records)
     rows = tuples(records.selectExpr("load_seq", "fields[0]", "fields[3]", "spark_partition_id()"))
     assert [row[1:3] for row in rows] == trips
     assert len({row[0] for row in rows}) == len(trips)
@@ -132,7 +154,7 @@ def test_names_order_uploads_and_file_times_change_nothing(spark, tmp_path, seco
         write_zip(tmp_path / name, {"agency.txt": AGENCY.format(name)})
 
     def read() -> list[tuple]:
-        lines = file_lines(read_uploads(spark, str(tmp_path)), "agency")
+        lines = file_lines(read_uploads(spark, str(tmp_path)).records, "agency")
         return tuples(lines, "load_seq", "feed_id", "agency_name")
 
     before = read()
@@ -140,11 +162,93 @@ def test_names_order_uploads_and_file_times_change_nothing(spark, tmp_path, seco
     assert [row[1:] for row in before] == [(42, "42.zip"), (42, second)] and read() == before
 
 
-def test_uploads_without_a_definite_order_are_refused(spark, tmp_path):
-    write_zip(tmp_path / "42.zip", {})
-    write_tar(tmp_path / "42.tgz", {})
-    with pytest.raises(ValueError, match="42.tgz and 42.zip"):
-        read_uploads(spark, str(tmp_path))
+def test_uploads_without_a_definite_order_are_refused_and_stop_no_other(spark, tmp_path):
+    names = ("42.tgz", "42.zip", "43.zip", "43_20240230.zip")
+    for name in names:
+        write_zip(tmp_path / name, {"agency.txt": AGENCY.format(name)})
+    outcomes, records = read_uploads(spark, str(tmp_path))
+    expected = ("unordered", "unordered", "imported", "unordered")
+    assert tuples(outcomes, "upload", "outcome") == list(zip(names, expected))
+    assert tuples(records, "upload") == [("43.zip",)]
+
+
+def test_no_damage_stops_the_reader_or_lets_a_part_through(spark, tmp_path):
+    stops = as_csv(("stop_id",), *([number] for number in range(30)))
+    members = {"shapes.txt": stops, "agency.txt": AGENCY.format("A").encode(), "stops.txt": stops}
+    uploads, draw, contents = tmp_path / "gtfs", random.Random(7), []
+    uploads.mkdir()
+    write_zip(tmp_path / "zip", members)
+    for mode in ("gz", "bz2", "xz", "tar"):
+        write_tar(tmp_path / mode, members, f"w:{mode}")
+    for kind, step in (("zip", 1), ("gz", 3), ("bz2", 9), ("xz", 9), ("tar", 256)):
+        whole = (tmp_path / kind).read_bytes()
+        for at in range(0, len(whole), 3 * step):
+            contents += [("damaged", whole[:at])] if kind != "tar" or at < 3072 else []
+            contents += [("either", whole[:at] + whole[at + 10 :])]
+        # A plain tar has no checksum of its members' content.
+        for at in range(0, len(whole), 1024 if kind == "tar" else step):
+            flipped = bytes([whole[at] ^ 1 << draw.randrange(8)])
+            contents += [("either", whole[:at] + flipped + whole[at + 1 :])]
+        contents += [("imported", whole)]
+    for feed_id, (_, content) in enumerate(contents):
+        (uploads / str(feed_id)).write_bytes(content)
+
+    outcomes, records = read_uploads(spark, str(uploads))
+    text = F.expr("sort_array(collect_list(concat(file_name, string(fields))))")
+    read = dict(tuples(records.groupBy("feed_id").agg(text)))
+    judged = tuples(outcomes, "feed_id", "outcome", "reason")
+    for (feed_id, outcome, reason), (expected, _) in zip(judged, contents, strict=True):
+        assert outcome in (("damaged", "imported") if expected == "either" else (expected,))
+        assert (reason is None) == (outcome == "imported")
+        assert read.get(feed_id) == (None if reason else read[len(contents) - 1])
+
+
+def test_a_failing_storage_is_not_taken_for_damage(tmp_path, monkeypatch):
+    class Unreachable:
+        def size(self):
+            return 1000
+
+        def read_at(self, count, offset):
+            if offset:
+                raise ConnectionError("timed out")
+            return b"PK\x03\x04"
+
+    source = archives._Source(Unreachable())
+    monkeypatch.setattr(archives, "_Source", lambda file: source)
+    (tmp_path / "1.zip").touch()
+    work = {"name": "1.zip", "path": str(tmp_path / "1.zip"), "member": "stops.txt"}
+    with pytest.raises(archives._StorageFailure, match="timed out"):
+        archives._copy_members(str(tmp_path), work, ["stops.txt"])
+
+
+def test_the_ledger_has_every_upload_also_after_a_stop(spark, tmp_path, monkeypatch):
+    uploads, site = tmp_path / "gtfs", Site(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    write_zip(uploads / "1.zip", {"agency.txt": AGENCY.format("Old") + "B,,,\nC,c,c,c\n"})
+    write_zip(uploads / "1_2.zip", {"feed/agency.txt": AGENCY.format("New")})
+    write_zip(uploads / "1_3.zip", {"x": "x" * 99, "agency.txt": AGENCY.format("Lost")})
+    damaged = (uploads / "1_3.zip").read_bytes()
+    (uploads / "1_3.zip").write_bytes(damaged[:31] + damaged[33:])
+    write_zip(uploads / "2.zip", {"readme.txt": "nothing yet"})
+    (uploads / "3").mkdir()
+
+    upsert = type(site.warehouse).upsert
+
+    def stop_at_the_routes(warehouse, table, rows):
+        if table is tables.GTFS_ROUTES:
+            raise InterruptedError
+        upsert(warehouse, table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(site.warehouse), "upsert", stop_at_the_routes)
+        site.run(gtfs_upload_ledger)
+    assert [(*row[:-1], bool(row[-1])) for row in tuples(site.run(gtfs_upload_ledger))] == [
+        ("1.zip", 1, "imported", 3, 1, 1, False),
+        ("1_2.zip", 1, "imported", 1, 0, 1, False),
+        ("1_3.zip", 1, "damaged", 0, 0, 0, True),
+        ("2.zip", 2, "empty", 0, 0, 0, True),
+        ("3", 3, "empty", 0, 0, 0, True),
+    ]
+    assert tuples(site.warehouse.read(tables.GTFS_AGENCY), "agency_name") == [("New",), ("c",)]
 
 
 def test_a_later_upload_wins_and_a_damaged_one_is_reported(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Stored tables and exports: merging, replacing, and surviving a stop."""
 
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 from geoloom.operators.quakes.catalogue import parse_features
 from geoloom.plans.maintenance import compact_table, drop_tables, read_table
 from geoloom.sources import feeds
-from geoloom.storage import tables
+from geoloom.storage import pruning, tables
 from geoloom.storage.scratch import scratch_root
 from geoloom.storage.tables import Table
 from tests.building import epoch_ms, feature, frame, landed, local_path, plan_of, tuples
@@ -154,7 +155,7 @@ def test_a_second_writer_is_refused(warehouse, items):
 
 
 def test_dropping_a_table_lists_its_files_and_deletes_none(spark, warehouse, tmp_path):
-    row = (1, "a", "url", "name", "UTC", 1)
+    row = (1, "a", "url", "name", "UTC", (0, 0, 1))
     warehouse.replace(tables.GTFS_AGENCY, frame(spark, [row], tables.GTFS_AGENCY.schema))
     folders = (spark, str(tmp_path), warehouse.folder.path)
     with pytest.raises(ValueError, match="no such tables"):
@@ -166,7 +167,7 @@ def test_dropping_a_table_lists_its_files_and_deletes_none(spark, warehouse, tmp
 
 
 def test_compacting_merges_files_and_keeps_the_rows(spark, warehouse, tmp_path):
-    rows = [(feed_id, "a", "url", "name", "UTC", 1) for feed_id in range(3)]
+    rows = [(feed_id, "a", "url", "name", "UTC", (0, 0, 1)) for feed_id in range(3)]
     for row in rows:
         warehouse.upsert(tables.GTFS_AGENCY, frame(spark, [row], tables.GTFS_AGENCY.schema))
     folders = (spark, str(tmp_path), warehouse.folder.path)
@@ -178,3 +179,20 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("pushed_values", [1, 5_000])
+def test_the_index_follows_rows_that_move_and_forgets_unused_writes(
+    warehouse, items, monkeypatch, pushed_values
+):
+    monkeypatch.setattr(pruning, "PUSHED_VALUES", pushed_values)
+    table, odd = replace(ITEMS, is_indexed=True), "it's ${odd} \\ 🚉"
+    warehouse.replace(table, items(("a", 2020, 1, 1), (odd, 2020, 1, 1), ("z", 2021, 1, 1)))
+    warehouse.upsert(table, items(("a", 2022, 2, 2), ("new", 2022, 2, 2)))
+    warehouse.upsert(table, items(("a", 2023, 3, 3), (odd, 2023, 3, 3), ("z", 2023, 0, 0)))
+    for path in warehouse.unused_files(table):
+        local_path(path).unlink()
+    stored = warehouse.matching(table, warehouse.read(table).select("id"))
+    assert tuples(stored, "id", "amount") == [("a", 3), (odd, 3), ("new", 2), ("z", 1)]
+    index_files = local_path(warehouse.folder.path).rglob("keys/*/part-*")
+    assert len({path.parent for path in index_files}) == 2
