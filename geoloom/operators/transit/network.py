@@ -5,19 +5,24 @@ Stop times are reduced on ids alone. Names and positions are joined to the much
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from geoloom.functions import geo
-from geoloom.functions.expressions import columns, literal, record, template
+from geoloom.functions.expressions import columns, literal, template
 from geoloom.operators.components import EDGES_PER_TASK, connected_components
-from geoloom.operators.joins import look_up
+from geoloom.operators.joins import broadcast_if_few, look_up
 from geoloom.operators.ordering import GROUP_ROWS_PER_TASK, pair_with_next, spread
 from geoloom.operators.transit.lines import TRIP
+from geoloom.storage.scratch import materialize
 
 AGENCY = ["feed_id", "agency_id"]
 ROUTE = ["feed_id", "route_id"]
 STOP = ["feed_id", "stop_id"]
 LINK = [*AGENCY, "from_stop_id", "to_stop_id"]
+FLAT_COLUMNS = (
+    *(*TRIP, "stop_order", "agency_id", "agency_name", "route_id", "route_long_name"),
+    *("stop_id", "stop_name", "stop_lat", "stop_lon", "arrival_s", "departure_s"),
+)
 
 LABEL = template("From {start} to {end}", start="from_name", end="to_name")
 
@@ -56,12 +61,7 @@ def named_trips(agencies: DataFrame, routes: DataFrame, trips: DataFrame) -> Dat
 
 def flat_timetable(named_calls: DataFrame, stops: DataFrame) -> DataFrame:
     """The stop times of :func:`named_trips`, with their stops spelled out as well."""
-    return look_up(named_calls, stops.drop("load_seq"), STOP).select(
-        *TRIP,
-        "stop_order",
-        *("agency_id", "agency_name", "route_id", "route_long_name"),
-        *("stop_id", "stop_name", "stop_lat", "stop_lon", "arrival_s", "departure_s"),
-    )
+    return look_up(named_calls, stops.drop("load_seq"), STOP).select(*FLAT_COLUMNS)
 
 
 def segments(
@@ -168,40 +168,46 @@ def extent(agency_segments: DataFrame, stops: DataFrame, all_stops: bool = False
     )
 
 
+def trip_digests(calls: DataFrame) -> DataFrame:
+    """Per trip its ``stop_count`` and a ``digest`` of 128 bits of its sequence of stops.
+
+    Each call is hashed together with its place, so order counts. The hashes are combined by XOR,
+    so tasks reduce their own calls first, and a trip of any length is never in one place.
+    """
+    halves = (f"bit_xor(xxhash64({seed}, stop_order, stop_id))" for seed in range(2))
+    digest = f"array({', '.join(halves)}) AS digest"
+    return calls.groupBy(*TRIP).agg(*columns("int(count(*)) AS stop_count", digest))
+
+
 def patterns(
     calls: DataFrame, trips: DataFrame, rows_per_task: int = GROUP_ROWS_PER_TASK
 ) -> DataFrame:
-    """Each route's distinct stop sequences, with the trips that follow them.
+    """Each route's distinct stop sequences, with the trips that follow them. Reads ``calls`` twice.
 
-    A trip's stops are sorted and joined in bounded blocks, and only the finished texts meet. Where
-    ids contain the separator, their lengths are compared as well to keep equality exact.
+    Trips are grouped by their digests, and only the first of each group is spelled out. Its stops
+    are sorted and joined in bounded blocks, of which only the finished texts meet.
     """
-    part = {
-        "block": "block",
-        "text": "array_join(ids, '>')",
-        "widths": "if(contains(concat_ws('', ids), '>'), transform(ids, id -> length(id)), NULL)",
-    }
-    blocks = (
-        calls.selectExpr("*", f"stop_order div {rows_per_task} AS block")
-        .groupBy(*TRIP, "block")
-        .agg(*columns("sort_array(collect_list((stop_order, stop_id))).stop_id AS ids"))
-        .selectExpr(*TRIP, "size(ids) AS stop_count", f"{record(part)} AS part")
+    groups = materialize(
+        trip_digests(calls)
+        .join(trips.select(*TRIP, "route_id"), TRIP, "left")
+        .groupBy(*ROUTE, "stop_count", "digest")
+        .agg(*columns("min(trip_id) AS trip_id", "count(*) AS trip_count"))
     )
-    sequences = (
-        blocks.groupBy(*TRIP)
-        .agg(*columns("sort_array(collect_list(part)) AS parts", "sum(stop_count) AS stop_count"))
-        .selectExpr(
-            *TRIP,
-            "int(stop_count) AS stop_count",
-            "array_join(parts.text, '>') AS stop_ids",
-            "parts.widths AS widths",
-        )
+    first_trips = broadcast_if_few(groups.select(TRIP), groups.count())
+
+    def joined(order: str, text: str) -> list[Column]:
+        in_order = f"sort_array(collect_list(({order}, {text}))).{text}"
+        return columns(f"array_join({in_order}, '>') AS stop_ids")
+
+    spelled = (
+        look_up(calls, first_trips, TRIP, "left_semi")
+        .groupBy(*TRIP, *columns(f"stop_order div {rows_per_task} AS block"))
+        .agg(*joined("stop_order", "stop_id"))
+        .groupBy(*TRIP)
+        .agg(*joined("block", "stop_ids"))
     )
-    return (
-        sequences.join(trips.select(*TRIP, "route_id"), TRIP, "left")
-        .groupBy("feed_id", "route_id", "stop_count", "stop_ids", "widths")
-        .agg(*columns("min(trip_id) AS first_trip_id", "count(*) AS trip_count"))
-        .select("feed_id", "route_id", "first_trip_id", "trip_count", "stop_count", "stop_ids")
+    return groups.join(spelled, TRIP).selectExpr(
+        *ROUTE, "trip_id AS first_trip_id", "trip_count", "stop_count", "stop_ids"
     )
 
 

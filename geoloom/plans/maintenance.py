@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geoloom.operators.versions import union_all
 from geoloom.plans.models import recipes as models
 from geoloom.plans.quakes import recipes as quakes
+from geoloom.plans.transit import recipes as transit
 from geoloom.plans.weather import recipes as weather
 from geoloom.plans.workspace import Workspace
 from geoloom.session import run_together
@@ -84,9 +85,12 @@ def unused_table_files(
 
     They can be deleted whenever no job is running.
     """
-    warehouse = Workspace(spark, landing_dir, warehouse_dir).warehouse
+    work = Workspace(spark, landing_dir, warehouse_dir)
     chosen = _tables(tables.BY_NAME if names is None else names)
-    files = [(table.name, path) for table in chosen for path in warehouse.unused_files(table)]
+    files = [(table.name, path) for table in chosen for path in work.warehouse.unused_files(table)]
+    if tables.GTFS_STOP_TIMES in chosen:
+        lapsed = transit.timetable_copy(work).unused_files()
+        files += [(tables.GTFS_STOP_TIMES.name, path) for path in lapsed]
     return spark.createDataFrame(files, "table_name string, file_path string")
 
 

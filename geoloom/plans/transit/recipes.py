@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from geoloom.operators.joins import look_up
-from geoloom.operators.transit import lines, network, shapes
+from geoloom.operators.transit import lines, network, shapes, timetable
 from geoloom.operators.transit.lines import FileRules
 from geoloom.operators.versions import union_all
 from geoloom.plans.workspace import Recipe, Workspace
+from geoloom.session import run_together
 from geoloom.storage import tables
+from geoloom.storage.bucketed import BucketedCopy
 from geoloom.storage.scratch import materialize
 
 # The files that define the ids of each reference column.
@@ -111,6 +113,36 @@ _ID_SOURCES = {
 }
 
 
+def stored_tables(work: Workspace) -> dict[str, DataFrame]:
+    """The seven stored tables by file name. Those that are missing are built first."""
+    stored = {}
+    for step in LOAD_ORDER:
+        names = [rules.name for rules in step]
+        builds = (partial(work.stored, BY_FILE[name]) for name in names)
+        stored.update(zip(names, run_together(work.spark, *builds)))
+    return stored
+
+
+def timetable_copy(work: Workspace) -> BucketedCopy:
+    """The stored stop times in buckets by trip, whether or not that copy has been written."""
+    return BucketedCopy(work.spark, work.warehouse, "timetable", [stop_times.table, stops.table])
+
+
+def is_timetable_stored(work: Workspace) -> bool:
+    """Whether the tables that the bucketed timetable follows from are stored."""
+    return work.warehouse.exists(stop_times.table) and work.warehouse.exists(stops.table)
+
+
+def bucketed_timetable(work: Workspace) -> DataFrame:
+    """The timetable, for which the stop times are shuffled only once after each change."""
+    places, calls = work.stored(stops), work.stored(stop_times)
+    copy = timetable_copy(work)
+    if not copy.exists():
+        blocks = timetable.in_blocks(calls, places)
+        copy.write(blocks, timetable.BLOCK, ["stop_order"], calls.count())
+    return copy.read()
+
+
 def agency_trips(work: Workspace) -> DataFrame:
     """All trips, with their route and agency."""
     return network.agency_trips(work.rows(routed_trips), work.rows(routes))
@@ -134,6 +166,8 @@ def agency_segments(
 ) -> DataFrame:
     """The segments of the selected agencies' trips, each with its ``agency_id``."""
     chosen = network.select_agencies(agency_trips(work), feed_ids, agency_ids)
+    if (copy := timetable_copy(work)).exists():
+        return timetable.segments(timetable.of_trips(copy.read(), chosen), keep=["agency_id"])
     return network.segments(calls_of(work, chosen), keep=["agency_id"])
 
 

@@ -1,6 +1,9 @@
 """Jobs that derive segments, links, patterns and samples from the transit tables.
 
 Where a job takes ``feed_ids`` and ``agency_ids``, they select agencies; by default all count.
+
+The first job that returns all stored stop times or segments also stores them in buckets by trip.
+Until they change, that job and the others on segments then read them without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -8,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions.sampling import DEFAULT_SEED
-from geoloom.operators.transit import calendars, network, sampling
+from geoloom.operators.transit import calendars, network, sampling, timetable
 from geoloom.operators.transit.lines import TRIP
 from geoloom.operators.transit.network import AGENCY, LINK
 from geoloom.plans.transit import recipes
@@ -32,6 +35,9 @@ def agency_network(
     work = Workspace(spark, landing_dir, warehouse_dir)
     parents = map(work.rows, (recipes.agencies, recipes.routes, recipes.routed_trips))
     chosen = network.select_agencies(network.named_trips(*parents), feed_ids, agency_ids)
+    if recipes.is_timetable_stored(work):
+        named = timetable.of_trips(recipes.bucketed_timetable(work), chosen)
+        return timetable.calls(named).select(*network.FLAT_COLUMNS)
     return network.flat_timetable(recipes.calls_of(work, chosen), work.rows(recipes.stops))
 
 
@@ -58,8 +64,11 @@ def trip_segments(
 ) -> DataFrame:
     """Cut every trip into segments between consecutive stops, with length and display band."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    segments = network.segments(work.rows(recipes.stop_times))
-    measured = network.with_ends(segments, work.rows(recipes.stops))
+    if recipes.is_timetable_stored(work):
+        measured = timetable.segments(recipes.bucketed_timetable(work))
+    else:
+        segments = network.segments(work.rows(recipes.stop_times))
+        measured = network.with_ends(segments, work.rows(recipes.stops))
     return network.with_display_band(measured, long_haul).select(
         *TRIP, "segment_no", "from_stop_id", "to_stop_id", "distance_km", "altitude_m", "view_scale"
     )
@@ -88,6 +97,21 @@ def network_edges(
     return measured.select(*LINK, "segment_count", "distance_km")
 
 
+def link_run_times(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    feed_ids: Sequence[int] | None = None,
+    agency_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Give every link its scheduled running times and speed, to find slow and impossible ones."""
+    work = Workspace(spark, landing_dir, warehouse_dir)
+    chosen = network.select_agencies(recipes.agency_trips(work), feed_ids, agency_ids)
+    calls = timetable.of_trips(recipes.bucketed_timetable(work), chosen)
+    return timetable.run_times(timetable.segments(calls, keep=["agency_id"]))
+
+
 def network_stops(
     spark: SparkSession,
     landing_dir: str,
@@ -131,7 +155,7 @@ def route_patterns(
 ) -> DataFrame:
     """Group each route's trips by the exact sequence of stops that they serve."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    return network.patterns(work.rows(recipes.stop_times), work.rows(recipes.routed_trips))
+    return network.patterns(work.settled(recipes.stop_times), work.rows(recipes.routed_trips))
 
 
 def densify_segments(

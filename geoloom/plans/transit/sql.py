@@ -112,14 +112,15 @@ WITH valid_agency AS (
         JOIN agency USING (feed_id, agency_id) JOIN stops USING (feed_id, stop_id)
 ), segments AS (
     SELECT a.feed_id, a.agency_id, a.trip_id, a.stop_order AS segment_no,
-        a.stop_id AS from_stop_id, b.stop_id AS to_stop_id,
+        a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, b.arrival_s - a.departure_s AS run_s,
         'From ' || a.stop_name || ' to ' || b.stop_name AS name,
         a.stop_lon AS from_lon, a.stop_lat AS from_lat, b.stop_lon AS to_lon, b.stop_lat AS to_lat,
         {_kilometres("a.stop_lat", "a.stop_lon", "b.stop_lat", "b.stop_lon")} AS distance_km
     FROM timetable a JOIN timetable b
         ON a.feed_id = b.feed_id AND a.trip_id = b.trip_id AND b.stop_order = a.stop_order + 1
 ), links AS (
-    SELECT * EXCLUDE (trip_id, segment_no), count(*) AS segment_count FROM segments GROUP BY ALL
+    SELECT * EXCLUDE (trip_id, segment_no, run_s), count(*) AS segment_count
+    FROM segments GROUP BY ALL
 ), served_stops AS (
     SELECT feed_id, agency_id, stop_id, stop_name, stop_lat, stop_lon,
         first(distance_km ORDER BY trip_id, segment_no) AS first_segment_km
@@ -186,6 +187,13 @@ FROM timetable GROUP BY feed_id, trip_id"""
 LINKS_SQL = f"""{WITH_TRANSIT}
 SELECT feed_id, agency_id, from_stop_id, to_stop_id, segment_count, distance_km FROM links"""
 
+RUN_TIMES_SQL = f"""{WITH_TRANSIT}
+SELECT feed_id, agency_id, from_stop_id, to_stop_id, count(*) AS segment_count,
+    count(*) FILTER (run_s < 0) AS backward_count, distance_km,
+    min(run_s) FILTER (run_s >= 0) AS min_run_s, avg(run_s) FILTER (run_s >= 0) AS avg_run_s,
+    max(run_s) FILTER (run_s >= 0) AS max_run_s, 3600 * distance_km / nullif(avg_run_s, 0) speed_kmh
+FROM segments GROUP BY feed_id, agency_id, from_stop_id, to_stop_id, distance_km"""
+
 EXTENT_SQL = f"""{WITH_TRANSIT}
 SELECT feed_id, agency_id, min(from_lat) AS min_lat, max(from_lat) AS max_lat,
     min(from_lon) AS min_lon, max(from_lon) AS max_lon,
