@@ -26,21 +26,26 @@ TRAINING_SHARE = 0.9
 # The most model rows that are fetched and sent to the tasks at a time, about 2 MB.
 CLASSES_PER_PASS = 10_000
 
-_AXES = range(len(CORE_METRICS))
-_CLASSES = "map<string, array<struct<province: string, bias: double, log_weights: array<double>>>>"
+AXES = range(len(CORE_METRICS))
+_CLASSES = "map<string, array<struct<province: string, bias: double, weights: array<double>>>>"
+
+
+def climate_features(climates: DataFrame) -> DataFrame:
+    """The stations that have all seven means, with those as ``features``."""
+    means = [f"avg_{metric}" for metric in CORE_METRICS]
+    vector = f"array({', '.join(means)}) AS features"
+    return climates.where(all_present(means)).selectExpr("station_id", "province", vector)
 
 
 def shifted_features(climates: DataFrame) -> tuple[DataFrame, list[float]]:
-    """The stations that have all seven means as ``features``, and the shift of each feature.
+    """The :func:`climate_features` as this model needs them, and the shift of each feature.
 
     The model takes no negative values, so a feature that has any is shifted to a minimum of 0.
     """
-    means = [f"avg_{metric}" for metric in CORE_METRICS]
-    complete = climates.where(all_present(means))
-    shifts = list(complete.selectExpr(*(f"greatest(0D, -min({name}))" for name in means)).first())
-    features = (f"{name} + double('{shift!r}')" for name, shift in zip(means, shifts))
-    vector = f"array({', '.join(features)}) AS features"
-    return complete.selectExpr("station_id", "province", vector), shifts
+    stations = climate_features(climates)
+    lowest = stations.selectExpr(*(f"greatest(0D, -min(features[{i}]))" for i in AXES)).first()
+    shifted = (f"features[{i}] + double('{shift!r}')" for i, shift in zip(AXES, lowest))
+    return stations.withColumn("features", F.expr(f"array({', '.join(shifted)})")), list(lowest)
 
 
 def with_training_flag(stations: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -52,9 +57,9 @@ def with_training_flag(stations: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
 
 def train(stations: DataFrame, smoothings: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """One model per smoothing and value of ``by``: each province's size and ``log_weights``."""
-    sums = ", ".join(f"sum(features[{i}])" for i in _AXES)
-    total = " + ".join(f"sums[{i}]" for i in _AXES)
-    weight = f"ln((amount + smoothing) / ({total} + {len(_AXES)} * smoothing))"
+    sums = ", ".join(f"sum(features[{i}])" for i in AXES)
+    total = " + ".join(f"sums[{i}]" for i in AXES)
+    weight = f"ln((amount + smoothing) / ({total} + {len(AXES)} * smoothing))"
     return (
         stations.groupBy(*by, "province")
         .agg(*columns("count(*) AS station_count", f"array({sums}) AS sums"))
@@ -68,7 +73,7 @@ def describe(model: DataFrame, shifts: Sequence[float]) -> DataFrame:
     total = model.selectExpr("coalesce(sum(station_count + smoothing), 1)").first()[0]
     features = (
         record({"metric": literal(name), "shift": f"{shift!r}D", "log_weight": f"log_weights[{i}]"})
-        for i, name, shift in zip(_AXES, CORE_METRICS, shifts)
+        for i, name, shift in zip(AXES, CORE_METRICS, shifts)
     )
     return model.selectExpr("*", f"inline(array({', '.join(features)}))").selectExpr(
         "province",
@@ -86,16 +91,27 @@ def classify(
     by: Sequence[str] = (),
     classes_per_pass: int = CLASSES_PER_PASS,
 ) -> DataFrame:
-    """Append ``predicted_province``, from the model with the row's ``smoothing`` and ``by`` values.
+    """Append ``predicted_province``, from the model with the row's ``smoothing`` and ``by``."""
+    classes = model.selectExpr("*", "ln(station_count + smoothing) AS bias", "log_weights weights")
+    score = " + ".join(["c.bias", *(f"features[{i}] * c.weights[{i}]" for i in AXES)])
+    return with_best_class(stations, classes, score, [*by, "smoothing"], classes_per_pass)
+
 
-    The model travels to the stations, which are not shuffled. It is fetched in bounded blocks;
-    should there be more than one, each is a pass that keeps the best province so far.
+def with_best_class(
+    stations: DataFrame,
+    classes: DataFrame,
+    score: str,
+    by: Sequence[str] = (),
+    classes_per_pass: int = CLASSES_PER_PASS,
+) -> DataFrame:
+    """Append the ``predicted_province`` whose class ``c`` has the highest ``score``.
+
+    A station is tried with the ``classes (province, bias, weights)`` that share its ``by`` values.
+    They travel to the stations, which are not shuffled. They are fetched in bounded blocks; should
+    there be more than one, each is a pass that keeps the best province so far.
     """
-    model_name = f"concat_ws('/', {', '.join([*by, 'smoothing'])})"
-    classes = model.selectExpr(
-        f"{model_name} AS model", "province", "ln(station_count + smoothing) bias", "log_weights"
-    )
-    score = " + ".join(["c.bias", *(f"features[{i}] * c.log_weights[{i}]" for i in _AXES)])
+    model_name = f"concat_ws('/', {', '.join([literal(''), *by])})"
+    classes = classes.selectExpr(f"{model_name} AS model", "province", "bias", "weights")
     leader = f"array_max(transform(classes, c -> ({score} AS score, c.province AS province)))"
     scored = stations.selectExpr("*", "CAST(NULL AS struct<score: double, province: string>) best")
     for pass_no, block in enumerate(batched(classes.toLocalIterator(), classes_per_pass)):

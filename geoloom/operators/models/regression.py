@@ -49,7 +49,7 @@ def fit(
     A line predicts the value ``horizon_days`` later. At 0 it predicts a value from itself.
     """
     series = (
-        _pairs(days, horizon_days, metrics)
+        pairs(days, horizon_days, metrics)
         .groupBy(*SERIES)
         .agg(*columns(f"{_MOMENTS} AS data", "var_pop(y - x) AS var_change"))
     )
@@ -83,7 +83,7 @@ def tune(
     A series too short to split uses all its days and the last candidate, and has no ``rmse``.
     """
     series = (
-        _pairs(with_part(days, seed), horizon_days, metrics, keep=["part"])
+        pairs(with_part(days, seed), horizon_days, metrics, keep=["part"])
         .groupBy(*SERIES, "part")
         .agg(*columns(f"{_MOMENTS} AS data", "var_pop(y - x) AS var_change"))
         .groupBy(*SERIES)
@@ -185,7 +185,7 @@ def held_out_report(
     return actual.join(lines, "station_id", "left").selectExpr("station_id", "test_days", *compared)
 
 
-def _pairs(
+def pairs(
     days: DataFrame, horizon_days: int, metrics: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Each value ``x`` with the value ``y`` of exactly ``horizon_days`` later, if both exist."""
@@ -200,8 +200,8 @@ def _pairs(
         )
         days = days.selectExpr("*", *(f"max({m}) OVER ({window}) AS later_{m}" for m in metrics))
         later = "later_{}"
-    pairs = by_metric(days, ["station_id", *keep], metrics, x="{}", y=later)
-    return pairs.where("x IS NOT NULL AND y IS NOT NULL")
+    values = by_metric(days, ["station_id", *keep], metrics, x="{}", y=later)
+    return values.where("x IS NOT NULL AND y IS NOT NULL")
 
 
 def _line(data: str, reg_param: str, fit_intercept: str) -> str:

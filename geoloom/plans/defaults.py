@@ -28,6 +28,7 @@ WEEKLY_QUAKES = 666
 STATION = "104217X"
 MAP_DAY = date(2024, 2, 15)
 FORECAST_DAY = date(2023, 2, 15)
+BACKTEST_CUT_OFF = date(2024, 1, 1)
 CHART_PERIOD = Period(date(2022, 12, 1), date(2024, 2, 29))
 TWELVE_MONTHS = Period(date(2023, 2, 1), date(2024, 1, 31))
 SUMMER = Period(date(2023, 6, 1), date(2023, 8, 31))

@@ -1,9 +1,12 @@
 """Jobs on the classifier that tells a station's province from its climate."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions.sampling import DEFAULT_SEED
-from geoloom.operators.models import bayes
+from geoloom.operators.models import bayes, gaussian
+from geoloom.operators.versions import union_all
 from geoloom.plans.models import recipes
 from geoloom.plans.weather import recipes as weather
 from geoloom.plans.workspace import Workspace
@@ -12,12 +15,19 @@ from geoloom.storage import tables
 
 
 def classify_provinces(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    likelihood: str = "multinomial",
 ) -> DataFrame:
-    """Train a tuned classifier on a sample of stations, and upsert every station's prediction."""
+    """Train a classifier on a sample of stations, and upsert every station's prediction.
+
+    The ``likelihood`` is ``multinomial``, with a tuned smoothing, or ``gaussian``, which has none.
+    """
     work = Workspace(spark, landing_dir, warehouse_dir)
     run_together(spark, lambda: work.stored(weather.stations), lambda: work.stored(weather.cleaned))
-    return work.upsert(tables.PROVINCE_PREDICTION, recipes.province_predictions.derive(work))
+    return work.upsert(tables.PROVINCE_PREDICTION, recipes.predictions(work, likelihood))
 
 
 def classifier_accuracy(
@@ -48,3 +58,28 @@ def tune_province_classifier(
     work = Workspace(spark, landing_dir, warehouse_dir)
     stations, _ = bayes.shifted_features(recipes.climates(work))
     return bayes.cross_validate(stations, seed=seed)
+
+
+def fit_gaussian_classifier(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fit a Gaussian classifier on all stations, and return its priors, means and variances."""
+    climates = recipes.climates(Workspace(spark, landing_dir, warehouse_dir))
+    return gaussian.describe(gaussian.train(bayes.climate_features(climates)))
+
+
+def compare_province_classifiers(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Report the accuracy of each ``likelihood``, trained on the same sample of stations."""
+    climates = recipes.climates(Workspace(spark, landing_dir, warehouse_dir))
+
+    def report(likelihood: str) -> DataFrame:
+        accuracy = bayes.accuracy_report(recipes.classified(climates, likelihood, seed))
+        return accuracy.selectExpr(f"'{likelihood}' AS likelihood", "*")
+
+    return union_all(run_together(spark, *(partial(report, name) for name in recipes.LIKELIHOODS)))

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from geoloom.operators.models import bayes, features, regression
+from geoloom.functions.sampling import DEFAULT_SEED
+from geoloom.operators.models import bayes, features, gaussian, regression
 from geoloom.operators.weather import observations
 from geoloom.plans.weather import recipes as weather
 from geoloom.plans.workspace import Workspace, recipe
 from geoloom.session import run_together
 from geoloom.storage import tables
 
+LIKELIHOODS = ("multinomial", "gaussian")
+
 
 @recipe(tables.LINEAR_MODEL)
 def linear_models(work: Workspace) -> DataFrame:
@@ -24,11 +27,26 @@ def held_out_report(work: Workspace) -> DataFrame:
 
 @recipe(tables.PROVINCE_PREDICTION)
 def province_predictions(work: Workspace) -> DataFrame:
+    """The predictions of the multinomial classifier."""
+    return predictions(work, "multinomial")
+
+
+def classified(station_climates: DataFrame, likelihood: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All stations with a whole climate, classified by a model of a sample of them."""
+    if likelihood not in LIKELIHOODS:
+        raise ValueError(f"likelihood must be one of {', '.join(LIKELIHOODS)}, not {likelihood!r}")
+    if likelihood == "multinomial":
+        return bayes.tune_and_classify(bayes.shifted_features(station_climates)[0], seed)
+    stations = bayes.climate_features(station_climates).selectExpr("*", "int(NULL) AS smoothing")
+    return gaussian.train_and_classify(stations, seed)
+
+
+def predictions(work: Workspace, likelihood: str) -> DataFrame:
     """Every station's true and predicted province, by name and by index."""
     station_climates = climates(work)
     predicted, index = run_together(
         work.spark,
-        lambda: bayes.tune_and_classify(bayes.shifted_features(station_climates)[0]),
+        lambda: classified(station_climates, likelihood),
         lambda: features.province_index(station_climates),
     )
     predicted_index = index.toDF("predicted_province", "prediction")

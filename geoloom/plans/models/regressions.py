@@ -1,12 +1,14 @@
 """Jobs on the per-station regression models."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.metrics import CORE_METRICS
-from geoloom.operators.models import regression
+from geoloom.operators.models import backtesting, regression
 from geoloom.operators.weather import lookups, markers
+from geoloom.plans import defaults
 from geoloom.plans.models import recipes
 from geoloom.plans.weather import recipes as weather
 from geoloom.plans.workspace import Workspace
@@ -87,3 +89,19 @@ def forecast_next_day(
     """Learn how each station's weather carries over, and forecast on from its last record."""
     days = Workspace(spark, landing_dir, warehouse_dir).rows(weather.cleaned)
     return regression.forecast(days, reg_param, horizon_days)
+
+
+def backtest_forecasts(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    cut_off: date = defaults.BACKTEST_CUT_OFF,
+    reg_param: float = 0.1,
+) -> DataFrame:
+    """Fit both forecasts on the days before a cut-off, and measure their errors on later ones.
+
+    Climatology and the next-day regression are set beside simply repeating yesterday's value.
+    """
+    days = Workspace(spark, landing_dir, warehouse_dir).rows(weather.daily)
+    return backtesting.backtest(days, cut_off, reg_param)

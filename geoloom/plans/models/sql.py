@@ -77,3 +77,45 @@ SELECT * EXCLUDE (total),
     ln((station_count + 1) / sum(station_count + 1) OVER (PARTITION BY metric)) AS log_prior,
     ln((total + 1) / (sum(total) OVER (PARTITION BY province) + 7)) AS log_weight
 FROM totals"""
+
+PROVINCE_GAUSSIANS_SQL = f"""{WITH_LABELS}, levels AS (
+    SELECT province, unnest([{each("'#'")}]) AS metric, unnest([{each("avg_#")}]) AS level
+    FROM complete_climates
+), spreads AS (SELECT var_pop(level) AS spread FROM levels GROUP BY metric)
+SELECT province, metric, count(*) AS station_count,
+    ln(count(*) / sum(count(*)) OVER (PARTITION BY metric)) AS log_prior, avg(level) AS mean,
+    var_pop(level) + 1e-9 * (SELECT max(spread) FROM spreads) AS variance
+FROM levels GROUP BY province, metric"""
+
+_METHODS = ("climatology", "regression", "persistence")
+
+FORECAST_ERRORS_SQL = f"""{WITH_WEATHER}, measured AS (
+    SELECT station_id, unnest([{each("'#'")}]) AS metric, measure_date, unnest([{each("#")}]) AS v
+    FROM daily
+), past AS (
+    SELECT * REPLACE (coalesce(v, avg(v) OVER (PARTITION BY station_id, metric),
+        CASE WHEN metric NOT LIKE '%temp' THEN 0 END) AS v)
+    FROM measured WHERE measure_date < DATE '2024-01-01'
+), fitted AS (
+    SELECT station_id, metric,
+        CASE WHEN least(max(a.v) - min(a.v), max(b.v) - min(b.v)) < 1e-9 THEN 0
+            ELSE covar_pop(a.v, b.v) / (var_pop(a.v) * (1 + 0.1 / stddev_pop(b.v))) END AS slope,
+        avg(b.v) - slope * avg(a.v) AS intercept
+    FROM (SELECT * REPLACE (measure_date + 1 AS measure_date) FROM past) a
+        JOIN past b USING (station_id, metric, measure_date)
+    WHERE a.v IS NOT NULL AND b.v IS NOT NULL GROUP BY station_id, metric
+), usual AS (
+    SELECT station_id, metric, strftime(measure_date, '%m%d') AS day, avg(v) AS climatology
+    FROM past WHERE v IS NOT NULL GROUP BY ALL
+), cases AS (
+    SELECT station_id, metric, strftime(measure_date, '%m%d') AS day, a.v AS persistence, b.v AS y
+    FROM (SELECT * REPLACE (measure_date + 1 AS measure_date) FROM measured) a
+        JOIN measured b USING (station_id, metric, measure_date)
+    WHERE measure_date >= DATE '2024-01-01' AND a.v IS NOT NULL AND b.v IS NOT NULL
+)
+SELECT station_id, metric, count(*) AS case_count,
+    {each("sqrt(avg((# - y) ** 2)) AS #_rmse, avg(# - y) AS #_bias", _METHODS)}
+FROM (
+    SELECT *, slope * persistence + intercept AS regression
+    FROM cases JOIN usual USING (station_id, metric, day) JOIN fitted USING (station_id, metric)
+) GROUP BY station_id, metric"""

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.metrics import CORE_METRICS, WIND_SPEEDS
-from geoloom.operators.weather import lookups, observations, summaries
+from geoloom.operators.weather import lookups, observations, periods, summaries
 from geoloom.operators.weather.lookups import PLACE
 from geoloom.operators.weather.records import STATION_DAY
 from geoloom.plans import defaults
 from geoloom.plans.defaults import Period
 from geoloom.plans.weather import recipes
 from geoloom.plans.workspace import Workspace
+from geoloom.session import run_together
 from geoloom.storage import tables
 
 
@@ -158,3 +160,12 @@ def latest_observation(
     """Find each station's most recent reading."""
     work = Workspace(spark, landing_dir, warehouse_dir)
     return observations.newest(recipes.readings(work)).drop("load_seq")
+
+
+def reconcile_monthly(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Roll the days up to months and years, and show where summaries are missing or disagree."""
+    work = Workspace(spark, landing_dir, warehouse_dir)
+    reads = (partial(work.stored, source) for source in (recipes.daily, recipes.monthly))
+    return periods.reconcile(*run_together(spark, *reads))

@@ -115,6 +115,24 @@ SELECT indicativo AS station_id,
 FROM periods
 QUALIFY row_number() OVER (PARTITION BY station_id, measure_date ORDER BY load_seq DESC) = 1"""
 
+RECONCILED_PERIODS_SQL = f"""{WITH_WEATHER}, summary AS ({MONTHLY_SQL}), rolled AS (
+    SELECT station_id, coalesce(make_date(year_no, month_no, 2), make_date(year_no, 1, 1))
+            AS measure_date, count(*) AS days, {each("avg(#) AS avg_#", CORE_METRICS[:3])},
+        sum((min_temp < 0)::INT)::BIGINT AS frost_days, sum((max_temp > 30)::INT)::BIGINT hot_days,
+        sum((precip > 1)::INT)::BIGINT AS wet_days
+    FROM (SELECT *, year(measure_date) AS year_no, month(measure_date) AS month_no FROM daily)
+    GROUP BY station_id, year_no, ROLLUP (month_no)
+)
+SELECT station_id, measure_date, dayofyear(measure_date) = 1 AS is_annual,
+    coalesce(days, 0) AS day_count, summary.is_annual IS NOT NULL AS has_summary,
+    avg_max_temp, avg_med_temp, avg_min_temp, frost_days, hot_days, wet_days,
+    avg_max_temp - med_max_temperature AS avg_max_temp_diff,
+    avg_med_temp - med_temperature AS avg_med_temp_diff,
+    avg_min_temp - med_min_temperature AS avg_min_temp_diff,
+    frost_days - temp_under_0 AS frost_days_diff, hot_days - temp_over_30 AS hot_days_diff,
+    wet_days - rain_over_1mm AS wet_days_diff
+FROM rolled FULL JOIN summary USING (station_id, measure_date)"""
+
 MERGED_BATCH_SQL = f"""{WITH_WEATHER}, sided AS (
     SELECT *, landed_at >= TIMESTAMP '2024-03-01' AS in_batch FROM deliveries
 )

@@ -8,7 +8,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
 
 from geoloom.metrics import CORE_METRICS
-from geoloom.operators.models import bayes
+from geoloom.operators.models import bayes, gaussian
 from geoloom.plans.models import provinces
 from geoloom.plans.models.features import station_features
 from tests.building import frame, tuples
@@ -114,3 +114,41 @@ def test_classification_of_the_sample(site, sample):
         expected += [len(group), correct, correct / len(group) if group else None]
     (report,) = site.rows(provinces.classifier_accuracy)
     assert list(report.values()) == expected
+
+
+def test_the_gaussian_model_equals_that_of_mllib_on_negative_features(spark):
+    draw = np.random.default_rng(6)
+    centres, widths = draw.normal(-3, 1, (5, 7)), draw.uniform(0.5, 4, (5, 7))
+    classes = [0, *draw.integers(1, 5, 300)]
+    rows = [(f"s{n}", str(c), draw.normal(centres[c], widths[c])) for n, c in enumerate(classes)]
+    stations = frame(spark, rows, STATIONS)
+    labelled = stations.withColumn("features", array_to_vector("features"))
+    labelled = labelled.selectExpr("*", "double(province) AS label")
+    expected = NaiveBayes(modelType="gaussian").fit(labelled)
+
+    model = gaussian.train(stations)
+    described = gaussian.describe(model).collect()
+    assert len(described) == 5 * 7 and min(row.mean for row in described) < 0
+    for row in described:
+        label, axis = int(row.province), CORE_METRICS.index(row.metric)
+        assert row.log_prior == pytest.approx(expected.pi[label])
+        assert row.mean == pytest.approx(expected.theta[label, axis])
+        assert row.variance == pytest.approx(expected.sigma[label, axis], rel=1e-5)
+    predicted = tuples(gaussian.classify(stations, model), "station_id", "predicted_province")
+    by_mllib = expected.transform(labelled).selectExpr("station_id", "string(int(prediction))")
+    assert predicted == tuples(by_mllib) != tuples(stations, "station_id", "province")
+
+
+@pytest.mark.parametrize("rows", [[], [("lone", "p", [-1.0] * 7)]])
+def test_the_gaussian_model_of_stations_that_do_not_vary(spark, rows):
+    classified = gaussian.train_and_classify(frame(spark, rows, STATIONS))
+    assert tuples(classified, "predicted_province") == [("p",)] * len(rows)
+
+
+def test_both_likelihoods_are_compared_on_the_same_stations(spark, landing, site):
+    stored = provinces.classify_provinces(spark, landing, likelihood="gaussian")
+    (multinomial,) = site.rows(provinces.classifier_accuracy)
+    assert tuples(site.run(provinces.compare_province_classifiers)) == [
+        ("gaussian", *bayes.accuracy_report(stored).first()),
+        ("multinomial", *multinomial.values()),
+    ]

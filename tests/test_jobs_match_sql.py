@@ -42,6 +42,7 @@ STATED_IN_SQL = {
     weather_reports.station_profiles: weather_sql.PROFILES_SQL,
     weather_reports.metric_series: weather_sql.METRIC_SERIES_SQL,
     weather_reports.latest_observation: weather_sql.LATEST_READINGS_SQL,
+    weather_reports.reconcile_monthly: weather_sql.RECONCILED_PERIODS_SQL,
     weather_exports.weather_day_kml: weather_sql.DAY_MARKERS_SQL,
     weather_exports.station_stats_kml: weather_sql.LIMIT_MARKERS_SQL,
     weather_exports.interval_means_kml: weather_sql.INTERVAL_MARKERS_SQL,
@@ -86,6 +87,7 @@ STATED_IN_SQL = {
     transit_reports.trip_segments: transit_sql.SEGMENTS_SQL,
     transit_reports.trip_endpoints: transit_sql.ENDPOINTS_SQL,
     transit_reports.network_edges: transit_sql.LINKS_SQL,
+    transit_reports.link_run_times: transit_sql.RUN_TIMES_SQL,
     transit_reports.network_stops: transit_sql.SERVED_STOPS_SQL,
     transit_reports.network_extent: transit_sql.EXTENT_SQL,
     transit_reports.network_components: transit_sql.COMPONENTS_SQL,
@@ -99,7 +101,9 @@ STATED_IN_SQL = {
     features.station_features: model_sql.STATION_CLIMATES_SQL,
     regressions.fit_station_regressions: model_sql.SAME_DAY_LINES_SQL,
     regressions.forecast_next_day: model_sql.NEXT_DAY_FORECAST_SQL,
+    regressions.backtest_forecasts: model_sql.FORECAST_ERRORS_SQL,
     provinces.fit_province_classifier: model_sql.PROVINCE_WEIGHTS_SQL,
+    provinces.fit_gaussian_classifier: model_sql.PROVINCE_GAUSSIANS_SQL,
     maintenance.table_counts: maintenance_sql.TABLE_COUNTS_SQL,
 }
 
