@@ -1,8 +1,9 @@
 """Main-text extraction from HTML by minimum-cut labelling of a page's blocks.
 
-A classifier gives each block the log-odds of being content, which become its capacity from the
-source or to the sink. Blocks that are adjacent on the page or siblings in its tree are joined by
-edges that make it costly to label them differently. The source's side of the cut is the content.
+A logistic classifier weighs each block's looks and all that the markup says about it. Its log-odds
+of being content, and nothing else, become the block's capacity from the source or to the sink.
+Blocks that are adjacent on the page or siblings in its tree are joined by edges that make it costly
+to label them differently. The source's side of the cut is the content.
 """
 
 import math
@@ -15,51 +16,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.sampling import DEFAULT_SEED
-from geoloom.llm import page_blocks
 from geoloom.llm.logistic import fit_logistic, sparse
 from geoloom.llm.min_cut import source_side
-from geoloom.llm.page_blocks import HEADINGS, Block, Element, read_blocks
+from geoloom.llm.page_blocks import HEADINGS, Block, Element, Page, read_page, without_telling_tags
 from geoloom.llm.samples import bounded_sample
+from geoloom.llm.story import weigh_markup
 from geoloom.llm.tasks import over_texts
 
 # The classifier's features, in the order of ``_features``, and the weights before training.
 PRIOR_WEIGHTS = {
-    "constant": -4.0,
-    "log_words": 0.7,
+    "constant": -5.5,
+    "length": 2.5,
     "link_share": -4.0,
     "ends_sentence": 0.5,
     "paragraph": 0.5,
-    "title": 3.5,
     "heading": 0.5,
-    "in_core": 3.0,
+    "in_story": 6.0,
+    "in_article": 4.0,
+    "leads_story": 10.0,
+    "furniture_tag": -15.0,
+    "furniture_name": -13.0,
+    "furniture_anchor": -1.0,
+    "furniture_announcement": -15.0,
 }
 
-# In log-odds: the most that a block's looks can say, what a furniture mark says, what each kind of
-# article mark says about the blocks inside and beside it, and what it costs to part two siblings.
-_LOOKS_LIMIT = 4.0
-_FURNITURE = -12.0
-_INSIDE_AND_BESIDE = {
-    page_blocks.UNMARKED: (0.0, 0.0),
-    page_blocks.CONTENT_NAME: (1.5, -3.0),
-    page_blocks.MAIN_REGION: (2.0, -6.0),
-    page_blocks.ARTICLE_NAME: (6.0, -5.0),
-    page_blocks.ARTICLE: (8.0, -6.0),
-}
+# What it costs, in log-odds, to part two neighbours.
 SMOOTHNESS = 0.8
 
 _CAPACITY_UNITS = 100
 _FARTHEST = 8
-_TITLE_REACH = 3
-_PRIOR_STRENGTH = 50.0
+_PRIOR_STRENGTH = 500.0
+# The length feature rises from 0 towards 1, and is one half at this number of words.
+_HALF_LENGTH = 20
 
 
 def fit_block_weights(
     pages: DataFrame, *, max_pages: int = 500, max_blocks: int = 10_000, seed: int = DEFAULT_SEED
 ) -> dict[str, float]:
-    """Learn what content looks like from the blocks that explicit markup labels.
+    """Learn to tell content on pages that lack tags such as ``article``, from pages that have them.
 
-    Uses at most ``max_blocks`` blocks from at most ``max_pages`` of ``pages (page_id, html)``. The
-    weights then also judge pages that have no such markup. Without any, they stay at the prior.
+    Those tags give the labels, and are hidden when the features are read. This uses at most
+    ``max_blocks`` blocks from at most ``max_pages`` of ``pages (page_id, html)``. Without any such
+    tags, the weights stay at the prior.
     """
     chosen = bounded_sample(pages.select("page_id"), "page_id", max_pages, seed)
     sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id", "left_semi")
@@ -96,67 +94,27 @@ def main_text(
     html: str, weights: Mapping[str, float] = PRIOR_WEIGHTS, smoothness: float = SMOOTHNESS
 ) -> str:
     """The content of one page."""
-    blocks = read_blocks(html)
-    ordered = [weights[name] for name in PRIOR_WEIGHTS]
-    looks = (math.sumprod(ordered, _features(block)) for block in blocks)
-    terminals = [
-        round(_CAPACITY_UNITS * (markup + max(-_LOOKS_LIMIT, min(_LOOKS_LIMIT, log_odds))))
-        for markup, log_odds in zip(_markup_evidence(blocks), looks)
-    ]
+    page, ordered = read_page(html), [weights[name] for name in PRIOR_WEIGHTS]
+    blocks = page.blocks
+    terminals = [round(_CAPACITY_UNITS * math.sumprod(ordered, row)) for row in _features(page)]
     unit = _CAPACITY_UNITS * smoothness
     edges = ((a, b, round(unit * closeness)) for a, b, closeness in _neighbours(blocks))
     return " ".join(block.text for block in compress(blocks, source_side(terminals, edges)))
 
 
-def _features(block: Block) -> tuple[float, ...]:
-    tag = block.box.tag
-    return (
-        1.0,
-        math.log(2 + block.text.count(" ")),
-        block.link_share,
-        float(block.text[-1] in '.!?…。"”'),
-        float(tag in ("p", "pre", "blockquote")),
-        float(tag == "h1"),
-        float(tag in HEADINGS),
-        float(block.box.in_core),
-    )
-
-
-def _markup_evidence(blocks: list[Block]) -> list[float]:
-    candidates = [block for block in blocks if not block.box.furniture]
-    level = _article_level(candidates)
-    title, (inside, beside) = _detached_title(candidates, level), _INSIDE_AND_BESIDE[level]
-
-    def evidence(block: Block) -> float:
-        if block.box.furniture:
-            return _FURNITURE
-        return inside if block.box.article_level >= level or block is title else beside
-
-    return list(map(evidence, blocks))
-
-
-def _article_level(blocks: list[Block]) -> int:
-    """The surest mark that covers a fair part of the prose, or a title with its paragraphs.
-
-    A titled article always counts.
-    """
-    total = sum(block.prose for block in blocks)
-    for level in sorted({block.box.article_level for block in blocks}, reverse=True):
-        covered = [block for block in blocks if block.box.article_level >= level]
-        has_body = level == page_blocks.ARTICLE or sum(each.is_paragraph for each in covered) > 1
-        is_titled = has_body and any(block.box.tag == "h1" for block in covered)
-        if is_titled or 4 * sum(block.prose for block in covered) >= total:
-            return level
-    return page_blocks.UNMARKED
-
-
-def _detached_title(blocks: list[Block], level: int) -> Block | None:
-    """The title of an article that has none inside, if one stands just before it."""
-    inside = [at for at, block in enumerate(blocks) if block.box.article_level >= level]
-    if not inside or any(blocks[at].box.tag == "h1" for at in inside):
-        return None
-    before = blocks[: inside[0]][-_TITLE_REACH:]
-    return next((block for block in before[::-1] if block.box.tag == "h1" and block.prose), None)
+def _features(page: Page) -> Iterator[tuple[float, ...]]:
+    for block, (*story, furniture) in zip(page.blocks, weigh_markup(page)):
+        words = 1 + block.text.count(" ")
+        yield (
+            1.0,
+            words / (words + _HALF_LENGTH),
+            block.link_share,
+            float(block.ends_sentence),
+            float(block.box.tag in ("p", "pre", "blockquote")),
+            float(block.box.tag in HEADINGS),
+            *story,
+            *furniture,
+        )
 
 
 def _neighbours(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
@@ -179,10 +137,22 @@ def _tree_distance(a: Element, b: Element) -> int:
 
 
 def _labelled_blocks(documents: pa.Array) -> pa.Array:
-    """Per page the features, and then the 0/1 label, of each block that its markup decides."""
-    pages = []
-    for blocks in map(read_blocks, documents.fill_null("").to_pylist()):
-        marked = zip(blocks, _markup_evidence(blocks))
-        decided = ((block, said > 0) for block, said in marked if abs(said) > _LOOKS_LIMIT)
-        pages.append([(*_features(block), float(label)) for block, label in decided])
-    return pa.array(pages, pa.list_(pa.list_(pa.float64())))
+    """Per page the features, and then the 0/1 label, of each block that its tags decide."""
+    examples = []
+    for html in documents.fill_null("").to_pylist():
+        labels, plain = _tag_labels(read_page(html)), read_page(without_telling_tags(html))
+        rows = zip(_features(plain), labels) if len(labels) == len(plain.blocks) else ()
+        examples.append([(*features, label) for features, label in rows if label is not None])
+    return pa.array(examples, pa.list_(pa.list_(pa.float64())))
+
+
+def _tag_labels(page: Page) -> list[float | None]:
+    """On a page with one ``article``: 1 inside it, 0 outside it and in furniture, else nothing."""
+    if sum(element.tag == "article" for element in page.elements) != 1:
+        return []
+    labels = {None: 0.0}
+    for element in page.elements:
+        label = 1.0 if element.tag == "article" else labels[element.parent]
+        is_disputed = label and any(element.furniture)
+        labels[element] = 0.0 if element.furniture.tag else None if is_disputed else label
+    return [labels[block.box] for block in page.blocks]

@@ -2,9 +2,9 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -20,7 +20,8 @@ _SILENT_TAGS = frozenset(
     "video".split()
 )
 # Elements that hold the whole page, and so single out nothing. The root has no tag.
-_PAGE_TAGS = ("", "html", "body")
+PAGE_TAGS = ("", "html", "body")
+_TABLE_PARTS = ("thead", "tr", "th", "td")
 # The open elements that a start tag ends. Any block also ends an open paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -58,6 +59,7 @@ _ARTICLE_WORDS = {
     **dict.fromkeys(["article", "entry", "post", "story"], ARTICLE_NAME),
     **dict.fromkeys(["content", "main"], CONTENT_NAME),
 }
+_TELLING_TAG = re.compile(rf"(?i)(</?)(?:{'|'.join([*_ARTICLE_TAGS, *_FURNITURE_TAGS])})(?=[\s>])")
 # Class names that describe a layout or a topic, such as "has-sidebar" and "tag-social".
 _DESCRIPTIVE = re.compile(r"(?<![a-zA-Z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -66,18 +68,26 @@ _TAG_START = re.compile(r"<[a-zA-Z]")
 _MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 # Python refuses to read very long numbers. Eight digits already lie beyond all characters.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-# Furniture with more prose than this, and with most of the page, may really be a wrapper.
-_WRAPPER_CHARS = 500
-# The least prose that is a paragraph rather than a byline, and the most that may be only a lead.
-_PARAGRAPH_CHARS = 80
-_LEAD_CHARS = 600
+
+
+class Furniture(NamedTuple):
+    """The ways in which markup says that an element is not content, each between 0 and 1.
+
+    ``name`` is a class, role or id. An id that rather is a section's address counts as ``anchor``.
+    """
+
+    tag: float = 0.0
+    name: float = 0.0
+    anchor: float = 0.0
+    announcement: float = 0.0
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``prose`` counts the characters in it that are not link text.
+    """An element, with the numbers of all blocks and of body blocks in it.
 
-    ``article_mark`` is the tag or the class by which the element itself claims to be an article.
+    ``own_level`` is how surely it claims to be the article, by the tag or class ``article_mark``.
+    ``article_level`` is the highest such claim of it and all around it.
     """
 
     tag: str
@@ -86,21 +96,15 @@ class Element:
     box: "Element | None" = None
     silent: bool = False
     in_link: bool = False
-    furniture: bool = False
+    furniture: Furniture = Furniture()
+    id_words: frozenset[str] = frozenset()
+    own_level: int = UNMARKED
     article_level: int = UNMARKED
     article_mark: str | None = None
     first_block: int = 0
-    prose: int = 0
+    block_count: int = 0
+    body_count: int = 0
     holds_title: bool = False
-    holds_main: bool = False
-    in_core: bool = False
-
-    def lineage(self) -> Iterator["Element"]:
-        """This element and all around it, from the inside out."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
 
 
 @dataclass(slots=True)
@@ -117,27 +121,40 @@ class Block:
         return round(len(self.text) * (1 - self.link_share))
 
     @property
-    def is_paragraph(self) -> bool:
-        """Whether this is running text."""
-        return self.prose >= _PARAGRAPH_CHARS and self.box.tag not in HEADINGS
+    def is_body(self) -> bool:
+        """Whether this is neither a heading nor all link."""
+        return self.link_share < 1 and self.box.tag not in HEADINGS
+
+    @property
+    def ends_sentence(self) -> bool:
+        """Whether the text ends as a sentence does."""
+        return self.text[-1] in '.!?…。"”'
+
+
+class Page(NamedTuple):
+    """The elements and the blocks in page order, and the page's title."""
+
+    elements: list[Element]
+    blocks: list[Block]
+    title: str
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space reduced to one space."""
+def read_page(html: str) -> Page:
+    """The page, with references decoded and white space reduced to one space."""
     reader = _BlockReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_block()
-    elements, blocks = reader.elements, reader.blocks
-    headline = _headline(blocks, reader.title)
-    _sum_up(elements, blocks)
-    _mark_announced(blocks)
-    if headline:
-        _single_out_story(elements, blocks, headline)
-    _settle_furniture(elements)
-    _box_loose_text(elements, blocks)
-    _mark_core(elements, blocks, headline)
-    return blocks
+    page = Page(reader.elements, reader.blocks, " ".join(reader.title.split()))
+    _sum_up(page)
+    _weigh_ids(page)
+    _mark_announced(page.blocks)
+    return page
+
+
+def without_telling_tags(html: str) -> str:
+    """The page as it would be written with ``div`` for all tags of articles and furniture."""
+    return _TELLING_TAG.sub(r"\1div", html)
 
 
 class _BlockReader(HTMLParser):
@@ -164,7 +181,8 @@ class _BlockReader(HTMLParser):
         element.silent = parent.silent or tag in _SILENT_TAGS
         element.in_link = parent.in_link
         _read_marks(element, dict(attrs))
-        if (tag in _BLOCK_TAGS or element.furniture) and not element.silent:
+        stands_apart = tag in _BLOCK_TAGS or any(element.furniture) or element.id_words
+        if stands_apart and not element.silent:
             self.end_block()
             element.box = element
         element.first_block = len(self.blocks)
@@ -227,46 +245,65 @@ class _BlockReader(HTMLParser):
 
 
 def _read_marks(element: Element, attributes: dict[str, str | None]) -> None:
-    tag, marks = element.tag, {element.tag} & _FURNITURE_TAGS
-    own_level = _ARTICLE_TAGS.get(tag) or _ARTICLE_TAGS.get(attributes.get("role"), UNMARKED)
-    element.article_level = max(element.parent.article_level, own_level)
-    element.holds_title, element.holds_main = tag == "h1", own_level == MAIN_REGION
-    element.article_mark = "article" if own_level == ARTICLE else None
+    tag, words, id_words = element.tag, frozenset(), frozenset()
+    level = _ARTICLE_TAGS.get(tag) or _ARTICLE_TAGS.get(attributes.get("role"), UNMARKED)
+    element.holds_title = tag == "h1"
+    element.article_mark = tag if level else attributes.get("class") or attributes.get("id")
     if attributes:
         element.in_link |= tag == "a" and "href" in attributes
         style = attributes.get("style") or ""
         element.silent |= "hidden" in attributes or bool(_INVISIBLE.search(style))
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))}
-        words.add((attributes.get("itemprop") or "").lower())
         # Inside code, a class such as "comment" only colours the syntax.
-        if tag not in _PAGE_TAGS and element.box.tag != "pre":
-            marks |= words & _FURNITURE_WORDS
-            if _ANNOUNCEMENT.fullmatch(attributes.get("aria-label") or ""):
-                marks.add("label")
-            named_level = max(_ARTICLE_WORDS.get(word, UNMARKED) for word in words)
-            element.article_level = max(element.article_level, named_level)
-            if named_level >= ARTICLE_NAME:
-                element.article_mark = element.article_mark or attributes.get("class")
-    # A header in there belongs to the article, not to the page.
-    element.furniture = bool(marks - {"header"} if element.article_level >= MAIN_REGION else marks)
-
-
-def _headline(blocks: list[Block], title: str) -> Element | None:
-    """The page's only ``h1``, or else the only one that starts as the page's ``title`` does."""
-    found = [block for block in blocks if block.box.tag == "h1" and block.prose]
-    if len(found) > 1 and (title := " ".join(title.split())):
-        found = [block for block in found if title.startswith(block.text[: len(title)])]
-    return found[0].box if len(found) == 1 else None
-
-
-def _sum_up(elements: list[Element], blocks: list[Block]) -> None:
-    for block in blocks:
-        block.box.prose += block.prose
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
+        if tag not in PAGE_TAGS and element.box.tag != "pre":
+            words = _name_words(attributes.get("class")) | _name_words(attributes.get("role"))
+            words |= {(attributes.get("itemprop") or "").lower()}
+            id_words = _name_words(attributes.get("id"))
+            level = max(level, *(_ARTICLE_WORDS.get(word, UNMARKED) for word in words | id_words))
+    element.own_level, element.article_level = level, max(level, element.parent.article_level)
+
+    # A header in there belongs to the article, or to one of its tables, and not to the page.
+    is_inside = element.article_level >= (CONTENT_NAME if tag in _TABLE_PARTS else MAIN_REGION)
+    harmless = {"header"} if is_inside else set()
+    if attributes or tag in _FURNITURE_TAGS:
+        element.furniture = Furniture(
+            tag=float(tag in _FURNITURE_TAGS - harmless),
+            name=float(bool((words - harmless) & _FURNITURE_WORDS)),
+            announcement=float(bool(_ANNOUNCEMENT.fullmatch(attributes.get("aria-label") or ""))),
+        )
+    if (id_words - harmless) & _FURNITURE_WORDS and element.box.tag not in HEADINGS:
+        element.id_words = id_words
+
+
+def _name_words(names: str | None) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE.sub("", names or ""))))
+
+
+def _sum_up(page: Page) -> None:
+    for block in page.blocks:
+        block.box.block_count += 1
+        block.box.body_count += block.is_body
+    for element in reversed(page.elements[1:]):
+        element.parent.block_count += element.block_count
+        element.parent.body_count += element.body_count
         element.parent.holds_title |= element.holds_title
-        element.parent.holds_main |= element.holds_main
+
+
+def _weigh_ids(page: Page) -> None:
+    """Sections get ids such as ``related-work`` from their headings, so that links can reach them.
+
+    Over a heading, an id therefore counts as a name only by the share of its words that are
+    furniture words and are not in that heading.
+    """
+    for element in page.elements:
+        if (words := element.id_words) and element.block_count:
+            first, as_name = page.blocks[element.first_block], 1.0
+            if not any(map(_ANNOUNCEMENT.fullmatch, words)) or element.tag in HEADINGS:
+                if element.tag == "section" or element.tag in HEADINGS:
+                    as_name = 0.0
+                elif first.box.tag in HEADINGS:
+                    as_name = len(words & _FURNITURE_WORDS - _name_words(first.text)) / len(words)
+            name = max(as_name, element.furniture.name)
+            element.furniture = element.furniture._replace(name=name, anchor=float(not name))
 
 
 def _mark_announced(blocks: list[Block]) -> None:
@@ -274,71 +311,6 @@ def _mark_announced(blocks: list[Block]) -> None:
     for at, block in enumerate(blocks):
         if at and block.box.tag in HEADINGS and _ANNOUNCEMENT.fullmatch(block.text):
             section = block.box.parent
-            if section.first_block == at and not (section.holds_title or section.article_mark):
-                section.furniture = True
-
-
-def _single_out_story(elements: list[Element], blocks: list[Block], headline: Element) -> None:
-    """An article with the headline and a paragraph is the story, whatever wraps it.
-
-    Articles with the same mark at another depth, inside it or not, are comments and teasers.
-    Those at its own depth may continue it.
-    """
-    story = next((each for each in headline.parent.lineage() if each.article_mark), None)
-    if not story:
-        return
-    namesakes = (each for each in elements if each.article_mark == story.article_mark)
-    rivals = {each for each in namesakes if each.depth != story.depth and not each.holds_title}
-    own = {story}
-    for element in elements:
-        if element.parent in own and element not in rivals:
-            own.add(element)
-    if any(block.box in own and block.is_paragraph for block in blocks):
-        for rival in rivals:
-            rival.furniture = True
-        for wrapper in story.lineage():
-            wrapper.furniture = False
-
-
-def _settle_furniture(elements: list[Element]) -> None:
-    """Hand the furniture mark down, except from elements that turn out to wrap the article."""
-    for element in elements[1:]:
-        if element.furniture:
-            large = element.prose > max(_WRAPPER_CHARS, elements[0].prose / 2)
-            wraps = element.holds_main or large and (element.holds_title or element.tag == "form")
-            element.furniture = not wraps
-        element.furniture |= element.parent.furniture
-
-
-def _box_loose_text(elements: list[Element], blocks: list[Block]) -> None:
-    """Give bare text beside a title a box of its own, which makes it the title's sibling."""
-    for block in blocks:
-        if (box := block.box).holds_title and box.tag != "h1":
-            block.box = replace(box, parent=box, depth=box.depth + 1, holds_title=False)
-            elements.append(block.box)
-
-
-def _mark_core(elements: list[Element], blocks: list[Block], headline: Element | None) -> None:
-    """Mark all that lies in the element whose children and grandchildren hold the most prose.
-
-    One in which the headline stands beside a body of text comes first, and is as good as named.
-    """
-    scores, body = Counter(), []
-    for block in blocks:
-        if not block.box.furniture:
-            holder = block.box.parent or block.box
-            if headline and holder is headline.parent and block.is_paragraph:
-                body.append(block.prose)
-            scores[holder] += block.prose
-            if holder.parent:
-                scores[holder.parent] += block.prose / 2
-    if scores:
-        titled = {each for each in scores if each.holds_title and each.tag not in _PAGE_TAGS}
-        core = max(scores, key=lambda each: scores[each] * (1.5 if each in titled else 1))
-        if (len(body) > 1 or sum(body) > _LEAD_CHARS) and headline.parent in titled:
-            core = headline.parent
-            core.article_level = max(core.article_level, CONTENT_NAME)
-        core.in_core = True
-        for element in elements[1:]:
-            element.in_core |= element.parent.in_core
-            element.article_level = max(element.article_level, element.parent.article_level)
+            is_article = section.holds_title or section.own_level >= ARTICLE_NAME
+            if section.first_block == at and not is_article:
+                section.furniture = section.furniture._replace(announcement=1.0)

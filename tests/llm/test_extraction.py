@@ -2,23 +2,28 @@
 
 import html
 import re
+from functools import partial
 from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geoloom.llm import queries
+from geoloom.llm import extraction, queries
 from geoloom.llm.extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_weights, main_text
 from geoloom.llm.min_cut import source_side
 from tests.building import frame, tuples
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, write_table
 
 PAGES = "page_id bigint, html string"
 FIRST, SECOND, OTHER = (" ".join(prose(seed, 60).split()) for seed in range(3))
 BODY = f"<h1>A title</h1><p>{FIRST}</p><h2>Part two</h2><p>Yes.</p><p>{SECOND}</p>"
 CONTENT = f"A title {FIRST} Part two Yes. {SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 4 + "</ul>"
+LESSER_BODY = BODY.replace("h1>", "h2>")
+ANCHORS = "discussion related-work side-effects search-strategy social-life market-share"
+ANCHORS += " closed-form"
+DOUBTFUL = f"<div><p>{FIRST}</p><p><a href=x>See this</a></p><p>{SECOND}</p></div>"
 
 LAYOUTS = {
     "semantic tags": (
@@ -65,6 +70,17 @@ LAYOUTS = {
         f"<div class=post>{BODY.replace('<h2>', '</div><p class=ad>Buy</p><div class=post><h2>')}"
     ),
     "an article inside its title's": f"<article>{BODY.replace('</h1>', '</h1><article>')}",
+    "a wrapper named after its columns": (
+        "<div><h1>Site</h1><p>The news</p><p>Since 1999</p></div><div class=content-sidebar-wrap>"
+        f"<article>{LESSER_BODY}</article><div class=sidebar><h3>About</h3><p>{OTHER}</div></div>"
+    ),
+    "a form around an unmarked page": f"<form><div>{LINKS}</div><div>{BODY}</div><input></form>",
+    "comments named as furniture": (
+        f"<article>{LESSER_BODY}</article>" + f"<article class=comment><p>{OTHER}</article>" * 9
+    ),
+    "a sidebar by id in the main region": (
+        f"<main>{BODY}<div id=sidebar><h3>About us</h3><p>{OTHER}</div></main>"
+    ),
 }
 FRAGMENTS = sorted(set(re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS.values()))))
 
@@ -80,7 +96,8 @@ def test_no_labelling_is_cheaper_than_the_cut(terminals, edges):
         return against + sum(capacity for a, b, capacity in edges if sides[a] != sides[b])
 
     cheapest = min(map(cost, product((False, True), repeat=7)))
-    assert cost(source_side(terminals, edges)) == cheapest
+    tied = (sides for sides in product((False, True), repeat=7) if cost(sides) == cheapest)
+    assert tuple(source_side(terminals, edges)) == min(tied, key=sum)
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -88,6 +105,40 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<html><head><title>Site</title></head><body>{LAYOUTS[layout]}") == CONTENT
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize("name", ANCHORS.split())
+def test_a_section_stays_although_its_id_has_a_furniture_word(wrapper, name):
+    heading = name.replace("-", " ").capitalize()
+    for section, text in (
+        (f"<section id={name}><p>{OTHER}</p></section>", OTHER),
+        (f"<section id={name}><h2>More</h2><p>{OTHER}</p></section>", f"More {OTHER}"),
+        (f"<div id={name}><h2>{heading}</h2><p>{OTHER}</p></div>", f"{heading} {OTHER}"),
+        (f"<h2 id={name}>{heading}</h2><p>{OTHER}</p>", f"{heading} {OTHER}"),
+        (f"<h2><span id={name}>{heading}</span></h2><p>{OTHER}</p>", f"{heading} {OTHER}"),
+    ):
+        assert main_text(f"<{wrapper}>{BODY}{section}</{wrapper}>") == f"{CONTENT} {text}"
+
+
+def test_the_header_row_of_a_table_stays():
+    table = "<table><tr class=header><th>Name<th>Size<tr><td>a<td>1</table>"
+    assert main_text(f"<div class=content>{BODY}{table}</div>") == f"{CONTENT} Name Size a 1"
+
+
+@pytest.mark.parametrize("words", [2, 10, 40, 70, 80, 90, 130, 400, 20_000])
+def test_no_length_and_no_number_of_comments_changes_what_is_kept(words):
+    text = " ".join(prose(words, words).split())
+    for heading, count in product(("h1", "h2"), (0, 1, 2, 5, 6, 7, 30, 400)):
+        story = f"<{heading}>Title</{heading}><p>{text}</p><p>{text}</p>"
+        for comment in (f"<p>{OTHER}</p>", f"<div><b>ann</b><p>{OTHER}</p></div>"):
+            pages = [f"<article>{story}</article><div>{comment * count}</div>"]
+            pages += [f"<form>{pages[0]}</form>", f"<main>{pages[0]}</main>"]
+            pages += [pages[0].replace("article>", "div>")] * (heading == "h1")
+            assert {main_text(page) for page in pages} == {f"Title {text} {text}"}
+    assert main_text(f"<form><article><p>{text}</p></article></form>") == text
+    assert main_text(f"<form><div><h1>Title</h1><p>{text}</p></div></form>") == f"Title {text}"
+    assert main_text(f"<form><h2>Consent</h2><p>{text}</p><button>Agree</button></form>") == ""
+
+
 def test_the_page_title_tells_which_heading_is_the_headline():
     others = "<div><h1>Letters</h1>" + f"<p>{OTHER}</p>" * 9 + "</div>"
     assert main_text(f"<title> A title | Site</title>{others}<div>{BODY}</div>") == CONTENT
@@ -166,3 +217,20 @@ def test_sample_pages_give_the_text_of_their_articles(spark, tables_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
     assert tuples(queries.page_texts(spark, tables_dir)) == expected
+
+
+def test_the_job_needs_both_its_classifier_and_its_edges(spark, tmp_path, monkeypatch):
+    expected = {DOUBTFUL: f"{FIRST} See this {SECOND}"} | dict.fromkeys(LAYOUTS.values(), CONTENT)
+    pages = frame(spark, list(enumerate(expected)), PAGES).selectExpr("*", "'' AS url")
+    folder = write_table(pages, tmp_path, "pages")
+
+    def right_pages() -> int:
+        found = tuples(queries.page_texts(spark, folder), "page_id", "text")
+        return len(set(found) & set(enumerate(expected.values())))
+
+    assert right_pages() == len(expected)
+    with monkeypatch.context() as patch:
+        patch.setattr(extraction, "extract_main_text", partial(extract_main_text, smoothness=0))
+        assert 0 < right_pages() < len(expected)
+    monkeypatch.setattr(extraction, "fit_block_weights", lambda _: dict.fromkeys(PRIOR_WEIGHTS, 0))
+    assert right_pages() == 0
