@@ -22,11 +22,9 @@ from geoloom.llm.samples import labelled_sample
 from geoloom.llm.tasks import limit_batches, over_texts
 from geoloom.llm.terms import TermStream
 from geoloom.llm.text import rebatch
-from geoloom.operators.versions import union_all
 from geoloom.storage.scratch import materialize
 
 MAX_EXAMPLES = 30_000
-TERMS_PER_CATEGORY = 1_000
 PASSAGE_TOKENS = 400
 
 # A term takes part in a model if its chi-square statistic reaches this.
@@ -67,13 +65,12 @@ def fit_chain(
     folds: int = 5,
     penalty: float = 0.01,
     max_examples: int = MAX_EXAMPLES,
-    terms_per_category: int = TERMS_PER_CATEGORY,
     seed: int = DEFAULT_SEED,
 ) -> ClassifierChain:
     """Fit one model per 0/1 column of ``labels`` that ``categories`` names, in that order.
 
-    Spark counts the terms of at most ``max_examples`` labelled documents and picks the most telling
-    ``terms_per_category``; only those terms' values are collected. A later model learns from the
+    Spark counts the terms of at most ``max_examples`` labelled documents and keeps all that are
+    tied to a category; only those terms' values are collected. A later model learns from the
     earlier ones' out-of-fold probabilities, so it trusts them no more than they deserve on new
     text. Copies of a text share a fold.
 
@@ -90,7 +87,7 @@ def fit_chain(
         F.pmod(F.xxhash64(F.lit(seed), "text"), folds).alias("fold"),
         F.array(*(F.coalesce(name, F.lit(-1)) for name in categories)).alias("labels"),
     )
-    terms = _telling_terms(examples, len(categories), terms_per_category)
+    terms = _telling_terms(examples, len(categories))
     cells = over_texts(
         examples, partial(_cells, terms), "array<struct<term: int, value: float>>", "text"
     )
@@ -162,8 +159,8 @@ def _association(hits, misses, positives, negatives):
     return total * excess * magnitude / (having * (total - having) * positives * negatives + 1)
 
 
-def _telling_terms(examples: DataFrame, category_count: int, per_category: int) -> np.ndarray:
-    """The terms that are most strongly associated with each category."""
+def _telling_terms(examples: DataFrame, category_count: int) -> np.ndarray:
+    """All terms that are significantly associated with some category."""
     groups = [(category, label) for category in range(category_count) for label in (1, 0)]
     names = [f"count_{category}_{label}" for category, label in groups]
 
@@ -183,14 +180,9 @@ def _telling_terms(examples: DataFrame, category_count: int, per_category: int)
     sums = [F.sum(name).cast("double") for name in names]
     scores = map(_association, sums[::2], sums[1::2], sizes[::2], sizes[1::2])
     totals = counted.groupBy("term").agg(F.array(*scores).alias("scores"))
-    scored = totals.selectExpr("term", "posexplode(scores) AS (category, score)")
     # The bar is lower here, because each fold makes its own choice among these terms.
-    hopeful = materialize(scored.where(f"score >= {_SIGNIFICANT / 2}"))
-    best = union_all(
-        hopeful.where(f"category = {category}").orderBy(F.desc("score"), "term").limit(per_category)
-        for category in range(category_count)
-    )
-    return np.unique(np.array([row.term for row in best.collect()], np.int64))
+    hopeful = totals.where(f"array_max(scores) >= {_SIGNIFICANT / 2}").select("term")
+    return np.sort(hopeful.toArrow()["term"].to_numpy())
 
 
 def _fit_link(

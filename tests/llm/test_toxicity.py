@@ -1,15 +1,20 @@
 """The classifier chain. Its "insults" and "threats" are nonsense words made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from geoloom.llm import queries, toxicity
+from geoloom.llm.arrays import scramble
 from geoloom.llm.logistic import fit_logistic, sigmoid, sparse
 from tests.building import frame, plan_of, sample_folder, tuples
-from tests.llm.corpora import ODD_TEXTS, TEXTS, documents, prose
+from tests.llm.corpora import LABELS, ODD_TEXTS, TEXTS, documents, prose, write_table
 
 CATEGORIES = ("insult", "threat", "toxic")
 CATEGORY_LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -106,3 +111,37 @@ def test_held_out_accuracy_on_the_sample_documents(spark):
         .first()
     )
     assert found / flagged > 0.98 and found / toxic > 0.9
+
+
+def plain_probabilities(chain: toxicity.ClassifierChain, tokens: list[bytes]) -> list[float]:
+    heads = [(token[:size], size) for token in tokens for size in range(4, min(len(token), 8) + 1)]
+    stems = [int.from_bytes(head, "little") << 64 - 8 * size for head, size in heads]
+    counts = Counter(scramble(np.array(stems, np.uint64)).tolist())
+    counts.update(map(xxhash.xxh3_64_intdigest, tokens))
+    shares = (counts[term % 2**64] / max(1, len(tokens)) for term in chain.terms.tolist())
+    inputs = [*map(math.sqrt, shares), 1]
+    for weights in chain.weights:
+        inputs.append(1 / (1 + math.exp(-math.sumprod(inputs, weights))))
+    return inputs[-len(chain.weights) :]
+
+
+def test_the_job_equals_plain_python(spark, tmp_path):
+    texts = [*map(text_of, range(150)), f"{text_of(1, 900)} {text_of(5)}", None, ""]
+    labels = frame(spark, [(n, int(n % 7 > 0), int(n % 5 == 0)) for n in range(100)], LABELS)
+    write_table(labels, tmp_path, "labels")
+    folder = write_table(documents(spark, texts), tmp_path, "documents")
+    chain, expected = queries.fit_moderation_chain(documents(spark, texts), labels), []
+    for doc_id, text in enumerate(texts):
+        tokens = [token.encode() for token in re.findall(r"\w+|[^\w\s]+", (text or "").lower())]
+        count, rest = math.ceil(len(tokens) / toxicity.PASSAGE_TOKENS), iter(tokens)
+        passages = ([next(rest) for _ in range((len(tokens) + n) // count)] for n in range(count))
+        spam, toxic = map(max, zip(*(plain_probabilities(chain, p) for p in (tokens, *passages))))
+        expected.append(pytest.approx((doc_id, doc_id % 5 == 0, toxic, spam)))
+    assert tuples(queries.toxicity_scores(spark, folder)) == expected
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    abuse = " ".join(f"{number:04d}" for number in range(3_000))
+    corpus = documents(spark, [abuse if number % 2 else "harmless" for number in range(60)])
+    labels = frame(spark, [(number, 1, number % 2) for number in range(60)], LABELS)
+    assert len(queries.fit_moderation_chain(corpus, labels).terms) >= 3_000
