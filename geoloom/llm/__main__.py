@@ -10,6 +10,7 @@ from geoloom.session import build_session
 JOBS = (
     queries.page_texts,
     queries.archived_pages,
+    queries.archive_gaps,
     queries.quality_verdicts,
     queries.toxicity_scores,
     queries.language_scores,

@@ -124,6 +124,11 @@ def archived_pages(
     return intact.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
+def archive_gaps(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rescue the records of all WARC archives in the folder, and log the bytes that are lost."""
+    return warc.salvage_warc(spark, tables_dir, output_dir or scratch_path(spark, "salvaged"))
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies, and its number of similar documents."""
     return jaccard.similarity_classes(read_table(spark, tables_dir, "documents"))

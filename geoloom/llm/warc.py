@@ -74,7 +74,7 @@ def write_warc(
     limit_batches(pages.sparkSession)
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id",
-        "coalesce(url, 'about:blank') AS url",
+        "coalesce(make_valid_utf8(url), 'about:blank') AS url",
         "binary(coalesce(html, '')) AS payload",
         "unhex(sha2(coalesce(html, ''), 256)) AS content",
     )
@@ -109,6 +109,17 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path").mapInArrow(_read_files, schema)
 
 
+def salvage_warc(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Read archives once, store their records and their gaps as Parquet, and return the gap log.
+
+    They go to ``entry=record`` and ``entry=gap`` in the new folder ``target``.
+    """
+    entries = read_warc(spark, folder).selectExpr("*", "nvl2(problem, 'gap', 'record') AS entry")
+    entries.write.parquet(target, partitionBy="entry")
+    gaps = spark.read.schema(entries.schema).parquet(target).where("entry = 'gap'")
+    return gaps.select("file_path", "offset", "length", "problem")
+
+
 def _write_files(
     folder: str, date: str, compressed: bool, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -15,8 +15,6 @@ _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 13
-# A header line that is longer than this is damage, such as a run of zeros.
-_LINE_BYTES = 16 << 20
 
 
 class Record(NamedTuple):
@@ -154,7 +152,7 @@ def _read_fields(source: BinaryIO) -> dict[str, str]:
     if source.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
         raise _Damaged("no version line")
     fields, name = {}, None
-    while (line := source.readline(_LINE_BYTES)) != b"\r\n":
+    while (line := _read_line(source)) != b"\r\n":
         if name and line.startswith((b" ", b"\t")):
             fields[name] += " " + line.strip().decode(errors="replace")
             continue
@@ -170,6 +168,14 @@ def _read_fields(source: BinaryIO) -> dict[str, str]:
     return fields
 
 
+def _read_line(source: BinaryIO) -> bytes:
+    """A header line of any length. None holds a zero byte, so a run of those is not read on."""
+    pieces = [source.readline(_READ_BYTES)]
+    while pieces[-1] and not pieces[-1].endswith(b"\n") and 0 not in pieces[-1]:
+        pieces.append(source.readline(_READ_BYTES))
+    return b"".join(pieces)
+
+
 def _check_digest(label: str | None, content: bytes, what: str) -> None:
     algorithm, _, stated = (label or "").lower().partition(":")
     if algorithm in _DIGEST_ALGORITHMS:

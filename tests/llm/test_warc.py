@@ -182,3 +182,34 @@ def test_no_rows_give_no_files_and_a_used_folder_is_refused(spark, tmp_path):
     (tmp_path / "other").touch()
     with pytest.raises(FileExistsError):
         write_warc(frame(spark, [], PAGES), str(tmp_path))
+
+
+def test_the_job_equals_plain_python(spark, tables_dir, tmp_path):
+    sample = queries.read_table(spark, tables_dir, "pages")
+    htmls = [html for (html,) in tuples(sample, "html")]
+    htmls += [*htmls[::3], *htmls[::6], *ODD_TEXTS]
+    pages = frame(spark, [(page_id, "u", html) for page_id, html in enumerate(htmls)], PAGES)
+    payloads, expected = [(html or "").encode() for html in htmls], []
+    responses = {payload: page_id for page_id, payload in enumerate(payloads)}
+    for page_id, payload in enumerate(payloads):
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        response = responses[payload]
+        kind = ("response", None) if response == page_id else ("revisit", response)
+        expected.append((page_id, len(payload), digest, *kind))
+    assert tuples(queries.archived_pages(spark, write_table(pages, tmp_path, "pages"))) == expected
+
+
+def test_any_address_that_is_written_is_read_back(spark, tmp_path):
+    url = f"if(id = 0, repeat('a', {17 << 20}), concat('b', string(X'FF'))) AS url"
+    write_warc(spark.range(2).selectExpr("id AS page_id", url, "'same' AS html"), str(tmp_path))
+    found = read_warc(spark, str(tmp_path)).selectExpr("length(url)", "right(url, 1)", "problem")
+    assert tuples(found) == [(2, "\N{REPLACEMENT CHARACTER}", None), (17 << 20, "a", None)]
+
+
+def test_the_gaps_of_existing_archives_are_stored(spark, tmp_path):
+    archives, target, first = tmp_path / "archives", str(tmp_path / "out"), record(PAYLOADS[0])
+    archives.mkdir()
+    (archives / "a.warc").write_bytes(first + b"junk" + record(PAYLOADS[1]))
+    gaps = queries.archive_gaps(spark, str(archives), target)
+    assert tuples(gaps.drop("file_path")) == [(len(first), 4, "no version line")]
+    assert spark.read.parquet(f"{target}/entry=record").count() == 2
