@@ -47,17 +47,45 @@ def pivots(crowded: DataFrame) -> DataFrame:
     return look_up(crowded, leaders, ["bucket"]).groupBy("doc_id").agg(pivot)
 
 
-def tile_members(shared: DataFrame, cliques: DataFrame) -> DataFrame:
+def tile_members(shared: DataFrame, pivots: DataFrame, cliques: DataFrame) -> DataFrame:
     """A row per tile and text in it, with the text's ``part``. A tile is a pair of parts.
 
-    An ordinary bucket is one part. In a crowded one, the largest of ``cliques (doc_id, clique)``
-    is the core, which gets parts of its own that meet only the rest.
+    Texts with the same ``clique`` are not compared in that tile. A dense crowd would meet again in
+    nearly every band, so it is tiled once as a bucket of its own, and counts as a clique in all
+    others. Otherwise the ``cliques (doc_id, clique)`` are texts that are known to be linked.
+
+    An ordinary bucket is one part. In a crowded one, the largest clique is the core, which gets
+    parts of its own that meet only the rest.
+    """
+    crowds = materialize(_dense_crowds(shared.where("is_crowded"), pivots))
+    known = crowds.join(cliques, "doc_id", "full")
+    as_buckets = known.where("crowd IS NOT NULL").selectExpr(
+        "xxhash64(crowd) AS bucket", "0 AS band", "doc_id", "load", "true AS is_crowded", "clique"
+    )
+    settled = known.selectExpr("doc_id", "coalesce(crowd, clique) AS clique")
+    marked = materialize(shared.join(settled, "doc_id", "left").unionByName(as_buckets))
+    whole = marked.where("NOT is_crowded").selectExpr(
+        "bucket", "band", "0 AS low_part", "0 AS high_part", "0 AS part", "doc_id", "clique"
+    )
+    members = whole.unionByName(_cut_into_tiles(marked.where("is_crowded")))
+    return members.withColumn("clique", F.coalesce("clique", "doc_id"))
+
+
+def _dense_crowds(crowded: DataFrame, pivots: DataFrame) -> DataFrame:
+    """The texts that share a pivot, where they form fewer pairs than their buckets hold of them.
+
+    Each has its ``load``, and as ``crowd`` the smallest of their ids.
     """
-    whole = shared.where("NOT is_crowded").selectExpr(
-        "bucket", "band", "0 AS low_part", "0 AS high_part", "0 AS part", "doc_id"
+    placed = crowded.join(pivots, "doc_id")
+    members = placed.select("doc_id", "pivot", "load").distinct()
+    in_buckets = placed.groupBy("pivot", "bucket").count()
+    dense = (
+        members.groupBy("pivot")
+        .agg(*columns("min(doc_id) AS crowd", "pow(count(*), 2) AS pairs"))
+        .join(in_buckets.groupBy("pivot").agg(F.expr("sum(pow(count, 2)) AS meetings")), "pivot")
+        .where("pairs < meetings")
     )
-    marked = materialize(shared.where("is_crowded").join(cliques, "doc_id", "left"))
-    return whole.unionByName(_cut_into_tiles(marked))
+    return look_up(members, dense, ["pivot"], "inner").select("doc_id", "load", "crowd")
 
 
 def _cut_into_tiles(marked: DataFrame) -> DataFrame:
@@ -87,5 +115,6 @@ def _cut_into_tiles(marked: DataFrame) -> DataFrame:
             "greatest(part, other) AS high_part",
             "part",
             "doc_id",
+            "clique",
         )
     )

@@ -4,7 +4,8 @@
 2. Texts that agree in a band of the signature share a bucket.
 3. In crowded buckets each text is compared with one pivot. Those within half the allowed distance
    of it are, by the triangle inequality, all linked: a clique, whose pairs need no looking at.
-4. Buckets are cut into tiles, where Bayesian pruning drops the pairs with almost no chance.
+4. Buckets are cut into tiles, where Bayesian pruning drops the pairs with almost no chance. A crowd
+   that fills many buckets is tiled only once.
 5. Texts are fetched only for those with a partner left, and these pairs are verified exactly.
 6. Cliques and tiles report link counts and spanning trees, whose components are the classes.
 """
@@ -66,12 +67,10 @@ def similarity_classes(
 
     fetch = partial(_fetch_texts, rows, texts)
     shared = materialize(buckets.shared_buckets(texts, similarity, part_texts))
-    cliques = _cliques(shared.where("is_crowded"), fetch, similarity)
-    clique_ids = cliques.selectExpr("doc_id", "root AS clique")
-    details = texts.join(clique_ids, "doc_id", "left").selectExpr(
-        "doc_id", "copies", "signature", "coalesce(clique, doc_id) AS clique"
-    )
-    members = buckets.tile_members(shared, clique_ids).join(details, "doc_id")
+    pivots = materialize(buckets.pivots(shared.where("is_crowded")))
+    cliques = _cliques(pivots, fetch, similarity)
+    members = buckets.tile_members(shared, pivots, cliques.selectExpr("doc_id", "root AS clique"))
+    members = members.join(texts.select("doc_id", "copies", "signature"), "doc_id")
     found = cliques.unionByName(_verified_links(members, fetch, similarity))
     classes = (
         texts.join(_components(materialize(found)), "doc_id", "left")
@@ -122,12 +121,11 @@ def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _cliques(
-    crowded: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity
+    pivots: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity
 ) -> DataFrame:
     """Per member of a clique: its smallest id as ``root``, and the ``n_links`` within it."""
-    if crowded.isEmpty():
-        return crowded.selectExpr("doc_id", "doc_id AS root", "0L AS n_links").limit(0)
-    pivots = materialize(buckets.pivots(crowded))
+    if pivots.isEmpty():
+        return pivots.selectExpr("doc_id", "doc_id AS root", "0L AS n_links").limit(0)
     fetched = materialize(fetch(pivots).join(pivots, "doc_id"))
     pivot_texts = fetched.selectExpr("doc_id AS pivot", "text AS pivot_text")
     pairs = salted_look_up(fetched, pivot_texts, "pivot", "doc_id")

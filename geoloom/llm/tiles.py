@@ -1,8 +1,8 @@
 """Comparing the texts of band buckets inside tasks, so that pairs never become rows.
 
 A bucket is cut into parts of bounded size, and a tile holds one part or two. Rows arrive sorted by
-``TILE`` and then ``part``. A pair of texts is handled in one tile only: that of the first band in
-which they agree. Pairs within a ``clique`` are known to be linked, and are passed over.
+``TILE`` and then ``part``. A pair of texts is handled in one tile only: that of its crowd, or else
+of the first band in which they agree. Pairs within a ``clique`` are settled elsewhere.
 """
 
 from collections.abc import Iterator
@@ -105,8 +105,9 @@ def _hopeful_pairs(
     counts = np.repeat(tiles[1:], np.diff(tiles)) - firsts
     for some in portions(counts, _PAIRS_PER_STEP):
         a, b = np.repeat(numbers[some], counts[some]), ranges(firsts[some], counts[some])
+        apart = cliques[a] != cliques[b]
+        a, b = a[apart], b[apart]
         for band, keys in enumerate(band_keys[: bands[some].max()]):
             due = np.flatnonzero((keys[a] != keys[b]) | (bands[a] <= band))
             a, b = a[due], b[due]
-        apart = cliques[a] != cliques[b]
-        yield minhash.prune(values, a[apart], b[apart], stages)
+        yield minhash.prune(values, a, b, stages)

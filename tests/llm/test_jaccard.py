@@ -55,17 +55,31 @@ def test_classes_and_link_counts(spark, part_texts):
     assert tuples(found) == brute_force(texts)
 
 
-def test_a_crowd_of_close_copies_costs_rows_in_proportion_to_its_size(spark, monkeypatch):
-    size, original, tile_rows = 3000, prose(1, 200), []
-    texts = [original, *(edited(original, 1, n) for n in range(1, size)), edited(original, 15, 0)]
-    tile_members = buckets.tile_members
-
-    def counted(shared, cliques):
-        members = tile_members(shared, cliques)
-        tile_rows.append(members.count())
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows that each join deals to tiles."""
+    counts, tile_members = [], buckets.tile_members
+
+    def counted(*arguments):
+        members = tile_members(*arguments)
+        counts.append(members.count())
         return members
 
     monkeypatch.setattr(buckets, "tile_members", counted)
+    return counts
+
+
+def test_a_loose_crowd_is_tiled_once_and_not_in_every_band(spark, tile_rows):
+    size, parts = 500, 20
+    texts = [edited(prose(1, 300), 3 + n % 2, n) for n in range(size)]
+    found = tuples(similarity_classes(documents(spark, texts), part_texts=size // parts))
+    assert found == brute_force(texts) and len({links for *_, links in found}) > 20
+    assert tile_rows[0] < 1.5 * size * parts
+
+
+def test_a_crowd_of_close_copies_costs_rows_in_proportion_to_its_size(spark, tile_rows):
+    size, original = 3000, prose(1, 200)
+    texts = [original, *(edited(original, 1, n) for n in range(1, size)), edited(original, 15, 0)]
     found = tuples(similarity_classes(documents(spark, texts), part_texts=50))
     assert found == [*((n, 0, size - 1) for n in range(size)), (size, size, 0)]
     assert tile_rows[0] < Similarity().bands * size
