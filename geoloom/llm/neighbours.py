@@ -1,14 +1,19 @@
 """Nearest neighbours by inner product, searched in one vantage-point tree per shard."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from geoloom.llm.arrays import ranges
+from geoloom.llm.regions import Regions, into_shards
+from geoloom.llm.tasks import limit_batches
 from geoloom.llm.vantage_tree import VantageTree
+from geoloom.operators.joins import broadcast_if_few
 from geoloom.operators.ordering import spread
 from geoloom.storage.scratch import materialize
 
@@ -33,14 +38,12 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``, which is computed in double precision. Ties go to the smaller ``vec_id``.
 
-    With ``factor`` 1, the default, the search is exact. A larger one skips more of each tree and
-    suits only vectors of about equal norm: one long vector puts all the others at nearly the same
-    distance from every query, and most true neighbours are then skipped.
+    With ``factor`` 1, the default, the search is exact. A larger one skips more of each tree.
 
-    Vectors are dealt to shards of about ``shard_rows`` and queries to blocks of up to about
-    ``block_rows``, both by id, so equal vectors are spread too. A task searches one shard for one
-    block. Every block costs a copy of all shards, so blocks are made smaller only to occupy idle
-    cores; that changes no result.
+    Vectors are dealt to shards of about ``shard_rows`` as :mod:`geoloom.llm.regions` describes. A
+    query searches its nearest shard first, and then only those that can still match its k-th best.
+    Clustered vectors leave few; vectors that point evenly in all of many dimensions leave all. A
+    task searches one shard for a block of up to about ``block_rows`` of the queries that visit it.
 
     A row takes no part if its id is null, or its vector is null, empty or zero or holds a null or
     non-finite value. Of rows that share an id, the greatest vector counts. Vectors of different
@@ -49,9 +52,10 @@ def nearest_neighbours(
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism / shards
-    blocks = _block_count(queries.count(), block_rows, cores_per_shard)
+    if vectors.isEmpty():
+        return _best(vectors.selectExpr("vec_id AS query_id", "vec_id", "0D AS score"), k)
+    limit_batches(vectors.sparkSession)
+    sharded, regions = into_shards(vectors, shard_rows)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
@@ -64,15 +68,28 @@ def nearest_neighbours(
             steps.append([query_ids[found.queries], found.ids, found.scores])
         return pa.concat_tables(pa.table(step, schema=_FOUND) for step in steps)
 
-    cells = _deal(vectors, "shard", shards, "block", blocks).cogroup(
-        _deal(queries, "block", blocks, "shard", shards)
-    )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return (
-        cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-        .selectExpr("query_id", rank, "vec_id", "score")
-        .where(f"rank <= {k}")
-    )
+    def nearest_shard(embeddings: pa.Array) -> pa.Array:
+        return regions.nearest_shard(embeddings)
+
+    visits = queries.withColumn("shard", F.arrow_udf(nearest_shard, "bigint")("embedding"))
+    visits = materialize(visits)
+    visit = partial(_visit, sharded, regions.shards, block_rows, search)
+    first = materialize(visit(visits))
+    return _best(first.union(visit(further_visits(visits, first, regions, k))), k)
+
+
+def further_visits(visits: DataFrame, found: DataFrame, regions: Regions, k: int) -> DataFrame:
+    """Each query once per other ``shard`` that may improve on what its first visit ``found``."""
+
+    def hopeful_shards(embeddings: pa.Array, to_beat: pa.Array) -> pa.Array:
+        return regions.hopeful_shards(embeddings, to_beat)
+
+    worst = F.expr(f"if(count(*) >= {k}, min(score), NULL) AS to_beat")
+    bars = found.groupBy(F.col("query_id").alias("vec_id")).agg(worst)
+    shards = F.arrow_udf(hopeful_shards, "array<bigint>")("embedding", "to_beat")
+    routes = visits.join(bars, "vec_id", "left").withColumn("shards", shards)
+    others = "explode(array_remove(shards, shard)) AS shard"
+    return materialize(routes).selectExpr("vec_id", "embedding", others)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -82,9 +99,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return matched.selectExpr("coalesce(try_divide(count(hit), count(*)), 1D)").first()[0]
 
 
-def _block_count(query_count: int, block_rows: int, cores_per_shard: float) -> int:
-    worth_a_core = min(cores_per_shard, query_count / _QUERIES_PER_STEP)
-    return math.ceil(max(1, query_count / block_rows, worth_a_core))
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -97,15 +114,31 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _deal(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """Group rows into the cells of their own part and of every part of the other table."""
-    dealt = rows.selectExpr(
-        "*",
-        "size(embedding) AS dimensions",
-        f"int(pmod(xxhash64(vec_id), {own_count})) AS {own}",
-        f"explode(sequence(0, {other_count - 1})) AS {other}",
-    )
-    return spread(dealt, _CELL).groupBy(*_CELL)
+def _visit(
+    vectors: DataFrame,
+    shards: int,
+    block_rows: int,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    visits: DataFrame,
+) -> DataFrame:
+    """Search each shard for the queries that visit it. A shard without any is not moved at all.
+
+    Every block costs a copy of its shard, so blocks are made smaller only to occupy idle cores.
+    """
+    cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / shards)
+    wanted = f"greatest(count / {block_rows}, least({cores}, count / {_QUERIES_PER_STEP}))"
+    blocks = visits.groupBy("shard").count().selectExpr("shard", f"ceil({wanted}) AS blocks")
+    blocks = broadcast_if_few(materialize(blocks), shards)
+
+    def cells(rows: DataFrame, block: str) -> GroupedData:
+        dealt = rows.join(blocks, "shard").selectExpr(
+            "vec_id", "embedding", "size(embedding) AS dimensions", "shard", f"{block} AS block"
+        )
+        return spread(dealt, _CELL).groupBy(*_CELL)
+
+    copies = cells(vectors, "explode(sequence(0, blocks - 1))")
+    together = copies.cogroup(cells(visits, "pmod(xxhash64(vec_id), blocks)"))
+    return together.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -26,10 +26,11 @@ class Found(NamedTuple):
 
 
 class _Shell(NamedTuple):
-    """The points whose distance from a vantage point lies between two radii."""
+    """The points between two radii around a vantage point, and the ``longest`` of their vectors."""
 
     inner: float
     outer: float
+    longest: float
     node: "_Fork | np.ndarray"
 
 
@@ -50,13 +51,16 @@ class VantageTree:
         self._points = np.column_stack([points, lift])
         # Rounding errors shrink with a vector. Under one common slack all short ones would tie.
         self._slack = _PRODUCT_SLACK * np.maximum(np.abs(points).sum(axis=1), np.finfo(float).tiny)
-        self._root = self._build(np.arange(len(ids)))
+        self._lengths = np.hypot.reduce(np.abs(points), axis=1) + 2 * self._slack
+        self._root = _Shell(0.0, 2.0, self._lengths.max(), self._build(np.arange(len(ids))))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> Found:
         """Each query's ``k`` best vectors other than its own id, with ties to the smaller id.
 
         A shell is skipped if ``factor`` times the least distance that the triangle inequality
-        allows exceeds that of the k-th best so far. Queries descend together, nearer side first.
+        allows exceeds that of the k-th best so far. Both are measured as if the shell's own longest
+        vector had length one, so a long vector elsewhere does not make the factor cut deeper.
+        Queries descend together, nearer side first.
         """
         points = queries / np.abs(queries).max(axis=1, keepdims=True)
         points = np.pad(points / np.linalg.norm(points, axis=1, keepdims=True), ((0, 0), (0, 1)))
@@ -66,8 +70,9 @@ class VantageTree:
 
         pending = [(self._root, np.arange(len(queries)), np.zeros(len(queries)))]
         while pending:
-            node, asking, gaps = pending.pop()
-            near_enough = factor * (gaps - _DISTANCE_SLACK) <= _distance(best[asking, 0])
+            (_, _, longest, node), asking, gaps = pending.pop()
+            highest = 1 + _PRODUCT_SLACK - np.maximum(0, gaps - _DISTANCE_SLACK) ** 2 / 2
+            near_enough = longest - factor**2 * np.maximum(0, longest - highest) >= best[asking, 0]
             asking, gaps = asking[near_enough], gaps[near_enough]
             if not len(asking):
                 continue
@@ -99,7 +104,10 @@ class VantageTree:
         vantage = points[np.argmin(points @ points.mean(axis=0))].copy()
         distances = _distance(points @ vantage)
         halves = np.array_split(np.argsort(distances, kind="stable"), 2)
-        shells = (_Shell(*distances[half[[0, -1]]], self._build(members[half])) for half in halves)
+        shells = (
+            _Shell(*distances[half[[0, -1]]], self._lengths[own].max(), self._build(own))
+            for half, own in zip(halves, (members[half] for half in halves))
+        )
         return _Fork(vantage, *shells)
 
 
@@ -114,7 +122,7 @@ def _visits(fork: _Fork, asking: np.ndarray, gaps: np.ndarray, distances: np.nda
     visits = []
     for shell, who in turns:
         least = np.maximum(gaps, np.maximum(shell.inner - distances, distances - shell.outer))
-        visits.append((shell.node, asking[who], least[who]))
+        visits.append((shell, asking[who], least[who]))
     return visits
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
-from geoloom.llm import queries, sql
+from geoloom.llm import neighbours, queries, sql
 from geoloom.llm.neighbours import nearest_neighbours, recall
 from geoloom.llm.vantage_tree import VantageTree
 from tests.building import frame, tuples
@@ -25,6 +25,16 @@ def brute_force(vectors: np.ndarray, query_ids, k: int) -> list[tuple]:
     return found
 
 
+def of_unequal_lengths(lengths: str, size: int, dimensions: int) -> np.ndarray:
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(size, dimensions))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if lengths == "one long":
+        vectors[7] *= 100
+        return vectors
+    return vectors * random.lognormal(0, 1, (size, 1))
+
+
 def searched(vectors: np.ndarray, query_count: int, factor: float) -> tuple[list[tuple], float]:
     """The pairs that are found, and the share of all pairs that was compared."""
     tree = VantageTree(np.arange(len(vectors)), vectors, leaf_size=16)
@@ -63,6 +73,31 @@ def test_a_larger_factor_compares_less_and_still_finds_most():
     assert len(set(exact) & set(relaxed)) >= 0.9 * len(exact)
 
 
+@pytest.mark.parametrize("dimensions", [6, 64])
+@pytest.mark.parametrize("lengths", ["one long", "log-normal"])
+def test_a_larger_factor_keeps_its_recall_whatever_the_lengths(lengths, dimensions):
+    vectors = of_unequal_lengths(lengths, 8000, dimensions)
+    (exact, _), (relaxed, _) = (searched(vectors, 100, factor) for factor in (1, 2))
+    assert len(set(exact) & set(relaxed)) >= 0.9 * len(exact)
+
+
+def test_queries_among_clusters_visit_few_shards_and_lose_nothing(spark, monkeypatch):
+    random, shares, further_visits = np.random.default_rng(6), [], neighbours.further_visits
+    vectors = random.normal(size=(50, 32))[random.integers(50, size=10_000)]
+    vectors += random.normal(0, 0.15, vectors.shape)
+
+    def counted(visits, found, regions, k):
+        further = further_visits(visits, found, regions, k)
+        shares.append((1 + further.count() / visits.count()) / regions.shards)
+        return further
+
+    monkeypatch.setattr(neighbours, "further_visits", counted)
+    table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 20, shard_rows=200)
+    assert tuples(found) == brute_force(vectors, range(0, 10_000, 50), 20)
+    assert shares[0] < 0.1
+
+
 def test_shards_blocks_ties_and_a_crowd_of_equal_vectors(spark):
     vectors = np.random.default_rng(2).integers(1, 4, (600, 5)) / 10
     vectors[::3] = 0.3
@@ -94,13 +129,8 @@ def test_unusable_repeated_and_mismatched_rows(spark):
 
 @pytest.mark.parametrize("lengths", ["one long", "log-normal"])
 def test_the_job_loses_no_neighbour_in_a_full_shard_of_unequal_lengths(spark, tmp_path, lengths):
-    size, random = 16_384, np.random.default_rng(4)
-    vectors = random.normal(size=(size, 64))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    if lengths == "one long":
-        vectors[7] *= 100
-    else:
-        vectors *= random.lognormal(0, 1, (size, 1))
+    size = 16_384
+    vectors = of_unequal_lengths(lengths, size, 64)
     table = pa.table({"vec_id": np.arange(size), "embedding": list(vectors)})
     parquet.write_table(table, tmp_path / "embeddings.parquet")
     found = queries.embedding_neighbours(spark, str(tmp_path)).where("query_id < 2000")
