@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoloom.operators.ordering import large_groups, spread
 from geoloom.session import shuffle_width
 
+_COPIES_PER_TASK = 1_000
+
 
 def with_salt(rows: DataFrame, row_id: str) -> DataFrame:
     """Add a ``salt`` that deals each group out to as many parts as a shuffle has tasks."""
@@ -35,3 +38,23 @@ def with_group_extreme(
     parts = salted.groupBy(key, "salt").agg(extreme(value).alias(name), F.count("*").alias("rows"))
     whole = parts.withColumns({name: extreme(name).over(group), "rows": F.sum("rows").over(group)})
     return salted.join(whole.where("rows > 1").drop("rows"), [key, "salt"], "left").drop("salt")
+
+
+def number_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Each whole ``row`` with a ``copy_no`` that counts equal rows from 0, in any partitioning.
+
+    Only rows whose id repeats are shuffled, and equal ones only once per task. Null is an id.
+    """
+    wrapped = rows.selectExpr(f"xxhash64({row_id}) AS id", "struct(*) AS row", "0L AS copy_no")
+    repeated = large_groups(wrapped, ["id"], rows_per_task=1)
+    if repeated is None:
+        return wrapped.drop("id")
+    counted = (
+        wrapped.join(repeated, "id", "left_semi")
+        .groupBy(F.expr("sha2(to_json(row), 256) AS digest"))
+        .agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+        .withColumn("first", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_TASK}))"))
+    )
+    numbers = f"explode(sequence(first, least(first + {_COPIES_PER_TASK}, copies) - 1)) AS copy_no"
+    numbered = spread(counted, ["digest", "first"]).selectExpr("row", numbers)
+    return wrapped.join(repeated, "id", "left_anti").drop("id").union(numbered)

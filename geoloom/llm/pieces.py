@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.sampling import DEFAULT_SEED, random_rank
 from geoloom.llm.expressions import with_fields
+from geoloom.llm.groups import number_copies
 from geoloom.llm.piece_lattice import PieceLattice
 from geoloom.llm.tasks import limit_batches, over_texts, per_worker
 
@@ -47,6 +48,19 @@ def sample_pieces(
     return with_fields(documents, over_texts(documents, encode, schema, "text", row_seed))
 
 
+def sample_each_copy(documents: DataFrame, model_file: str | Path, **options) -> DataFrame:
+    """Like :func:`sample_pieces`, but the copies of a row each get a segmentation of their own.
+
+    The draw is seeded by ``doc_id`` and the copy's number, so a document that a mix repeats is seen
+    differently each time, and reruns agree.
+    """
+    copies = number_copies(documents, "doc_id").select("*", "row.doc_id", "row.text")
+    sampled = sample_pieces(copies, model_file, key=("doc_id", "copy_no"), **options)
+    added = ("piece_ids", "n_pieces", "lossless")
+    kept = (name for name in documents.columns if name.lower() not in added)
+    return sampled.select(*(F.col("row")[name].alias(name) for name in kept), *added)
+
+
 def decode_pieces(rows: DataFrame, model_file: str | Path, name: str = "text") -> DataFrame:
     """Add, or replace, the column ``name``: the text that ``piece_ids`` spell, or null for null.
 
