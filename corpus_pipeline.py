@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoloom.llm import jaccard, mixing, quality, queries, toxicity
-from geoloom.llm.pieces import sample_pieces
+from geoloom.llm.pieces import sample_each_copy
 from geoloom.storage.scratch import scratch_path
 
 
@@ -32,15 +32,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document up to three times, or not at all, so that sources meet their weights."""
+    """Give each document up to three times, or not at all, so that sources meet their weights.
+
+    A null or empty text has size 0, a null source is a source, and a repeated row counts each time.
+    """
     sized = mixing.with_size(_wrapped(docs, "doc_id", "source"))
     mixed = mixing.mix_sources(sized, mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS))
     return mixing.repeat_copies(mixed).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled ``piece_ids``, with ``n_pieces`` and the ``lossless`` check."""
-    return sample_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL)).drop("text")
+    """Replace each text by sampled ``piece_ids``, with ``n_pieces`` and the ``lossless`` check.
+
+    Each repetition of a document gets a segmentation of its own. A null text gives null ids, and an
+    empty one none. The three columns replace any of the same name.
+    """
+    return sample_each_copy(docs, queries.tokenizer_file(queries.PIECE_MODEL)).drop("text")
 
 
 STAGES = [
