@@ -120,7 +120,7 @@ def test_cutting_texts_into_remembered_words_changes_no_token(monkeypatch):
     monkeypatch.setattr(word_memo, "MEMORY_BYTES", 20_000)
     a_file, b_file = files()
     aligner, draw = TokenAligner(a_file.read_text(), b_file.read_bytes()), random.Random(2)
-    parts = [*"    \n\r\t.,'s1é  　\x85\x1c\x00日🚉", "the", "'ll", "<s>", "﻿"]
+    parts = [*"    \n\r\t.,'s1é\u00a0\u2003\u3000\x85\x1c\x00日🚉", "the", "'ll", "<s>", "\ufeff"]
     for _ in range(5):
         texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(600)]
         expected = [spelled(plain_alignment(text)[0]) for text in texts]

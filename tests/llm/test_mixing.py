@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from geoloom.functions.sampling import DEFAULT_SEED, random_share
 from geoloom.llm import mixing, queries, sql
 from tests.building import frame, plan_of, tuples
 from tests.comparing import assert_matches_sql, duckdb_over
@@ -86,3 +87,25 @@ def test_sample_documents(spark, tables_dir):
     mixed = queries.source_mix(spark, tables_dir)
     assert_matches_sql(mixed.toArrow(), duckdb_over(tables_dir), sql.SOURCE_TARGETS_SQL)
     assert not re.search("Python|Arrow", plan_of(mixed))
+
+
+def test_the_job_takes_what_a_walk_through_each_source_takes(spark, tables_dir):
+    table = queries.read_table(spark, tables_dir, "documents")
+    draw, by_source = random_share(["doc_id"], "mix", DEFAULT_SEED), defaultdict(list)
+    for _, doc_id, source, text in tuples(table.selectExpr(draw, "doc_id", "source", "text")):
+        by_source[source].append((doc_id, len(words_of(text))))
+    sizes = {source: sum(size for _, size in by_source[source]) for source in sorted(by_source)}
+    weights, targets = {source: 1 + at % 3 for at, source in enumerate(sizes)}, {}
+    while weights:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = [source for source in weights if level * weights[source] > 3 * sizes[source]]
+        for source in full or list(weights):
+            targets[source] = min(3 * sizes[source], level * weights.pop(source))
+
+    expected = []
+    for source, members in by_source.items():
+        epochs, rest = divmod(targets[source], sizes[source])
+        for doc_id, size in members:
+            expected.append((doc_id, size * (epochs + (size / 2 < rest))))
+            rest -= size
+    assert tuples(queries.source_mix(spark, tables_dir), "doc_id", "taken") == sorted(expected)

@@ -10,6 +10,7 @@ from tests.llm.corpora import LABELS, ODD_TEXTS, prose, write_table
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 CLASHING = ("kept", "toxic", "size", "copies", "row", "class_id", "n_words", "target")
+ODD_ROWS = [(None, prose(7), None), (1, None, None), (2, "", None), *[(3, prose(8), None)] * 2]
 CLEAN = [n for n in range(200) if n % 5 > 1]
 
 
@@ -49,6 +50,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tmp_path):
     decode = SentencePieceProcessor(model_file=str(model)).decode
     decoded = [(doc_id, decode(ids)) for doc_id, ids in tuples(encoded, "doc_id", "piece_ids")]
     assert decoded == tuples(mixed, "doc_id", "text")
+    assert encoded.select("piece_ids").distinct().count() == mixed.count()
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_rules", [None, 3, 3]),
+        ("toxicity", [None, 1, 2, 3, 3]),
+        ("near_duplicates", [None, 1, 3]),
+        ("source_mix", [None, 1, 2, 3, 3]),
+    ],
+)
+def test_a_stage_alone_on_null_empty_and_repeated_rows(spark, corpus, stage, kept):
+    docs = frame(spark, ODD_ROWS, DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, corpus)
+    assert tuples(result) == [next(row for row in ODD_ROWS if row[0] == each) for each in kept]
+
+
+def test_the_last_stage_alone_on_odd_rows_and_clashing_columns(spark, corpus):
+    own = (f"'own' AS {name}" for name in ("piece_ids", "n_pieces", "lossless", "copy_no", "row"))
+    docs = frame(spark, ODD_ROWS, DOCUMENTS).selectExpr("*", *own)
+    rows, again = (
+        tuples(corpus_pipeline.encode_pieces(spark, table, corpus))
+        for table in (docs, docs.repartition(3))
+    )
+    assert rows == again
+    assert [row[:4] for row in rows] == [(n, None, "own", "own") for n, *_ in ODD_ROWS]
+    assert [row[4:] for row in rows[1:3]] == [(None, 0, True), ([], 0, True)] and rows[3] != rows[4]
 
 
 def test_empty_tables_go_through_all_stages(spark, tmp_path):

@@ -1,10 +1,15 @@
 """Text statistics, the learning of decision lists, and the verdicts. The junk is made up."""
 
+import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
-from geoloom.llm import quality, queries, sql
+import numpy as np
+import pytest
+
+from geoloom.llm import decision_list, quality, queries, sql
 from geoloom.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
 from tests.building import frame, plan_of, tuples
 from tests.comparing import assert_matches_sql, duckdb_over
@@ -97,3 +102,33 @@ def test_sample_documents_are_judged_in_one_native_pass(spark, tables_dir):
     assert_matches_sql(verdicts.toArrow(), duckdb_over(tables_dir), sql.TEXT_STATISTICS_SQL)
     plan = plan_of(verdicts.where("kept"))
     assert not re.search("Python|Arrow|Exchange", plan) and plan.count("sort_array(") == 1
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_each_grown_condition_has_the_best_gain_of_all_thresholds(seed):
+    draw = np.random.default_rng(seed)
+    rows = np.rec.fromarrays(draw.integers(0, 6, (3, 60)).astype(float), names=list("xyz"))
+    flagged = (rows.x > 2) & (rows.y < 4) ^ (draw.random(60) < 0.1)
+    left = list(zip(rows, flagged))
+
+    def meeting(condition: Condition) -> list:
+        name, above, threshold = condition.statistic, condition.above, condition.threshold
+        return [(row, flag) for row, flag in left if (row[name] > threshold) == above]
+
+    def gain(condition: Condition) -> float:
+        flags, before = [flag for _, flag in meeting(condition)], [flag for _, flag in left]
+        return sum(flags) * math.log2(np.mean(flags) / np.mean(before)) if any(flags) else 0
+
+    grown = decision_list._grow(rows, flagged, 4)
+    others = [Condition(*parts) for parts in product("xyz", (False, True), range(6))]
+    assert len(grown) > 1
+    for condition in grown:
+        assert gain(condition) == pytest.approx(max(map(gain, others)))
+        left = meeting(condition)
+
+
+def test_of_tied_gains_the_wider_gap_wins_and_then_the_earlier_statistic():
+    narrow, wide = [0.0, 4, 5, 9], [0.0, 1, 8, 9]
+    rows = np.rec.fromarrays([narrow, wide, wide], names=list("xyz"))
+    (condition,) = decision_list._grow(rows, np.array([False, False, True, True]), 4)
+    assert (condition.statistic, condition.above) == ("y", True)
