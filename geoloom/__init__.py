@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The few functions that run inside Python tasks travel with the job, so executors need no copy
 # of this package.
