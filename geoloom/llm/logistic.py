@@ -6,10 +6,11 @@ import numpy as np
 
 _NEWTON_STEPS = 40
 _CONJUGATE_STEPS = 60
+_CELLS_PER_STEP = 1 << 16
 
 
 class SparseMatrix(NamedTuple):
-    """A matrix as the list of its non-zero cells."""
+    """A matrix as the list of its non-zero cells. Sums take them a few at a time."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -18,21 +19,35 @@ class SparseMatrix(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
-        return _sums(self.rows, self.values * weights[self.columns], self.shape[0])
+        return self._sums(self.rows, self.shape[0], weights, self.columns)
 
     def column_sums(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each column."""
-        return _sums(self.columns, self.values * weights[self.rows], self.shape[1])
+        return self._sums(self.columns, self.shape[1], weights, self.rows)
+
+    def scaled(self, scales: np.ndarray) -> "SparseMatrix":
+        """This matrix with each column multiplied by its scale."""
+        kept = (scales != 0)[self.columns]
+        columns, values = self.columns[kept], self.values[kept]
+        values *= scales.astype(values.dtype)[columns]
+        return SparseMatrix(self.rows[kept], columns, values, self.shape)
 
     def with_columns(self, dense: np.ndarray) -> "SparseMatrix":
-        """This matrix with the columns of ``dense`` to its right."""
-        added = sparse(dense)
-        return SparseMatrix(
-            np.concatenate([self.rows, added.rows]),
-            np.concatenate([self.columns, added.columns + self.shape[1]]),
-            np.concatenate([self.values, added.values]),
-            (self.shape[0], self.shape[1] + dense.shape[1]),
-        )
+        """This matrix with the columns of ``dense`` to its right, in the same number types."""
+        rows, columns, values, (_, width) = sparse(dense)
+        added = zip(self, (rows, columns + self.shape[1], values))
+        cells = (np.concatenate([own, more], dtype=own.dtype) for own, more in added)
+        return SparseMatrix(*cells, (self.shape[0], self.shape[1] + width))
+
+    def _sums(
+        self, groups: np.ndarray, group_count: int, weights: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        sums = np.zeros(group_count)
+        for start in range(0, len(groups), _CELLS_PER_STEP):
+            some = slice(start, start + _CELLS_PER_STEP)
+            products = self.values[some] * weights.take(places[some])
+            sums += np.bincount(groups[some], products, group_count)
+        return sums
 
 
 def sparse(dense: np.ndarray) -> SparseMatrix:
@@ -74,10 +89,6 @@ def fit_logistic(
     return weights
 
 
-def _sums(groups: np.ndarray, values: np.ndarray, group_count: int) -> np.ndarray:
-    return np.bincount(groups, values, group_count).astype(np.float64, copy=False)
-
-
 def _newton_step(
     matrix: SparseMatrix, curvature: np.ndarray, penalty: np.ndarray | float, gradient: np.ndarray
 ) -> np.ndarray:

@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +52,7 @@ class ClassifierChain:
     def _probabilities(self, matrix: SparseMatrix) -> np.ndarray:
         inputs = [np.ones(matrix.shape[0])]
         for weights in self.weights:
-            inputs.append(sigmoid(matrix.with_columns(np.transpose(inputs)).times(weights)))
+            inputs.append(_link_output(matrix, np.transpose(inputs), weights))
         return np.array(inputs[1:])
 
 
@@ -91,14 +90,10 @@ def fit_chain(
     cells = over_texts(
         examples, partial(_cells, terms), "array<struct<term: int, value: float>>", "text"
     )
-    table = examples.select("doc_id", "fold", "labels", cells.alias("cells")).toArrow()
-    table = table.sort_by("doc_id")
-    listed = table["cells"].combine_chunks()
-    columns, values = (field.to_numpy() for field in listed.flatten().flatten())
-    owners = pc.list_parent_indices(listed).to_numpy()
-    matrix = SparseMatrix(owners, columns, values.astype(np.float64), (len(table), len(terms)))
-    targets = _label_table(table["labels"].combine_chunks(), len(categories))
-    weights, _ = fit_links(matrix, targets, table["fold"].to_numpy(), penalty)
+    described = examples.select("doc_id", "fold", "labels", cells.alias("cells"))
+    matrix, targets, held = _training_set(described.toArrow(), len(terms), len(categories))
+    pa.default_memory_pool().release_unused()
+    weights, _ = fit_links(matrix, targets, held, penalty)
     return ClassifierChain(tuple(categories), terms, weights)
 
 
@@ -133,13 +128,26 @@ def fit_links(
         fit = partial(_fit_link, matrix, inputs, column > 0, penalty)
         weights.append(fit(column >= 0))
         if len(weights) < labels.shape[1]:
-            extended, unseen = matrix.with_columns(inputs), np.zeros(len(labels))
+            unseen = np.zeros(len(labels))
             for held in (folds == fold for fold in np.unique(folds)):
-                unseen[held] = sigmoid(extended.times(fit((column >= 0) & ~held)))[held]
+                unseen[held] = _link_output(matrix, inputs, fit((column >= 0) & ~held))[held]
             inputs = np.column_stack([inputs, unseen])
     return tuple(weights), inputs
 
 
+def _training_set(
+    table: pa.Table, term_count: int, category_count: int
+) -> tuple[SparseMatrix, np.ndarray, np.ndarray]:
+    """The matrix, labels and folds in the order of the ids, at twelve bytes a cell."""
+    table = table.sort_by("doc_id")
+    listed = table["cells"].combine_chunks()
+    owners = np.repeat(np.arange(len(table), dtype=np.int32), listed.value_lengths().to_numpy())
+    columns, values = (field.to_numpy() for field in listed.flatten().flatten())
+    labels = _label_table(table["labels"].combine_chunks(), category_count)
+    matrix = SparseMatrix(owners, columns, values, (len(table), term_count))
+    return matrix, labels, table["fold"].to_numpy()
+
+
 def _label_table(labels: pa.ListArray, category_count: int) -> np.ndarray:
     return labels.flatten().to_numpy().reshape(-1, category_count)
 
@@ -185,17 +193,21 @@ def _telling_terms(examples: DataFrame, category_count: int) -> np.ndarray:
     return np.sort(hopeful.toArrow()["term"].to_numpy())
 
 
+def _link_output(matrix: SparseMatrix, inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    of_terms, of_inputs = np.split(weights, [matrix.shape[1]])
+    return sigmoid(matrix.times(of_terms) + inputs @ of_inputs)
+
+
 def _fit_link(
     matrix: SparseMatrix, inputs: np.ndarray, positive: np.ndarray, penalty: float, used: np.ndarray
 ) -> np.ndarray:
     """One model on the ``used`` rows. Terms are scaled by their log-count ratio in those rows
     (Wang and Manning, 2012), which lets a rare but telling word earn a large weight."""
-    presence = matrix._replace(values=np.ones(len(matrix.values)))
+    presence = matrix._replace(values=np.broadcast_to(1.0, len(matrix.values)))
     hits, misses = presence.column_sums(used & positive), presence.column_sums(used & ~positive)
     positives, negatives = float((used & positive).sum()), float((used & ~positive).sum())
     ratios = np.log((hits + 0.5) / (positives + 1) * (negatives + 1) / (misses + 0.5))
     significant = _association(hits, misses, positives, negatives) >= _SIGNIFICANT
-    scales = np.concatenate([np.where(significant, ratios, 0), np.ones(inputs.shape[1])])
-    extended = matrix.with_columns(inputs)
-    scaled = extended._replace(values=extended.values * scales[extended.columns])
-    return scales * fit_logistic(scaled, positive, used, penalty)
+    scales = np.where(significant, ratios, 0)
+    weights = fit_logistic(matrix.scaled(scales).with_columns(inputs), positive, used, penalty)
+    return np.append(scales, np.ones(inputs.shape[1])) * weights
