@@ -48,7 +48,8 @@ def test_skipped_lines_are_reported_with_their_reasons(site):
 
 
 def test_checking_raw_feeds_finds_the_lines_that_an_import_skips(spark, landing, site):
-    imported = site.warehouse.read(tables.GTFS_SKIPPED_LINES)
+    stored = site.warehouse.read(tables.GTFS_SKIPPED_LINES)
+    imported = stored.selectExpr("* EXCEPT (load_seq)", "load_seq.*")
     assert tuples(loads.gtfs_skipped_lines(spark, landing)) == tuples(imported)
 
 
