@@ -14,7 +14,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.sources import gtfs_uploads
-from geoloom.sources.feeds import GTFS_FEEDS, QUAKE_FEATURES, TABLE_STAMP, Feed, arrival_order
+from geoloom.sources.feeds import GTFS_FEEDS, QUAKE_FEATURES, Feed, with_arrival_order
 from geoloom.sources.gtfs_uploads import Uploads
 from geoloom.sources.json_files import follow_downloads, list_downloads, read_downloads
 from geoloom.storage.files import Folder
@@ -27,12 +27,6 @@ DELETIONS_TABLE = "gtfs_deletions.parquet"
 SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def with_arrival_order(table: DataFrame) -> DataFrame:
-    """The rows of a landed table, whose ``load_seq`` is a number, with the key that files give."""
-    key = arrival_order(str(TABLE_STAMP), "0", "load_seq")
-    return table.selectExpr(f"{key} AS load_seq", "* EXCEPT (load_seq)")
-
-
 class Landing:
     """Reads the feeds of one landing folder."""
 

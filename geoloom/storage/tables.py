@@ -68,6 +68,8 @@ class Table:
         """Exactly the declared columns of ``rows``, in order and with the declared types."""
         if rows.dtypes == list(self.columns.items()):
             return rows
+        if ("load_seq", "bigint") in rows.dtypes and self.columns.get("load_seq") == ARRIVAL_ORDER:
+            rows = feeds.with_arrival_order(rows)
         casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         return rows.selectExpr(*casts)
 

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from geoloom.sources.feeds import ARRIVAL_COLUMNS, Feed
-from geoloom.sources.landing import with_arrival_order
+from geoloom.sources.feeds import ARRIVAL_COLUMNS, Feed, with_arrival_order
 from geoloom.storage.warehouse import Warehouse
 
 ARROW_TYPES = {

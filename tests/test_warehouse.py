@@ -196,3 +196,9 @@ def test_the_index_follows_rows_that_move_and_forgets_unused_writes(
     assert tuples(stored, "id", "amount") == [("a", 3), (odd, 3), ("new", 2), ("z", 1)]
     index_files = local_path(warehouse.folder.path).rglob("keys/*/part-*")
     assert len({path.parent for path in index_files}) == 2
+
+
+def test_a_plain_arrival_number_is_stored_as_that_of_a_landed_table(spark, warehouse):
+    schema = tables.GTFS_AGENCY.schema.replace(feeds.ARRIVAL_ORDER, "bigint")
+    warehouse.replace(tables.GTFS_AGENCY, frame(spark, [(1, "a", "url", "name", "UTC", 7)], schema))
+    assert tuples(warehouse.read(tables.GTFS_AGENCY), "load_seq.*") == [(feeds.TABLE_STAMP, 0, 7)]
