@@ -33,6 +33,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, and have Spark drop the shuffles that led to ``rows`` at once.
+
+    Spark otherwise keeps them until a garbage collection. ``rows`` must not be used again.
+    """
+    kept = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return kept
+
+
 def scratch_table(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for readers that need few of the columns."""
     path = scratch_path(rows.sparkSession, purpose)
