@@ -46,3 +46,30 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed *= np.uint64(0x94D049BB133111EB)
     mixed ^= mixed >> np.uint64(31)
     return mixed
+
+
+def rough_order(values: np.ndarray) -> np.ndarray:
+    """The indices that sort non-negative integers by as many leading bits as fit beside an index.
+
+    NumPy sorts numbers several times faster than indices, so each index rides in the low bits.
+    """
+    index_bits = len(values).bit_length()
+    packed = values.astype(np.uint64)
+    packed >>= max(0, int(packed.max(initial=0)).bit_length() + index_bits - 64)
+    packed <<= index_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << index_bits) - 1
+    return packed.view(np.int64)
+
+
+def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices that sort non-negative integers stably, and where each distinct one starts."""
+    order = rough_order(values)
+    in_order = values[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        repair = np.argsort(in_order, kind="stable")
+        order, in_order = order[repair], in_order[repair]
+    is_start = np.ones(len(values), bool)
+    is_start[1:] = in_order[1:] != in_order[:-1]
+    return order, np.flatnonzero(is_start)

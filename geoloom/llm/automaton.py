@@ -8,11 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from geoloom.llm.arrays import equal_runs, rough_order
+
 END = 0
 ROOT = 0
 
 # The stream is read in lanes of this many tokens, which all advance together.
-_LANE = 128
+_LANE = 32
 
 
 class NgramTree(NamedTuple):
@@ -31,7 +33,7 @@ class NgramTree(NamedTuple):
 
 def ngram_tree(tokens: np.ndarray, counted: np.ndarray, order: int) -> NgramTree:
     """All n-grams up to ``order`` within texts. Those that end on a ``counted`` token count."""
-    size = int(tokens.max()) + 1
+    tokens, size = tokens.astype(np.int32), np.int64(tokens.max() + 1)
     history, suffix = [np.full(1 + size, ROOT)], [np.full(1 + size, ROOT)]
     token = [[END], np.arange(size)]
     counts = [[counted.sum()], np.bincount(tokens[counted], minlength=size)]
@@ -40,15 +42,17 @@ def ngram_tree(tokens: np.ndarray, counted: np.ndarray, order: int) -> NgramTree
     for length in range(2, order + 1):
         before = np.roll(ending_at, 1)
         places = np.flatnonzero((before >= 0) & ((length == 2) | ~follows_end))
-        pairs, pair_at = np.unique(before[places] * size + tokens[places], return_inverse=True)
-        history.append(pairs // size)
-        token.append(pairs % size)
-        suffix.append(np.empty(len(pairs), np.int64))
-        suffix[-1][pair_at] = ending_at[places]
-        counts.append(np.bincount(pair_at[counted[places]], minlength=len(pairs)))
-        levels.append(slice(levels[-1].stop, levels[-1].stop + len(pairs)))
-        ending_at = np.full(len(tokens), -1)
-        ending_at[places] = levels[-1].start + pair_at
+        by_ngram, starts = equal_runs((before * size + tokens)[places])
+        places = places[by_ngram]
+        firsts = places[starts]
+        ngram_at = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(places)))
+        history.append(before[firsts])
+        token.append(tokens[firsts])
+        suffix.append(ending_at[firsts])
+        counts.append(np.bincount(ngram_at[counted[places]], minlength=len(starts)))
+        levels.append(slice(levels[-1].stop, levels[-1].stop + len(starts)))
+        ending_at = np.full(len(tokens), -1, np.int32)
+        ending_at[places] = levels[-1].start + ngram_at
     columns = (np.concatenate(parts, dtype=np.int32) for parts in (history, token, suffix, counts))
     return NgramTree(*columns, levels)
 
@@ -113,6 +117,8 @@ class BackoffAutomaton:
     def _advance(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         paid, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
+            # Searching in rising order keeps the arcs in the processor's cache.
+            waiting = waiting[rough_order(self._arc_keys(states[waiting], tokens[waiting]))]
             here = states[waiting]
             wanted = self._arc_keys(here, tokens[waiting])
             arcs = np.searchsorted(self._arcs, wanted, "right") - 1

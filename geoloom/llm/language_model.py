@@ -1,9 +1,12 @@
 """Scoring documents with a backoff n-gram model that is counted over the whole corpus.
 
 The model is never pruned, broadcast or held in one place. Documents are tokenised once, in blocks
-of bounded size. Two exchanges tell each block the corpus-wide figures of just its own n-grams:
-first their counts, then how many distinct tokens follow each history. From those the block builds
-the part of the automaton that its texts can reach, and reads them through it.
+of bounded size. Exchanges tell each block the corpus-wide figures of just its own n-grams: their
+counts, one length at a time, and then how many distinct tokens follow each history. From those the
+block builds the part of the automaton that its texts can reach, and reads them through it.
+
+Only the answers of an exchange are kept, at about a byte for each n-gram. Its shuffle is released
+before the next one starts, so the disks never hold the keys of more than one exchange.
 """
 
 import math
@@ -22,11 +25,14 @@ from geoloom.llm.arrays import bounds_of, scramble
 from geoloom.llm.automaton import END, ROOT, BackoffAutomaton, ngram_tree
 from geoloom.llm.tasks import limit_batches
 from geoloom.llm.text import fingerprints, rebatch, split_words
-from geoloom.storage.scratch import materialize
+from geoloom.session import full_width
+from geoloom.storage.scratch import materialize, materialize_and_release
+
+_BLOCKS_PER_TASK = 2
 
 _BLOCK_SCHEMA = (
-    "block bigint, token_count bigint, doc_ids array<bigint>, is_training binary, "
-    "lengths binary, tokens binary, word_steps binary"
+    "block bigint, word_count bigint, token_count bigint, doc_ids array<bigint>, "
+    "is_training binary, lengths binary, tokens binary, word_steps binary"
 )
 _SCORE_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -38,7 +44,7 @@ def score_documents(
     documents: DataFrame,
     is_training: Column,
     *,
-    order: int = 2,
+    order: int = 3,
     discount: float = 0.75,
     pseudo_count: float = 0.1,
     block_bytes: int = 8 << 20,
@@ -68,15 +74,24 @@ def score_documents(
     )
     # Answers are matched to a block by position, so its content must never be computed anew.
     blocks = materialize(rows.mapInArrow(partial(_tokenise, block_bytes), _BLOCK_SCHEMA))
-    most_ngrams = order * (blocks.agg(F.sum("token_count")).first()[0] or 0)
-    hubs = max(math.ceil(most_ngrams / ngrams_per_hub), spark.sparkContext.defaultParallelism)
-    levels = tallies.plan_levels(hubs, max(2, fan_out))
-
-    for name, make_offer in (("counts", _offer_counts), ("followers", _offer_followers)):
-        offers = _per_block(blocks, order, partial(make_offer, levels[0]), tallies.OFFER_SCHEMA)
-        # Spark cannot tell how large these few rows are, and must not broadcast them.
-        blocks = blocks.join(tallies.add_up(offers, levels, name).hint("merge"), "block")
-    scores = _per_block(blocks, order, partial(_score, discount, pseudo_count), _SCORE_SCHEMA)
+    sizes = ("count(*)", "coalesce(sum(word_count), 0)", "coalesce(sum(token_count), 0)")
+    n_blocks, n_words, n_tokens = blocks.selectExpr(*sizes).first()
+    tasks = max(math.ceil(n_blocks / _BLOCKS_PER_TASK), min(n_blocks, full_width(spark)), 1)
+
+    def exchange(name: str, known: DataFrame, depth: int, offer: Callable, keys: int) -> DataFrame:
+        levels = tallies.plan_levels(max(math.ceil(keys / ngrams_per_hub), 1), max(2, fan_out))
+        offers = _per_block(known, depth, partial(offer, levels[0]), tallies.OFFER_SCHEMA)
+        return materialize_and_release(tallies.add_up(offers, levels, name, tasks))
+
+    most_ngrams = [n_words, *[n_tokens] * (order - 1)]
+    answers = [
+        exchange(f"counts_{length}", blocks, length, _offer_counts, keys)
+        for length, keys in enumerate(most_ngrams, 1)
+    ]
+    counted = _with_answers(blocks, answers, tasks)
+    answers.append(exchange("followers", counted, order, _offer_followers, sum(most_ngrams[:-1])))
+    score = partial(_score, discount, pseudo_count)
+    scores = _per_block(_with_answers(blocks, answers, tasks), order, score, _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -96,6 +111,16 @@ class _Block:
             history_keys = self.keys[self.tree.history[level]]
             self.keys[level] = scramble(history_keys) + words[self.tree.token[level]]
         self.history_keys = self.keys[: self.tree.levels[-1].start]
+        # The empty n-gram, which counts all tokens, travels with the single ones.
+        self.keys_by_length = np.split(self.keys, [level.start for level in self.tree.levels[1:]])
+
+    def counts(self) -> tallies.Tally:
+        """The corpus-wide counts of the n-grams of all lengths."""
+        parts = (
+            tallies.receive(keys, self.row[f"counts_{length}"])
+            for length, keys in enumerate(self.keys_by_length, 1)
+        )
+        return tallies.Tally(*map(np.concatenate, zip(*parts)))
 
 
 def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +134,7 @@ def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch(
             {
                 "block": [(TaskContext.get().partitionId() << 32) + block_no],
+                "word_count": [len(hashes)],
                 "token_count": [len(tokens)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "is_training": [tallies.pack(batch["train"].to_numpy(zero_copy_only=False))],
@@ -130,20 +156,30 @@ def _per_block(
     return blocks.mapInArrow(run, schema)
 
 
+def _with_answers(blocks: DataFrame, answers: list[DataFrame], tasks: int) -> DataFrame:
+    """Spark cannot tell how large these few rows are, so it must neither merge nor broadcast."""
+    joined = blocks.repartition(tasks, "block")
+    for answer in answers:
+        joined = joined.join(answer.repartition(tasks, "block").hint("merge"), "block", "left")
+    return joined
+
+
 def _offer_counts(level: tallies.Level, block: _Block) -> pa.RecordBatch:
-    return tallies.offer(block.row["block"], block.keys, block.tree.counts, level)
+    """Offer the longest n-grams that the block was unpacked with."""
+    keys, counts = block.keys_by_length[-1], block.tree.counts
+    return tallies.offer(block.row["block"], keys, counts[len(counts) - len(keys) :], level)
 
 
 def _offer_followers(level: tallies.Level, block: _Block) -> pa.RecordBatch:
     """Exactly one block, the first to have counted it, reports an n-gram to its history."""
-    is_first = tallies.receive(block.keys, block.row["counts"]).is_first
+    is_first = block.counts().is_first
     is_first[ROOT] = False
     followers = np.bincount(block.tree.history[is_first], minlength=len(block.history_keys))
     return tallies.offer(block.row["block"], block.history_keys, followers, level)
 
 
 def _score(discount: float, pseudo_count: float, block: _Block) -> pa.RecordBatch:
-    counts = tallies.receive(block.keys, block.row["counts"]).totals
+    counts = block.counts().totals
     followers = tallies.receive(block.history_keys, block.row["followers"]).totals
     followers = np.pad(followers, (0, len(counts) - len(followers)))
     automaton = BackoffAutomaton(block.tree, counts, followers, discount, pseudo_count)

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.arrays import bounds_of, scramble
+from geoloom.llm.arrays import bounds_of, equal_runs, rough_order, scramble
 
 OFFER_SCHEMA = "sender bigint, hub bigint, key_steps binary, counts binary"
 _ANSWER_SCHEMA = "sender bigint, hub bigint, sums binary"
@@ -48,32 +48,40 @@ def plan_levels(hubs: int, fan_out: int) -> list[Level]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress non-negative integers, keeping bytes of equal significance together."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress non-negative integers: their width, then bytes of equal significance together."""
+    digits = np.ascontiguousarray(numbers, "<u8")
+    width = (int(digits.max(initial=1)).bit_length() + 7) // 8
+    planes = np.ascontiguousarray(digits.view(np.uint8).reshape(-1, 8).T[:width])
+    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The unsigned 64-bit numbers that :func:`pack` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    digits = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        digits[:, place] = plane
+    return digits.view("<u8").ravel()
 
 
 def offer(block: int, keys: np.ndarray, counts: np.ndarray, level: Level) -> pa.RecordBatch:
     """The rows by which a block adds its ``counts`` and asks for the totals of its ``keys``."""
-    order, group = np.argsort(keys), scramble(np.array([block], np.uint64)).item()
+    order, group = rough_order(keys), scramble(np.array([block], np.uint64)).item()
     return _sorted_offer(block, group, keys[order], counts[order], level)
 
 
-def add_up(offers: DataFrame, levels: Sequence[Level], name: str) -> DataFrame:
-    """One row per ``block``, whose column ``name`` holds the answers to its offers."""
+def add_up(offers: DataFrame, levels: Sequence[Level], name: str, tasks: int) -> DataFrame:
+    """One row per ``block``, whose column ``name`` holds the answers to its offers, if any."""
     in_order = F.expr("sort_array(collect_list(struct(hub, sums))).sums").alias(name)
-    return _answers(offers, levels).groupBy(F.col("sender").alias("block")).agg(in_order)
+    answers = _answers(offers, levels, tasks).withColumnRenamed("sender", "block")
+    return answers.repartition(tasks, "block").groupBy("block").agg(in_order)
 
 
-def receive(keys: np.ndarray, answers: list[bytes]) -> Tally:
+def receive(keys: np.ndarray, answers: list[bytes] | None) -> Tally:
     """Match the answers to the ``keys`` that the block offered."""
     sums = np.empty(len(keys), np.int64)
-    sums[np.argsort(keys)] = np.concatenate([unpack(answer) for answer in answers])
+    if len(keys):
+        sums[rough_order(keys)] = np.concatenate([unpack(answer) for answer in answers])
     return Tally(sums >> 1, (sums & 1).astype(bool))
 
 
@@ -85,12 +93,10 @@ class _Hub:
         keys = [np.cumsum(unpack(steps)) for steps in self._offers["key_steps"].to_pylist()]
         self._bounds = bounds_of([len(part) for part in keys])
         keys = np.concatenate(keys)
-        self._order = np.argsort(keys)
-        keys = keys[self._order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        self._order, starts = equal_runs(keys - keys.min())
         counts = np.concatenate([*map(unpack, self._offers["counts"].to_pylist())])[self._order]
 
-        self.keys, self.counts = keys[starts], np.add.reduceat(counts, starts)
+        self.keys, self.counts = keys[self._order[starts]], np.add.reduceat(counts, starts)
         self._repeats = np.diff(starts, append=len(keys))
         # Per key its first entry with a count, or else a spare slot after the last entry.
         self._firsts = np.minimum.reduceat(np.where(counts > 0, self._order, len(keys)), starts)
@@ -110,23 +116,24 @@ def _sorted_offer(
     ranges = ((keys >> 32) * level.ranges >> 32).astype(np.int64)
     firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
     parts = [slice(*edges) for edges in pairwise([*firsts, len(keys)])]
+    steps = (np.diff(keys[part], prepend=np.uint64(0)) for part in parts)
     return pa.record_batch(
         {
             "sender": np.full(len(parts), sender, np.int64),
             "hub": group % level.groups * level.ranges + ranges[firsts],
-            "key_steps": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-            "counts": [pack(counts[part]) for part in parts],
+            "key_steps": pa.array(map(pack, steps), pa.binary()),
+            "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
         }
     )
 
 
-def _answers(offers: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    hubs = offers.groupBy("hub")
+def _answers(offers: DataFrame, levels: Sequence[Level], tasks: int) -> DataFrame:
+    hubs = offers.repartition(tasks, "hub").groupBy("hub")
     if len(levels) == 1:
         return hubs.applyInArrow(_settle, _ANSWER_SCHEMA)
     relayed = hubs.applyInArrow(lambda rows: _relay(*levels[:2], rows), OFFER_SCHEMA)
-    from_above = _answers(relayed, levels[1:]).groupBy("sender")
-    return hubs.cogroup(from_above).applyInArrow(_hand_down, _ANSWER_SCHEMA)
+    from_above = _answers(relayed, levels[1:], tasks).repartition(tasks, "sender")
+    return hubs.cogroup(from_above.groupBy("sender")).applyInArrow(_hand_down, _ANSWER_SCHEMA)
 
 
 def _settle(offers: pa.Table) -> pa.Table:

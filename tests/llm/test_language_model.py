@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoloom.llm import queries, sql
+from geoloom.llm.arrays import equal_runs
 from geoloom.llm.automaton import END, BackoffAutomaton, ngram_tree
 from geoloom.llm.language_model import score_documents
 from tests.building import frame, plan_of, tuples
@@ -38,7 +39,7 @@ class PlainModel:
         return (max(count - 0.75, 0) + 0.75 * followers * shorter) / total if total else shorter
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (2, 100), (2, 4), (4, 4)])
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (2, 100), (2, 4), (3, 100), (4, 4)])
 def test_scores_over_many_blocks_and_hubs_equal_the_plain_model(spark, order, fan_out):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *map(prose, range(40)), prose(3).upper(), prose(99, 30_000)]
     scored = score_documents(
@@ -79,6 +80,25 @@ def test_word_order_matters_on_held_out_text(spark):
     assert rows[0].score > rows[0].base_score > rows[1].score
 
 
+def test_two_words_of_history_matter_by_default(spark):
+    texts = ["new york times", "old york times", *["new york times", "old york minster"] * 5]
+    rows = by_id(score_documents(documents(spark, texts), F.expr("doc_id > 1")))
+    assert rows[0].score > rows[1].score + 0.5
+
+
+def test_a_corpus_of_empty_texts_has_no_trigram_and_is_still_scored(spark):
+    scored = score_documents(documents(spark, [None, "", " "]), F.lit(True))
+    assert tuples(scored, "n_tokens", "train_tokens") == [(1, 3)] * 3
+
+
+@pytest.mark.parametrize("values", [[], [7], [2**63 + 1, 5, 2**63, 2**63 + 1, 4, 2**64 - 1, 5]])
+def test_runs_tell_apart_keys_that_differ_only_in_their_last_bits(values):
+    values = np.array(values, np.uint64)
+    order, starts = equal_runs(values)
+    assert order.tolist() == np.argsort(values, kind="stable").tolist()
+    assert values[order[starts]].tolist() == np.unique(values).tolist()
+
+
 def test_odd_rows_no_training_and_an_empty_table(spark):
     rows = frame(spark, [(None, "a"), (1, "a b"), (1, "a b")], TEXTS)
     rows = rows.selectExpr("*", "0 AS score", "0 AS train", "0 AS block")
