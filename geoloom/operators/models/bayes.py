@@ -55,11 +55,13 @@ def with_training_flag(stations: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     return stations.selectExpr("*", f"{draw} <= {limit!r}D AS in_training")
 
 
-def train(stations: DataFrame, smoothings: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+def train(
+    stations: DataFrame, smoothings: Sequence[int], by: Sequence[str] = (), axes: range = AXES
+) -> DataFrame:
     """One model per smoothing and value of ``by``: each province's size and ``log_weights``."""
-    sums = ", ".join(f"sum(features[{i}])" for i in AXES)
-    total = " + ".join(f"sums[{i}]" for i in AXES)
-    weight = f"ln((amount + smoothing) / ({total} + {len(AXES)} * smoothing))"
+    sums = ", ".join(f"sum(features[{i}])" for i in axes)
+    total = " + ".join(f"sums[{i}]" for i in axes)
+    weight = f"ln((amount + smoothing) / ({total} + {len(axes)} * smoothing))"
     return (
         stations.groupBy(*by, "province")
         .agg(*columns("count(*) AS station_count", f"array({sums}) AS sums"))
@@ -90,10 +92,11 @@ def classify(
     model: DataFrame,
     by: Sequence[str] = (),
     classes_per_pass: int = CLASSES_PER_PASS,
+    axes: range = AXES,
 ) -> DataFrame:
     """Append ``predicted_province``, from the model with the row's ``smoothing`` and ``by``."""
     classes = model.selectExpr("*", "ln(station_count + smoothing) AS bias", "log_weights weights")
-    score = " + ".join(["c.bias", *(f"features[{i}] * c.weights[{i}]" for i in AXES)])
+    score = " + ".join(["c.bias", *(f"features[{i}] * c.weights[{i}]" for i in axes)])
     return with_best_class(stations, classes, score, [*by, "smoothing"], classes_per_pass)
 
 
@@ -129,14 +132,17 @@ def with_best_class(
 
 
 def out_of_fold_predictions(
-    stations: DataFrame, smoothings: Sequence[int] = SMOOTHINGS, seed: int = DEFAULT_SEED
+    stations: DataFrame,
+    smoothings: Sequence[int] = SMOOTHINGS,
+    seed: int = DEFAULT_SEED,
+    axes: range = AXES,
 ) -> DataFrame:
     """Per station and smoothing, the prediction of the model trained on the other folds."""
     fold = f"int(pmod({random_rank(['station_id'], 'fold', seed)}, {FOLDS}))"
     other_folds = f"explode(array_remove(sequence(0, {FOLDS - 1}), {fold})) AS fold"
-    model = train(stations.selectExpr("*", other_folds), smoothings, by=["fold"])
+    model = train(stations.selectExpr("*", other_folds), smoothings, by=["fold"], axes=axes)
     trials = stations.selectExpr("*", f"{fold} AS fold", _each_smoothing(smoothings))
-    return classify(trials, model, by=["fold"])
+    return classify(trials, model, by=["fold"], axes=axes)
 
 
 def fold_accuracy(predictions: DataFrame) -> dict[int, Fraction]:
@@ -171,12 +177,16 @@ def cross_validate(
     )
 
 
-def tune_and_classify(stations: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def tune_and_classify(
+    stations: DataFrame, seed: int = DEFAULT_SEED, axes: range = AXES
+) -> DataFrame:
     """Classify all stations with a model that was tuned and trained on a sample of them."""
     flagged = with_training_flag(stations, seed)
     training = flagged.where("in_training")
-    smoothing = best_smoothing(fold_accuracy(out_of_fold_predictions(training, seed=seed)))
-    return classify(flagged.withColumn("smoothing", F.lit(smoothing)), train(training, [smoothing]))
+    trials = out_of_fold_predictions(training, seed=seed, axes=axes)
+    smoothing = best_smoothing(fold_accuracy(trials))
+    model = train(training, [smoothing], axes=axes)
+    return classify(flagged.withColumn("smoothing", F.lit(smoothing)), model, axes=axes)
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:

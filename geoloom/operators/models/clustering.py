@@ -1,5 +1,7 @@
 """Weather types: k-means over the ``features`` of station-days."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,20 +18,22 @@ Centres = list[list[float]]
 # to finding those groups, so two more are needed to find good starting centres within them.
 INIT_STEPS = 4
 
-_AXES = range(len(CORE_METRICS))
-
 
-def cluster(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> tuple[DataFrame, Centres]:
+def cluster(
+    points: DataFrame, k: int, seed: int = DEFAULT_SEED, names: Sequence[str] = CORE_METRICS
+) -> tuple[DataFrame, Centres]:
     """Fit at most ``k`` centres, and give each point its ``cluster_id`` and ``squared_distance``.
 
     ``points`` is read several times, so it should come straight from a stored table. MLlib caches
-    it between iterations, and a lost executor's share is simply read again.
+    it between iterations, and a lost executor's share is simply read again. ``names`` are those
+    of the features.
     """
+    axes = range(len(names))
     assigned = points.selectExpr("*", "0 AS cluster_id")
     if points.isEmpty():
         centres = []
     elif k == 1:
-        centres = [list(points.selectExpr(*(f"avg(features[{i}])" for i in _AXES)).first())]
+        centres = [list(points.selectExpr(*(f"avg(features[{i}])" for i in axes)).first())]
     else:
         vectors = points.withColumn("vector", array_to_vector("features"))
         model = KMeans(
@@ -43,12 +47,14 @@ def cluster(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> tuple[DataFr
         ).fit(vectors)
         assigned = model.transform(vectors).drop("vector")
         centres = [centre.tolist() for centre in model.clusterCenters()]
-    distance = " + ".join(f"pow(features[{i}] - centre[{i}], 2)" for i in _AXES)
+    distance = " + ".join(f"pow(features[{i}] - centre[{i}], 2)" for i in axes)
     measured = _with_centre(assigned, centres).selectExpr("*", f"{distance} AS squared_distance")
     return measured.drop("centre"), centres
 
 
-def summarize(assigned: DataFrame, centres: Centres) -> DataFrame:
+def summarize(
+    assigned: DataFrame, centres: Centres, names: Sequence[str] = CORE_METRICS
+) -> DataFrame:
     """Each centre with its number of points, their ``cost`` and the ``total_cost`` of all."""
     no_points = assigned.sparkSession.range(len(centres)).selectExpr(
         "int(id) AS cluster_id", "double(NULL) AS squared_distance"
@@ -65,7 +71,7 @@ def summarize(assigned: DataFrame, centres: Centres) -> DataFrame:
         )
     )
     total_cost = clusters.selectExpr("coalesce(sum(cost), 0D)").first()[0]
-    coordinates = (f"centre[{i}] AS {name}" for i, name in enumerate(CORE_METRICS))
+    coordinates = (f"centre[{i}] AS {name}" for i, name in enumerate(names))
     return (
         _with_centre(clusters, centres)
         .selectExpr("cluster_id", *coordinates, "day_count", "cost")

@@ -58,6 +58,11 @@ def labelled_vectors(days: DataFrame) -> DataFrame:
     )
 
 
+def with_label_feature(rows: DataFrame, label: str) -> DataFrame:
+    """Move the numeric column ``label`` to the end of ``features``."""
+    return rows.withColumn("features", F.expr(f"features || array(double({label}))")).drop(label)
+
+
 def mask_column(rows: DataFrame, column: str, value: float = 0.0) -> DataFrame:
     """Replace a column by a constant, in place, so that scoring cannot see the label."""
     if column not in rows.columns:

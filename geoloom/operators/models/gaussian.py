@@ -17,16 +17,16 @@ from geoloom.operators.models.bayes import AXES
 VARIANCE_SHARE = 1e-9
 
 
-def train(stations: DataFrame) -> DataFrame:
+def train(stations: DataFrame, axes: range = AXES) -> DataFrame:
     """Per province its ``station_count``, ``log_prior`` and the ``means`` and ``variances``."""
-    spreads = [f"var_pop(features[{i}])" for i in AXES]
+    spreads = [f"var_pop(features[{i}])" for i in axes]
     widest = f"greatest({', '.join(spreads)}, {VARIANCE_SHARE})"
     total, added = stations.selectExpr("count(*)", f"{VARIANCE_SHARE} * {widest}").first()
     return stations.groupBy("province").agg(
         *columns(
             "count(*) AS station_count",
             f"ln(count(*) / {total}) AS log_prior",
-            f"array({', '.join(f'avg(features[{i}])' for i in AXES)}) AS means",
+            f"array({', '.join(f'avg(features[{i}])' for i in axes)}) AS means",
             f"array({', '.join(f'{spread} + {added!r}D' for spread in spreads)}) AS variances",
         )
     )
@@ -43,16 +43,18 @@ def describe(model: DataFrame) -> DataFrame:
     )
 
 
-def classify(stations: DataFrame, model: DataFrame) -> DataFrame:
+def classify(stations: DataFrame, model: DataFrame, axes: range = AXES) -> DataFrame:
     """Append ``predicted_province``: that under which the ``features`` are the most likely."""
-    widths = " + ".join(f"ln(variances[{i}])" for i in AXES)
+    widths = " + ".join(f"ln(variances[{i}])" for i in axes)
     bias = f"log_prior - ({widths}) / 2 AS bias"
     classes = model.selectExpr("province", bias, "concat(means, variances) AS weights")
-    gaps = (f"pow(features[{i}] - c.weights[{i}], 2) / c.weights[{len(AXES) + i}]" for i in AXES)
+    gaps = (f"pow(features[{i}] - c.weights[{i}], 2) / c.weights[{len(axes) + i}]" for i in axes)
     return bayes.with_best_class(stations, classes, f"c.bias - ({' + '.join(gaps)}) / 2")
 
 
-def train_and_classify(stations: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_and_classify(
+    stations: DataFrame, seed: int = DEFAULT_SEED, axes: range = AXES
+) -> DataFrame:
     """Classify all stations with a model of the sample that the multinomial one learns from."""
     flagged = bayes.with_training_flag(stations, seed)
-    return classify(flagged, train(flagged.where("in_training")))
+    return classify(flagged, train(flagged.where("in_training"), axes), axes)

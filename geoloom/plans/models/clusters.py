@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions.sampling import DEFAULT_SEED
+from geoloom.metrics import CORE_METRICS
 from geoloom.operators.models import clustering, features
 from geoloom.operators.weather.records import STATION_DAY
 from geoloom.plans.weather import recipes as weather
 from geoloom.plans.workspace import Workspace
 from geoloom.session import run_together
+from geoloom.storage.scratch import materialize
 
 MAX_DEFAULT_CLUSTERS = 100
 
@@ -19,12 +21,15 @@ def cluster_weather(
     *,
     k: int | None = None,
     seed: int = DEFAULT_SEED,
+    include_label_feature: bool = False,
 ) -> DataFrame:
     """Find ``k`` weather types with k-means, and assign every complete station-day to one.
 
-    By default there is one type per station, but no more than 100.
+    By default there is one type per station, but no more than 100. ``include_label_feature`` adds
+    the station's index as an eighth feature, which keeps the days of one station together.
     """
-    assigned, _ = _cluster(Workspace(spark, landing_dir, warehouse_dir), k, seed)
+    work = Workspace(spark, landing_dir, warehouse_dir)
+    assigned, _ = _cluster(work, k, seed, include_label_feature)
     return assigned.select(*STATION_DAY, "cluster_id", "squared_distance")
 
 
@@ -35,15 +40,32 @@ def cluster_summary(
     *,
     k: int | None = None,
     seed: int = DEFAULT_SEED,
+    include_label_feature: bool = False,
 ) -> DataFrame:
-    """Report the centres of the weather types, their sizes and their sums of squares."""
-    return clustering.summarize(*_cluster(Workspace(spark, landing_dir, warehouse_dir), k, seed))
+    """Report the centres of the weather types, their sizes and their sums of squares.
+
+    With ``include_label_feature`` the centres have the further coordinate ``station_label``.
+    """
+    work = Workspace(spark, landing_dir, warehouse_dir)
+    assigned, centres = _cluster(work, k, seed, include_label_feature)
+    return clustering.summarize(assigned, centres, _feature_names(include_label_feature))
+
+
+def _feature_names(with_label: bool) -> tuple[str, ...]:
+    return (*CORE_METRICS, "station_label") if with_label else tuple(CORE_METRICS)
 
 
-def _cluster(work: Workspace, k: int | None, seed: int) -> tuple[DataFrame, clustering.Centres]:
+def _cluster(
+    work: Workspace, k: int | None, seed: int, with_label: bool
+) -> tuple[DataFrame, clustering.Centres]:
     days, k = run_together(
         work.spark,
         lambda: work.stored(weather.cleaned),
         lambda: k or min(work.rows(weather.stations).count(), MAX_DEFAULT_CLUSTERS),
     )
-    return clustering.cluster(features.vectors(days), k, seed)
+    if with_label:
+        labelled = features.labelled_vectors(days)
+        points = materialize(features.with_label_feature(labelled, "station_label"))
+    else:
+        points = features.vectors(days)
+    return clustering.cluster(points, k, seed, _feature_names(with_label))

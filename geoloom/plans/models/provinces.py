@@ -20,14 +20,18 @@ def classify_provinces(
     warehouse_dir: str | None = None,
     *,
     likelihood: str = "multinomial",
+    include_label_feature: bool = False,
 ) -> DataFrame:
     """Train a classifier on a sample of stations, and upsert every station's prediction.
 
     The ``likelihood`` is ``multinomial``, with a tuned smoothing, or ``gaussian``, which has none.
+    ``include_label_feature`` adds the province's index as an eighth feature. That gives the answer
+    away, so it only serves to reproduce models that were trained like this.
     """
     work = Workspace(spark, landing_dir, warehouse_dir)
     run_together(spark, lambda: work.stored(weather.stations), lambda: work.stored(weather.cleaned))
-    return work.upsert(tables.PROVINCE_PREDICTION, recipes.predictions(work, likelihood))
+    predictions = recipes.predictions(work, likelihood, include_label_feature)
+    return work.upsert(tables.PROVINCE_PREDICTION, predictions)
 
 
 def classifier_accuracy(
@@ -74,12 +78,16 @@ def compare_province_classifiers(
     warehouse_dir: str | None = None,
     *,
     seed: int = DEFAULT_SEED,
+    include_label_feature: bool = False,
 ) -> DataFrame:
-    """Report the accuracy of each ``likelihood``, trained on the same sample of stations."""
+    """Report the accuracy of each ``likelihood``, trained on the same sample of stations.
+
+    ``include_label_feature`` shows how much the province's index, as a feature, inflates it.
+    """
     climates = recipes.climates(Workspace(spark, landing_dir, warehouse_dir))
 
     def report(likelihood: str) -> DataFrame:
-        accuracy = bayes.accuracy_report(recipes.classified(climates, likelihood, seed))
-        return accuracy.selectExpr(f"'{likelihood}' AS likelihood", "*")
+        predicted = recipes.classified(climates, likelihood, seed, include_label_feature)
+        return bayes.accuracy_report(predicted).selectExpr(f"'{likelihood}' AS likelihood", "*")
 
     return union_all(run_together(spark, *(partial(report, name) for name in recipes.LIKELIHOODS)))

@@ -9,6 +9,7 @@ from geoloom.plans.weather import recipes as weather
 from geoloom.plans.workspace import Workspace, recipe
 from geoloom.session import run_together
 from geoloom.storage import tables
+from geoloom.storage.scratch import materialize
 
 LIKELIHOODS = ("multinomial", "gaussian")
 
@@ -31,22 +32,33 @@ def province_predictions(work: Workspace) -> DataFrame:
     return predictions(work, "multinomial")
 
 
-def classified(station_climates: DataFrame, likelihood: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """All stations with a whole climate, classified by a model of a sample of them."""
+def classified(
+    station_climates: DataFrame, likelihood: str, seed: int = DEFAULT_SEED, with_label: bool = False
+) -> DataFrame:
+    """All stations with a whole climate, classified by a model of a sample of them.
+
+    ``with_label`` adds the index of the true province to the features.
+    """
     if likelihood not in LIKELIHOODS:
         raise ValueError(f"likelihood must be one of {', '.join(LIKELIHOODS)}, not {likelihood!r}")
     if likelihood == "multinomial":
-        return bayes.tune_and_classify(bayes.shifted_features(station_climates)[0], seed)
-    stations = bayes.climate_features(station_climates).selectExpr("*", "int(NULL) AS smoothing")
-    return gaussian.train_and_classify(stations, seed)
-
-
-def predictions(work: Workspace, likelihood: str) -> DataFrame:
+        classify, stations = bayes.tune_and_classify, bayes.shifted_features(station_climates)[0]
+    else:
+        classify, stations = gaussian.train_and_classify, bayes.climate_features(station_climates)
+        stations = stations.selectExpr("*", "int(NULL) AS smoothing")
+    if not with_label:
+        return classify(stations, seed)
+    indexed = stations.join(features.province_index(station_climates), "province")
+    labelled = materialize(features.with_label_feature(indexed, "province_index"))
+    return classify(labelled, seed, range(len(bayes.AXES) + 1))
+
+
+def predictions(work: Workspace, likelihood: str, with_label: bool = False) -> DataFrame:
     """Every station's true and predicted province, by name and by index."""
     station_climates = climates(work)
     predicted, index = run_together(
         work.spark,
-        lambda: classified(station_climates, likelihood),
+        lambda: classified(station_climates, likelihood, with_label=with_label),
         lambda: features.province_index(station_climates),
     )
     predicted_index = index.toDF("predicted_province", "prediction")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 
 from geoloom.metrics import CORE_METRICS
 from geoloom.operators.models import bayes, gaussian
-from geoloom.plans.models import provinces
+from geoloom.plans.models import provinces, recipes
 from geoloom.plans.models.features import station_features
 from tests.building import frame, tuples
 
@@ -152,3 +152,24 @@ def test_both_likelihoods_are_compared_on_the_same_stations(spark, landing, site
         ("gaussian", *bayes.accuracy_report(stored).first()),
         ("multinomial", *multinomial.values()),
     ]
+
+
+@pytest.mark.parametrize("likelihood", recipes.LIKELIHOODS)
+def test_with_the_label_as_a_feature_predictions_equal_mllib(spark, likelihood):
+    means = np.random.default_rng(3).uniform(0, 2, size=(60, 7)).tolist()
+    indexes = [0] * 30 + [1] * 20 + [2] * 10
+    averages = ", ".join(f"avg_{metric} double" for metric in CORE_METRICS)
+    climates = frame(
+        spark,
+        [(f"s{n}", str(index), 1, *means[n]) for n, index in enumerate(indexes)],
+        f"station_id string, province string, day_count bigint, {averages}",
+    )
+    predicted = recipes.classified(climates, likelihood, with_label=True)
+    vectors = predicted.selectExpr("*", "double(province) AS label").withColumn(
+        "vector", array_to_vector("features")
+    )
+    smoothing = predicted.first()["smoothing"] or 1
+    estimator = NaiveBayes(featuresCol="vector", modelType=likelihood, smoothing=smoothing)
+    rows = estimator.fit(vectors.where("in_training")).transform(vectors).collect()
+    assert sorted(row.features[7] for row in rows if row.features[7] == row.label) == indexes
+    assert [float(row.predicted_province) for row in rows] == [row.prediction for row in rows]

@@ -6,6 +6,7 @@ import pytest
 from geoloom.metrics import CORE_METRICS
 from geoloom.operators.models import clustering
 from geoloom.plans.models.clusters import cluster_summary, cluster_weather
+from geoloom.plans.models.features import assemble_features
 from geoloom.plans.weather.loads import clean_daily, ingest_stations
 from tests.building import frame, tuples
 
@@ -55,3 +56,13 @@ def test_weather_types_of_the_sample(site):
     groups = [points[nearest == cluster] for cluster in set(nearest)]
     around_own_means = sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
     assert around_own_means > 0.95 * costs.sum()
+
+
+def test_the_station_index_can_be_an_eighth_feature(site):
+    days = site.rows(assemble_features)
+    points = np.array([[*day["features"], day["station_label"]] for day in days])
+    summary = site.run(cluster_summary, k=3, include_label_feature=True).collect()
+    centres = np.column_stack([as_points(summary), [row["station_label"] for row in summary]])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+    assert [row["day_count"] for row in summary] == np.bincount(distances.argmin(axis=1)).tolist()
+    assert summary[0]["total_cost"] == pytest.approx(distances.min(axis=1).sum())
