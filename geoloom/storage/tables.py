@@ -23,7 +23,7 @@ class Table:
     A table that is ``dated_by`` a date or epoch-millisecond column is partitioned by its year, and
     one that is ``bucketed_by`` a column also by that column's hash. ``cluster_by`` gives the ranges
     that its files cover, so that one batch meets few of them. If none of this follows from the key,
-    the table ``is_indexed``: each write also records which of its files holds each key.
+    the table ``is_indexed``: a large write also records which of its files holds each key.
     ``rows_per_file`` bounds what the change of one row has to rewrite.
     """
 

@@ -36,6 +36,9 @@ from geoloom.storage.tables import FIRST_YEAR, LAST_YEAR, Table
 # Up to this many files are rewritten faster than they are searched for those that must change.
 FEW_FILES = 64
 
+# The keys of a write up to this size are read from its own files as fast as from an index.
+SMALL_WRITE_BYTES = 4 << 20
+
 _FOLDER_COLUMNS = {"write": "string", "year": "int", "bucket": "int"}
 
 # Left unset, Spark starts a task for every file or folder that it lists.
@@ -230,20 +233,38 @@ class Warehouse:
         if table.rows_per_file:
             writer = writer.option("maxRecordsPerFile", table.rows_per_file)
         writer.parquet(self.folder.locate(f"{table.home}/{write}"), partitionBy=list(partitions))
-        if table.is_indexed:
+        if table.is_indexed and not self._is_small(table, write):
             index = self.folder.locate(_index_of(table, write))
             write_key_index(self._located(table, [write], table.key), table.key, index)
         return write
 
+    def _is_small(self, table: Table, write: str) -> bool:
+        has_few_files = len(self._data_files(table, write)) <= self._few_files
+        return has_few_files and self.folder.size(f"{table.home}/{write}") <= SMALL_WRITE_BYTES
+
+    def _key_locations(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The ``file`` of each key, from its write's index or, without one, from the file itself.
+
+        An index also names the files of its write that have since been replaced.
+        """
+        stored = set(self.folder.glob(_index_of(table, "*")))
+        indexes = sorted({_index_of(table, path) for path in paths} & stored)
+        unindexed = [path for path in paths if _index_of(table, path) not in stored]
+        located = self._located(table, unindexed, table.key) if unindexed else None
+        if not indexes:
+            return located
+        declared = {name: table.columns[name] for name in table.key} | {"file": "string"}
+        reader = self._spark.read.schema(schema_text(declared))
+        listed = reader.parquet(*map(self.folder.locate, indexes))
+        return listed.union(located) if unindexed else listed
+
     def _candidates(self, table: Table, paths: Sequence[str], scope: Scope) -> set[str]:
         """The files that may hold the keys, going by the index or else by their partitions."""
         if not (table.is_indexed and paths and scope.columns == list(table.key)):
             partitions = scope.partitions()
             return set().union(*(self._data_files(table, path, partitions) for path in paths))
-        indexes = sorted({self.folder.locate(_index_of(table, path)) for path in paths})
-        declared = {name: table.columns[name] for name in table.key} | {"file": "string"}
-        index, live = self._spark.read.schema(schema_text(declared)).parquet(*indexes), set(paths)
-        return {name for name in _files_of(scope.select(index)) if _is_listed(name, live)}
+        found, live = _files_of(scope.select(self._key_locations(table, paths))), set(paths)
+        return {name for name in found if _is_listed(name, live)}
 
     def _data_files(
         self, table: Table, path: str, within: Mapping[str, list[int] | None] | None = None

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +11,9 @@ from geoloom.operators.quakes.catalogue import parse_features
 from geoloom.plans.maintenance import compact_table, drop_tables, read_table
 from geoloom.sources import feeds
 from geoloom.storage import pruning, tables
-from geoloom.storage.scratch import scratch_root
+from geoloom.storage.scratch import materialize_and_release, scratch_root
 from geoloom.storage.tables import Table
+from geoloom.storage.warehouse import Warehouse
 from tests.building import epoch_ms, feature, frame, landed, local_path, plan_of, tuples
 
 ITEMS = Table(
@@ -202,3 +204,29 @@ def test_a_plain_arrival_number_is_stored_as_that_of_a_landed_table(spark, wareh
     schema = tables.GTFS_AGENCY.schema.replace(feeds.ARRIVAL_ORDER, "bigint")
     warehouse.replace(tables.GTFS_AGENCY, frame(spark, [(1, "a", "url", "name", "UTC", 7)], schema))
     assert tuples(warehouse.read(tables.GTFS_AGENCY), "load_seq.*") == [(feeds.TABLE_STAMP, 0, 7)]
+
+
+def test_a_released_checkpoint_keeps_its_rows_and_none_of_its_shuffles(spark):
+    def shuffle_files() -> set[Path]:
+        disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {file for disk in disks.localDirsString() for file in Path(disk).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    counted = spark.range(1000).repartition(3).selectExpr("id % 2 AS odd").groupBy("odd").count()
+    kept = materialize_and_release(counted)
+    assert shuffle_files() <= before
+    assert tuples(kept) == [(0, 500), (1, 500)]
+
+
+def test_keys_are_found_in_indexed_and_in_small_writes_alike(spark, tmp_path, items):
+    table, warehouse = replace(ITEMS, is_indexed=True), Warehouse(spark, str(tmp_path))
+    Warehouse(spark, str(tmp_path), few_files=0).replace(
+        table, items(("a", 2020, 1, 1), ("b", 2021, 1, 1))
+    )
+    warehouse.upsert(table, items(("c", 2022, 1, 2), ("d", 2019, 1, 2)))
+    before = set(warehouse.read(table).inputFiles())
+    warehouse.upsert(table, items(("a", 2023, 2, 3), ("c", 2023, 2, 3)))
+
+    assert tuples(warehouse.read(table), "id", "amount") == [("a", 2), ("b", 1), ("c", 2), ("d", 1)]
+    assert len(before & set(warehouse.read(table).inputFiles())) == 2
+    assert len(list(tmp_path.glob("tables/items/keys/*"))) == 1
