@@ -30,13 +30,18 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
     """Sort all rows by the ascending ``order`` expressions and number them without gaps.
 
-    Each task numbers its own range of a distributed sort, and one count per task is collected to
-    tell where each range starts. The sorted rows are checkpointed because range boundaries are
-    sampled: computed twice, the counts and the rows could disagree. ``order`` must leave no ties.
+    Each task numbers its own range of a distributed sort. ``order`` must leave no ties.
     """
-    placed = materialize(
-        rows.orderBy(*columns(*order)).selectExpr("*", "monotonically_increasing_id() AS _place")
-    )
+    return number_in_place(rows.orderBy(*columns(*order)), name, first)
+
+
+def number_in_place(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """Number the rows without gaps as they lie, task after task, without moving them.
+
+    One count per task is collected to tell where its numbers start. The rows are checkpointed:
+    computed twice, as after a sort with sampled boundaries, counts and rows could disagree.
+    """
+    placed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _place"))
     task = f"int(shiftright(_place, {_ROW_BITS}))"
     counts = dict(placed.groupBy(F.expr(task)).count().collect())
     sizes = (counts.get(task_no, 0) for task_no in range(max(counts, default=0)))
