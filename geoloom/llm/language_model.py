@@ -110,7 +110,7 @@ class _Block:
         for level in self.tree.levels:
             history_keys = self.keys[self.tree.history[level]]
             self.keys[level] = scramble(history_keys) + words[self.tree.token[level]]
-        self.history_keys = self.keys[: self.tree.levels[-1].start]
+        self.n_histories = self.tree.levels[-1].start
         # The empty n-gram, which counts all tokens, travels with the single ones.
         self.keys_by_length = np.split(self.keys, [level.start for level in self.tree.levels[1:]])
 
@@ -122,6 +122,10 @@ class _Block:
         )
         return tallies.Tally(*map(np.concatenate, zip(*parts)))
 
+    def repeated_histories(self, counts: np.ndarray) -> np.ndarray:
+        """The histories whose followers must be asked for. Any other has as many as its count."""
+        return np.flatnonzero(counts[: self.n_histories] > 1)
+
 
 def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block_no, batch in enumerate(rebatch(batches, block_bytes)):
@@ -172,16 +176,17 @@ def _offer_counts(level: tallies.Level, block: _Block) -> pa.RecordBatch:
 
 def _offer_followers(level: tallies.Level, block: _Block) -> pa.RecordBatch:
     """Exactly one block, the first to have counted it, reports an n-gram to its history."""
-    is_first = block.counts().is_first
+    counts, is_first = block.counts()
     is_first[ROOT] = False
-    followers = np.bincount(block.tree.history[is_first], minlength=len(block.history_keys))
-    return tallies.offer(block.row["block"], block.history_keys, followers, level)
+    asked = block.repeated_histories(counts)
+    followers = np.bincount(block.tree.history[is_first], minlength=block.n_histories)
+    return tallies.offer(block.row["block"], block.keys[asked], followers[asked], level)
 
 
 def _score(discount: float, pseudo_count: float, block: _Block) -> pa.RecordBatch:
     counts = block.counts().totals
-    followers = tallies.receive(block.history_keys, block.row["followers"]).totals
-    followers = np.pad(followers, (0, len(counts) - len(followers)))
+    asked, followers = block.repeated_histories(counts), np.minimum(counts, 1)
+    followers[asked] = tallies.receive(block.keys[asked], block.row["followers"]).totals
     automaton = BackoffAutomaton(block.tree, counts, followers, discount, pseudo_count)
     per_text = partial(np.add.reduceat, indices=bounds_of(block.lengths)[:-1])
     return pa.record_batch(
