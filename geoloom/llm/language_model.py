@@ -16,7 +16,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +24,14 @@ from geoloom.llm.arrays import bounds_of, scramble
 from geoloom.llm.automaton import END, ROOT, BackoffAutomaton, ngram_tree
 from geoloom.llm.tasks import limit_batches
 from geoloom.llm.text import fingerprints, rebatch, split_words
+from geoloom.operators.ordering import number_in_place
 from geoloom.session import full_width
-from geoloom.storage.scratch import materialize, materialize_and_release
+from geoloom.storage.scratch import materialize_and_release
 
 _BLOCKS_PER_TASK = 2
 
 _BLOCK_SCHEMA = (
-    "block bigint, word_count bigint, token_count bigint, doc_ids array<bigint>, "
+    "word_count bigint, token_count bigint, doc_ids array<bigint>, "
     "is_training binary, lengths binary, tokens binary, word_steps binary"
 )
 _SCORE_SCHEMA = (
@@ -73,7 +73,8 @@ def score_documents(
         F.col("doc_id").cast("bigint"), "text", F.coalesce(is_training, F.lit(False)).alias("train")
     )
     # Answers are matched to a block by position, so its content must never be computed anew.
-    blocks = materialize(rows.mapInArrow(partial(_tokenise, block_bytes), _BLOCK_SCHEMA))
+    tokenised = rows.mapInArrow(partial(_tokenise, block_bytes), _BLOCK_SCHEMA)
+    blocks = number_in_place(tokenised, "block").withColumn("block", F.expr("int(block)"))
     sizes = ("count(*)", "coalesce(sum(word_count), 0)", "coalesce(sum(token_count), 0)")
     n_blocks, n_words, n_tokens = blocks.selectExpr(*sizes).first()
     tasks = max(math.ceil(n_blocks / _BLOCKS_PER_TASK), min(n_blocks, full_width(spark)), 1)
@@ -128,7 +129,7 @@ class _Block:
 
 
 def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block_no, batch in enumerate(rebatch(batches, block_bytes)):
+    for batch in rebatch(batches, block_bytes):
         words = split_words(pc.ascii_lower(batch["text"]))
         hashes = fingerprints(words.vocabulary)
         # Small numbers for frequent words, and rising hashes among the rest, both pack well.
@@ -137,7 +138,6 @@ def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         hashes = np.concatenate([fingerprints(pa.array([""])), hashes[ranking]])
         yield pa.record_batch(
             {
-                "block": [(TaskContext.get().partitionId() << 32) + block_no],
                 "word_count": [len(hashes)],
                 "token_count": [len(tokens)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
@@ -162,9 +162,9 @@ def _per_block(
 
 def _with_answers(blocks: DataFrame, answers: list[DataFrame], tasks: int) -> DataFrame:
     """Spark cannot tell how large these few rows are, so it must neither merge nor broadcast."""
-    joined = blocks.repartition(tasks, "block")
+    joined = blocks.repartitionById(tasks, "block")
     for answer in answers:
-        joined = joined.join(answer.repartition(tasks, "block").hint("merge"), "block", "left")
+        joined = joined.join(answer.repartitionById(tasks, "block").hint("merge"), "block", "left")
     return joined
 
 

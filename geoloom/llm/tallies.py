@@ -7,6 +7,9 @@ bytes a key. So a key adds one entry per sender to its hub, however frequent it
 With very many hubs, such rows would hold hardly any keys. Offers then pass through levels of hubs,
 each of which merges those of a group of senders and cuts their range more finely. The answers take
 the same way back.
+
+Blocks and hubs are numbered without gaps and dealt to the tasks in turn. These rows are few and
+large, so a hash would leave some tasks idle and give others several times their share.
 """
 
 import math
@@ -20,10 +23,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.arrays import bounds_of, equal_runs, rough_order, scramble
+from geoloom.llm.arrays import bounds_of, equal_runs, rough_order
 
-OFFER_SCHEMA = "sender bigint, hub bigint, key_steps binary, counts binary"
-_ANSWER_SCHEMA = "sender bigint, hub bigint, sums binary"
+OFFER_SCHEMA = "sender int, hub int, key_steps binary, counts binary"
+_ANSWER_SCHEMA = "sender int, hub int, sums binary"
 
 
 class Level(NamedTuple):
@@ -66,15 +69,15 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def offer(block: int, keys: np.ndarray, counts: np.ndarray, level: Level) -> pa.RecordBatch:
     """The rows by which a block adds its ``counts`` and asks for the totals of its ``keys``."""
-    order, group = rough_order(keys), scramble(np.array([block], np.uint64)).item()
-    return _sorted_offer(block, group, keys[order], counts[order], level)
+    order = rough_order(keys)
+    return _sorted_offer(block, block, keys[order], counts[order], level)
 
 
 def add_up(offers: DataFrame, levels: Sequence[Level], name: str, tasks: int) -> DataFrame:
     """One row per ``block``, whose column ``name`` holds the answers to its offers, if any."""
     in_order = F.expr("sort_array(collect_list(struct(hub, sums))).sums").alias(name)
     answers = _answers(offers, levels, tasks).withColumnRenamed("sender", "block")
-    return answers.repartition(tasks, "block").groupBy("block").agg(in_order)
+    return answers.repartitionById(tasks, "block").groupBy("block").agg(in_order)
 
 
 def receive(keys: np.ndarray, answers: list[bytes] | None) -> Tally:
@@ -119,8 +122,8 @@ def _sorted_offer(
     steps = (np.diff(keys[part], prepend=np.uint64(0)) for part in parts)
     return pa.record_batch(
         {
-            "sender": np.full(len(parts), sender, np.int64),
-            "hub": group % level.groups * level.ranges + ranges[firsts],
+            "sender": np.full(len(parts), sender, np.int32),
+            "hub": pa.array(group % level.groups * level.ranges + ranges[firsts], pa.int32()),
             "key_steps": pa.array(map(pack, steps), pa.binary()),
             "counts": pa.array([pack(counts[part]) for part in parts], pa.binary()),
         }
@@ -128,11 +131,11 @@ def _sorted_offer(
 
 
 def _answers(offers: DataFrame, levels: Sequence[Level], tasks: int) -> DataFrame:
-    hubs = offers.repartition(tasks, "hub").groupBy("hub")
+    hubs = offers.repartitionById(tasks, "hub").groupBy("hub")
     if len(levels) == 1:
         return hubs.applyInArrow(_settle, _ANSWER_SCHEMA)
     relayed = hubs.applyInArrow(lambda rows: _relay(*levels[:2], rows), OFFER_SCHEMA)
-    from_above = _answers(relayed, levels[1:], tasks).repartition(tasks, "sender")
+    from_above = _answers(relayed, levels[1:], tasks).repartitionById(tasks, "sender")
     return hubs.cogroup(from_above.groupBy("sender")).applyInArrow(_hand_down, _ANSWER_SCHEMA)
 
 

@@ -11,6 +11,7 @@ from geoloom.llm import queries, sql
 from geoloom.llm.arrays import equal_runs
 from geoloom.llm.automaton import END, BackoffAutomaton, ngram_tree
 from geoloom.llm.language_model import score_documents
+from geoloom.session import full_width
 from tests.building import frame, plan_of, tuples
 from tests.comparing import assert_matches_sql, duckdb_over
 from tests.llm.corpora import ODD_TEXTS, TEXTS, by_id, documents, prose
@@ -61,6 +62,15 @@ def test_scores_over_many_blocks_and_hubs_equal_the_plain_model(spark, order, fa
         assert rows[doc_id][5:] == pytest.approx((base, score, 10 ** (-score / len(grams))))
 
 
+def test_every_task_scores_two_blocks_however_uneven_the_input(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    tasks = 2 * full_width(spark)
+    rows = documents(spark, [*map(prose, range(2 * tasks))])
+    uneven = rows.repartitionById(5, F.expr("int(least(doc_id, 3))"))
+    scored = score_documents(uneven, F.lit(True), block_bytes=1)
+    assert tuples(scored.groupBy(F.spark_partition_id()).count(), "count") == [(2,)] * tasks
+
+
 @pytest.mark.parametrize("history", [[], [1], [1, 2], [3, 3], [4], [2, 4]])
 def test_the_probabilities_out_of_a_state_add_up_to_one(history):
     training = [1, 2, 3, END, 1, 2, 1, 2, END, 3, END]
