@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from geoloom.llm.arrays import bounds_of, row_sums
 from geoloom.llm.expressions import valid_text, with_fields
 from geoloom.llm.pair_counts import PAIRS_PER_SLICE, count_pairs
-from geoloom.llm.tasks import limit_batches, over_texts, per_worker
+from geoloom.llm.tasks import over_texts, per_worker
 from geoloom.llm.text import rebatch
 from geoloom.llm.token_aligner import Alignments, TokenAligner
 from geoloom.operators.versions import union_all
+from geoloom.session import limit_batches
 from geoloom.storage.scratch import materialize, scratch_table
 
 _SLICE_BYTES = 2 << 20

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.llm.subvectors import SEGMENT_SCHEMA, SEGMENT_VECTORS, Segment
-from geoloom.llm.tasks import limit_batches
+from geoloom.session import limit_batches
 from geoloom.storage.scratch import materialize
 
 BLOCK_WIDTH = 2

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from geoloom.llm import tallies
 from geoloom.llm.arrays import bounds_of, scramble
 from geoloom.llm.automaton import END, ROOT, BackoffAutomaton, ngram_tree
-from geoloom.llm.tasks import limit_batches
 from geoloom.llm.text import fingerprints, rebatch, split_words
 from geoloom.operators.ordering import number_in_place
-from geoloom.session import full_width
+from geoloom.session import full_width, limit_batches
 from geoloom.storage.scratch import materialize_and_release
 
 _BLOCKS_PER_TASK = 2

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from geoloom.llm.arrays import ranges
 from geoloom.llm.regions import Regions, into_shards
-from geoloom.llm.tasks import limit_batches
 from geoloom.llm.vantage_tree import VantageTree
 from geoloom.operators.joins import broadcast_if_few
 from geoloom.operators.ordering import spread
+from geoloom.session import limit_batches
 from geoloom.storage.scratch import materialize
 
 _CELL = ("dimensions", "shard", "block")

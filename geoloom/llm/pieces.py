@@ -12,7 +12,8 @@ from geoloom.functions.sampling import DEFAULT_SEED, random_rank
 from geoloom.llm.expressions import with_fields
 from geoloom.llm.groups import number_copies
 from geoloom.llm.piece_lattice import PieceLattice
-from geoloom.llm.tasks import limit_batches, over_texts, per_worker
+from geoloom.llm.tasks import over_texts, per_worker
+from geoloom.session import limit_batches
 
 
 def sample_pieces(

@@ -10,18 +10,7 @@ from pyspark.sql import functions as F
 from geoloom.llm.arrays import portions
 from geoloom.llm.expressions import valid_text
 from geoloom.llm.text import text_sizes
-from geoloom.session import set_defaults
-
-BATCH_BYTES = 4 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark pass small Arrow batches to Python, unless the session sets their size itself.
-
-    They live outside the heap, on both sides, where Spark can neither count nor spill them.
-    """
-    set_defaults(spark, {_BATCH_SETTING: BATCH_BYTES})
+from geoloom.session import limit_batches
 
 
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from geoloom.llm.arrays import bounds_of, portions
 from geoloom.llm.expressions import valid_text
 from geoloom.llm.patched_blocks import BLOCK_SIZE, decode_blocks, encode_blocks
-from geoloom.llm.tasks import BATCH_BYTES, limit_batches, per_worker
+from geoloom.llm.tasks import per_worker
 from geoloom.llm.text import from_bytes, rebatch
 from geoloom.llm.token_encoder import TokenEncoder
 from geoloom.operators.ordering import spread
+from geoloom.session import BATCH_BYTES, limit_batches
 from geoloom.storage.files import Folder, task_file_system, whole_file
 
 _MARK = b"PFORIDS1"

@@ -18,9 +18,10 @@ from geoloom.llm.arrays import bounds_of, ranges
 from geoloom.llm.expressions import with_fields
 from geoloom.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from geoloom.llm.samples import labelled_sample
-from geoloom.llm.tasks import limit_batches, over_texts
+from geoloom.llm.tasks import over_texts
 from geoloom.llm.terms import TermStream
 from geoloom.llm.text import rebatch
+from geoloom.session import limit_batches
 from geoloom.storage.scratch import materialize
 
 MAX_EXAMPLES = 30_000

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from geoloom.llm.groups import with_group_extreme
-from geoloom.llm.tasks import BATCH_BYTES, limit_batches
 from geoloom.llm.warc_records import Gap, Record, render_record, salvage, sha1_label
+from geoloom.session import BATCH_BYTES, limit_batches
 from geoloom.storage.files import Folder, task_file_system, whole_file
 from geoloom.storage.scratch import materialize
 
