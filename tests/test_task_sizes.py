@@ -1,14 +1,25 @@
 """More input makes more tasks, not larger ones, however few the session asks for."""
 
+import re
+
 import pytest
 
 from geoloom import session
+from geoloom.plans.transit import loads
 from geoloom.plans.transit import recipes as transit
 from geoloom.plans.workspace import Workspace
+from geoloom.sources.landing import DELETIONS_TABLE
+from tests.building import frame, plan_of
 
 INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
+def trip_tasks(rows) -> int:
+    """The fewest partitions that any shuffle by trip starts with."""
+    widths = re.findall(r"hashpartitioning\(.*trip_id.*, (\d+)\)", plan_of(rows))
+    return min(map(int, widths))
+
+
 @pytest.fixture
 def tiny_tasks(spark, configure, monkeypatch):
     """A session with one shuffle partition, for which the sample tables are many tasks' worth."""
@@ -37,3 +48,12 @@ def test_a_width_that_the_user_has_set_is_kept(spark, configure):
     configure(INITIAL_WIDTH, "5")
     session.size_tasks(spark, 100 * session.TASK_BYTES)
     assert spark.conf.get(INITIAL_WIDTH) == "5"
+
+
+def test_a_deletion_sizes_its_tasks_by_the_stored_tables(
+    spark, transit_site, tiny_tasks, configure, tmp_path
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    listed = frame(spark, [(1, None, "1")], "feed_id bigint, agency_id string, stop_id string")
+    listed.write.parquet(str(tmp_path / DELETIONS_TABLE))
+    assert trip_tasks(transit_site.run(loads.delete_transit_rows)) > 1
