@@ -1,9 +1,10 @@
-"""Maps are drawn and written a few placemarks at a time."""
+"""Maps and other documents are drawn and written a few lines at a time."""
 
 import pyarrow as pa
 
 from geoloom.operators import drawing
 from geoloom.session import BATCH_BYTES
+from geoloom.sinks import documents
 from geoloom.sinks.documents import Layout, write_documents
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -25,3 +26,16 @@ def test_lines_reach_the_writer_in_small_batches(spark, configure, tmp_path):
     rows = spark.range(3).selectExpr("id", "'map' AS document", "string(id) AS line")
     write_documents(rows, ["id"], lambda lines: lines, Layout(str(tmp_path), 10, "txt"))
     assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
+
+
+def test_more_lines_are_sorted_by_more_tasks(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(documents, "SORTED_ROWS_PER_TASK", 100)
+    write_documents(
+        spark.range(400).selectExpr("id", "string(id % 40) AS document"),
+        ["id"],
+        lambda rows: rows.selectExpr("*", "string(spark_partition_id()) AS line"),
+        Layout(str(tmp_path), 1000, "txt"),
+    )
+    tasks = [task for path in tmp_path.glob("*.txt") for task in path.read_text().split()]
+    assert (len(tasks), len(set(tasks))) == (400, 4)
