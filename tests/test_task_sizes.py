@@ -7,6 +7,7 @@ import pytest
 from geoloom import session
 from geoloom.plans.transit import loads
 from geoloom.plans.transit import recipes as transit
+from geoloom.plans.weather.reports import metric_series
 from geoloom.plans.workspace import Workspace
 from geoloom.sources.landing import DELETIONS_TABLE
 from tests.building import frame, plan_of
@@ -57,3 +58,10 @@ def test_a_deletion_sizes_its_tasks_by_the_stored_tables(
     listed = frame(spark, [(1, None, "1")], "feed_id bigint, agency_id string, stop_id string")
     listed.write.parquet(str(tmp_path / DELETIONS_TABLE))
     assert trip_tasks(transit_site.run(loads.delete_transit_rows)) > 1
+
+
+def test_chart_series_are_sorted_whole_by_several_tasks(spark, landing, tiny_tasks):
+    series = metric_series(spark, landing)
+    files = series.selectExpr("station_id", "input_file_name()").distinct()
+    assert len(series.inputFiles()) > 1
+    assert files.count() == series.select("station_id").distinct().count()
