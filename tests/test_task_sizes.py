@@ -5,7 +5,7 @@ import re
 import pytest
 
 from geoloom import session
-from geoloom.plans.transit import loads
+from geoloom.plans.transit import loads, reports
 from geoloom.plans.transit import recipes as transit
 from geoloom.plans.weather.reports import metric_series
 from geoloom.plans.workspace import Workspace
@@ -65,3 +65,13 @@ def test_chart_series_are_sorted_whole_by_several_tasks(spark, landing, tiny_tas
     files = series.selectExpr("station_id", "input_file_name()").distinct()
     assert len(series.inputFiles()) > 1
     assert files.count() == series.select("station_id").distinct().count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.segment_coverage,
+    ],
+)
+def test_segments_are_cut_in_tasks_that_follow_the_input(spark, landing, tiny_tasks, job):
+    assert trip_tasks(job(spark, landing)) > 1
