@@ -71,6 +71,7 @@ def test_chart_series_are_sorted_whole_by_several_tasks(spark, landing, tiny_tas
     "job",
     [
         reports.segment_coverage,
+        reports.network_stops,
     ],
 )
 def test_segments_are_cut_in_tasks_that_follow_the_input(spark, landing, tiny_tasks, job):
