@@ -5,12 +5,12 @@ import re
 import pytest
 
 from geoloom import session
-from geoloom.plans.transit import loads, reports
+from geoloom.plans.transit import exports, loads, reports
 from geoloom.plans.transit import recipes as transit
 from geoloom.plans.weather.reports import metric_series
 from geoloom.plans.workspace import Workspace
 from geoloom.sources.landing import DELETIONS_TABLE
-from tests.building import frame, plan_of
+from tests.building import Site, frame, plan_of
 
 INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -77,3 +77,9 @@ def test_chart_series_are_sorted_whole_by_several_tasks(spark, landing, tiny_tas
 )
 def test_segments_are_cut_in_tasks_that_follow_the_input(spark, landing, tiny_tasks, job):
     assert trip_tasks(job(spark, landing)) > 1
+
+
+def test_a_network_map_stores_its_stop_times_in_several_tasks(spark, landing, tiny_tasks, tmp_path):
+    site = Site(spark, landing, str(tmp_path))
+    site.run(exports.transit_network_kml)
+    assert len(site.warehouse.read(transit.stop_times.table).inputFiles()) > 1
