@@ -5,6 +5,7 @@ import re
 import pytest
 
 from geoloom import session
+from geoloom.operators.transit import network
 from geoloom.plans.transit import exports, loads, reports
 from geoloom.plans.transit import recipes as transit
 from geoloom.plans.weather.reports import metric_series
@@ -83,3 +84,8 @@ def test_a_network_map_stores_its_stop_times_in_several_tasks(spark, landing, ti
     site = Site(spark, landing, str(tmp_path))
     site.run(exports.transit_network_kml)
     assert len(site.warehouse.read(transit.stop_times.table).inputFiles()) > 1
+
+
+def test_components_get_their_edges_from_several_tasks(spark, landing, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(network, "connected_components", lambda nodes, edges, _: edges)
+    assert trip_tasks(reports.network_components(spark, landing)) > 1
