@@ -74,6 +74,7 @@ def test_chart_series_are_sorted_whole_by_several_tasks(spark, landing, tiny_tas
         reports.segment_coverage,
         reports.network_stops,
         reports.network_edges,
+        reports.densify_segments,
     ],
 )
 def test_segments_are_cut_in_tasks_that_follow_the_input(spark, landing, tiny_tasks, job):
