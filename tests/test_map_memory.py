@@ -3,6 +3,7 @@
 import pyarrow as pa
 
 from geoloom.operators import drawing
+from geoloom.operators.quakes import shapes
 from geoloom.session import BATCH_BYTES
 from geoloom.sinks import documents
 from geoloom.sinks.documents import Layout, write_documents
@@ -39,3 +40,15 @@ def test_more_lines_are_sorted_by_more_tasks(spark, configure, monkeypatch, tmp_
     )
     tasks = [task for path in tmp_path.glob("*.txt") for task in path.read_text().split()]
     assert (len(tasks), len(set(tasks))) == (400, 4)
+
+
+def test_ripples_are_drawn_alike_in_slices_of_any_size(spark, monkeypatch):
+    def drawn() -> list[str]:
+        return [row.placemark for row in shapes.RIPPLE_LAYER.draw(shapes.ripples(events)).collect()]
+
+    events = spark.range(1, 41, numPartitions=1).selectExpr(
+        "string(id) event_id", "id time_ms", "id latitude", "-id longitude", "id / 5 magnitude"
+    )
+    whole = drawn()
+    monkeypatch.setattr(drawing, "VERTICES_AT_ONCE", 700)
+    assert drawn() == whole and len(set(whole)) == 400
