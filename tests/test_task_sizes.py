@@ -75,6 +75,7 @@ def test_chart_series_are_sorted_whole_by_several_tasks(spark, landing, tiny_tas
         reports.network_stops,
         reports.network_edges,
         reports.densify_segments,
+        reports.network_extent,
     ],
 )
 def test_segments_are_cut_in_tasks_that_follow_the_input(spark, landing, tiny_tasks, job):
