@@ -121,3 +121,11 @@ def test_hadoop_replaces_a_file_too(spark, tmp_path):
         (tmp_path / name).write_text(name)
     Folder(spark, tmp_path)._replace_through_hadoop("new", "old")
     assert [path.read_text() for path in tmp_path.iterdir()] == ["new"]
+
+
+def test_a_file_is_replaced_without_a_call_into_hadoop(spark, tmp_path, monkeypatch):
+    (tmp_path / "draft").write_text("new")
+    folder = Folder(spark, tmp_path)
+    monkeypatch.setattr(folder, "_fs", None)
+    folder.replace("draft", "current/transit/map")
+    assert (tmp_path / "current/transit/map").read_text() == "new"
