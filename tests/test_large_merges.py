@@ -1,5 +1,7 @@
 """A merge into a large table moves no more stored rows than its batch calls for."""
 
+from dataclasses import replace
+
 from geoloom.operators import joins
 from geoloom.storage import warehouse as storage
 from geoloom.storage.pruning import Scope
@@ -30,3 +32,14 @@ def test_many_keys_are_first_told_apart_by_their_few_feeds(spark, configure, mon
     selected, others = scope.select(stored), scope.exclude(stored)
     assert all("BroadcastHashJoin" in plan_of(rows) for rows in (selected, others))
     assert (tuples(selected), tuples(others)) == (tuples(stored)[:15], tuples(stored)[15:])
+
+
+def test_a_bulk_batch_is_merged_and_bucketed_in_one_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    table = replace(TRIPS, bucketed_by="feed")
+    warehouse.replace(table, trips(spark, 100, 1))
+    writes, write = [], warehouse._write
+    monkeypatch.setattr(warehouse, "_write", lambda *args: writes.append(args[1]) or write(*args))
+    warehouse.upsert(table, trips(spark, 45, 2))
+    assert [plan_of(rows).count(") Exchange") for rows in writes] == [1]
+    assert tuples(warehouse.read(table).groupBy("version").count()) == [(1, 55), (2, 45)]
