@@ -43,3 +43,12 @@ def test_a_bulk_batch_is_merged_and_bucketed_in_one_shuffle(spark, warehouse, mo
     warehouse.upsert(table, trips(spark, 45, 2))
     assert [plan_of(rows).count(") Exchange") for rows in writes] == [1]
     assert tuples(warehouse.read(table).groupBy("version").count()) == [(1, 55), (2, 45)]
+
+
+def test_refreshing_all_groups_makes_no_copy_of_the_rest(spark, warehouse, monkeypatch):
+    warehouse.replace(TRIPS, trips(spark, 100, 1))
+    writes, write = [], warehouse._write
+    monkeypatch.setattr(warehouse, "_write", lambda *args: writes.append(args[1]) or write(*args))
+    warehouse.replace_groups(TRIPS, spark.range(10).toDF("feed"), trips(spark, 95, 2))
+    assert len(writes) == 1
+    assert tuples(warehouse.read(TRIPS)) == tuples(trips(spark, 95, 2))
