@@ -10,7 +10,7 @@ from geoloom.plans.transit import exports, loads, reports
 from geoloom.plans.transit import recipes as transit
 from geoloom.plans.weather.reports import metric_series
 from geoloom.plans.workspace import Workspace
-from geoloom.sources.landing import DELETIONS_TABLE
+from geoloom.sources.landing import DELETIONS_TABLE, Landing
 from tests.building import Site, frame, plan_of
 
 INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -27,6 +27,8 @@ def tiny_tasks(spark, configure, monkeypatch):
     """A session with one shuffle partition, for which the sample tables are many tasks' worth."""
     configure("spark.sql.shuffle.partitions", "1")
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    for setting, value in session.TASK_SETTINGS.items():
+        configure(setting, str(value))
     monkeypatch.setattr(session, "TASK_BYTES", 16 << 10)
     yield
     session.size_tasks(spark, 0)
@@ -91,3 +93,10 @@ def test_a_network_map_stores_its_stop_times_in_several_tasks(spark, landing, ti
 def test_components_get_their_edges_from_several_tasks(spark, landing, tiny_tasks, monkeypatch):
     monkeypatch.setattr(network, "connected_components", lambda nodes, edges, _: edges)
     assert trip_tasks(reports.network_components(spark, landing)) > 1
+
+
+def test_json_downloads_count_as_if_compressed(spark, tmp_path):
+    (tmp_path / "daily_records").mkdir()
+    for name in ("daily_records/1.json", "gtfs_stops.parquet", "unrelated.parquet"):
+        (tmp_path / name).write_bytes(bytes(800))
+    assert Landing(spark, str(tmp_path)).size() == 900
