@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from geoloom.functions.expressions import columns, literal, record
-from geoloom.operators.joins import look_up
+from geoloom.operators.joins import broadcast_if_few, look_up
 from geoloom.operators.transit.lines import TRIP, ordered_stop_times, stop_time_changes
 from geoloom.operators.transit.network import AGENCY, ROUTE, STOP
 from geoloom.operators.versions import union_all
@@ -37,9 +37,18 @@ def remaining_calls(calls: DataFrame, doomed: Mapping[str, DataFrame]) -> DataFr
     return ordered_stop_times(look_up(left, doomed["trips"], TRIP, "left_anti"), sized_by=calls)
 
 
-def deletion_account(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per feed and each of its files: ``rows_deleted``, ``rows_left`` and ``rows_renumbered``."""
-    calls = stop_time_changes(before["stop_times"], after["stop_times"])
+def deletion_account(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], affected: DataFrame
+) -> DataFrame:
+    """Per feed and each of its files: ``rows_deleted``, ``rows_left`` and ``rows_renumbered``.
+
+    All rows are counted, but only the feeds of the ``affected`` trips are sorted and compared.
+    """
+    feeds = materialize(affected.select("feed_id").distinct())
+    feeds = broadcast_if_few(feeds, feeds.count())
+    calls = stop_time_changes(
+        *(look_up(rows["stop_times"], feeds, ["feed_id"], "left_semi") for rows in (before, after))
+    )
     counted = {
         **{(name, "before"): rows for name, rows in before.items()},
         **{(name, "after"): rows for name, rows in after.items()},
