@@ -211,8 +211,7 @@ def segment_coverage(
     work = Workspace(spark, landing_dir, warehouse_dir)
     trips = recipes.agency_trips(work)
     marked = sampling.mark_drawn(trips, sampling.draw_per_agency(trips, vehicles, seed))
-    calls = recipes.calls_of(work, marked)
-    return sampling.link_coverage(network.segments(calls, keep=["agency_id", "is_drawn"]))
+    return sampling.link_coverage(recipes.segments_of(work, marked, keep=["agency_id", "is_drawn"]))
 
 
 def vehicle_legs(
