@@ -34,3 +34,7 @@ def test_segments_are_those_of_the_numbered_stop_times(spark, rows_per_task):
 
 def test_coverage_sorts_each_trip_once(spark, landing):
     assert sorts_along_trips(reports.segment_coverage(spark, landing)) == 1
+
+
+def test_served_stops_sort_each_trip_once(spark, landing):
+    assert sorts_along_trips(reports.network_stops(spark, landing)) == 1
