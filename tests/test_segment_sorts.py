@@ -38,3 +38,7 @@ def test_coverage_sorts_each_trip_once(spark, landing):
 
 def test_served_stops_sort_each_trip_once(spark, landing):
     assert sorts_along_trips(reports.network_stops(spark, landing)) == 1
+
+
+def test_links_sort_each_trip_once(spark, landing):
+    assert sorts_along_trips(reports.network_edges(spark, landing)) == 1
