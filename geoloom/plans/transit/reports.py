@@ -146,8 +146,7 @@ def network_components(
 ) -> DataFrame:
     """Find the connected pieces of each feed's network, to reveal isolated lines and stops."""
     work = Workspace(spark, landing_dir, warehouse_dir)
-    segments = network.segments(work.rows(recipes.stop_times))
-    return network.components(segments, work.rows(recipes.stops))
+    return network.components(recipes.all_segments(work), work.rows(recipes.stops))
 
 
 def route_patterns(

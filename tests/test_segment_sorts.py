@@ -42,3 +42,8 @@ def test_served_stops_sort_each_trip_once(spark, landing):
 
 def test_links_sort_each_trip_once(spark, landing):
     assert sorts_along_trips(reports.network_edges(spark, landing)) == 1
+
+
+def test_components_sort_each_trip_once(spark, landing, monkeypatch):
+    monkeypatch.setattr(network, "connected_components", lambda nodes, edges, _: edges)
+    assert sorts_along_trips(reports.network_components(spark, landing)) == 1
