@@ -100,3 +100,8 @@ def test_json_downloads_count_as_if_compressed(spark, tmp_path):
     for name in ("daily_records/1.json", "gtfs_stops.parquet", "unrelated.parquet"):
         (tmp_path / name).write_bytes(bytes(800))
     assert Landing(spark, str(tmp_path)).size() == 900
+
+
+def test_paths_are_drawn_in_tasks_that_follow_the_input(spark, landing, tiny_tasks):
+    points = reports.densify_segments(spark, landing, points=2)
+    assert points.selectExpr("spark_partition_id()").distinct().count() > 1
