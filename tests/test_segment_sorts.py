@@ -47,3 +47,7 @@ def test_links_sort_each_trip_once(spark, landing):
 def test_components_sort_each_trip_once(spark, landing, monkeypatch):
     monkeypatch.setattr(network, "connected_components", lambda nodes, edges, _: edges)
     assert sorts_along_trips(reports.network_components(spark, landing)) == 1
+
+
+def test_extents_sort_each_trip_once(spark, landing):
+    assert sorts_along_trips(reports.network_extent(spark, landing)) == 1
