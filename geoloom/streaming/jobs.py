@@ -126,11 +126,10 @@ def stream_refresh_derived(
 def _refresh_stations(warehouse: Warehouse, stations: DataFrame) -> None:
     """One new value moves a station's means, so its whole history is derived again."""
     history = warehouse.matching(tables.DAILY, stations)
-    cleaned = materialize(cleaning.fill_gaps(history.drop("load_seq")))
     refresh = partial(warehouse.replace_groups, groups=stations)
+    cleaned = refresh(tables.CLEAN_DAILY, rows=cleaning.fill_gaps(history.drop("load_seq")))
     run_together(
         cleaned.sparkSession,
-        lambda: refresh(tables.CLEAN_DAILY, rows=cleaned),
         lambda: refresh(tables.STATION_LIMITS, rows=summaries.limits(cleaned)),
         lambda: refresh(tables.LINEAR_MODEL, rows=regression.tune(cleaned)),
     )

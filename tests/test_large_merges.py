@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+import pytest
+
 from geoloom.operators import joins
 from geoloom.storage import warehouse as storage
 from geoloom.storage.pruning import Scope
@@ -52,3 +54,30 @@ def test_refreshing_all_groups_makes_no_copy_of_the_rest(spark, warehouse, monke
     warehouse.replace_groups(TRIPS, spark.range(10).toDF("feed"), trips(spark, 95, 2))
     assert len(writes) == 1
     assert tuples(warehouse.read(TRIPS)) == tuples(trips(spark, 95, 2))
+
+
+@pytest.mark.parametrize("broadcast_rows", [5, 100])
+def test_groups_are_read_derived_and_written_in_one_shuffle(
+    spark, warehouse, configure, monkeypatch, broadcast_rows
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    table, feeds = replace(TRIPS, bucketed_by="feed"), spark.range(10).toDF("feed")
+    warehouse.replace(table, trips(spark, 100, 1))
+    total = "sum(version) OVER (PARTITION BY feed) AS version"
+    derived = warehouse.matching(table, feeds).selectExpr(*TRIP, total)
+    writes, write = [], warehouse._write
+    monkeypatch.setattr(warehouse, "_write", lambda *args: writes.append(args[1]) or write(*args))
+    assert tuples(warehouse.replace_groups(table, feeds, derived)) == tuples(trips(spark, 100, 10))
+    (steps,) = (plan_of(rows).split("\n\n") for rows in writes)
+    assert sum(") Scan parquet" in step for step in steps) == 1
+    assert sum(") Exchange" in step and "trip#" in step for step in steps) == 1
+
+
+@pytest.mark.parametrize("few_files", [0, 64])
+def test_replacing_groups_returns_only_their_rows(spark, tmp_path, few_files):
+    warehouse = storage.Warehouse(spark, str(tmp_path), few_files)
+    warehouse.replace(TRIPS, trips(spark, 100, 1))
+    stored = warehouse.replace_groups(TRIPS, spark.range(2).toDF("feed"), trips(spark, 15, 2))
+    assert tuples(stored) == tuples(trips(spark, 15, 2))
+    assert tuples(warehouse.read(TRIPS).groupBy("version").count()) == [(1, 80), (2, 15)]
