@@ -3,7 +3,8 @@
 import re
 
 from geoloom.operators.joins import look_up_in_shares
-from geoloom.plans.transit import reports
+from geoloom.plans.transit import recipes, reports
+from geoloom.plans.workspace import Workspace
 from tests.building import plan_of
 
 IN_SHARES = ("ShuffledHashJoin", "BuildRight")
@@ -33,3 +34,11 @@ def test_a_hot_key_is_split_when_looked_up_in_shares(spark, configure):
     joined = look_up_in_shares(trips, routes, ["route_id"])
     assert len(joined.toArrow()) == 50_000
     assert "ShuffledHashJoin(skew=true)" in plan_of(joined)
+
+
+def test_a_network_map_does_not_hold_stored_stop_times_to_find_their_agency(
+    transit_site, monkeypatch
+):
+    monkeypatch.setattr(recipes, "materialize", lambda rows: rows)
+    drawn = recipes.network_shapes(transit_site.run(Workspace))
+    assert set(inner_joins(drawn, "trip_id")) == {IN_SHARES}
