@@ -42,3 +42,13 @@ def test_a_network_map_does_not_hold_stored_stop_times_to_find_their_agency(
     monkeypatch.setattr(recipes, "materialize", lambda rows: rows)
     drawn = recipes.network_shapes(transit_site.run(Workspace))
     assert set(inner_joins(drawn, "trip_id")) == {IN_SHARES}
+
+
+def test_extents_do_not_hold_landed_stop_times_to_find_their_agency(spark, landing):
+    assert inner_joins(reports.network_extent(spark, landing), "trip_id") == [IN_SHARES]
+
+
+def test_extents_leave_a_stored_timetable_in_its_buckets(transit_site):
+    recipes.bucketed_timetable(transit_site.run(Workspace))
+    extents = transit_site.run(reports.network_extent)
+    assert inner_joins(extents, "trip_id") == [("SortMergeJoin", "")]
